@@ -1,0 +1 @@
+"""Reference SQL files."""
