@@ -1,16 +1,147 @@
-"""Reference SQL for DuckDB, used by the tests as an independent statement of
-what some queries return.  Each ``.sql`` file beside this module is named for
-what it computes and reads the tables as views named after them."""
+"""Reference SQL for DuckDB: independent statements of what some jobs return.
+
+The tests run each statement over the same Parquet tables (registered as
+views named after them) and compare the rows with the Spark job's result.
+The statements are written differently from the Spark plans on purpose: the
+zone test uses a bounding-box join and the crossing abscissa, sessions walk
+each key's pings with a recursive CTE.
+"""
 
 from __future__ import annotations
 
-from importlib import resources
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+CLEAN_PINGS_CTE = """
+clean AS (
+  SELECT row_number() OVER () AS pid, driver, ts, latitude, longitude, accuracy_m, received_at, batch_file
+  FROM pings
+  WHERE driver IS NOT NULL AND ts IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+)"""
+
+# Clean pings with the first (smallest zone_pos) zone strictly containing them.
+ZONE_ASSIGNMENT_CTE = CLEAN_PINGS_CTE + """,
+edges AS (
+  SELECT zone_pos, id_zone, polygon[i].lng AS x1, polygon[i].lat AS y1,
+         polygon[i + 1].lng AS x2, polygon[i + 1].lat AS y2
+  FROM (SELECT zone_pos, id_zone, polygon, unnest(range(1, len(polygon))) AS i FROM zones)
+),
+boxes AS (
+  SELECT zone_pos, min(least(y1, y2)) AS lo_y, max(greatest(y1, y2)) AS hi_y,
+         min(least(x1, x2)) AS lo_x, max(greatest(x1, x2)) AS hi_x
+  FROM edges GROUP BY zone_pos
+),
+candidates AS (
+  SELECT c.pid, b.zone_pos, c.latitude AS y, c.longitude AS x
+  FROM clean c JOIN boxes b
+    ON c.latitude BETWEEN b.lo_y AND b.hi_y AND c.longitude BETWEEN b.lo_x AND b.hi_x
+  WHERE isfinite(c.latitude) AND isfinite(c.longitude)
+),
+tests AS (
+  SELECT k.pid, e.zone_pos, e.id_zone,
+         bool_or((e.x2 - e.x1) * (k.y - e.y1) = (e.y2 - e.y1) * (k.x - e.x1)
+                 AND k.x BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
+                 AND k.y BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS on_edge,
+         sum(CASE WHEN (e.y1 > k.y) <> (e.y2 > k.y)
+                   AND k.x < e.x1 + (k.y - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1)
+                  THEN 1 ELSE 0 END) AS crossings
+  FROM candidates k JOIN edges e USING (zone_pos)
+  GROUP BY k.pid, e.zone_pos, e.id_zone
+),
+first_zone AS (
+  SELECT pid, arg_min(id_zone, zone_pos) AS id_zone
+  FROM tests WHERE NOT on_edge AND crossings % 2 = 1 GROUP BY pid
+),
+assigned AS (
+  SELECT c.driver, c.ts, f.id_zone, c.latitude, c.longitude, c.accuracy_m, c.received_at, c.batch_file
+  FROM clean c LEFT JOIN first_zone f USING (pid)
+)"""
+
+ASSIGN_ZONES_SQL = "WITH " + ZONE_ASSIGNMENT_CTE + "\nSELECT * FROM assigned"
+
+MAP_TO_ZONE_SQL = "WITH " + ZONE_ASSIGNMENT_CTE + "\nSELECT * FROM assigned WHERE id_zone IS NOT NULL"
+
+# Anchored 10-minute driver-zone sessions with an inclusive end.
+DRIVER_ZONE_SESSIONS_CTE = ZONE_ASSIGNMENT_CTE + """,
+ordered AS (
+  SELECT driver, id_zone, ts, epoch_ms(ts) AS ms,
+         row_number() OVER (PARTITION BY driver, id_zone ORDER BY ts) AS rn
+  FROM assigned WHERE id_zone IS NOT NULL
+),
+walk AS (
+  SELECT driver, id_zone, rn, ts AS start_ts, ms AS start_ms FROM ordered WHERE rn = 1
+  UNION ALL
+  SELECT o.driver, o.id_zone, o.rn,
+         CASE WHEN o.ms - w.start_ms <= 600000 THEN w.start_ts ELSE o.ts END,
+         CASE WHEN o.ms - w.start_ms <= 600000 THEN w.start_ms ELSE o.ms END
+  FROM walk w JOIN ordered o ON o.driver = w.driver AND o.id_zone = w.id_zone AND o.rn = w.rn + 1
+),
+sessions AS (
+  SELECT driver, start_ts AS session_created_at, id_zone, CAST(count(*) AS INTEGER) AS count
+  FROM walk GROUP BY driver, start_ts, id_zone
+)"""
+
+DRIVER_ZONE_SESSIONS_SQL = "WITH RECURSIVE " + DRIVER_ZONE_SESSIONS_CTE + "\nSELECT * FROM sessions"
+
+MOST_ACTIVE_DRIVERS_SQL = "WITH RECURSIVE " + DRIVER_ZONE_SESSIONS_CTE + """
+SELECT driver, session_created_at, id_zone, count FROM sessions
+QUALIFY rank() OVER (PARTITION BY id_zone ORDER BY count DESC, driver DESC) = 1"""
+
+TOP_SESSIONS_PER_ZONE_SQL = """
+SELECT driver, session_created_at, id_zone, count FROM session_log
+WHERE id_zone IS NOT NULL
+QUALIFY rank() OVER (PARTITION BY id_zone ORDER BY count DESC, driver DESC) = 1"""
+
+TOP_DRIVER_PER_ZONE_SQL = """
+SELECT id_zone, driver, session_created_at, count FROM session_log
+WHERE id_zone IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id_zone
+                           ORDER BY count DESC, driver DESC, session_created_at ASC) = 1"""
+
+COMPACTED_SESSION_LOG_CTE = """
+compacted AS (
+  SELECT driver, session_created_at, id_zone, count, run_id, written_at FROM session_log
+  QUALIFY row_number() OVER (PARTITION BY driver, session_created_at, id_zone
+                             ORDER BY written_at DESC, run_id DESC, count DESC) = 1
+)"""
+
+DEDUPE_SESSION_LOG_SQL = "WITH " + COMPACTED_SESSION_LOG_CTE + "\nSELECT * FROM compacted"
+
+DAILY_ZONE_WINNERS_SQL = "WITH " + COMPACTED_SESSION_LOG_CTE + """
+SELECT CAST(timezone('UTC', session_created_at) AS DATE) AS day, id_zone, driver, session_created_at, count
+FROM compacted WHERE id_zone IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY CAST(timezone('UTC', session_created_at) AS DATE), id_zone
+                           ORDER BY count DESC, driver DESC, session_created_at ASC) = 1"""
+
+LATE_ARRIVALS_SQL = """
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS pings,
+       count(*) FILTER (WHERE received_at - ts > INTERVAL 1 HOUR) AS late_1h,
+       count(*) FILTER (WHERE received_at - ts > INTERVAL 24 HOUR) AS late_24h,
+       max(epoch_us(received_at) - epoch_us(ts)) / 1e6 AS max_delay_s
+FROM pings
+WHERE driver IS NOT NULL AND ts IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+  AND ts >= TIMESTAMPTZ '2026-03-02 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-16 00:00:00+00'
+GROUP BY 1"""
+
+
+def reference_checks() -> dict[str, tuple[Callable[[SparkSession, str], DataFrame], str]]:
+    """Query name -> (Spark job, DuckDB reference SQL)."""
+    from zonefleet.plans import ping_quality, session_jobs, zone_reports
 
-# Query name -> file holding its reference SQL.
-_FILES: dict[str, str] = {}
+    return {
+        "assign_zones": (zone_reports.assign_zones_job, ASSIGN_ZONES_SQL),
+        "map_to_zone": (zone_reports.map_to_zone_job, MAP_TO_ZONE_SQL),
+        "sessions_by_driver_zone": (session_jobs.sessions_by_driver_zone_job, DRIVER_ZONE_SESSIONS_SQL),
+        "most_active_drivers": (session_jobs.most_active_drivers_job, MOST_ACTIVE_DRIVERS_SQL),
+        "top_sessions_per_zone": (session_jobs.top_sessions_per_zone_job, TOP_SESSIONS_PER_ZONE_SQL),
+        "top_driver_per_zone": (session_jobs.top_driver_per_zone_job, TOP_DRIVER_PER_ZONE_SQL),
+        "dedupe_session_log": (session_jobs.dedupe_session_log_job, DEDUPE_SESSION_LOG_SQL),
+        "daily_zone_winners": (session_jobs.daily_zone_winners_job, DAILY_ZONE_WINNERS_SQL),
+        "late_arrivals_report": (ping_quality.late_arrivals_report_job, LATE_ARRIVALS_SQL),
+    }
 
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL text."""
-    pkg = resources.files("zonefleet.plans.sql")
-    return {name: (pkg / fname).read_text() for name, fname in _FILES.items()}
+    return {name: sql for name, (_, sql) in reference_checks().items()}
