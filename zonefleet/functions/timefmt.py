@@ -78,20 +78,14 @@ def format_utc_millis(ts: Column | str) -> Column:
 
 def parse_utc_millis(text: Column | str) -> Column:
     """Parse ``yyyy-MM-ddTHH:mm:ss.SSSZ`` as a UTC instant; null unless the text is
-    exactly that format with a real calendar date and time of day."""
-    t = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, TIME_TEXT_PATTERN, i).cast("int")
+    exactly that format with a real calendar date and time of day.
 
-    seconds = F.concat(
-        F.regexp_extract(t, TIME_TEXT_PATTERN, 6), F.lit("."),
-        F.regexp_extract(t, TIME_TEXT_PATTERN, 7),
-    ).try_cast("decimal(8,6)")
-    parsed = F.try_make_timestamp(
-        part(1), part(2), part(3), part(4), part(5), seconds, F.lit("UTC"),
-    )
-    # make_timestamp accepts second 60 as the next minute; the format does not.
+    The literal ``Z`` is replaced by an explicit ``+00:00`` offset, so the
+    result does not depend on the session time zone.
+    """
+    t = _col(text)
+    with_offset = F.concat(F.substring(t, 1, 23), F.lit("+00:00"))
     return F.when(
-        t.rlike(TIME_TEXT_PATTERN) & (part(6) < 60), parsed
+        t.rlike(TIME_TEXT_PATTERN),
+        F.try_to_timestamp(with_offset, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),
     )

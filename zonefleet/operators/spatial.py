@@ -227,14 +227,17 @@ def _with_candidates(points: DataFrame, index: ZoneIndex,
     return points.withColumn("_zf_cell", cell).join(index.cell_table(), "_zf_cell", "left")
 
 
-def _first_zone(lat: str, lng: str) -> Column:
+def _first_zone_hit(lat: str, lng: str) -> Column:
+    """``array(id_zone)`` of the first zone strictly containing the point, or ``array()``."""
     x, y = F.col(lng), F.col(lat)
-    first_partial = F.get(
-        F.filter("_zf_first", lambda z: strictly_inside(z["edges"], x, y)), 0
-    )["id_zone"]
-    return F.when(F.size("_zf_first") > 0, F.coalesce(first_partial, F.col("_zf_full"))).otherwise(
-        F.col("_zf_full")
+    partial_ids = F.transform(
+        F.filter("_zf_first", lambda z: strictly_inside(z["edges"], x, y)), lambda z: z["id_zone"]
     )
+    full = F.when(F.col("_zf_full").isNotNull(), F.array(F.col("_zf_full"))).otherwise(
+        F.array().cast("array<bigint>")
+    )
+    hits = F.when(F.size("_zf_first") > 0, F.concat(partial_ids, full)).otherwise(full)
+    return F.slice(F.coalesce(hits, F.array().cast("array<bigint>")), 1, 1)
 
 
 def _containing(lat: str, lng: str) -> Column:
@@ -243,23 +246,27 @@ def _containing(lat: str, lng: str) -> Column:
 
 
 def assign_zones(points: DataFrame, index: ZoneIndex,
-                 lat: str = "latitude", lng: str = "longitude") -> DataFrame:
-    """Left spatial join: each point gets the id of the first zone (smallest
-    zone_pos) that strictly contains it, or null.  One row in, one row out.
+                 lat: str = "latitude", lng: str = "longitude", keep_unzoned: bool = True) -> DataFrame:
+    """Spatial join: each point gets the id of the first zone (smallest zone_pos)
+    that strictly contains it, or null.  One row in, one row out.
 
     ``id_zone`` is placed after ``ts`` when the input has that column, else last.
+    The hit is produced by a generator, so later filters on ``id_zone`` are not
+    pushed into (and do not repeat) the containment test.  With
+    ``keep_unzoned=False`` points in no zone are dropped.
     """
     cols = [c for c in points.columns if c != "id_zone"]
     order = list(cols)
     order.insert(cols.index("ts") + 1 if "ts" in cols else len(cols), "id_zone")
     joined = _with_candidates(points.select(*cols), index, lat, lng)
-    return joined.select(*[F.col(c) for c in cols], _first_zone(lat, lng).alias("id_zone")).select(*order)
+    generate = F.explode_outer if keep_unzoned else F.explode
+    return joined.select(*[F.col(c) for c in cols], generate(_first_zone_hit(lat, lng)).alias("id_zone")).select(*order)
 
 
 def map_to_zone(points: DataFrame, index: ZoneIndex,
                 lat: str = "latitude", lng: str = "longitude") -> DataFrame:
     """Inner form of ``assign_zones``: only points strictly inside some zone."""
-    return assign_zones(points, index, lat, lng).where(F.col("id_zone").isNotNull())
+    return assign_zones(points, index, lat, lng, keep_unzoned=False)
 
 
 def zone_memberships(points: DataFrame, index: ZoneIndex,
@@ -297,7 +304,7 @@ def boundary_hits(points: DataFrame, index: ZoneIndex,
     return (
         with_hits.where(n_boundary > 0)
         .select(*cols, n_boundary.cast("int").alias("boundary_zones"),
-                _first_zone(lat, lng).alias("id_zone"))
+                F.get(_first_zone_hit(lat, lng), 0).alias("id_zone"))
     )
 
 

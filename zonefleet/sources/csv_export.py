@@ -62,41 +62,55 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     reason) and the typed fields driver, ts, latitude, longitude (null unless kept).
 
     A file's first line is its smallest line_no, found with a per-file minimum,
-    so line numbers need not start at 1.
+    so line numbers need not start at 1.  The parse is built in steps so each
+    field expression is evaluated once and stays small enough for code generation.
     """
     first = lines.groupBy("file_name").agg(F.min("line_no").alias("_first_no"))
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    fields = F.split(text, ",", -1)
-    f = [_unquote(F.get(fields, i)) for i in range(4)]
-    ts = parse_utc_millis(f[1])
+    staged = (
+        lines.join(first, "file_name", "left")
+        .withColumn("_text", F.regexp_replace(F.col("line"), "\r$", ""))
+        .withColumn("_fields", F.split("_text", ",", -1))
+        .select("*", *[_unquote(F.get("_fields", i)).alias(f"_f{i}") for i in range(4)])
+        .withColumn("_ts", parse_utc_millis("_f1"))
+    )
+    f = [F.col(f"_f{i}") for i in range(4)]
     numbers_ok = f[2].rlike(_NUMBER) & f[3].rlike(_NUMBER)
     status = (
         F.when(F.col("line_no") == F.col("_first_no"), F.lit(SKIPPED))
-        .when(text == "", F.lit(SKIPPED))
-        .when(text == HEADER, F.lit("repeated_header"))
-        .when(F.size(fields) != 4, F.lit("field_count"))
+        .when(F.col("_text") == "", F.lit(SKIPPED))
+        .when(F.col("_text") == HEADER, F.lit("repeated_header"))
+        .when(F.size("_fields") != 4, F.lit("field_count"))
         .when((f[0] == "") | (f[1] == "") | (f[2] == "") | (f[3] == ""), F.lit("empty_field"))
-        .when(ts.isNull(), F.lit("bad_timestamp"))
+        .when(F.col("_ts").isNull(), F.lit("bad_timestamp"))
         .when(~numbers_ok, F.lit("bad_number"))
         .otherwise(F.lit(KEPT))
     )
     kept = F.col("status") == KEPT
     return (
-        lines.join(first, "file_name", "left")
-        .withColumn("status", status)
-        .withColumn("driver", F.when(kept, f[0]))
-        .withColumn("ts", F.when(kept, ts))
-        .withColumn("latitude", F.when(kept, f[2].try_cast("double")))
-        .withColumn("longitude", F.when(kept, f[3].try_cast("double")))
-        .drop("_first_no")
+        staged.withColumn("status", status)
+        .select(
+            *lines.columns, "status", "_first_no",
+            F.when(kept, f[0]).alias("driver"),
+            F.when(kept, F.col("_ts")).alias("ts"),
+            F.when(kept, f[2].try_cast("double")).alias("latitude"),
+            F.when(kept, f[3].try_cast("double")).alias("longitude"),
+        )
     )
 
 
 def ingest_export_lines(lines: DataFrame, keep_file: bool = False) -> DataFrame:
     """Typed pings of the kept records: driver, ts, latitude, longitude
-    (and file_name when ``keep_file``).  Repeated records are kept."""
+    (and file_name when ``keep_file``).  Repeated records are kept.
+
+    Records come out of a generator (one element per kept line), so filters
+    applied later are not pushed into the parse and do not repeat it.
+    """
     cols = ["driver", "ts", "latitude", "longitude"] + (["file_name"] if keep_file else [])
-    return parse_export_lines(lines).where(F.col("status") == KEPT).select(*cols)
+    types = {"driver": "string", "ts": "timestamp", "latitude": "double",
+             "longitude": "double", "file_name": "string"}
+    empty = F.array().cast("array<struct<" + ",".join(f"{c}:{types[c]}" for c in cols) + ">>")
+    kept = F.when(F.col("status") == KEPT, F.array(F.struct(*cols))).otherwise(empty)
+    return parse_export_lines(lines).select(F.inline(kept))
 
 
 def quarantine_export_lines(lines: DataFrame) -> DataFrame:
@@ -112,10 +126,9 @@ def audit_export_files(lines: DataFrame) -> DataFrame:
     empty ones), kept and rejected."""
     parsed = parse_export_lines(lines)
     is_first = F.col("line_no") == F.col("_first_no")
-    first = lines.groupBy("file_name").agg(F.min("line_no").alias("_first_no"))
     text = F.regexp_replace(F.col("line"), "\r$", "")
     return (
-        parsed.join(first, "file_name")
+        parsed
         .groupBy("file_name")
         .agg(
             F.count(F.lit(1)).alias("lines"),
