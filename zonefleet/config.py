@@ -47,3 +47,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared work folder for one run of a job."""
     return f"{shared_work_dir(spark)}/zonefleet/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` as a reliable checkpoint in the shared folder.
+
+    Used between iterations of iterative jobs so plans stay small and a lost
+    executor does not replay every earlier iteration.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_work_dir(df.sparkSession) + "/rdd-checkpoints")
+    return df.checkpoint(eager=True)

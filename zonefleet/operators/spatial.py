@@ -126,6 +126,7 @@ class ZoneIndex:
 
 def build_zone_index(zones: DataFrame, validate: bool = True,
                      cells_per_extent: int = 8,
+                     payload: tuple[str, ...] = (),
                      max_cells: int = MAX_INDEX_CELLS,
                      max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> ZoneIndex:
     """Validate zones and build the grid-cell table.
@@ -133,6 +134,7 @@ def build_zone_index(zones: DataFrame, validate: bool = True,
     The cell size starts at 1/``cells_per_extent`` of the median zone extent
     and doubles until the index holds at most ``max_cells`` (cell, zone) rows.
     Zones are small and fixed, so this runs a few tiny jobs on the zone table.
+    ``payload`` names extra zone columns carried in each cell's candidates.
     """
     prepared = prepare_zone_polygons(zones)
     if validate:
@@ -184,15 +186,15 @@ def build_zone_index(zones: DataFrame, validate: bool = True,
 
     pairs = (
         prepared
-        .select("zone_pos", "id_zone", "edges",
+        .select("zone_pos", "id_zone", "edges", *payload,
                 F.explode(cell_range("min_lat", "max_lat", min_lat)).alias("_r"),
                 cell_range("min_lng", "max_lng", min_lng).alias("_cs"))
-        .select("zone_pos", "id_zone", "edges", "_r", F.explode("_cs").alias("_c"))
+        .select("zone_pos", "id_zone", "edges", *payload, "_r", F.explode("_cs").alias("_c"))
         .withColumn("_touch", touches)
         .where(F.col("_touch") | centre_inside)
         .select(
             (F.col("_r") * F.lit(n_cols) + F.col("_c")).alias("_zf_cell"),
-            F.struct("zone_pos", "id_zone", (~F.col("_touch")).alias("is_full"), "edges").alias("_z"),
+            F.struct("zone_pos", "id_zone", (~F.col("_touch")).alias("is_full"), "edges", *payload).alias("_z"),
         )
     )
     cands = F.array_sort(F.collect_list("_z"))
