@@ -32,6 +32,18 @@ KEPT = "kept"
 SKIPPED = "skipped"
 
 
+def file_lines(files: DataFrame, base: str) -> DataFrame:
+    """Split whole files (``value`` text, ``_path`` URI) into lines:
+    file_name (relative to ``base``), line_no (1-based), line."""
+    base = re.sub(r"^file:", "", base).rstrip("/")
+    body = F.regexp_replace("value", r"\n$", "")
+    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
+    rel = F.url_decode(F.regexp_extract("_path", re.escape(base) + r"/(.*)$", 1))
+    return files.select(rel.alias("file_name"), F.posexplode(lines).alias("_pos", "line")).select(
+        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
+    )
+
+
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file under ``path``: file_name (relative to ``path``),
     line_no (1-based) and line (without its line feed).
@@ -39,17 +51,11 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole by one task, which suits export files of bounded
     size.  A missing path fails.
     """
-    base = re.sub(r"^file:", "", path).rstrip("/")
     raw = (
         spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
         .select("value", F.col("_metadata.file_path").alias("_path"))
     )
-    body = F.regexp_replace("value", r"\n$", "")
-    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
-    rel = F.url_decode(F.regexp_extract("_path", re.escape(base) + r"/(.*)$", 1))
-    return raw.select(rel.alias("file_name"), F.posexplode(lines).alias("_pos", "line")).select(
-        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
-    )
+    return file_lines(raw, path)
 
 
 def _unquote(field: Column) -> Column:
@@ -57,17 +63,22 @@ def _unquote(field: Column) -> Column:
     return F.when(wrapped, F.substring(field, 2, F.length(field) - 2)).otherwise(field)
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
+def parse_export_lines(lines: DataFrame, first_line_no: int | None = None) -> DataFrame:
     """Add the parse of each line: ``status`` ('kept', 'skipped' or a rejection
     reason) and the typed fields driver, ts, latitude, longitude (null unless kept).
 
     A file's first line is its smallest line_no, found with a per-file minimum,
-    so line numbers need not start at 1.  The parse is built in steps so each
+    so line numbers need not start at 1; pass ``first_line_no`` when the
+    numbering is known (as for streams, where no aggregate is wanted).  The parse is built in steps so each
     field expression is evaluated once and stays small enough for code generation.
     """
-    first = lines.groupBy("file_name").agg(F.min("line_no").alias("_first_no"))
+    if first_line_no is None:
+        first = lines.groupBy("file_name").agg(F.min("line_no").alias("_first_no"))
+        numbered = lines.join(first, "file_name", "left")
+    else:
+        numbered = lines.withColumn("_first_no", F.lit(first_line_no))
     staged = (
-        lines.join(first, "file_name", "left")
+        numbered
         .withColumn("_text", F.regexp_replace(F.col("line"), "\r$", ""))
         .withColumn("_fields", F.split("_text", ",", -1))
         .select("*", *[_unquote(F.get("_fields", i)).alias(f"_f{i}") for i in range(4)])
@@ -98,7 +109,8 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_export_lines(lines: DataFrame, keep_file: bool = False) -> DataFrame:
+def ingest_export_lines(lines: DataFrame, keep_file: bool = False,
+                        first_line_no: int | None = None) -> DataFrame:
     """Typed pings of the kept records: driver, ts, latitude, longitude
     (and file_name when ``keep_file``).  Repeated records are kept.
 
@@ -110,7 +122,7 @@ def ingest_export_lines(lines: DataFrame, keep_file: bool = False) -> DataFrame:
              "longitude": "double", "file_name": "string"}
     empty = F.array().cast("array<struct<" + ",".join(f"{c}:{types[c]}" for c in cols) + ">>")
     kept = F.when(F.col("status") == KEPT, F.array(F.struct(*cols))).otherwise(empty)
-    return parse_export_lines(lines).select(F.inline(kept))
+    return parse_export_lines(lines, first_line_no).select(F.inline(kept))
 
 
 def quarantine_export_lines(lines: DataFrame) -> DataFrame:
