@@ -56,7 +56,7 @@ def validate_zone_files(zone_files: DataFrame) -> DataFrame:
 
 def flatten_zone_documents(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Valid documents as one row per zone: *keep, zone_pos, id_zone, polygon."""
-    keep = list(keep or ["file_name"])
+    keep = ["file_name"] if keep is None else list(keep)
     return (
         parsed.where("valid")
         .select(*keep, F.posexplode("_doc.zones").alias("zone_pos", "_z"))
