@@ -18,9 +18,10 @@ kernels below split each key's time line into chunks and work in three passes:
 A. per chunk, for every possible number ``j`` of leading events absorbed by a
    session carried in from earlier chunks, the start of the chunk's last
    session (its exit state);
-B. per key, a fold over the chunk summaries in time order that picks each
-   chunk's actual carried session and ``j``;
-C. per chunk, the session of every event, aggregated to partial counts.
+B. per key, a fold over the chunk summaries in time order that picks the
+   session carried into each chunk;
+C. per chunk, the walk itself, seeded with the carried session (done by the
+   caller with a JVM-side fold).
 
 A and C run in parallel over chunks, so a key with a large share of all events
 is spread over many tasks; B reads one small summary row per chunk.
@@ -79,24 +80,25 @@ def _next_openers(m: np.ndarray, d_ms: int, inclusive: bool) -> np.ndarray:
 
 
 def session_chunk_summaries(batches, key_cols, d_ms, chunk_ms, inclusive):
-    """Pass A.  Input sorted by (*key_cols, _chunk, _us).
+    """Pass A.  Input rows: keys, _chunk and _uss (the chunk's event times in
+    micros, sorted), one row per (key, chunk).
 
     Output per chunk: keys, _chunk, _prefix (event millis that a carried
     session could absorb), _entry (possible absorbed counts j) and _exit
     (start in micros of the chunk's last session for that j; NO_EXIT when all
     events are absorbed and the carried session continues).
     """
-    cols = list(key_cols) + ["_chunk"]
-    for pdf, starts in complete_groups(batches, cols):
-        ends = np.append(starts[1:], len(pdf))
-        us_all = pdf["_us"].to_numpy(dtype=np.int64)
-        chunk_all = pdf["_chunk"].to_numpy(dtype=np.int64)
+    for batch in batches:
+        lists = batch.column("_uss")
+        offsets = lists.offsets.to_numpy()
+        values = lists.values.to_numpy(zero_copy_only=False).astype(np.int64)
+        chunks = batch.column("_chunk").to_numpy(zero_copy_only=False)
         prefixes, entries, exits = [], [], []
-        for s, e in zip(starts, ends):
-            us = us_all[s:e]
+        for row in range(batch.num_rows):
+            us = values[offsets[row]:offsets[row + 1]]
             m = _millis(us)
             n = len(m)
-            k = int(np.searchsorted(m, chunk_all[s] * chunk_ms + d_ms, side="right"))
+            k = int(np.searchsorted(m, int(chunks[row]) * chunk_ms + d_ms, side="right"))
             nxt = _next_openers(m, d_ms, inclusive)
             j = np.arange(k + 1)
             inner = (j > 0) & (j < n)
@@ -114,27 +116,28 @@ def session_chunk_summaries(batches, key_cols, d_ms, chunk_ms, inclusive):
             prefixes.append(m[:k])
             entries.append(j.astype(np.int64))
             exits.append(last)
-        out = pdf.iloc[starts][cols].reset_index(drop=True)
-        out["_prefix"] = prefixes
-        out["_entry"] = entries
-        out["_exit"] = exits
-        yield pa.RecordBatch.from_pandas(out, preserve_index=False)
+        arrays = [batch.column(c) for c in key_cols] + [
+            batch.column("_chunk"),
+            pa.array(prefixes, type=pa.list_(pa.int64())),
+            pa.array(entries, type=pa.list_(pa.int64())),
+            pa.array(exits, type=pa.list_(pa.int64())),
+        ]
+        yield pa.RecordBatch.from_arrays(arrays, names=list(key_cols) + ["_chunk", "_prefix", "_entry", "_exit"])
 
 
 def session_chunk_entries(batches, key_cols, d_ms, inclusive):
     """Pass B.  Input: pass A rows sorted by (*key_cols, _chunk), one key per run.
 
-    Output per chunk: keys, _chunk, _carry (start in micros of the session
-    carried into the chunk, or null) and _j (events it absorbs).
+    Output per chunk: keys, _chunk and _carry (start in micros of the session
+    carried into the chunk from earlier chunks, or null).
     """
     side = "right" if inclusive else "left"
     prev_key = None
     carry = None
     for batch in batches:
         cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
-        n = batch.num_rows
-        out_carry, out_j = [], []
-        for i in range(n):
+        out_carry = []
+        for i in range(batch.num_rows):
             key = tuple(cols[c][i] for c in key_cols)
             if key != prev_key:
                 prev_key, carry = key, None
@@ -146,62 +149,13 @@ def session_chunk_entries(batches, key_cols, d_ms, inclusive):
             entry = np.asarray(cols["_entry"][i], dtype=np.int64)
             exit_ = cols["_exit"][i][int(np.searchsorted(entry, j))]
             out_carry.append(carry)
-            out_j.append(j)
             if exit_ != NO_EXIT:
                 carry = exit_
         arrays = [batch.column(c) for c in key_cols] + [
             batch.column("_chunk"),
             pa.array(out_carry, type=pa.int64()),
-            pa.array(out_j, type=pa.int64()),
         ]
-        yield pa.RecordBatch.from_arrays(arrays, names=list(key_cols) + ["_chunk", "_carry", "_j"])
-
-
-def session_chunk_counts(batches, key_cols, by_cols, d_ms, inclusive):
-    """Pass C.  Input sorted by (*key_cols, _chunk, _us) with _carry and _j joined.
-
-    Output: partial sessions keys, _start (micros), *by_cols, _n (events),
-    _last (micros of the latest event); a carried session's events in this
-    chunk appear as a partial row under the carried start.
-    """
-    cols = list(key_cols) + ["_chunk"]
-    for pdf, starts in complete_groups(batches, cols):
-        ends = np.append(starts[1:], len(pdf))
-        us_all = pdf["_us"].to_numpy(dtype=np.int64)
-        start_all = np.empty(len(pdf), dtype=np.int64)
-        carry_all = pdf["_carry"].to_numpy()
-        j_all = pdf["_j"].to_numpy()
-        for s, e in zip(starts, ends):
-            us = us_all[s:e]
-            n = len(us)
-            m = _millis(us)
-            j = int(j_all[s])
-            if j > 0:
-                start_all[s:s + j] = int(carry_all[s])
-            if j < n:
-                nxt = _next_openers(m, d_ms, inclusive)
-                mark = np.zeros(n, dtype=bool)
-                cur = j
-                while cur < n:
-                    mark[cur] = True
-                    cur = int(nxt[cur])
-                opener = np.flatnonzero(mark)
-                sid = np.cumsum(mark)[j:] - 1
-                start_all[s + j:e] = us[opener[sid]]
-        frame = pdf[list(key_cols) + list(by_cols)].copy()
-        frame["_start"] = start_all
-        frame["_us"] = us_all
-        agg = (
-            frame.groupby(list(key_cols) + ["_start"] + list(by_cols), sort=False, dropna=False)["_us"]
-            .agg(["size", "max"])
-            .reset_index()
-            .rename(columns={"size": "_n", "max": "_last"})
-        )
-        agg["_n"] = agg["_n"].astype(np.int64)
-        yield pa.RecordBatch.from_pandas(
-            agg[list(key_cols) + ["_start"] + list(by_cols) + ["_n", "_last"]],
-            preserve_index=False,
-        )
+        yield pa.RecordBatch.from_arrays(arrays, names=list(key_cols) + ["_chunk", "_carry"])
 
 
 def anchored_runs(batches, key_cols, radius):

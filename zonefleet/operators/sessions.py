@@ -10,15 +10,17 @@ depends on the previous one.
 
 Plan (see ``_kernels`` for the per-chunk logic):
 
-* events are keyed by (key, time chunk) and shuffled once on that pair, so a
-  key holding a large share of all events is spread over many tasks;
-* pass A (``mapInArrow``) summarises each chunk's possible exit states;
-* pass B (``mapInArrow``) folds the small summaries per key, in chunk order;
-* pass C (``mapInArrow``) tags events and emits partial counts per chunk;
-* a hash aggregate merges the partials of sessions that cross a chunk edge.
-
-The event shuffle of pass A is reused by pass C.  Only the key, event time and
-grouping columns are shipped to Python.
+* events are grouped by (key, time chunk) into one sorted array per chunk, so
+  a key holding a large share of all events is spread over many tasks;
+* pass A (``mapInArrow`` on Arrow list arrays) summarises each chunk's
+  possible exit states;
+* pass B (``mapInArrow``) folds the small summaries per key, in chunk order,
+  giving the session carried into each chunk;
+* pass C is a JVM ``aggregate`` fold over each chunk seeded with the carried
+  session; events are then exploded with their session start and counted.
+
+The chunk arrays are computed once and reused by passes A and C.  Only event
+times (never the other columns) are shipped to Python.
 """
 
 from __future__ import annotations
@@ -71,7 +73,7 @@ def anchored_sessions(events: DataFrame, keys: Sequence[str], ts: str = "ts",
     keys, by = list(keys), list(by)
     fields = {f.name: f for f in events.schema.fields}
 
-    # Explicit not-null filters keep both uses of ``part`` identical after the
+    # Explicit not-null filters keep both uses of ``chunks`` identical after the
     # optimizer infers join constraints, so its shuffle is computed once.
     not_null = F.col(ts).isNotNull()
     for k in keys:
@@ -82,7 +84,11 @@ def anchored_sessions(events: DataFrame, keys: Sequence[str], ts: str = "ts",
         .withColumn("_chunk", floor_div(F.col("_us"), chunk_ms * MICROS_PER_MILLI))
         .where(F.col("_us").isNotNull() & F.col("_chunk").isNotNull())
     )
-    part = base.repartition(*keys, "_chunk").sortWithinPartitions(*keys, "_chunk", "_us")
+    # One row per (key, chunk): its events, sorted by time.  A chunk is bounded
+    # by the key's event rate times the chunk length, not by the data size.
+    element = F.struct(F.col("_us"), *[F.col(b) for b in by]) if by else F.col("_us")
+    chunks = base.groupBy(*keys, "_chunk").agg(F.array_sort(F.collect_list(element)).alias("_ev"))
+    times = F.transform("_ev", lambda e: e["_us"]) if by else F.col("_ev")
 
     key_fields = [fields[k] for k in keys]
     summary_schema = T.StructType(key_fields + [
@@ -91,37 +97,45 @@ def anchored_sessions(events: DataFrame, keys: Sequence[str], ts: str = "ts",
         T.StructField("_entry", T.ArrayType(T.LongType())),
         T.StructField("_exit", T.ArrayType(T.LongType())),
     ])
-    summaries = part.select(*keys, "_chunk", "_us").mapInArrow(
+    summaries = chunks.select(*keys, "_chunk", times.alias("_uss")).mapInArrow(
         lambda it: _kernels.session_chunk_summaries(it, keys, d_ms, chunk_ms, inclusive),
         summary_schema,
     )
     entry_schema = T.StructType(key_fields + [
         T.StructField("_chunk", T.LongType()),
         T.StructField("_carry", T.LongType()),
-        T.StructField("_j", T.LongType()),
     ])
     entries = (
         summaries.repartition(*keys)
         .sortWithinPartitions(*keys, "_chunk")
-        .mapInArrow(lambda it: _kernels.session_chunk_entries(it, keys, d_ms, inclusive),
-                    entry_schema)
+        .mapInArrow(lambda it: _kernels.session_chunk_entries(it, keys, d_ms, inclusive), entry_schema)
     )
-    tagged_in = (
-        part.join(entries, keys + ["_chunk"], "inner")
-        .sortWithinPartitions(*keys, "_chunk", "_us")
-    )
-    partial_schema = T.StructType(key_fields + [T.StructField("_start", T.LongType())]
-                                  + [fields[b] for b in by] + [
-        T.StructField("_n", T.LongType()),
-        T.StructField("_last", T.LongType()),
-    ])
-    partials = tagged_in.select(*keys, *by, "_chunk", "_us", "_carry", "_j").mapInArrow(
-        lambda it: _kernels.session_chunk_counts(it, keys, by, d_ms, inclusive),
-        partial_schema,
+
+    # Pass C on the JVM: walk each chunk's sorted events from the carried
+    # session, collecting the starts of the sessions opened in the chunk.
+    carry_ms = floor_div(F.col("_carry"), MICROS_PER_MILLI)
+
+    def walk(acc, us):
+        ms = floor_div(us, MICROS_PER_MILLI)
+        gap = ms - acc["cur"]
+        opens = acc["cur"].isNull() | ((gap > d_ms) if inclusive else (gap >= d_ms))
+        return F.struct(
+            F.when(opens, ms).otherwise(acc["cur"]).alias("cur"),
+            F.when(opens, F.concat(acc["starts"], F.array(us))).otherwise(acc["starts"]).alias("starts"),
+        )
+
+    start0 = F.struct(carry_ms.alias("cur"), F.array().cast("array<bigint>").alias("starts"))
+    walked = chunks.join(entries, keys + ["_chunk"]).select(
+        *keys, "_carry", "_ev", F.aggregate(times, start0, walk)["starts"].alias("_starts")
     )
+    events_out = walked.select(*keys, "_carry", "_starts", F.explode("_ev").alias("_e"))
+    us_col = F.col("_e._us") if by else F.col("_e")
+    start_us = F.coalesce(F.array_max(F.filter("_starts", lambda s: s <= us_col)), F.col("_carry"))
+    tagged = events_out.select(*keys, start_us.alias("_start"), us_col.alias("_us"),
+                               *[F.col(f"_e.{b}").alias(b) for b in by])
     return (
-        partials.groupBy(*keys, "_start", *by)
-        .agg(F.sum("_n").alias("_n"), F.max("_last").alias("_last"))
+        tagged.groupBy(*keys, "_start", *by)
+        .agg(F.count(F.lit(1)).alias("_n"), F.max("_us").alias("_last"))
         .select(
             *keys,
             F.timestamp_micros("_start").alias("session_created_at"),
