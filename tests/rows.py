@@ -20,7 +20,7 @@ def _norm(v):
             return "nan"
         if math.isinf(v):
             return v
-        return float(f"{v:.9g}")
+        return float(f"{v:.8g}")
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):

@@ -65,7 +65,7 @@ MAP_TO_ZONE_SQL = "WITH " + ZONE_ASSIGNMENT_CTE + "\nSELECT * FROM assigned WHER
 # Anchored 10-minute driver-zone sessions with an inclusive end.
 DRIVER_ZONE_SESSIONS_CTE = ZONE_ASSIGNMENT_CTE + """,
 ordered AS (
-  SELECT driver, id_zone, ts, epoch_ms(ts) AS ms,
+  SELECT driver, id_zone, ts, epoch_us(ts) // 1000 AS ms,
          row_number() OVER (PARTITION BY driver, id_zone ORDER BY ts) AS rn
   FROM assigned WHERE id_zone IS NOT NULL
 ),
@@ -125,11 +125,316 @@ WHERE driver IS NOT NULL AND ts IS NOT NULL AND latitude IS NOT NULL AND longitu
 GROUP BY 1"""
 
 
+CLEAN = """clean AS (
+  SELECT * FROM pings
+  WHERE driver IS NOT NULL AND ts IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+)"""
+
+IN_FORTNIGHT = "ts >= TIMESTAMPTZ '2026-03-02 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-16 00:00:00+00'"
+
+
+def _bucket(col: str, micros: int) -> str:
+    return f"make_timestamp(CAST(floor(epoch_us({col}) / {micros}) AS BIGINT) * {micros})"
+
+
+def _utc_date(col: str) -> str:
+    return f"CAST(timezone('UTC', {col}) AS DATE)"
+
+
+ZONED = "WITH " + ZONE_ASSIGNMENT_CTE + ",\nzoned AS (SELECT * FROM assigned WHERE id_zone IS NOT NULL)\n"
+
+TUMBLING_WINDOW_COUNTS_SQL = ZONED + f"""
+SELECT driver, id_zone, {_bucket('ts', 600_000_000)} AS window_start, count(*) AS count
+FROM zoned GROUP BY ALL"""
+
+ZONE_HOURLY_PING_COUNTS_SQL = ZONED + f"""
+SELECT id_zone, {_bucket('ts', 3_600_000_000)} AS hour, count(*) AS pings, count(DISTINCT driver) AS drivers
+FROM zoned GROUP BY ALL"""
+
+ZONE_PEAK_CONCURRENCY_SQL = ZONED + f"""
+, per_slot AS (
+  SELECT id_zone, {_bucket('ts', 300_000_000)} AS slot, count(DISTINCT driver) AS drivers FROM zoned GROUP BY ALL
+)
+SELECT id_zone, slot AS peak_slot_start, drivers AS peak_drivers FROM per_slot
+QUALIFY row_number() OVER (PARTITION BY id_zone ORDER BY drivers DESC, slot) = 1"""
+
+MOST_ACTIVE_DRIVER_BY_TOTAL_PINGS_SQL = ZONED + """
+, per_driver AS (SELECT id_zone, driver, count(*) AS pings FROM zoned GROUP BY ALL)
+SELECT id_zone, driver, pings FROM per_driver
+QUALIFY row_number() OVER (PARTITION BY id_zone ORDER BY pings DESC, driver DESC) = 1"""
+
+ZONE_HOUR_PIVOT_SQL = ZONED + "SELECT id_zone, " + ", ".join(
+    f"count(*) FILTER (WHERE hour(timezone('UTC', ts)) = {h}) AS h{h:02d}" for h in range(24)
+) + " FROM zoned GROUP BY id_zone"
+
+DRIVER_DAILY_ACTIVITY_SQL = "WITH " + ZONE_ASSIGNMENT_CTE + f"""
+SELECT driver, {_utc_date('ts')} AS day, count(*) AS pings, count(id_zone) AS zoned_pings,
+       count(DISTINCT id_zone) AS distinct_zones, min(ts) AS first_ts, max(ts) AS last_ts
+FROM assigned WHERE {IN_FORTNIGHT} GROUP BY ALL"""
+
+ZONE_ENTRY_EVENTS_SQL = "WITH " + ZONE_ASSIGNMENT_CTE + """
+, seq AS (
+  SELECT driver, ts, id_zone,
+         lag(id_zone) OVER w AS prev_zone, row_number() OVER w AS rn
+  FROM assigned WINDOW w AS (PARTITION BY driver ORDER BY ts, latitude, longitude)
+)
+SELECT driver, ts, id_zone, CASE WHEN rn = 1 THEN NULL ELSE prev_zone END AS prev_zone FROM seq
+WHERE id_zone IS NOT NULL AND (rn = 1 OR prev_zone IS DISTINCT FROM id_zone)"""
+
+ZONE_TRANSITIONS_OD_SQL = ZONED + """
+, seq AS (
+  SELECT driver, ts, id_zone, lag(id_zone) OVER w AS prev_zone, lag(ts) OVER w AS prev_ts
+  FROM zoned WINDOW w AS (PARTITION BY driver ORDER BY ts, latitude, longitude, id_zone)
+)
+SELECT prev_zone AS from_zone, id_zone AS to_zone, count(*) AS transitions, count(DISTINCT driver) AS drivers
+FROM seq WHERE prev_zone IS NOT NULL AND prev_zone <> id_zone AND epoch_us(ts) - epoch_us(prev_ts) <= 1800000000
+GROUP BY ALL"""
+
+DRIVER_HOME_ZONE_SQL = "WITH " + ZONE_ASSIGNMENT_CTE + f"""
+, firsts AS (
+  SELECT driver, id_zone FROM assigned
+  QUALIFY row_number() OVER (PARTITION BY driver, {_utc_date('ts')} ORDER BY ts, latitude, longitude) = 1
+), days AS (SELECT driver, id_zone, count(*) AS days FROM firsts WHERE id_zone IS NOT NULL GROUP BY ALL)
+SELECT driver, id_zone, days FROM days
+QUALIFY row_number() OVER (PARTITION BY driver ORDER BY days DESC, id_zone) = 1"""
+
+DRIVER_ZONE_DWELL_TIME_SQL = "WITH " + ZONE_ASSIGNMENT_CTE + f"""
+, seq AS (
+  SELECT driver, ts, id_zone, lag(id_zone) OVER w AS prev_zone, lag(ts) OVER w AS prev_ts
+  FROM assigned WINDOW w AS (PARTITION BY driver ORDER BY ts, latitude, longitude)
+)
+SELECT driver, id_zone, {_utc_date('prev_ts')} AS day, sum((epoch_us(ts) - epoch_us(prev_ts)) / 1e6) AS dwell_s
+FROM seq WHERE id_zone IS NOT NULL AND prev_zone = id_zone AND epoch_us(ts) - epoch_us(prev_ts) <= 300000000
+GROUP BY ALL HAVING sum(epoch_us(ts) - epoch_us(prev_ts)) > 0"""
+
+POINTS_IN_POLYGON_SQL = "WITH " + ZONE_ASSIGNMENT_CTE + """
+SELECT c.driver, c.ts, c.latitude, c.longitude, t.zone_pos, t.id_zone
+FROM tests t JOIN clean c USING (pid) WHERE NOT t.on_edge AND t.crossings % 2 = 1"""
+
+BOUNDARY_PINGS_SQL = "WITH " + ZONE_ASSIGNMENT_CTE + """
+, hits AS (SELECT pid, count(*) AS boundary_zones FROM tests WHERE on_edge GROUP BY pid)
+SELECT c.driver, c.ts, c.latitude, c.longitude, CAST(h.boundary_zones AS INTEGER) AS boundary_zones, f.id_zone
+FROM hits h JOIN clean c USING (pid) LEFT JOIN first_zone f USING (pid)"""
+
+INVALID_COORDINATE_PINGS_SQL = "WITH " + CLEAN + """
+SELECT driver, ts, latitude, longitude,
+       CASE WHEN NOT isfinite(latitude) OR NOT isfinite(longitude) THEN 'non_finite'
+            WHEN latitude NOT BETWEEN -90 AND 90 OR longitude NOT BETWEEN -180 AND 180 THEN 'out_of_range'
+            WHEN latitude = 0 AND longitude = 0 THEN 'null_island' END AS reason
+FROM clean
+WHERE NOT isfinite(latitude) OR NOT isfinite(longitude)
+   OR latitude NOT BETWEEN -90 AND 90 OR longitude NOT BETWEEN -180 AND 180
+   OR (latitude = 0 AND longitude = 0)"""
+
+CLOCK_SKEW_DRIVERS_SQL = "WITH " + CLEAN + """
+SELECT driver, count(*) AS skewed_pings, max(epoch_us(ts) - epoch_us(received_at)) / 1e6 AS max_ahead_s
+FROM clean WHERE received_at < ts GROUP BY driver"""
+
+BATCH_FILE_AUDIT_SQL = """
+WITH distinct_rows AS (
+  SELECT batch_file, driver, ts, latitude, longitude, accuracy_m, received_at, count(*) AS n
+  FROM pings GROUP BY ALL
+)
+SELECT batch_file, sum(n) AS rows,
+       coalesce(sum(n) FILTER (WHERE driver IS NULL OR ts IS NULL OR latitude IS NULL OR longitude IS NULL), 0)
+         AS null_rows,
+       sum(n) - count(*) AS exact_repeats, min(ts) AS min_ts, max(ts) AS max_ts,
+       min(received_at) AS min_received_at, max(received_at) AS max_received_at
+FROM distinct_rows GROUP BY batch_file"""
+
+DEDUPE_PINGS_SQL = "WITH " + CLEAN + """
+SELECT * FROM clean
+QUALIFY row_number() OVER (PARTITION BY driver, ts, latitude, longitude, accuracy_m
+                           ORDER BY received_at, batch_file) = 1"""
+
+CONVERT_TIMESTAMPS_SQL = "WITH " + CLEAN + """
+, texts AS (SELECT driver, ts, strftime(timezone('UTC', ts), '%Y-%m-%dT%H:%M:%S.%gZ') AS ts_text FROM clean)
+SELECT driver, ts, ts_text, strptime(ts_text, '%Y-%m-%dT%H:%M:%S.%gZ') AS ts_round_trip FROM texts"""
+
+HEAVY_HITTER_DRIVERS_SQL = "WITH " + CLEAN + """
+, counts AS (SELECT driver, count(*) AS pings FROM clean GROUP BY driver)
+SELECT CAST(row_number() OVER (ORDER BY pings DESC, driver) AS INTEGER) AS rank, driver, pings,
+       pings / (SELECT sum(pings) FROM counts) AS share
+FROM counts ORDER BY pings DESC, driver LIMIT 10"""
+
+ORDER_EVENTS_BY_KEY_SQL = "WITH " + CLEAN + """
+SELECT driver, ts, rank() OVER (PARTITION BY driver ORDER BY ts) AS pos FROM clean"""
+
+SESSIONS_BY_INACTIVITY_GAP_SQL = "WITH " + CLEAN + """
+, flagged AS (
+  SELECT driver, ts,
+         CASE WHEN lag(ts) OVER w IS NULL OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 600000000 THEN 1 ELSE 0 END AS opens
+  FROM clean WINDOW w AS (PARTITION BY driver ORDER BY ts)
+), numbered AS (
+  SELECT driver, ts, sum(opens) OVER (PARTITION BY driver ORDER BY ts, opens DESC
+                                      ROWS UNBOUNDED PRECEDING) AS sid FROM flagged
+)
+SELECT driver, min(ts) AS session_start, max(ts) AS session_end, count(*) AS pings
+FROM numbered GROUP BY driver, sid"""
+
+IDLE_GAPS_SQL = "WITH " + CLEAN + """
+, times AS (SELECT DISTINCT driver, ts FROM clean)
+, seq AS (SELECT driver, lag(ts) OVER (PARTITION BY driver ORDER BY ts) AS gap_start, ts AS gap_end FROM times)
+SELECT driver, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_s
+FROM seq WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 1800000000"""
+
+DRIVER_SESSIONS_CTE = ZONE_ASSIGNMENT_CTE + """,
+dordered AS (
+  SELECT driver, id_zone, ts, epoch_us(ts) // 1000 AS ms,
+         row_number() OVER (PARTITION BY driver ORDER BY ts, id_zone) AS rn
+  FROM assigned WHERE id_zone IS NOT NULL
+),
+dwalk AS (
+  SELECT driver, rn, id_zone, ts AS start_ts, ms AS start_ms FROM dordered WHERE rn = 1
+  UNION ALL
+  SELECT o.driver, o.rn, o.id_zone,
+         CASE WHEN o.ms - w.start_ms < 600000 THEN w.start_ts ELSE o.ts END,
+         CASE WHEN o.ms - w.start_ms < 600000 THEN w.start_ms ELSE o.ms END
+  FROM dwalk w JOIN dordered o ON o.driver = w.driver AND o.rn = w.rn + 1
+),
+dominant AS (
+  SELECT driver, start_ts AS session_created_at, id_zone, CAST(count(*) AS INTEGER) AS count
+  FROM dwalk GROUP BY driver, start_ts, id_zone
+  QUALIFY row_number() OVER (PARTITION BY driver, start_ts ORDER BY count(*) DESC, id_zone DESC) = 1
+)"""
+
+SESSIONS_BY_DRIVER_SQL = "WITH RECURSIVE " + DRIVER_SESSIONS_CTE + """
+SELECT driver, start_ts AS session_created_at, CAST(count(*) AS INTEGER) AS count FROM dwalk GROUP BY ALL"""
+
+SESSION_DOMINANT_ZONE_SQL = "WITH RECURSIVE " + DRIVER_SESSIONS_CTE + "\nSELECT * FROM dominant"
+
+MOST_ACTIVE_DRIVERS_DOCUMENTED_SQL = "WITH RECURSIVE " + DRIVER_SESSIONS_CTE + """
+SELECT id_zone, driver, session_created_at, count FROM dominant
+QUALIFY row_number() OVER (PARTITION BY id_zone ORDER BY count DESC, driver DESC, session_created_at) = 1"""
+
+ZONE_LEADERBOARD_TOP3_SQL = "WITH " + COMPACTED_SESSION_LOG_CTE + """
+, best AS (SELECT id_zone, driver, max(count) AS best_count FROM compacted WHERE id_zone IS NOT NULL GROUP BY ALL)
+SELECT id_zone, CAST(row_number() OVER w AS INTEGER) AS rank, driver, best_count FROM best
+WINDOW w AS (PARTITION BY id_zone ORDER BY best_count DESC, driver DESC)
+QUALIFY row_number() OVER w <= 3"""
+
+WINNER_CHANGES_SQL = "WITH " + COMPACTED_SESSION_LOG_CTE + f"""
+, winners AS (
+  SELECT {_utc_date('session_created_at')} AS day, id_zone, driver FROM compacted WHERE id_zone IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY {_utc_date('session_created_at')}, id_zone
+                             ORDER BY count DESC, driver DESC, session_created_at) = 1
+)
+SELECT w.id_zone, w.day, p.driver AS previous_driver, w.driver
+FROM winners w JOIN winners p ON p.id_zone = w.id_zone AND p.day = w.day - INTERVAL 1 DAY
+WHERE p.driver <> w.driver"""
+
+EXPORT_LINES_CTE = """
+parsed AS (
+  SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS text,
+         line_no = min(line_no) OVER (PARTITION BY file_name) AS is_first
+  FROM ping_csv_lines
+),
+fields AS (
+  SELECT *, string_split(text, ',') AS f FROM parsed
+),
+unquoted AS (
+  SELECT *, list_transform(f, lambda x: CASE WHEN length(x) >= 2 AND x LIKE '"%"' THEN x[2:-2] ELSE x END) AS u
+  FROM fields
+),
+checked AS (
+  SELECT *, CASE
+      WHEN is_first OR text = '' THEN 'skipped'
+      WHEN len(u) <> 4 THEN 'rejected'
+      WHEN u[1] = '' OR u[2] = '' OR u[3] = '' OR u[4] = '' THEN 'rejected'
+      WHEN NOT regexp_full_match(u[2], '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}\\.\\d{3}Z')
+           OR try_strptime(u[2], '%Y-%m-%dT%H:%M:%S.%gZ') IS NULL THEN 'rejected'
+      WHEN NOT regexp_full_match(u[3], '[+-]?(\\d+(\\.\\d*)?|\\.\\d+|NaN|Infinity)')
+           OR NOT regexp_full_match(u[4], '[+-]?(\\d+(\\.\\d*)?|\\.\\d+|NaN|Infinity)') THEN 'rejected'
+      ELSE 'kept' END AS status
+  FROM unquoted
+)"""
+
+INGEST_PING_CSV_SQL = "WITH " + EXPORT_LINES_CTE + """
+SELECT u[1] AS driver, timezone('UTC', try_strptime(u[2], '%Y-%m-%dT%H:%M:%S.%gZ')) AS ts,
+       CAST(u[3] AS DOUBLE) AS latitude, CAST(u[4] AS DOUBLE) AS longitude
+FROM checked WHERE status = 'kept'"""
+
+CSV_FILE_AUDIT_SQL = "WITH " + EXPORT_LINES_CTE + """
+SELECT file_name, count(*) AS lines,
+       coalesce(bool_or(is_first AND text = 'driver,timestamp,latitude,longitude'), false) AS header_ok,
+       count(*) FILTER (WHERE NOT is_first AND text <> '') AS records,
+       count(*) FILTER (WHERE status = 'kept') AS kept,
+       count(*) FILTER (WHERE status = 'rejected') AS rejected
+FROM checked GROUP BY file_name"""
+
+ZONE_VOLUME_ANOMALIES_SQL = ZONED + f"""
+, counts AS (
+  SELECT id_zone, {_bucket('ts', 3_600_000_000)} AS hour, count(*) AS pings FROM zoned WHERE {IN_FORTNIGHT} GROUP BY ALL
+), grid AS (
+  SELECT z.id_zone, h.hour FROM (SELECT DISTINCT id_zone FROM counts) z,
+       (SELECT unnest(generate_series(TIMESTAMP '2026-03-02', TIMESTAMP '2026-03-15 23:00:00', INTERVAL 1 HOUR)) AS hour) h
+), filled AS (
+  SELECT g.id_zone, g.hour, coalesce(c.pings, 0) AS pings FROM grid g LEFT JOIN counts c USING (id_zone, hour)
+), stats AS (
+  SELECT *, avg(pings) OVER w AS mean, stddev_pop(pings) OVER w AS std FROM filled
+  WINDOW w AS (PARTITION BY id_zone, hour(hour))
+)
+SELECT id_zone, hour, pings, mean, std, (pings - mean) / std AS z FROM stats
+WHERE std > 0 AND (pings - mean) / std > 3"""
+
+DRIVER_DAILY_DISTANCE_SQL = "WITH " + CLEAN + f"""
+, pts AS (
+  SELECT DISTINCT driver, ts, latitude, longitude FROM clean
+  WHERE {IN_FORTNIGHT} AND isfinite(latitude) AND isfinite(longitude)
+    AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+), seq AS (
+  SELECT driver, ts, latitude, longitude, lag(ts) OVER w AS pts_prev, lag(latitude) OVER w AS plat,
+         lag(longitude) OVER w AS plng
+  FROM pts WINDOW w AS (PARTITION BY driver ORDER BY ts, latitude, longitude)
+), legs AS (
+  SELECT driver, ts, pts_prev, (epoch_us(ts) - epoch_us(pts_prev)) / 1e6 AS dt_s,
+         2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians(latitude - plat) / 2), 2)
+           + cos(radians(plat)) * cos(radians(latitude)) * pow(sin(radians(longitude - plng) / 2), 2)))) AS d_m
+  FROM seq
+)
+SELECT driver, {_utc_date('ts')} AS day,
+       sum(CASE WHEN pts_prev IS NOT NULL AND {_utc_date('ts')} = {_utc_date('pts_prev')}
+                 AND dt_s > 0 AND dt_s <= 300 AND d_m / dt_s <= 70 THEN d_m ELSE 0 END) / 1000 AS distance_km
+FROM legs GROUP BY ALL"""
+
+
 def reference_checks() -> dict[str, tuple[Callable[[SparkSession, str], DataFrame], str]]:
     """Query name -> (Spark job, DuckDB reference SQL)."""
-    from zonefleet.plans import ping_quality, session_jobs, zone_reports
+    from zonefleet.plans import export_jobs, ping_quality, session_jobs, zone_reports
 
     return {
+        "tumbling_window_counts": (zone_reports.tumbling_window_counts_job, TUMBLING_WINDOW_COUNTS_SQL),
+        "zone_hourly_ping_counts": (zone_reports.zone_hourly_ping_counts_job, ZONE_HOURLY_PING_COUNTS_SQL),
+        "zone_peak_concurrency": (zone_reports.zone_peak_concurrency_job, ZONE_PEAK_CONCURRENCY_SQL),
+        "most_active_driver_by_total_pings": (zone_reports.most_active_driver_by_total_pings_job,
+                                              MOST_ACTIVE_DRIVER_BY_TOTAL_PINGS_SQL),
+        "zone_hour_pivot": (zone_reports.zone_hour_pivot_job, ZONE_HOUR_PIVOT_SQL),
+        "driver_daily_activity": (zone_reports.driver_daily_activity_job, DRIVER_DAILY_ACTIVITY_SQL),
+        "zone_entry_events": (zone_reports.zone_entry_events_job, ZONE_ENTRY_EVENTS_SQL),
+        "zone_transitions_od": (zone_reports.zone_transitions_od_job, ZONE_TRANSITIONS_OD_SQL),
+        "driver_home_zone": (zone_reports.driver_home_zone_job, DRIVER_HOME_ZONE_SQL),
+        "driver_zone_dwell_time": (zone_reports.driver_zone_dwell_time_job, DRIVER_ZONE_DWELL_TIME_SQL),
+        "points_in_polygon": (zone_reports.points_in_polygon_job, POINTS_IN_POLYGON_SQL),
+        "boundary_pings": (zone_reports.boundary_pings_job, BOUNDARY_PINGS_SQL),
+        "zone_volume_anomalies": (zone_reports.zone_volume_anomalies_job, ZONE_VOLUME_ANOMALIES_SQL),
+        "invalid_coordinate_pings": (ping_quality.invalid_coordinate_pings_job, INVALID_COORDINATE_PINGS_SQL),
+        "clock_skew_drivers": (ping_quality.clock_skew_drivers_job, CLOCK_SKEW_DRIVERS_SQL),
+        "batch_file_audit": (ping_quality.batch_file_audit_job, BATCH_FILE_AUDIT_SQL),
+        "dedupe_pings": (ping_quality.dedupe_pings_job, DEDUPE_PINGS_SQL),
+        "convert_timestamps": (ping_quality.convert_timestamps_job, CONVERT_TIMESTAMPS_SQL),
+        "heavy_hitter_drivers": (ping_quality.heavy_hitter_drivers_job, HEAVY_HITTER_DRIVERS_SQL),
+        "order_events_by_key": (ping_quality.order_events_by_key_job, ORDER_EVENTS_BY_KEY_SQL),
+        "sessions_by_inactivity_gap": (ping_quality.sessions_by_inactivity_gap_job, SESSIONS_BY_INACTIVITY_GAP_SQL),
+        "idle_gaps": (ping_quality.idle_gaps_job, IDLE_GAPS_SQL),
+        "driver_daily_distance": (ping_quality.driver_daily_distance_job, DRIVER_DAILY_DISTANCE_SQL),
+        "sessions_by_driver": (session_jobs.sessions_by_driver_job, SESSIONS_BY_DRIVER_SQL),
+        "session_dominant_zone": (session_jobs.session_dominant_zone_job, SESSION_DOMINANT_ZONE_SQL),
+        "most_active_drivers_documented": (session_jobs.most_active_drivers_documented_job,
+                                           MOST_ACTIVE_DRIVERS_DOCUMENTED_SQL),
+        "zone_leaderboard_top3": (session_jobs.zone_leaderboard_top3_job, ZONE_LEADERBOARD_TOP3_SQL),
+        "winner_changes_day_over_day": (session_jobs.winner_changes_day_over_day_job, WINNER_CHANGES_SQL),
+        "ingest_ping_csv": (export_jobs.ingest_ping_csv_job, INGEST_PING_CSV_SQL),
+        "csv_file_audit": (export_jobs.csv_file_audit_job, CSV_FILE_AUDIT_SQL),
         "assign_zones": (zone_reports.assign_zones_job, ASSIGN_ZONES_SQL),
         "map_to_zone": (zone_reports.map_to_zone_job, MAP_TO_ZONE_SQL),
         "sessions_by_driver_zone": (session_jobs.sessions_by_driver_zone_job, DRIVER_ZONE_SESSIONS_SQL),
