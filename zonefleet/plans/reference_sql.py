@@ -398,11 +398,71 @@ SELECT driver, {_utc_date('ts')} AS day,
 FROM legs GROUP BY ALL"""
 
 
+SESSIONS_WITH_END_CTE = DRIVER_ZONE_SESSIONS_CTE + """,
+spans AS (
+  SELECT w.driver, w.start_ts AS session_created_at, w.id_zone, CAST(count(*) AS INTEGER) AS count,
+         (max(epoch_us(o.ts)) - epoch_us(w.start_ts)) / 1e6 AS duration_s
+  FROM walk w JOIN ordered o USING (driver, id_zone, rn) GROUP BY w.driver, w.start_ts, w.id_zone
+)"""
+
+SESSION_DURATION_STATS_SQL = "WITH RECURSIVE " + SESSIONS_WITH_END_CTE + """
+SELECT id_zone, count(*) AS sessions, avg(duration_s) AS mean_duration_s, max(duration_s) AS max_duration_s,
+       avg(count) AS mean_count FROM spans GROUP BY id_zone"""
+
+ZONE_PEAK_HOUR_SQL = "WITH RECURSIVE " + DRIVER_ZONE_SESSIONS_CTE + """
+, per_hour AS (
+  SELECT id_zone, CAST(hour(timezone('UTC', session_created_at)) AS INTEGER) AS peak_hour, count(*) AS sessions
+  FROM sessions GROUP BY ALL
+)
+SELECT * FROM per_hour QUALIFY row_number() OVER (PARTITION BY id_zone ORDER BY sessions DESC, peak_hour) = 1"""
+
+SESSIONS_ROLLUP_SQL = "WITH RECURSIVE " + DRIVER_ZONE_SESSIONS_CTE + f"""
+, cities AS (SELECT id_zone, min(city) AS city FROM zones GROUP BY id_zone)
+, s AS (SELECT c.city, s.id_zone, {_utc_date('s.session_created_at')} AS day, s.count
+        FROM sessions s JOIN cities c USING (id_zone))
+SELECT city, id_zone, day, count(*) AS sessions, sum(count) AS pings FROM s
+GROUP BY GROUPING SETS ((city, id_zone, day), (city, day), (city), ())"""
+
+RECONCILE_SQL = "WITH RECURSIVE " + DRIVER_ZONE_SESSIONS_CTE + ", " + COMPACTED_SESSION_LOG_CTE + """
+SELECT coalesce(s.driver, c.driver) AS driver, coalesce(s.session_created_at, c.session_created_at) AS session_created_at,
+       coalesce(s.id_zone, c.id_zone) AS id_zone, s.count AS computed_count, c.count AS logged_count,
+       CASE WHEN c.driver IS NULL THEN 'computed_only' WHEN s.driver IS NULL THEN 'log_only'
+            ELSE 'count_differs' END AS status
+FROM sessions s FULL OUTER JOIN compacted c
+  ON s.driver = c.driver AND s.session_created_at = c.session_created_at AND s.id_zone IS NOT DISTINCT FROM c.id_zone
+WHERE s.driver IS NULL OR c.driver IS NULL OR s.count <> c.count"""
+
+APPEND_SESSIONS_CSV_SQL = "SELECT driver, session_created_at, id_zone, count FROM session_log"
+
+SPEED_OUTLIERS_SQL = "WITH " + CLEAN + """
+, pts AS (
+  SELECT DISTINCT driver, ts, latitude, longitude FROM clean
+  WHERE isfinite(latitude) AND isfinite(longitude) AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+), seq AS (
+  SELECT driver, ts, latitude, longitude, lag(ts) OVER w AS prev_ts, lag(latitude) OVER w AS plat,
+         lag(longitude) OVER w AS plng
+  FROM pts WINDOW w AS (PARTITION BY driver ORDER BY ts, latitude, longitude)
+), legs AS (
+  SELECT driver, ts, prev_ts, (epoch_us(ts) - epoch_us(prev_ts)) / 1e6 AS dt_s,
+         2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians(latitude - plat) / 2), 2)
+           + cos(radians(plat)) * cos(radians(latitude)) * pow(sin(radians(longitude - plng) / 2), 2)))) AS d_m
+  FROM seq WHERE prev_ts IS NOT NULL AND ts <> prev_ts
+)
+SELECT driver, ts, prev_ts, d_m AS distance_m, d_m / dt_s AS speed_mps FROM legs WHERE d_m / dt_s > 70"""
+
+
 def reference_checks() -> dict[str, tuple[Callable[[SparkSession, str], DataFrame], str]]:
     """Query name -> (Spark job, DuckDB reference SQL)."""
     from zonefleet.plans import export_jobs, ping_quality, session_jobs, zone_reports
 
     return {
+        "session_duration_stats_per_zone": (session_jobs.session_duration_stats_per_zone_job,
+                                            SESSION_DURATION_STATS_SQL),
+        "zone_peak_hour": (zone_reports.zone_peak_hour_job, ZONE_PEAK_HOUR_SQL),
+        "sessions_rollup_city_zone_day": (session_jobs.sessions_rollup_city_zone_day_job, SESSIONS_ROLLUP_SQL),
+        "reconcile_sessions_with_log": (session_jobs.reconcile_sessions_with_log_job, RECONCILE_SQL),
+        "append_sessions_csv": (session_jobs.append_sessions_csv_job, APPEND_SESSIONS_CSV_SQL),
+        "speed_outliers": (ping_quality.speed_outliers_job, SPEED_OUTLIERS_SQL),
         "tumbling_window_counts": (zone_reports.tumbling_window_counts_job, TUMBLING_WINDOW_COUNTS_SQL),
         "zone_hourly_ping_counts": (zone_reports.zone_hourly_ping_counts_job, ZONE_HOURLY_PING_COUNTS_SQL),
         "zone_peak_concurrency": (zone_reports.zone_peak_concurrency_job, ZONE_PEAK_CONCURRENCY_SQL),

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonefleet.config import new_run_dir
 from zonefleet.functions.timefmt import seconds_between, utc_day
+from zonefleet.operators.sessions import DEFAULT_DURATION, anchored_sessions
+from zonefleet.operators.spatial import map_to_zone
 from zonefleet.operators.ranking import best_session_per_group, leaderboard, top_driver_per_zone, top_sessions_per_zone
-from zonefleet.plans.common import clean_pings, zone_index, zoned_only
+from zonefleet.plans.common import zone_index, zoned_only
 from zonefleet.plans.flagship import (
     dominant_zone_sessions,
     driver_sessions,
@@ -20,7 +22,7 @@ from zonefleet.plans.flagship import (
     zone_sessions_with_end,
 )
 from zonefleet.schemas import SESSION_COLUMNS
-from zonefleet.sources.pings import read_table
+from zonefleet.sources.pings import drop_null_pings, read_table
 from zonefleet.sources.session_csv import append_csv, read_csv_folder
 
 SESSION_LOG_COLUMNS = SESSION_COLUMNS + ["run_id", "written_at"]
@@ -85,54 +87,66 @@ def session_duration_stats_per_zone_job(spark: SparkSession, tables_dir: str) ->
 
 
 def sessions_rollup_city_zone_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sessions and pings rolled up by (city, zone, day), (city, day), city and overall."""
+    """Sessions and pings rolled up by (city, zone, day), (city, day), city and overall.
+
+    One aggregate over grouping sets; the zones' cities (one per id) are a
+    small broadcast dimension.
+    """
     sessions = zone_sessions(zoned_only(spark, tables_dir))
     cities = read_table(spark, tables_dir, "zones").groupBy("id_zone").agg(F.min("city").alias("city"))
     s = sessions.join(F.broadcast(cities), "id_zone").withColumn("day", utc_day("session_created_at"))
-    agg = [F.count(F.lit(1)).alias("sessions"), F.sum("count").cast("bigint").alias("pings")]
-    levels = [
-        s.groupBy("city", "id_zone", "day").agg(*agg),
-        s.groupBy("city", "day").agg(*agg).withColumn("id_zone", F.lit(None).cast("bigint")),
-        s.groupBy("city").agg(*agg).withColumn("id_zone", F.lit(None).cast("bigint"))
-        .withColumn("day", F.lit(None).cast("date")),
-        s.agg(*agg).withColumn("city", F.lit(None).cast("string"))
-        .withColumn("id_zone", F.lit(None).cast("bigint")).withColumn("day", F.lit(None).cast("date")),
-    ]
-    out = levels[0].select("city", "id_zone", "day", "sessions", "pings")
-    for level in levels[1:]:
-        out = out.unionByName(level.select("city", "id_zone", "day", "sessions", "pings"))
-    return out
-
-
-def daily_most_active_drivers(pings: DataFrame, index, day: dt.date) -> DataFrame:
-    """The flagship over one UTC day's valid pings: day plus the session columns."""
-    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-    in_day = (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(start + dt.timedelta(days=1)))
-    return most_active_drivers(pings.where(in_day), index).select(
-        F.lit(day).alias("day"), *SESSION_COLUMNS
+    levels = [["city", "id_zone", "day"], ["city", "day"], ["city"], []]
+    return s.groupingSets(levels, "city", "id_zone", "day").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("count").cast("bigint").alias("pings")
+    ).select("city", "id_zone", "day", "sessions", "pings")
+
+
+def daily_most_active_drivers(pings: DataFrame, index, first_day: dt.date, days: int,
+                              duration: dt.timedelta = DEFAULT_DURATION) -> DataFrame:
+    """The flagship run separately for each UTC day in [first_day, first_day + days).
+
+    Sessions are keyed by (day, driver, zone), so they never cross midnight,
+    and winners are chosen per (day, zone): the same rows as running the
+    flagship on each day's pings alone, computed in one pass.
+    Columns: day, driver, session_created_at, id_zone, count.
+    """
+    start = dt.datetime(first_day.year, first_day.month, first_day.day, tzinfo=dt.timezone.utc)
+    end = start + dt.timedelta(days=days)
+    clean = drop_null_pings(pings).where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    zoned = map_to_zone(clean.select("driver", "ts", "latitude", "longitude"), index)
+    sessions = anchored_sessions(zoned.withColumn("day", utc_day("ts")), ["day", "driver", "id_zone"],
+                                 "ts", duration, inclusive=True)
+    s = sessions.select("day", *SESSION_COLUMNS)
+    best = s.groupBy("day", "id_zone").agg(F.max(F.struct("count", "driver")).alias("_best"))
+    return (
+        s.join(best, ["day", "id_zone"])
+        .where((F.col("count") == F.col("_best.count")) & (F.col("driver") == F.col("_best.driver")))
+        .select("day", *SESSION_COLUMNS)
     )
 
 
-def upsert_day(spark: SparkSession, result: DataFrame, table: str) -> None:
-    """Replace one day's partition of the day-partitioned winners table."""
-    (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def upsert_days(result: DataFrame, table: str) -> None:
+    """Replace the day partitions present in ``result`` of the day-partitioned table;
+    other days are left as they are."""
+    (result.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table))
 
 
 def daily_most_active_drivers_upsert_job(spark: SparkSession, tables_dir: str,
                                          first_day: dt.date = dt.date(2026, 3, 2),
                                          days: int = 14) -> DataFrame:
-    """Run the flagship per UTC day and upsert each day into a day-partitioned table.
+    """Per-day winners upserted into a day-partitioned table.
 
-    Each day overwrites only its own partition, so days may run in any order
-    and a re-run or a restart after a stop gives the same table.
+    All days are computed in one pass and written with dynamic partition
+    overwrite, so only the days computed are replaced; re-running a single day
+    (``days=1``) replaces just that day, and a restart gives the same table.
     """
     index = zone_index(spark, tables_dir)
     pings = read_table(spark, tables_dir, "pings")
     table = f"{new_run_dir(spark, 'daily-winners')}/table"
-    for i in range(days):
-        day = first_day + dt.timedelta(days=i)
-        upsert_day(spark, daily_most_active_drivers(pings, index, day), table)
+    upsert_days(daily_most_active_drivers(pings, index, first_day, days), table)
+    # Re-run the first day on its own to show a day is replaced, not appended.
+    upsert_days(daily_most_active_drivers(pings, index, first_day, 1), table)
     return spark.read.parquet(table).select("day", *SESSION_COLUMNS)
 
 
@@ -234,4 +248,3 @@ def append_sessions_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if name.endswith("_job")]
-_unused = (Window, clean_pings)
