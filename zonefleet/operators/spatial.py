@@ -224,9 +224,11 @@ def build_zone_index(zones: DataFrame, validate: bool = True,
 
 
 def _with_candidates(points: DataFrame, index: ZoneIndex,
-                     lat: str = "latitude", lng: str = "longitude") -> DataFrame:
+                     lat: str = "latitude", lng: str = "longitude", how: str = "inner") -> DataFrame:
+    """Points joined with their cell's candidate zones; ``how="left"`` keeps
+    points in no indexed cell (with null candidates)."""
     cell = index.cell_of(F.col(lat), F.col(lng))
-    return points.withColumn("_zf_cell", cell).join(index.cell_table(), "_zf_cell", "left")
+    return points.withColumn("_zf_cell", cell).join(index.cell_table(), "_zf_cell", how)
 
 
 def _first_zone_hit(lat: str, lng: str) -> Column:
@@ -260,7 +262,7 @@ def assign_zones(points: DataFrame, index: ZoneIndex,
     cols = [c for c in points.columns if c != "id_zone"]
     order = list(cols)
     order.insert(cols.index("ts") + 1 if "ts" in cols else len(cols), "id_zone")
-    joined = _with_candidates(points.select(*cols), index, lat, lng)
+    joined = _with_candidates(points.select(*cols), index, lat, lng, "left" if keep_unzoned else "inner")
     generate = F.explode_outer if keep_unzoned else F.explode
     return joined.select(*[F.col(c) for c in cols], generate(_first_zone_hit(lat, lng)).alias("id_zone")).select(*order)
 
