@@ -118,24 +118,59 @@ def travel_observations(zoned: DataFrame, max_gap: dt.timedelta = dt.timedelta(m
     )
 
 
-def zone_travel_times(observations: DataFrame, min_obs: int = 3) -> DataFrame:
-    """Predicted travel seconds per (from_zone, to_zone, hour): the median for that
-    hour when it has ``min_obs`` observations, else the pair's median over all hours."""
+PRIORS = (0.0, 10.0, 50.0, 200.0, 1000.0, 1e12)
+
+
+def zone_travel_times(observations: DataFrame, prior: float = 50.0) -> DataFrame:
+    """Predicted travel seconds for every hour of each observed (from_zone, to_zone).
+
+    Each level's median is shrunk towards the level above it in proportion to
+    its support: pair = (n * pair median + prior * overall median) / (n + prior),
+    and the hour level likewise towards the pair estimate; hours without
+    observations get the pair estimate.
+    """
     median = F.percentile_approx("seconds", 0.5, 10000)
+    overall = observations.select(median.cast("double")).scalar()
+    by_pair = observations.groupBy("from_zone", "to_zone").agg(
+        median.alias("_pair_s"), F.count(F.lit(1)).alias("_pair_n"))
     by_hour = observations.groupBy("from_zone", "to_zone", "hour").agg(
-        median.alias("_hour_s"), F.count(F.lit(1)).alias("observations"))
-    by_pair = observations.groupBy("from_zone", "to_zone").agg(median.alias("_pair_s"))
-    return by_hour.join(by_pair, ["from_zone", "to_zone"]).select(
+        median.alias("_hour_s"), F.count(F.lit(1)).alias("_hour_n"))
+    pair = (F.col("_pair_n") * F.col("_pair_s") + F.lit(prior) * overall) / (F.col("_pair_n") + F.lit(prior))
+    hours = by_pair.select("from_zone", "to_zone", pair.alias("_pair_est"),
+                           F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    n = F.coalesce(F.col("_hour_n"), F.lit(0))
+    hour = (n * F.coalesce(F.col("_hour_s"), F.lit(0.0)) + F.lit(prior) * F.col("_pair_est")) / (n + F.lit(prior))
+    return hours.join(by_hour, ["from_zone", "to_zone", "hour"], "left").select(
         "from_zone", "to_zone", "hour",
-        F.when(F.col("observations") >= min_obs, F.col("_hour_s")).otherwise(F.col("_pair_s"))
-        .cast("double").alias("predicted_s"),
-        "observations",
+        F.when(n > 0, hour).otherwise(F.col("_pair_est")).cast("double").alias("predicted_s"),
+        n.cast("bigint").alias("observations"),
     )
 
 
-def zone_travel_time_model_job(spark: SparkSession, tables_dir: str, train_days: int = 12) -> DataFrame:
-    """Travel-time model between zones by hour, trained on the first ``train_days`` days."""
+def _mae(model: DataFrame, held_out: DataFrame, fallback) -> float:
+    scored = held_out.join(model, ["from_zone", "to_zone", "hour"], "left").select(
+        F.abs(F.coalesce(F.col("predicted_s"), fallback) - F.col("seconds")).alias("_err"))
+    return scored.agg(F.avg("_err")).first()[0] or 0.0
+
+
+def fit_travel_times(observations: DataFrame, validation_start) -> DataFrame:
+    """Choose the shrinkage by the error on observations from ``validation_start``
+    on (fitted on those before), then refit on all observations."""
+    early = observations.where(F.col("depart_ts") < F.lit(validation_start)).cache()
+    late = observations.where(F.col("depart_ts") >= F.lit(validation_start)).cache()
+    fallback = early.select(F.percentile_approx("seconds", 0.5, 10000).cast("double")).scalar()
+    errors = {p: _mae(zone_travel_times(early, p), late, fallback) for p in PRIORS}
+    best = min(PRIORS, key=lambda p: (errors[p], -p))
+    early.unpersist()
+    late.unpersist()
+    return zone_travel_times(observations, best)
+
+
+def zone_travel_time_model_job(spark: SparkSession, tables_dir: str, train_days: int = 12,
+                               validation_days: int = 2) -> DataFrame:
+    """Travel-time model between zones by hour, trained on the first ``train_days``
+    days with the shrinkage chosen on the last ``validation_days`` of them."""
     train_end = REPORT_START + dt.timedelta(days=train_days)
     obs = travel_observations(zoned_only(spark, tables_dir))
-    return zone_travel_times(obs.where((F.col("depart_ts") >= F.lit(REPORT_START))
-                                       & (F.col("depart_ts") < F.lit(train_end))))
+    train = obs.where((F.col("depart_ts") >= F.lit(REPORT_START)) & (F.col("depart_ts") < F.lit(train_end)))
+    return fit_travel_times(train, train_end - dt.timedelta(days=validation_days))
