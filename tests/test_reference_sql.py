@@ -21,3 +21,19 @@ def test_job_matches_reference_sql(spark, name, folder):
     got = spark_rows(job(spark, tables(folder)))
     want = duckdb_rows(sql, tables(folder))
     assert got == want, diff(got, want)
+
+
+TIME_SENSITIVE = ["late_arrivals_report", "convert_timestamps", "zone_hour_pivot", "daily_zone_winners",
+                  "ingest_ping_csv", "append_sessions_csv", "sessions_rollup_city_zone_day"]
+
+
+@pytest.mark.parametrize("name", TIME_SENSITIVE)
+def test_results_do_not_depend_on_the_session_time_zone(spark, name):
+    job, sql = CHECKS[name]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = spark_rows(job(spark, tables("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == duckdb_rows(sql, tables("sf0.01"))
