@@ -20,7 +20,7 @@ def _norm(v):
             return "nan"
         if math.isinf(v):
             return v
-        return float(f"{v:.8g}")
+        return v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -37,20 +37,50 @@ def _norm(v):
     return v
 
 
-def spark_rows(df) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in df.collect())
+class Rows:
+    """A multiset of normalised rows whose floats compare with a relative tolerance."""
 
+    def __init__(self, rows):
+        self.rows = sorted(rows, key=_sort_key)
 
-def duckdb_rows(sql: str, tables_dir: str) -> Counter:
+    def __eq__(self, other) -> bool:
+        return len(self.rows) == len(other.rows) and all(
+            _close(a, b) for a, b in zip(self.rows, other.rows))
+
+    def counter(self) -> Counter:
+        return Counter(_sort_key(r) for r in self.rows)
+
+
+def _sort_key(row):
+    return tuple((0, float(f"{v:.5g}")) if isinstance(v, float) and math.isfinite(v)
+                 else (1, repr(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float) and math.isfinite(x) and math.isfinite(y):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12):
+                return False
+        elif x != y:
+            return False
+    return len(a) == len(b)
+
+
+def spark_rows(df) -> Rows:
+    return Rows([tuple(_norm(v) for v in row) for row in df.collect()])
+
+
+def duckdb_rows(sql: str, tables_dir: str) -> Rows:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     rows = con.execute(sql).fetchall()
-    return Counter(tuple(_norm(v) for v in row) for row in rows)
+    return Rows([tuple(_norm(v) for v in row) for row in rows])
 
 
-def diff(a: Counter, b: Counter, limit: int = 5) -> str:
+def diff(a: Rows, b: Rows, limit: int = 5) -> str:
+    a, b = a.counter(), b.counter()
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"only left {len(list((a - b).elements()))}: {only_a}\nonly right {len(list((b - a).elements()))}: {only_b}"

@@ -18,7 +18,6 @@ from zonefleet.functions.timefmt import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     epoch_micros,
-    floor_div,
     seconds_between,
     utc_day,
     utc_floor,
@@ -35,7 +34,6 @@ from zonefleet.plans.common import (
     zoned_all,
     zoned_only,
 )
-from zonefleet.schemas import PING_COLUMNS
 from zonefleet.sources.pings import read_table
 
 ASSIGNED_COLUMNS = ["driver", "ts", "id_zone", "latitude", "longitude",
@@ -332,4 +330,4 @@ def zone_peak_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("id_zone", F.col("_b.peak_hour").alias("peak_hour"), F.col("_b.sessions").alias("sessions"))
 
 
-__all__ = [name for name in dir() if name.endswith("_job")] + ["ASSIGNED_COLUMNS", "PING_COLUMNS"]
+__all__ = [name for name in dir() if name.endswith("_job")] + ["ASSIGNED_COLUMNS"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REQUIRED_PING_FIELDS = ("driver", "ts", "latitude", "longitude")
@@ -27,12 +27,6 @@ def drop_null_pings(pings: DataFrame, fields=REQUIRED_PING_FIELDS) -> DataFrame:
     return pings.where(cond)
 
 
-def _nan_safe(c: str) -> F.Column:
-    # Spark groups NaN with NaN and null with null, which is what "the same
-    # ping" needs; normalise -0.0 so it groups with 0.0 as equal doubles do.
-    return F.col(c)
-
-
 def dedupe_pings(pings: DataFrame) -> DataFrame:
     """One row per ping (driver, ts, latitude, longitude, accuracy_m equal, with
     null equal to null and NaN equal to NaN): the earliest received_at, ties to
@@ -40,17 +34,12 @@ def dedupe_pings(pings: DataFrame) -> DataFrame:
 
     An aggregate with ``min(struct(received_at, batch_file))`` is partially
     aggregated before the shuffle, so repeated deliveries collapse map-side.
+    Grouping keys are normalised by Spark, so NaN groups with NaN and null
+    with null.
     """
     key = ["driver", "ts", "latitude", "longitude", "accuracy_m"]
     return (
-        pings.groupBy(*[_nan_safe(k).alias(k) for k in key])
+        pings.groupBy(*key)
         .agg(F.min(F.struct("received_at", "batch_file")).alias("_first"))
         .select(*key, "_first.received_at", "_first.batch_file")
     )
-
-
-def first_arrival_rows(pings: DataFrame) -> DataFrame:
-    """Window form of ``dedupe_pings`` that keeps every other column of the row."""
-    key = ["driver", "ts", "latitude", "longitude", "accuracy_m"]
-    w = Window.partitionBy(*key).orderBy("received_at", "batch_file")
-    return pings.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

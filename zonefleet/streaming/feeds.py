@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonefleet.functions.timefmt import MICROS_PER_HOUR, epoch_micros
-from zonefleet.schemas import PING_COLUMNS, PINGS
+from zonefleet.functions.timefmt import epoch_micros
+from zonefleet.schemas import PINGS
 from zonefleet.sources.pings import drop_null_pings
 
 FEED_START = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -131,6 +131,5 @@ def zone_window_counts(zoned_stream: DataFrame, width: str = "5 minutes",
 
 __all__ = [
     "read_ping_feed", "append_exactly_once", "ChangelogTable", "run_changelog", "clean_feed",
-    "first_arrivals", "late_alerts", "zone_window_counts", "PING_KEY", "PING_COLUMNS",
-    "FEED_START", "MICROS_PER_HOUR",
+    "first_arrivals", "late_alerts", "zone_window_counts", "PING_KEY", "FEED_START",
 ]
