@@ -146,11 +146,13 @@ def driver_daily_distance_job(spark: SparkSession, tables_dir: str, max_speed: f
     )
 
 
-def driver_id_case_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Driver ids that differ only in letter case, with all their pings."""
-    per_id = read_table(spark, tables_dir, "pings").where(F.col("driver").isNotNull()).groupBy("driver").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+def driver_id_case_conflicts(pings: DataFrame) -> DataFrame:
+    """Groups of driver ids equal after lower-casing but distinct as exact text:
+    driver_lower, variants (sorted exact ids), pings (rows of those ids).
+
+    Rows are first counted per exact id (partially aggregated), so the group
+    step handles one row per id."""
+    per_id = pings.where(F.col("driver").isNotNull()).groupBy("driver").agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_id.groupBy(F.lower("driver").alias("driver_lower"))
         .agg(F.sort_array(F.collect_list("driver")).alias("variants"), F.sum("_n").alias("pings"))
@@ -158,6 +160,11 @@ def driver_id_case_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def driver_id_case_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver ids that differ only in letter case, with all their pings."""
+    return driver_id_case_conflicts(read_table(spark, tables_dir, "pings"))
+
+
 def heavy_hitter_drivers_job(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` drivers by clean pings, with their share of all clean pings."""
     counts = clean_pings(spark, tables_dir).groupBy("driver").agg(F.count(F.lit(1)).alias("pings"))

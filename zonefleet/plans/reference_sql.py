@@ -451,11 +451,17 @@ SPEED_OUTLIERS_SQL = "WITH " + CLEAN + """
 SELECT driver, ts, prev_ts, d_m AS distance_m, d_m / dt_s AS speed_mps FROM legs WHERE d_m / dt_s > 70"""
 
 
+DRIVER_ID_CASE_CONFLICTS_SQL = """
+SELECT lower(driver) AS driver_lower, list(DISTINCT driver ORDER BY driver) AS variants, count(*) AS pings
+FROM pings WHERE driver IS NOT NULL GROUP BY lower(driver) HAVING count(DISTINCT driver) >= 2"""
+
+
 def reference_checks() -> dict[str, tuple[Callable[[SparkSession, str], DataFrame], str]]:
     """Query name -> (Spark job, DuckDB reference SQL)."""
     from zonefleet.plans import export_jobs, ping_quality, session_jobs, zone_reports
 
     return {
+        "driver_id_case_conflicts": (ping_quality.driver_id_case_conflicts_job, DRIVER_ID_CASE_CONFLICTS_SQL),
         "session_duration_stats_per_zone": (session_jobs.session_duration_stats_per_zone_job,
                                             SESSION_DURATION_STATS_SQL),
         "zone_peak_hour": (zone_reports.zone_peak_hour_job, ZONE_PEAK_HOUR_SQL),
