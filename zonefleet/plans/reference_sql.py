@@ -456,11 +456,31 @@ SELECT lower(driver) AS driver_lower, list(DISTINCT driver ORDER BY driver) AS v
 FROM pings WHERE driver IS NOT NULL GROUP BY lower(driver) HAVING count(DISTINCT driver) >= 2"""
 
 
+# The flagship over CSV export lines: parsed records stand in for the ping table.
+CSV_PINGS_CTE = EXPORT_LINES_CTE + """,
+csv_pings AS (
+  SELECT u[1] AS driver, try_strptime(u[2], '%Y-%m-%dT%H:%M:%S.%gZ')::TIMESTAMPTZ AS ts,
+         CAST(u[3] AS DOUBLE) AS latitude, CAST(u[4] AS DOUBLE) AS longitude,
+         CAST(NULL AS FLOAT) AS accuracy_m, CAST(NULL AS TIMESTAMPTZ) AS received_at,
+         CAST(NULL AS VARCHAR) AS batch_file
+  FROM checked WHERE status = 'kept'
+)"""
+
+MOST_ACTIVE_DRIVERS_CSV_SQL = (
+    "WITH RECURSIVE " + CSV_PINGS_CTE + ","
+    + DRIVER_ZONE_SESSIONS_CTE.replace("  FROM pings\n", "  FROM csv_pings\n")
+    + """
+SELECT driver, session_created_at, id_zone, count FROM sessions
+QUALIFY rank() OVER (PARTITION BY id_zone ORDER BY count DESC, driver DESC) = 1"""
+)
+
+
 def reference_checks() -> dict[str, tuple[Callable[[SparkSession, str], DataFrame], str]]:
     """Query name -> (Spark job, DuckDB reference SQL)."""
     from zonefleet.plans import export_jobs, ping_quality, session_jobs, zone_reports
 
     return {
+        "most_active_drivers_csv": (export_jobs.most_active_drivers_csv_job, MOST_ACTIVE_DRIVERS_CSV_SQL),
         "driver_id_case_conflicts": (ping_quality.driver_id_case_conflicts_job, DRIVER_ID_CASE_CONFLICTS_SQL),
         "session_duration_stats_per_zone": (session_jobs.session_duration_stats_per_zone_job,
                                             SESSION_DURATION_STATS_SQL),
