@@ -65,8 +65,12 @@ class ChangelogTable:
     def write_epoch(self, batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
 
-    def current(self, spark: SparkSession) -> DataFrame:
+    def current(self, spark: SparkSession, before_epoch: int | None = None) -> DataFrame:
+        """The newest version of every key, optionally as of the epochs before
+        ``before_epoch`` (what a retried batch must read, not its own output)."""
         versions = spark.read.parquet(self.path)
+        if before_epoch is not None:
+            versions = versions.where(F.col("epoch") < before_epoch)
         newest = versions.groupBy(*self.keys).agg(F.max("epoch").alias("epoch"))
         keys = self.keys + ["epoch"]
         return versions.join(newest, [versions[k].eqNullSafe(newest[k]) for k in keys], "left_semi").drop("epoch")

@@ -2,9 +2,10 @@
 
 A late or out-of-order ping can re-anchor every later session of its
 (driver, zone) key, so sessions cannot be finalised by a watermark.  The
-updater keeps the zoned pings it has seen in a table and, per micro-batch,
-recomputes the sessions of the keys the batch touched with the same chunked
-session operator as the batch jobs.  Both tables are written per epoch and
+updater keeps the zoned pings it has seen in a day-partitioned table and, per
+micro-batch, recomputes the touched keys' sessions from the last session
+start that the new pings cannot affect, with the same chunked session
+operator as the batch jobs.  Both tables are written per epoch and
 replaced when a batch is retried, so results are exactly-once across stops
 and restarts.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from zonefleet.functions.timefmt import utc_day
 from zonefleet.operators.ranking import top_sessions_per_zone
 from zonefleet.operators.sessions import DEFAULT_DURATION
 from zonefleet.plans.flagship import zone_sessions
@@ -33,8 +35,8 @@ class SessionStore:
         self.sessions = ChangelogTable(f"{self.root}/sessions", ["driver", "id_zone"])
         self.winners = f"{self.root}/winners"
 
-    def current_sessions(self, spark: SparkSession) -> DataFrame:
-        return self.sessions.current(spark).select(*SESSION_COLUMNS)
+    def current_sessions(self, spark: SparkSession, before_epoch: int | None = None) -> DataFrame:
+        return self.sessions.current(spark, before_epoch).select(*SESSION_COLUMNS)
 
     def latest_winners(self, spark: SparkSession) -> DataFrame:
         """The complete winners table of the newest micro-batch."""
@@ -46,16 +48,52 @@ class SessionStore:
 def session_updater(store: SessionStore, duration: dt.timedelta = DEFAULT_DURATION,
                     with_winners: bool = False):
     """``foreachBatch`` function: store the batch's zoned pings, recompute the
-    sessions of the keys it touched, and optionally refresh the winners table."""
+    sessions of the keys it touched, and optionally refresh the winners table.
+
+    Only a suffix of each touched key is recomputed.  A new ping at time t can
+    change sessions from the key's last session start s <= t onwards, never
+    before: the pings before s are unchanged and s stays a start.  So the walk
+    restarts at s (or at the key's beginning when no session starts at or
+    before t), and the stored pings are read only from that day on.
+    """
     def update(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        batch.select("driver", "id_zone", "ts").write.mode("overwrite").parquet(
-            f"{store.pings}/epoch={epoch_id}"
-        )
-        seen = spark.read.parquet(store.pings).where(F.col("epoch") <= epoch_id).drop("epoch")
-        touched = spark.read.parquet(f"{store.pings}/epoch={epoch_id}").select("driver", "id_zone").distinct()
-        history = seen.join(touched, ["driver", "id_zone"], "left_semi")
-        store.sessions.write_epoch(zone_sessions(history, duration), epoch_id)
+        if batch.isEmpty():
+            return
+        # Dynamic overwrite of this epoch's (epoch, day) partitions: a retried
+        # batch replaces exactly what it wrote before.
+        (batch.select("driver", "id_zone", "ts").withColumn("epoch", F.lit(epoch_id))
+         .withColumn("day", utc_day("ts"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("epoch", "day").parquet(store.pings))
+        new = spark.read.parquet(store.pings).where(F.col("epoch") == epoch_id)
+        touched = new.groupBy("driver", "id_zone").agg(F.min("ts").alias("_t_min"))
+        if _has_rows(spark, store.sessions.path):
+            current = store.current_sessions(spark, before_epoch=epoch_id)
+            cuts = touched.join(current, ["driver", "id_zone"], "left").groupBy("driver", "id_zone").agg(
+                F.max(F.when(F.col("session_created_at") <= F.col("_t_min"), F.col("session_created_at")))
+                .alias("_cut")
+            )
+            kept = current.join(cuts, ["driver", "id_zone"]).where(
+                F.col("_cut").isNotNull() & (F.col("session_created_at") < F.col("_cut"))
+            ).select(*SESSION_COLUMNS)
+        else:
+            cuts = touched.select("driver", "id_zone", F.lit(None).cast("timestamp").alias("_cut"))
+            kept = None
+        cuts = cuts.cache()
+        bounds = cuts.agg(F.min(utc_day("_cut")).alias("day"),
+                          F.max(F.col("_cut").isNull().cast("int")).alias("uncut")).first()
+        seen = spark.read.parquet(store.pings).where(F.col("epoch") <= epoch_id)
+        if not bounds["uncut"] and bounds["day"] is not None:
+            # Every touched key restarts at a stored session start: older days are not read.
+            seen = seen.where(F.col("day") >= F.lit(bounds["day"]))
+        seen = seen.select("driver", "id_zone", "ts")
+        suffix = seen.join(cuts, ["driver", "id_zone"]).where(
+            F.col("_cut").isNull() | (F.col("ts") >= F.col("_cut"))
+        ).select("driver", "id_zone", "ts")
+        sessions = zone_sessions(suffix, duration)
+        store.sessions.write_epoch(sessions if kept is None else sessions.unionByName(kept), epoch_id)
+        cuts.unpersist()
         if with_winners:
             winners = top_sessions_per_zone(store.current_sessions(spark))
             winners.write.mode("overwrite").parquet(f"{store.winners}/epoch={epoch_id}")
@@ -63,6 +101,12 @@ def session_updater(store: SessionStore, duration: dt.timedelta = DEFAULT_DURATI
     return update
 
 
+def _has_rows(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def run_session_stream(zoned_stream: DataFrame, store: SessionStore, checkpoint: str,
                        duration: dt.timedelta = DEFAULT_DURATION,
                        with_winners: bool = False) -> StreamingQuery:
