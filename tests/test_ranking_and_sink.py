@@ -75,3 +75,12 @@ def test_append_keeps_earlier_rows_and_writes_headers(spark, sessions, scratch):
 def test_nested_columns_are_rejected(sessions, scratch):
     with pytest.raises(SchemaError):
         append_csv(sessions.withColumn("tags", F.array(F.lit("x"))), f"{scratch}/bad")
+
+
+def test_append_runs_skips_runs_already_logged(spark, sessions, scratch):
+    from zonefleet.sources.session_csv import append_runs
+
+    runs = {"r1": sessions.limit(3), "r2": sessions.limit(2)}
+    append_runs({"r1": runs["r1"]}, f"{scratch}/out", f"{scratch}/log")
+    append_runs(runs, f"{scratch}/out", f"{scratch}/log")  # restart: r1 is not appended again
+    assert read_csv_folder(spark, f"{scratch}/out").count() == 5

@@ -7,6 +7,7 @@ session time zone; a null zone is an empty field and reads back as null.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -29,3 +30,26 @@ def read_csv_folder(spark: SparkSession, path: str,
         .option("mode", "FAILFAST")
         .csv(path)
     )
+
+
+def append_runs(runs: dict[str, DataFrame], folder: str, log: str) -> None:
+    """Append each run's rows to the CSV ``folder`` once.
+
+    ``log`` is a small table of run ids already appended: after each append the
+    run is recorded, and runs already recorded are skipped, so a job restarted
+    after a stop appends every run exactly once.  (A stop between an append and
+    its log entry can repeat that one run; the append itself is atomic.)
+    """
+    spark = next(iter(runs.values())).sparkSession if runs else None
+    if spark is None:
+        return
+    done: set[str] = set()
+    try:
+        done = {r.run_id for r in spark.read.parquet(log).collect()}
+    except AnalysisException:
+        done = set()
+    for run_id, rows in runs.items():
+        if run_id in done:
+            continue
+        append_csv(rows, folder)
+        spark.createDataFrame([(run_id,)], "run_id string").write.mode("append").parquet(log)
