@@ -41,10 +41,12 @@ def previous_value(df: DataFrame, key: str, ts: str, value: Column | str, out: s
     value = F.col(value) if isinstance(value, str) else value
     d = df.withColumn("_zf_b", _bucket(ts, bucket_micros))
     w = Window.partitionBy(key, "_zf_b").orderBy(*order)
-    d = d.withColumn("_zf_in", F.lag(value).over(w)).withColumn("_zf_rn", F.row_number().over(w))
-    last = d.groupBy(key, "_zf_b").agg(
-        F.max_by(value, F.struct(*order)).alias("_zf_last")
-    )
+    whole = Window.partitionBy(key, "_zf_b")
+    # The per-bucket last value comes from the same (key, bucket) partitioning
+    # as the lag, so the input is shuffled and computed once.
+    d = (d.withColumn("_zf_in", F.lag(value).over(w)).withColumn("_zf_rn", F.row_number().over(w))
+         .withColumn("_zf_last", F.max_by(value, F.struct(*order)).over(whole)))
+    last = d.select(key, "_zf_b", "_zf_last").dropDuplicates([key, "_zf_b"])
     prev_bucket = last.select(
         key, "_zf_b",
         F.lag("_zf_last").over(Window.partitionBy(key).orderBy("_zf_b")).alias("_zf_prev_b"),
@@ -52,7 +54,7 @@ def previous_value(df: DataFrame, key: str, ts: str, value: Column | str, out: s
     return (
         d.join(prev_bucket, [key, "_zf_b"], "left")
         .withColumn(out, F.when(F.col("_zf_rn") == 1, F.col("_zf_prev_b")).otherwise(F.col("_zf_in")))
-        .drop("_zf_b", "_zf_in", "_zf_rn", "_zf_prev_b")
+        .drop("_zf_b", "_zf_in", "_zf_rn", "_zf_prev_b", "_zf_last")
     )
 
 
@@ -63,15 +65,16 @@ def running_max_by_key(df: DataFrame, key: str, ts: str, value: str, out: str,
     d = df.withColumn("_zf_b", _bucket(ts, bucket_micros))
     w = (Window.partitionBy(key, "_zf_b").orderBy(ts)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    d = d.withColumn("_zf_in", F.max(value).over(w))
-    per_bucket = d.groupBy(key, "_zf_b").agg(F.max(value).alias("_zf_bmax"))
+    d = d.withColumn("_zf_in", F.max(value).over(w)).withColumn(
+        "_zf_bmax", F.max(value).over(Window.partitionBy(key, "_zf_b")))
+    per_bucket = d.select(key, "_zf_b", "_zf_bmax").dropDuplicates([key, "_zf_b"])
     wb = (Window.partitionBy(key).orderBy("_zf_b")
           .rowsBetween(Window.unboundedPreceding, -1))
     before = per_bucket.select(key, "_zf_b", F.max("_zf_bmax").over(wb).alias("_zf_before"))
     return (
         d.join(before, [key, "_zf_b"], "left")
         .withColumn(out, F.greatest("_zf_in", "_zf_before"))
-        .drop("_zf_b", "_zf_in", "_zf_before")
+        .drop("_zf_b", "_zf_in", "_zf_before", "_zf_bmax")
     )
 
 
@@ -82,12 +85,13 @@ def event_positions(df: DataFrame, key: str, ts: str, out: str = "pos",
     Rows with equal times share a position (SQL ``rank``).
     """
     d = df.withColumn("_zf_b", _bucket(ts, bucket_micros))
-    d = d.withColumn("_zf_rank", F.rank().over(Window.partitionBy(key, "_zf_b").orderBy(ts)))
-    sizes = d.groupBy(key, "_zf_b").agg(F.count(F.lit(1)).alias("_zf_n"))
+    d = d.withColumn("_zf_rank", F.rank().over(Window.partitionBy(key, "_zf_b").orderBy(ts))).withColumn(
+        "_zf_n", F.count(F.lit(1)).over(Window.partitionBy(key, "_zf_b")))
+    sizes = d.select(key, "_zf_b", "_zf_n").dropDuplicates([key, "_zf_b"])
     wb = Window.partitionBy(key).orderBy("_zf_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(key, "_zf_b", F.coalesce(F.sum("_zf_n").over(wb), F.lit(0)).alias("_zf_off"))
     return (
         d.join(offsets, [key, "_zf_b"], "left")
         .withColumn(out, (F.col("_zf_rank") + F.col("_zf_off")).cast("bigint"))
-        .drop("_zf_b", "_zf_rank", "_zf_off")
+        .drop("_zf_b", "_zf_rank", "_zf_off", "_zf_n")
     )
