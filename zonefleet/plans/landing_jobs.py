@@ -5,8 +5,9 @@ combined with the rows already stored for the days they touch, one row per
 ping is kept (earliest received_at, then smallest batch_file) and only those
 day partitions are replaced.  The upsert is idempotent and order-independent,
 so replaying a file changes nothing and merging files one at a time or in
-groups gives the same table.  A merge log records the files merged, so a
-restart after a stop continues with the files not yet merged.
+groups gives the same table.  Files are merged in groups chosen by a hash of
+their name; a merge log records the groups merged, so a restart after a stop
+continues with the groups not yet merged.
 """
 
 from __future__ import annotations
@@ -51,36 +52,41 @@ def merge_batch_files(spark: SparkSession, table: str, incoming: DataFrame, stag
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
 
 
-def merged_files(spark: SparkSession, log: str) -> set[str]:
+def merged_groups(spark: SparkSession, log: str) -> set[int]:
     if not _exists(spark, log):
         return set()
-    return {r.batch_file for r in spark.read.parquet(log).select("batch_file").distinct().collect()}
+    return {r.group for r in spark.read.parquet(log).select("group").distinct().collect()}
 
 
-def merge_pending(spark: SparkSession, pings: DataFrame, files: list[str], table: str,
+def file_group(groups: int) -> F.Column:
+    """Stable group of a batch file: a hash of its name modulo ``groups``."""
+    return F.pmod(F.xxhash64("batch_file"), F.lit(groups)).cast("int")
+
+
+def merge_pending(spark: SparkSession, pings: DataFrame, groups: int, table: str,
                   log: str, work: str) -> None:
-    """Merge ``files`` (batch_file names of ``pings``) unless the log says they are
-    merged, then log them; safe to re-run after a stop at any point."""
-    pending = sorted(set(files) - merged_files(spark, log))
-    if not pending:
-        return
-    staging = f"{work}/staging"
-    merge_batch_files(spark, table, pings.where(F.col("batch_file").isin(pending)), staging)
-    spark.createDataFrame([(f,) for f in pending], "batch_file string").write.mode("append").parquet(log)
+    """Merge every group of batch files the log does not list yet, logging each
+    group after its merge; safe to re-run after a stop at any point.
+
+    Files are grouped by a hash of their name, so no list of files passes
+    through the Spark driver, and a file always falls in the same group.
+    """
+    done = merged_groups(spark, log)
+    for g in range(groups):
+        if g in done:
+            continue
+        merge_batch_files(spark, table, pings.where(file_group(groups) == g), f"{work}/group-{g}")
+        spark.createDataFrame([(g,)], "group int").write.mode("append").parquet(log)
 
 
 def load_pings_daily_partitions_job(spark: SparkSession, tables_dir: str, groups: int = 6) -> DataFrame:
-    """Merge the landed batch files in groups, replay one group, and return the table."""
+    """Merge the landed batch files group by group, replay one group, and return the table."""
     pings = read_table(spark, tables_dir, "pings")
-    files = sorted(r.batch_file for r in pings.select("batch_file").distinct().collect())
     run = new_run_dir(spark, "daily-pings")
-    table, log = f"{run}/table", f"{run}/merged_files"
-    size = max(1, -(-len(files) // groups))
-    batches = [files[i:i + size] for i in range(0, len(files), size)]
-    for i, batch in enumerate(batches):
-        merge_pending(spark, pings, batch, table, log, f"{run}/work-{i}")
-    # A replay of already merged files is a no-op by construction; merge the
-    # first group again without the log to show the upsert itself is idempotent.
-    if batches:
-        merge_batch_files(spark, table, pings.where(F.col("batch_file").isin(batches[0])), f"{run}/work-replay")
+    table, log = f"{run}/table", f"{run}/merged_groups"
+    merge_pending(spark, pings, groups, table, log, f"{run}/work")
+    # A restart skips logged groups; replaying a group's files without the log
+    # shows the upsert itself is idempotent.
+    merge_pending(spark, pings, groups, table, log, f"{run}/work")
+    merge_batch_files(spark, table, pings.where(file_group(groups) == 0), f"{run}/work/replay")
     return spark.read.parquet(table).select(*DAILY_COLUMNS)
