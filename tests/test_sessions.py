@@ -174,3 +174,15 @@ def test_previous_value_across_buckets(spark):
             assert r.prev is None
         else:
             assert r.ts.replace(tzinfo=UTC) - r.prev.replace(tzinfo=UTC) == dt.timedelta(minutes=50)
+
+
+def test_duration_sweep_agrees_with_single_runs(spark):
+    from zonefleet.plans.session_jobs import session_duration_sweep
+
+    rows = [("A", 1, at(m)) for m in (0, 4, 7, 13, 19, 25, 31, 60, 61)] + [("B", 1, at(m)) for m in (2, 14, 29)]
+    df = zoned(spark, rows)
+    sweep = {(r.minutes, r.sessions) for r in session_duration_sweep(df, (5, 10, 30)).collect()}
+    want = set()
+    for m in (5, 10, 30):
+        want.add((m, zone_sessions(df, dt.timedelta(minutes=m)).count()))
+    assert sweep == want

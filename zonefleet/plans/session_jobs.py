@@ -86,6 +86,30 @@ def session_duration_stats_per_zone_job(spark: SparkSession, tables_dir: str) ->
     )
 
 
+SWEEP_MINUTES = (5, 10, 15, 20, 30)
+
+
+def session_duration_sweep(zoned: DataFrame, minutes=SWEEP_MINUTES) -> DataFrame:
+    """Per zone and candidate session length: sessions, mean and max pings per
+    session.  Each length is one run of the chunked session operator over the
+    same zoned pings; the results are unioned and aggregated once."""
+    sweeps = None
+    for m in minutes:
+        part = zone_sessions(zoned, dt.timedelta(minutes=m)).withColumn("minutes", F.lit(m))
+        sweeps = part if sweeps is None else sweeps.unionByName(part)
+    return sweeps.groupBy("id_zone", "minutes").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg("count").alias("mean_pings"),
+        F.max("count").alias("max_pings"),
+    )
+
+
+def session_duration_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the choice of session length changes each zone's sessions, to tune it."""
+    zoned = zoned_only(spark, tables_dir).select("driver", "id_zone", "ts")
+    return session_duration_sweep(zoned)
+
+
 def sessions_rollup_city_zone_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions and pings rolled up by (city, zone, day), (city, day), city and overall.
 
