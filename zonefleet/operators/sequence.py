@@ -59,11 +59,13 @@ def previous_value(df: DataFrame, key: str, ts: str, value: Column | str, out: s
 
 
 def running_max_by_key(df: DataFrame, key: str, ts: str, value: str, out: str,
+                       order: Sequence[str] | None = None,
                        bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
     """Add ``out``: maximum of ``value`` over the key's rows up to and including
-    this one in ``ts`` order (nulls ignored)."""
+    this one in ``order`` (default ``ts``; ``ts`` must come first), nulls ignored."""
+    order = list(order or [ts])
     d = df.withColumn("_zf_b", _bucket(ts, bucket_micros))
-    w = (Window.partitionBy(key, "_zf_b").orderBy(ts)
+    w = (Window.partitionBy(key, "_zf_b").orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     d = d.withColumn("_zf_in", F.max(value).over(w)).withColumn(
         "_zf_bmax", F.max(value).over(Window.partitionBy(key, "_zf_b")))

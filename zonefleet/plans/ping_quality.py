@@ -2,8 +2,8 @@
 
 Each public ``*_job`` function takes ``(spark, tables_dir)``.  Per-driver
 orderings use the bucketed scans of ``operators.sequence`` (balanced even for
-a device holding a large share of all pings); stay points need a sequential
-scan per driver and run as one sorted ``mapInArrow`` pass.
+a device holding a large share of all pings); stay points need an ordered
+scan, run per independent segment of a driver in one sorted ``mapInArrow`` pass.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from zonefleet.functions.timefmt import (
     utc_day,
 )
 from zonefleet.operators import _kernels
-from zonefleet.operators.sequence import event_positions, previous_value
+from zonefleet.operators.sequence import event_positions, previous_value, running_max_by_key
 from zonefleet.operators.sessions import gap_sessions
 from zonefleet.plans.common import clean_pings, in_report_window
 from zonefleet.schemas import PING_COLUMNS
@@ -260,22 +260,40 @@ def stay_points(pings: DataFrame, radius_deg: float = 0.002,
     """Runs of a driver's pings within ``radius_deg`` of the run's first ping
     lasting at least ``min_duration``.
 
-    Each run's anchor depends on where the previous run ended, so drivers are
-    scanned in order: one shuffle by driver, a sort, and a vectorised
-    ``mapInArrow`` pass holding one batch at a time.
+    Each run's anchor depends on where the previous run ended, so runs are
+    found by an ordered scan.  The scan is split at jumps: when consecutive
+    pings are more than twice the radius apart, the later one cannot be within
+    the radius of any anchor the earlier one belongs to, so it always opens a
+    run.  Those points cut each driver into independent segments (found with
+    the bucketed scans of ``operators.sequence``), which are shuffled and
+    scanned in parallel by a vectorised ``mapInArrow`` pass.
     """
     lat, lng = F.col("latitude"), F.col("longitude")
-    pts = pings.where(is_finite(lat) & is_finite(lng)).select(
-        "driver", epoch_micros("ts").alias("_us"), lat.alias("_lat"), lng.alias("_lng")
+    order = ["ts", "latitude", "longitude"]
+    pts = pings.where(is_finite(lat) & is_finite(lng)).select("driver", "ts", "latitude", "longitude")
+    seq = previous_value(pts, "driver", "ts", F.struct(*order), "_prev", order=order)
+    jump = F.sqrt(F.pow(lat - F.col("_prev.latitude"), 2) + F.pow(lng - F.col("_prev.longitude"), 2))
+    # The margin keeps the cut safe against rounding in the distance.
+    opens = F.col("_prev").isNull() | (jump > F.lit(2 * radius_deg * (1 + 1e-9)))
+    marked = seq.withColumn("_open", F.when(opens, F.struct(*order)))
+    segmented = running_max_by_key(marked, "driver", "ts", "_open", "_seg", order=order)
+    seg_us = epoch_micros(F.col("_seg.ts"))
+    pts = segmented.select(
+        "driver", seg_us.alias("_seg_us"), F.col("_seg.latitude").alias("_seg_lat"),
+        F.col("_seg.longitude").alias("_seg_lng"),
+        epoch_micros("ts").alias("_us"), lat.alias("_lat"), lng.alias("_lng"),
     )
-    ordered = pts.repartition("driver").sortWithinPartitions("driver", "_us", "_lat", "_lng")
+    keys = ["driver", "_seg_us", "_seg_lat", "_seg_lng"]
+    ordered = pts.repartition(*keys).sortWithinPartitions(*keys, "_us", "_lat", "_lng")
     schema = T.StructType([
         T.StructField("driver", T.StringType()),
+        T.StructField("_seg_us", T.LongType()), T.StructField("_seg_lat", T.DoubleType()),
+        T.StructField("_seg_lng", T.DoubleType()),
         T.StructField("_start", T.LongType()), T.StructField("_end", T.LongType()),
         T.StructField("_lat", T.DoubleType()), T.StructField("_lng", T.DoubleType()),
         T.StructField("_n", T.LongType()),
     ])
-    runs = ordered.mapInArrow(lambda it: _kernels.anchored_runs(it, ["driver"], radius_deg), schema)
+    runs = ordered.mapInArrow(lambda it: _kernels.anchored_runs(it, keys, radius_deg), schema)
     min_us = int(min_duration / dt.timedelta(microseconds=1))
     return runs.where(F.col("_end") - F.col("_start") >= min_us).select(
         "driver",
