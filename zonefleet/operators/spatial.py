@@ -136,18 +136,23 @@ def build_zone_index(zones: DataFrame, validate: bool = True,
     Zones are small and fixed, so this runs a few tiny jobs on the zone table.
     ``payload`` names extra zone columns carried in each cell's candidates.
     """
-    prepared = prepare_zone_polygons(zones)
-    if validate:
-        validate_zones(prepared)
-    prepared = prepared.where("valid")
+    all_zones = prepare_zone_polygons(zones)
+    prepared = all_zones.where("valid")
+    valid = F.col("valid")
     extent = F.greatest(F.col("max_lat") - F.col("min_lat"), F.col("max_lng") - F.col("min_lng"))
-    stats = prepared.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("min_lat").alias("min_lat"), F.max("max_lat").alias("max_lat"),
-        F.min("min_lng").alias("min_lng"), F.max("max_lng").alias("max_lng"),
-        F.percentile_approx(extent, 0.5).alias("median_extent"),
-        F.avg(F.col("edge_count")).alias("avg_edges"),
+    # One small job checks every ring and gathers the statistics of the valid ones.
+    stats = all_zones.agg(
+        F.count(F.when(~valid, 1)).alias("invalid"),
+        F.count(F.when(valid, 1)).alias("n"),
+        F.min(F.when(valid, F.col("min_lat"))).alias("min_lat"),
+        F.max(F.when(valid, F.col("max_lat"))).alias("max_lat"),
+        F.min(F.when(valid, F.col("min_lng"))).alias("min_lng"),
+        F.max(F.when(valid, F.col("max_lng"))).alias("max_lng"),
+        F.percentile_approx(F.when(valid, extent), 0.5).alias("median_extent"),
+        F.avg(F.when(valid, F.col("edge_count"))).alias("avg_edges"),
     ).first()
+    if validate and stats["invalid"]:
+        validate_zones(all_zones)
     if not stats["n"]:
         raise ZoneError("no zones to index")
     cell_size = (float(stats["median_extent"] or 0.0) / cells_per_extent) or 1.0
