@@ -72,3 +72,27 @@ def test_sample_is_a_repeatable_subset(spark):
     rows = sum(everything.values())
     assert not (first - everything)
     assert 0.5 * 0.01 * rows <= sum(first.values()) <= 1.5 * 0.01 * rows
+
+
+def test_prefix_filtered_pairs_equal_all_pairs(spark):
+    import random
+
+    from zonefleet.plans.zone_reports import shared_cell_pairs
+
+    rng = random.Random(9)
+    rows = set()
+    for d in range(40):  # made-up drivers; cell (1, 0) is crowded by everyone
+        rows.add((f"d{d:02d}", 1, 0))
+        for _ in range(rng.randrange(2, 25)):
+            rows.add((f"d{d:02d}", rng.randrange(1, 4), rng.randrange(0, 12)))
+    occ = spark.createDataFrame(sorted(rows), "driver string, id_zone bigint, minute bigint")
+    got = {(r.driver_a, r.driver_b): r.shared_minutes for r in shared_cell_pairs(occ, 5).collect()}
+    cells = {}
+    for d, z, m in rows:
+        cells.setdefault(d, set()).add((z, m))
+    want = {}
+    for a in cells:
+        for b in cells:
+            if a < b and len(cells[a] & cells[b]) >= 5:
+                want[(a, b)] = len(cells[a] & cells[b])
+    assert got == want and want

@@ -475,11 +475,19 @@ QUALIFY rank() OVER (PARTITION BY id_zone ORDER BY count DESC, driver DESC) = 1"
 )
 
 
+CO_LOCATED_DRIVER_PAIRS_SQL = ZONED + f"""
+, occ AS (SELECT DISTINCT driver, id_zone, {_bucket('ts', 60_000_000)} AS minute FROM zoned)
+SELECT a.driver AS driver_a, b.driver AS driver_b, count(*) AS shared_minutes
+FROM occ a JOIN occ b ON a.id_zone = b.id_zone AND a.minute = b.minute AND a.driver < b.driver
+GROUP BY a.driver, b.driver HAVING count(*) >= 5"""
+
+
 def reference_checks() -> dict[str, tuple[Callable[[SparkSession, str], DataFrame], str]]:
     """Query name -> (Spark job, DuckDB reference SQL)."""
     from zonefleet.plans import export_jobs, ping_quality, session_jobs, zone_reports
 
     return {
+        "co_located_driver_pairs": (zone_reports.co_located_driver_pairs_job, CO_LOCATED_DRIVER_PAIRS_SQL),
         "most_active_drivers_csv": (export_jobs.most_active_drivers_csv_job, MOST_ACTIVE_DRIVERS_CSV_SQL),
         "driver_id_case_conflicts": (ping_quality.driver_id_case_conflicts_job, DRIVER_ID_CASE_CONFLICTS_SQL),
         "session_duration_stats_per_zone": (session_jobs.session_duration_stats_per_zone_job,

@@ -130,28 +130,46 @@ def approx_distinct_drivers_per_zone_day_job(spark: SparkSession, tables_dir: st
     )
 
 
+def shared_cell_pairs(occupancy: DataFrame, min_shared: int) -> DataFrame:
+    """Pairs of drivers (driver_a < driver_b) sharing at least ``min_shared`` cells.
+
+    ``occupancy`` holds distinct (driver, cell...) rows in columns driver,
+    id_zone, minute.  Exact prefix filtering: cells are ordered by how many
+    drivers occupy them, rarest first; two drivers sharing ``min_shared``
+    cells must share one among each driver's first (cells - min_shared + 1)
+    cells, so candidate pairs are generated only from those prefixes -- where
+    crowded cells, last in the order, rarely appear -- and then verified by
+    counting their shared cells exactly.
+    """
+    cell = ["id_zone", "minute"]
+    crowd = occupancy.groupBy(*cell).agg(F.count(F.lit(1)).alias("_crowd"))
+    occ = occupancy.join(crowd, cell)
+    per_driver = Window.partitionBy("driver")
+    ranked = (
+        occ.withColumn("_size", F.count(F.lit(1)).over(per_driver))
+        .where(F.col("_size") >= min_shared)
+        .withColumn("_pos", F.row_number().over(per_driver.orderBy("_crowd", *cell)))
+    )
+    prefix = ranked.where(F.col("_pos") <= F.col("_size") - min_shared + 1).select("driver", *cell)
+    a = prefix.select(F.col("driver").alias("driver_a"), *cell)
+    b = prefix.select(F.col("driver").alias("driver_b"), *cell)
+    candidates = a.join(b, cell).where(F.col("driver_a") < F.col("driver_b")).select("driver_a", "driver_b").distinct()
+    kept = ranked.select("driver", *cell)
+    shared = (
+        candidates.join(kept.withColumnRenamed("driver", "driver_a"), "driver_a")
+        .join(kept.withColumnRenamed("driver", "driver_b"), ["driver_b", *cell])
+        .groupBy("driver_a", "driver_b").agg(F.count(F.lit(1)).alias("shared_minutes"))
+    )
+    return shared.where(F.col("shared_minutes") >= min_shared)
+
+
 def co_located_driver_pairs_job(spark: SparkSession, tables_dir: str,
                                 min_shared: int = 5) -> DataFrame:
-    """Pairs of drivers sharing at least ``min_shared`` (zone, minute) cells.
-
-    Occupancy is de-duplicated first and drivers with fewer than
-    ``min_shared`` occupied cells are dropped, since they cannot reach the
-    threshold; the remaining occupancies are joined on (zone, minute) and the
-    pair counts are partially aggregated.  Adaptive execution splits
-    (zone, minute) cells that hold many drivers.
-    """
+    """Pairs of drivers sharing at least ``min_shared`` (zone, minute) cells."""
     occ = zoned_only(spark, tables_dir).select(
         "driver", "id_zone", utc_floor("ts", MICROS_PER_MINUTE).alias("minute")
     ).distinct()
-    busy = occ.groupBy("driver").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_shared)
-    occ = occ.join(busy.select("driver"), "driver", "left_semi")
-    a = occ.select(F.col("driver").alias("driver_a"), "id_zone", "minute")
-    b = occ.select(F.col("driver").alias("driver_b"), "id_zone", "minute")
-    return (
-        a.join(b, ["id_zone", "minute"]).where(F.col("driver_a") < F.col("driver_b"))
-        .groupBy("driver_a", "driver_b").agg(F.count(F.lit(1)).alias("shared_minutes"))
-        .where(F.col("shared_minutes") >= min_shared)
-    )
+    return shared_cell_pairs(occ, min_shared).select("driver_a", "driver_b", "shared_minutes")
 
 
 def _hourly_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
