@@ -2,7 +2,8 @@
 
 Sampling follows Efraimidis and Spirakis: a document of quality weight w gets
 the key E / w, E exponentially distributed, and the smallest keys are taken
-first.  E comes from a hash of the document id, so reruns agree.
+first.  E comes from a hash of the document's id and text, so
+reruns agree.
 
 Only documents' sizes and keys are shuffled.  The running totals that cut each
 source at its budget are taken over key buckets first and over single documents
@@ -19,15 +20,16 @@ from zonefleet.llm.common import WORD, group_text, stored
 
 MAX_EPOCHS = 3
 KEY_BUCKETS = 1024
+PASSES = 3
 
 
 def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def sampling_key(doc_id: str, weight: Column, seed: int = 17) -> Column:
-    """An exponential variable from the id's hash, divided by the quality weight."""
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 11)
+def sampling_key(doc_id: str, text: str, weight: Column, seed: int = 17) -> Column:
+    """An exponential variable from a hash of id and text, divided by the quality weight."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), 11)
     uniform = (bits.cast("double") + F.lit(0.5)) / F.lit(float(2**53))
     return -F.log(uniform) / F.greatest(weight, F.lit(1e-9))
 
@@ -66,61 +68,76 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, doc_id: str = "do
     Returns every row of ``docs`` with all its columns in a struct ``doc``, and
     ``size`` (words of its text; null text: 0), ``source_size``, ``target`` and
     ``copies``.  A source whose target is e.f times its size gives each document e
-    times, then documents in key order until the rest of its budget is used, then
-    the one document nearest to what is still missing, if that brings it closer.
+    times, then documents in key order until the rest of its budget is used, passing
+    over those too long for it, then the one document nearest to what is still
+    missing, if that brings it closer.
 
-    ``weight`` is the document's quality weight (null: 1).  Rows that repeat an id
-    within a source are taken or left together.  An empty table gives no rows.
+    ``weight`` is the document's quality weight (null: 1).  Rows that repeat id
+    and text are taken or left together.  An empty table gives no rows.
     """
     quality = F.coalesce(weight, F.lit(1.0)) if weight is not None else F.lit(1.0)
     sized = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
         word_count(text).alias("size"), F.col(source).alias("source"),
-        sampling_key(doc_id, quality).alias("key"),
+        sampling_key(doc_id, text, quality).alias("key"),
     ).withColumn("_src", group_text("source"))
-    units = stored(sized.groupBy("_src", "source", "key").agg(F.sum("size").alias("size")), "mix-sizes")
+    units = stored(sized.select("_src", "source", "key", "size"), "mix-sizes")
 
     totals = units.groupBy("_src", "source").agg(F.sum("size").alias("source_size"))
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     plan = stored(
         totals.join(source_targets(totals.select("source", "source_size"), max_epochs)
                     .select(group_text("source").alias("_src"), "target"), "_src")
-        .select("_src", "source_size", "target", epochs.alias("epochs"))
-        .withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size")),
+        .select("_src", "source_size", "target", epochs.alias("epochs")),
         "mix-targets",
     )
 
+    rules = F.array().cast("array<struct<size:double,key:double>>")
+    plan = plan.withColumn("missing", F.col("target") - F.col("epochs") * F.col("source_size")).withColumn("rules", rules)
+    for _ in range(PASSES):
+        plan = stored(_fill_budget(units, plan), "mix-plan")
+    closing = (
+        units.select("_src", "key", "size").join(plan, "_src")
+        .where(~_taken() & (F.abs(F.col("size") - F.col("missing")) < F.col("missing")))
+        .groupBy("_src").agg(F.min(F.struct(F.abs(F.col("size") - F.col("missing")), "key")).alias("c"))
+        .select("_src", F.col("c.key").alias("closing_key"))
+    )
+    decisions = stored(plan.join(closing, "_src", "left"), "mix-decisions")
+    extra = _taken() | F.coalesce(F.col("key") == F.col("closing_key"), F.lit(False))
+    return sized.join(decisions, "_src").select(
+        "doc", "size", "source_size", "target", (F.col("epochs") + extra.cast("int")).alias("copies"))
+
+
+def _taken() -> Column:
+    return F.exists("rules", lambda r: (F.col("size") <= r["size"]) & (F.col("key") <= r["key"]))
+
+
+def _fill_budget(units: DataFrame, plan: DataFrame) -> DataFrame:
+    """One more pass over the documents left, in key order, passing over those too long for what is missing.
+
+    Adds a rule (largest size, last key) per source and lowers ``missing`` by what the rule takes.
+    """
     # The bucket of a key is its quantile for weight 1, so buckets are about even.
     bucket = F.floor((F.lit(1.0) - F.exp(-F.col("key"))) * KEY_BUCKETS).cast("int")
-    spread = units.select("_src", "key", "size", bucket.alias("bucket"))
-    in_source = Window.partitionBy("_src").orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    buckets = (
-        spread.groupBy("_src", "bucket").agg(F.sum("size").alias("bucket_size"))
-        .withColumn("before", F.sum("bucket_size").over(in_source) - F.col("bucket_size"))
-        .join(plan.select("_src", "budget"), "_src")
+    free = (units.select("_src", "key", "size", bucket.alias("bucket")).join(plan.select("_src", "missing", "rules"), "_src")
+            .where(~_taken() & (F.col("size") <= F.col("missing"))))
+    upto = Window.partitionBy("_src").orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = (
+        free.groupBy("_src", "bucket", "missing").agg(F.sum("size").alias("bucket_size"))
+        .withColumn("before", F.sum("bucket_size").over(upto) - F.col("bucket_size"))
+        .where(F.col("before") <= F.col("missing"))
+        .groupBy("_src").agg(F.max(F.struct("bucket", "before")).alias("b")).select("_src", "b.*")
     )
-    last = (buckets.where(F.col("before") <= F.col("budget")).groupBy("_src")
-            .agg(F.max(F.struct("bucket", "before", "budget")).alias("b")).select("_src", "b.*"))
-    by_key = Window.partitionBy("_src").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_key = Window.partitionBy("_src").orderBy("key").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # Where the first document of the last bucket doesn't fit, the cut lies just below its key.
     cut = (
-        spread.join(last, ["_src", "bucket"])
-        .withColumn("upto", F.col("before") + F.sum("size").over(by_key))
+        free.join(last, ["_src", "bucket"]).withColumn("sum", F.col("before") + F.sum("size").over(by_key))
         .groupBy("_src").agg(
-            F.max(F.when(F.col("upto") <= F.col("budget"), F.struct("key", "upto"))).alias("cut"),
-            F.first("bucket").alias("bucket"), F.first("before").alias("before"), F.first("budget").alias("budget"))
-        .select("_src", F.col("cut.key").alias("cut_key"), "bucket",
-                (F.col("budget") - F.coalesce("cut.upto", "before")).alias("missing"))
-    )
-    taken = (F.col("bucket") < F.col("cut_bucket")) | ((F.col("bucket") == F.col("cut_bucket")) & F.coalesce(F.col("key") <= F.col("cut_key"), F.lit(False)))
-    cuts = stored(cut.withColumnRenamed("bucket", "cut_bucket"), "mix-cuts")
-    closing = (
-        spread.join(cuts, "_src").where(~taken & (F.abs(F.col("size") - F.col("missing")) < F.col("missing")))
-        .groupBy("_src").agg(F.min(F.struct(F.abs(F.col("size") - F.col("missing")), "key")).alias("c"))
-        .select("_src", F.col("c.key").alias("closing_key"))
-    )
-    decisions = stored(plan.join(cuts, "_src", "left").join(closing, "_src", "left"), "mix-decisions")
-    extra = F.coalesce(taken, F.lit(False)) | F.coalesce(F.col("key") == F.col("closing_key"), F.lit(False))
-    return (
-        sized.withColumn("bucket", bucket).join(decisions, "_src")
-        .select("doc", "size", "source_size", "target", (F.col("epochs") + extra.cast("int")).alias("copies"))
+            F.max(F.when(F.col("sum") <= F.col("missing"), F.struct("key", F.col("sum").alias("got")))).alias("fits"),
+            F.min(F.struct(F.col("key") * (1 - 1e-15), F.col("before").alias("got"))).alias("none"))
+        .select("_src", F.coalesce("fits.key", "none.col1").alias("key"), F.coalesce("fits.got", "none.got").alias("got"))
     )
+    rule = F.array(F.struct(F.col("missing").alias("size"), F.col("key")))
+    return plan.join(cut, "_src", "left").select(
+        "_src", "source_size", "target", "epochs", (F.col("missing") - F.coalesce("got", F.lit(0))).alias("missing"),
+        F.when(F.col("key").isNull(), F.col("rules")).otherwise(F.concat("rules", rule)).alias("rules"))
