@@ -85,7 +85,6 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     that is used once more than the rest.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
-    good = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    rated = docs.join(good.withColumn("good", F.lit(True)), "doc_id", "left")
-    mix = mixing.mix_sources(rated.withColumn("weight", F.when(F.col("good"), 2.0).otherwise(1.0)), F.col("weight"))
+    good = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id", F.lit(2.0).alias("weight")).distinct()
+    mix = mixing.mix_sources(docs, good)
     return mix.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

@@ -27,11 +27,11 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def sampling_key(doc_id: str, text: str, weight: Column, seed: int = 17) -> Column:
-    """An exponential variable from a hash of id and text, divided by the quality weight."""
+def exponential(doc_id: str, text: str, seed: int = 17) -> Column:
+    """An exponentially distributed number from a hash of id and text."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), 11)
     uniform = (bits.cast("double") + F.lit(0.5)) / F.lit(float(2**53))
-    return -F.log(uniform) / F.greatest(weight, F.lit(1e-9))
+    return -F.log(uniform)
 
 
 def source_targets(sources: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFrame:
@@ -61,7 +61,7 @@ def source_targets(sources: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFram
     return rated.select("source", "source_size", target.alias("target"))
 
 
-def mix_sources(docs: DataFrame, weight: Column | None = None, doc_id: str = "doc_id",
+def mix_sources(docs: DataFrame, weights: DataFrame | None = None, doc_id: str = "doc_id",
                 text: str = "text", source: str = "source", max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """Say how often the mix takes each document.
 
@@ -72,15 +72,18 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, doc_id: str = "do
     over those too long for it, then the one document nearest to what is still
     missing, if that brings it closer.
 
-    ``weight`` is the document's quality weight (null: 1).  Rows that repeat id
+    ``weights`` has (doc_id, weight) with one quality weight above 0 per id; other
+    documents weigh 1.  It is joined to sizes, not to texts.  Rows that repeat id
     and text are taken or left together.  An empty table gives no rows.
     """
-    quality = F.coalesce(weight, F.lit(1.0)) if weight is not None else F.lit(1.0)
     sized = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
-        word_count(text).alias("size"), F.col(source).alias("source"),
-        sampling_key(doc_id, text, quality).alias("key"),
-    ).withColumn("_src", group_text("source"))
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(doc_id).alias("_id"),
+        word_count(text).alias("size"), F.col(source).alias("source"), group_text(source).alias("_src"),
+        exponential(doc_id, text).alias("key"),
+    )
+    if weights is not None:
+        rated = weights.select(F.col("doc_id").alias("_id"), "weight")
+        sized = sized.join(rated, "_id", "left").withColumn("key", F.col("key") / F.coalesce("weight", F.lit(1.0)))
     units = stored(sized.select("_src", "source", "key", "size"), "mix-sizes")
 
     totals = units.groupBy("_src", "source").agg(F.sum("size").alias("source_size"))
