@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonefleet.llm import language, mixing, packing, reply_trees, secret_scan, topk
+from zonefleet.llm import column_bwt, fm_index, language, mixing, packing, reply_trees, secret_scan, topk
 from zonefleet.sources.pings import read_table
 
 
@@ -45,7 +45,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     Spans read ``kind:start:end``, by start and then rule order.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = secret_scan.join_findings(docs, secret_scan.scan_new_blobs(docs))
+    found = secret_scan.join_findings(docs, secret_scan.scan_new_blobs(docs), keep=["doc_id"])
     base = [r.kind for r in secret_scan.BASE_RULES]
 
     def listed(spans):
@@ -88,3 +88,20 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id", F.lit(2.0).alias("weight")).distinct()
     mix = mixing.mix_sources(docs, good)
     return mix.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def unrepeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that occur more than once."""
+    left = fm_index.drop_repeated_words(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", F.col("length").alias("n_words"), _removed().alias("n_removed"), digest(F.col("kept")).alias("kept_sha256"))
+
+
+def unrepeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occurred before."""
+    left = column_bwt.drop_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", F.col("length").alias("n_bytes"), _removed().alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), digest(F.col("kept")).alias("kept_sha256"))
+
+
+def _removed():
+    return F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])

@@ -108,9 +108,9 @@ def scan_new_blobs(versions: DataFrame, text: str = "text", rules: Sequence[Rule
     return pending.select("digest", "text", "known").mapInArrow(_scanner(rules), LEDGER)
 
 
-def join_findings(versions: DataFrame, ledger: DataFrame, text: str = "text",
+def join_findings(versions: DataFrame, ledger: DataFrame, keep: Sequence[str], text: str = "text",
                   rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Every row of ``versions``, all its columns in a struct ``doc``, with ``spans``.
+    """Every row of ``versions``, its columns ``keep`` in a struct ``doc``, with ``spans``.
 
     ``spans`` lists what the current ``rules`` found in the row's text, by start and
     then rule order; offsets are code points, ends exclusive.  Null and empty texts
@@ -122,7 +122,7 @@ def join_findings(versions: DataFrame, ledger: DataFrame, text: str = "text",
         .where(F.arrays_overlap("rules", F.array(*map(F.lit, current))))
         .groupBy("digest").agg(F.array_sort(F.collect_set("s")).alias("spans"))
     )
-    rows = versions.select(F.struct(*[F.col(f"`{c}`") for c in versions.columns]).alias("doc"), text_digest(text).alias("digest"))
+    rows = versions.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), text_digest(text).alias("digest"))
     return rows.join(found, "digest", "left").select(
         "doc", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
