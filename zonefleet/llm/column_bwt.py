@@ -18,13 +18,13 @@ LONGEST = 255  # common prefixes are counted up to here
 
 
 def _least(common: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """The least of common[low:high] for each pair."""
+    """The least of common[low:high] for each pair; ``common`` has one entry to spare."""
     if not len(low):
         return np.zeros(0, "i8")
     order = np.argsort(low, kind="stable")
     pairs = np.stack([low[order], high[order]], axis=1).ravel()
     out = np.empty(len(low), "i8")
-    out[order] = np.minimum.reduceat(np.append(common, 0), pairs)[::2]
+    out[order] = np.minimum.reduceat(common, pairs)[::2]
     return out
 
 
@@ -35,32 +35,48 @@ def suffix_columns(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     the empty suffixes, one per text, come first as -1.
     """
     sizes, texts = np.diff(offsets), len(offsets) - 1
-    symbols = np.append(data, 0).astype("i2") + 1  # 0 stands before the start of a text
-    before = np.where(sizes > 0, symbols[np.maximum(offsets[1:] - 1, 0)], 0).astype("i2")
-    common = np.zeros(texts, "u1")
-    suffix = np.full(texts, -1, "i4")
+    # A row's byte before its suffix, above room for a row number, so that sorting these
+    # keys sorts rows by that byte.  0 stands before the start of a text.
+    kind, shift = ("u4", 24) if len(data) + texts < 1 << 24 else ("u8", 40)
+    row_bits = np.array((1 << shift) - 1, kind)
+    symbols = (np.append(data, 0).astype(kind) + 1) << shift
+    before = np.where(sizes > 0, symbols[np.maximum(offsets[1:] - 1, 0)], 0).astype(kind)
+    common = np.zeros(texts + 1, "u1")  # with one entry to spare
     row, text = np.arange(texts), np.arange(texts)
     for length in range(1, int(sizes.max(initial=0)) + 1):
         going = sizes[text] >= length
         row, text = row[going], text[going]
-        order = np.argsort(before, kind="stable")  # rows by the byte before them: where those suffixes sort
-        place = np.empty(len(order), "i4")
-        place[order] = np.arange(len(order), dtype="i4")
-        j, byte = place[row], before[row]
-        spot = texts + j - np.count_nonzero(before == 0)
-        up, down = order[np.maximum(j - 1, 0)], order[np.minimum(j + 1, len(order) - 1)]
-        has_up, has_down = (j > 0) & (before[up] == byte), (j < len(order) - 1) & (before[down] == byte)
+        keys = np.sort(before | np.arange(len(before), dtype=kind))  # rows as their longer suffixes will sort
+        j = np.searchsorted(keys, before[row] | row.astype(kind))
+        spot = texts + j - np.searchsorted(keys, symbols.dtype.type(1 << shift))
+        up, down = keys[np.maximum(j - 1, 0)], keys[np.minimum(j + 1, len(keys) - 1)]
+        has_up, has_down = (j > 0) & (up >> shift == before[row] >> shift), (j < len(keys) - 1) & (down >> shift == before[row] >> shift)
+        up, down = ((x & row_bits).astype("i8") for x in (up, down))
         shared = np.zeros(len(row), "i8")
         shared[has_up] = 1 + _least(common, up[has_up] + 1, row[has_up] + 1)
         below = 1 + _least(common, row[has_down] + 1, down[has_down] + 1)
-        old = np.ones(len(order) + len(row), bool)
+        old = np.ones(len(common) + len(row), bool)
         old[spot] = False
-        start = offsets[text + 1] - length
-        ahead = np.where(sizes[text] > length, symbols[start - 1], 0)
-        before, common, suffix = (_insert(a, old, spot, b) for a, b in ((before, ahead), (common, np.minimum(shared, LONGEST)), (suffix, start)))
+        ahead = np.where(sizes[text] > length, symbols[offsets[text + 1] - length - 1], 0)
+        before, common = _insert(before, old[:-1], spot, ahead), _insert(common, old, spot, np.minimum(shared, LONGEST))
         common[spot[has_down] + 1] = np.minimum(below, LONGEST)
         row = spot
-    return suffix, common
+    return _positions((before >> shift).astype("u1"), offsets), common[:-1]
+
+
+def _positions(before: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the suffix of each row starts, by walking every text backwards through the finished transform."""
+    texts = len(offsets) - 1
+    order = np.argsort(before, kind="stable")
+    place = np.empty(len(order), "i4")
+    place[order] = np.arange(len(order)) - np.count_nonzero(before == 0) + texts
+    suffix = np.full(len(before), -1, "i4")
+    row, start = np.arange(texts), offsets[1:].copy()
+    while len(row):
+        going = before[row] > 0
+        row, start = place[row[going]], start[going] - 1
+        suffix[row] = start
+    return suffix
 
 
 def _insert(column: np.ndarray, old: np.ndarray, spot: np.ndarray, values: np.ndarray) -> np.ndarray:

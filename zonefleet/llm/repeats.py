@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from zonefleet.llm.windows import _byte_values, anchored_segments, byte_view, chunks, mix, run_hashes, words
 
 DOCS_PER_CHUNK = 8192
-SHARD_SYMBOLS = 1 << 21
+SHARD_SYMBOLS = 1 << 19
 COVERED, SEND, FIRST = 1, 2, 4
 
 #: (symbols, where each text starts, text is settled, document ids, positions) to a mask of windows to drop
