@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonefleet.llm import column_bwt, fm_index, language, mixing, packing, reply_trees, secret_scan, topk
+from zonefleet.llm import column_bwt, fm_index, jaccard_join, language, mixing, packing, reply_trees, secret_scan, topk
 from zonefleet.sources.pings import read_table
 
 
@@ -105,3 +105,9 @@ def unrepeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _removed():
     return F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's shingle count and the smallest document that similarity links reach."""
+    found = jaccard_join.similar_documents(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
