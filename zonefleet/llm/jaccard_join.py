@@ -1,14 +1,18 @@
 """Link documents whose sets of word shingles have a Jaccard similarity of at least 0.8.
 
 Candidates come from PartEnum signatures.  Sets of one band of sizes differ by at
-most k shingles if they are similar.  The shingle domain is cut into parts, so few
+most k shingles if they are similar.  The shingle domain is cut into parts, so many
 that some part holds at most ``slack`` of the differences; each part is cut into
 sub-parts, and every choice of all but ``slack`` of them gives a signature.  Similar
-sets share one.  Candidates are verified on the sets themselves.
+sets share at least a number of signatures that follows from their sizes, which
+leaves out sets that only share a passage.  Candidates are verified on the sets.
 
 Equal sets are one class from the start.  Large groups with one signature are not
 expanded into pairs: first every class is compared with one leader, and only classes
 that are still apart afterwards are compared with each other.
+
+Shingles of one set are told apart by 32 bits of their hash, so a set of 300 has
+two alike about once in 100,000 documents; sizes come from 44 bits.
 """
 
 from __future__ import annotations
@@ -47,11 +51,11 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return keys, np.bincount((keys >> np.uint64(44)).astype("i8"), minlength=len(count))
 
 
-SETS = "doc_id long, size long, class long, shingles binary"
+SETS = "doc_id long, size long, class long, least long, shingles binary"
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's set as sorted 44-bit hashes; equal sets of a task are written once."""
+    """Each document's set as sorted 32-bit hashes; equal sets of a task are written once."""
     seen: set[int] = set()
     for batch in batches:
         data, offsets = byte_view(batch.column(1))
@@ -60,12 +64,12 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys &= np.uint64((1 << 44) - 1)
             ends = np.cumsum(sizes)
             classes = run_hashes(mix(keys), ends - sizes, ends).view("i8")
-            held = []
+            held, short = [], (keys >> np.uint64(12)).astype("u4")
             for name, low, high in zip(classes.tolist(), (ends - sizes).tolist(), ends.tolist()):
-                held.append(None if name in seen or low == high else keys[low:high].tobytes())
+                held.append(None if name in seen or low == high else short[low:high].tobytes())
                 seen.add(name)
-            yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(sizes), pa.array(classes), pa.array(held, pa.binary())],
-                                             names=["doc_id", "size", "class", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(sizes), pa.array(classes), pa.array(least_shared(sizes)), pa.array(held, pa.binary())],
+                                             names=["doc_id", "size", "class", "least", "shingles"])
 
 
 def band_edges(largest: int) -> np.ndarray:
@@ -76,35 +80,58 @@ def band_edges(largest: int) -> np.ndarray:
     return np.array(edges)
 
 
+def scheme(end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(slack, parts, empty choices a set may leave unsigned) for bands of sizes below ``end``."""
+    differ = 2 * (end - 1) // 9
+    slack = (end > SMALL).astype("i8")
+    spoilt = differ // (slack + 1)
+    parts = spoilt + 1 + slack * (2 + spoilt // 16)
+    return slack, parts, slack * (2 + parts // 16)
+
+
+def least_shared(sizes: np.ndarray) -> np.ndarray:
+    """How many signatures a set of each size shares with any similar, different set, at least."""
+    edges = band_edges(int(sizes.max(initial=1)))
+    own = np.searchsorted(edges, sizes, side="right") - 1
+    least = np.full(len(sizes), 1 << 40)
+    for ahead in (0, 1, 2):
+        band = np.maximum(own + ahead, 0)
+        joins = (ahead == 0) | (4 * edges[band] <= 5 * sizes)
+        slack, parts, unsigned = scheme(edges[band + 1])
+        differ = (sizes + np.minimum(edges[band + 1] - 1, 5 * sizes // 4)) // 9
+        # Of three choices in a part, one difference spoils two and a second one the third.
+        shared = np.where(slack == 0, parts - differ, np.where(differ <= parts, 3 * parts - 2 * differ, 2 * parts - differ))
+        least = np.where(joins, np.minimum(least, shared - unsigned), least)
+    return np.maximum(least, 1)
+
+
 def signatures(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(signature, set) for sets of sorted 44-bit hashes laid end to end.
+    """(signature, set) for sets of sorted 32-bit hashes laid end to end.
 
     A band is named by its larger set, so a set signs in its own band and in those whose
-    smallest size is at most a quarter above its own.  An empty choice of sub-parts
-    signs only for sets that may have no other signature in common with a similar one.
+    smallest size is at most a quarter above its own.  An empty choice of sub-parts,
+    which many sets have, signs only for sets that have more than a few of them.
     """
     edges = band_edges(int(sizes.max(initial=1)))
     own = np.searchsorted(edges, sizes, side="right") - 1
     found = []
-    total = np.append(np.uint64(0), np.cumsum(mix(hashes), dtype="u8"))
+    total = np.append(np.uint64(0), np.cumsum(mix(hashes.astype("u8")), dtype="u8"))
     ends = np.cumsum(sizes)
     for ahead in (0, 1, 2):
         band = own + ahead
         joins = (sizes > 0) & ((ahead == 0) | (4 * edges[band] <= 5 * sizes))
-        differ = 2 * (edges[band + 1] - 1) // 9
         for slack, subs in ((0, 1), (1, 3)):
             some = np.flatnonzero(joins & ((edges[band + 1] > SMALL) == bool(slack)))
             if not len(some):
                 continue
-            spoilt = differ[some] // (slack + 1)
-            parts = spoilt + 1 + (2 + spoilt // 16 if slack else 0)
+            _, parts, unsigned = scheme(edges[band[some] + 1])
             cells = parts * subs
             size = sizes[some]
             base = np.cumsum(cells) - cells
             owner = np.repeat(np.arange(len(some)), size)
             at = np.repeat(ends[some] - np.cumsum(size), size) + np.arange(size.sum())
             # Hashes are sorted, and so are their cells: sums over a cell are differences of running sums.
-            cell = (hashes[at] >> np.uint64(12)) * cells[owner].astype("u8") >> np.uint64(32)
+            cell = hashes[at].astype("u8") * cells[owner].astype("u8") >> np.uint64(32)
             filled = np.bincount(base[owner] + cell.astype("i8"), minlength=cells.sum())
             of = np.repeat(np.arange(len(some)), cells)
             high = np.cumsum(filled) - np.repeat(np.cumsum(size) - size, cells) + np.repeat(ends[some] - size, cells)
@@ -112,8 +139,7 @@ def signatures(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nd
             filled, of = filled.reshape(-1, subs), of.reshape(-1, subs)[:, 0]
             part = np.arange(len(of)) - (base // subs)[of]
             empty = np.stack([filled[:, list(c)].sum(axis=1) == 0 for c in combinations(range(subs), subs - slack)], axis=1)
-            bad = np.bincount(of, weights=empty.any(axis=1), minlength=len(some))
-            keeps_empty = bad >= parts - spoilt
+            keeps_empty = np.bincount(of, weights=empty.sum(axis=1), minlength=len(some)) > unsigned
             for k, chosen in enumerate(combinations(range(subs), subs - slack)):
                 name = mix((band[some][of].astype("u8") << np.uint64(40)) + (part.astype("u8") << np.uint64(2)) + np.uint64(k))
                 signed = ~empty[:, k] | keeps_empty[of]
@@ -129,7 +155,7 @@ def _sign(buckets: int):
         for batch in batches:
             classes, (data, offsets) = np.asarray(batch.column(0)), byte_view(batch.column(1))
             for a, b in chunks(offsets, 1 << 23):
-                signature, owner = signatures(np.frombuffer(data[offsets[a]:offsets[b]].tobytes(), "u8"), np.diff(offsets[a:b + 1]) // 8)
+                signature, owner = signatures(np.frombuffer(data[offsets[a]:offsets[b]].tobytes(), "u4"), np.diff(offsets[a:b + 1]) // 4)
                 bucket = np.mod(signature, np.uint64(buckets)).astype("i4")
                 order = np.lexsort((owner, bucket))
                 bucket, signature, owner = bucket[order], (signature[order] >> np.uint64(32)).astype("u4"), classes[a:b][owner[order]]
@@ -160,15 +186,15 @@ def _group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         many = end - start > 1
         start, end = start[many], end[many]
         if len(start):
-            _, once = np.unique(run_hashes(mix(classes.view("u8")), start, end), return_index=True)
-            yield pa.RecordBatch.from_arrays([pa.array([classes[start[i]:end[i]] for i in once], pa.list_(pa.int64()))], names=["classes"])
+            _, once, times = np.unique(run_hashes(mix(classes.view("u8")), start, end), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array([classes[start[i]:end[i]] for i in once], pa.list_(pa.int64())), pa.array(times)], names=["classes", "times"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         linked = np.zeros(len(batch), bool)
         for i, (a, b) in enumerate(zip(batch.column(2), batch.column(3))):
-            a, b = np.frombuffer(a.as_buffer(), "u8"), np.frombuffer(b.as_buffer(), "u8")
+            a, b = np.frombuffer(a.as_buffer(), "u4"), np.frombuffer(b.as_buffer(), "u4")
             if 5 * min(len(a), len(b)) >= 4 * max(len(a), len(b)):
                 both = np.sort(np.concatenate([a, b]))
                 shared = np.count_nonzero(both[1:] == both[:-1])
@@ -178,12 +204,8 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes that are similar enough."""
-    pairs = stored(pairs, "jaccard-pairs")
-    needed = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    texts = sets.where(F.col("shingles").isNotNull()).select("class", "shingles").join(needed, "class").dropDuplicates(["class"])
-    texts = stored(texts, "jaccard-sets")
-    both = (pairs.join(texts.select(F.col("class").alias("a"), F.col("shingles").alias("sa")), "a")
-            .join(texts.select(F.col("class").alias("b"), F.col("shingles").alias("sb")), "b"))
+    both = (pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("sa")), "a")
+            .join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("sb")), "b"))
     return stored(both.select("a", "b", "sa", "sb").mapInArrow(_verify, "a long, b long"), "jaccard-links")
 
 
@@ -197,19 +219,29 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     sets = stored(docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(_sets, SETS), "jaccard-sets")
     buckets = max(16, docs.count() * BUCKETS_PER_MILLION // 1_000_000)
     signed = sets.where(F.col("shingles").isNotNull()).select("class", "shingles").mapInArrow(_sign(buckets), "bucket int, signatures binary, classes binary")
-    groups = stored(signed.repartition("bucket").mapInArrow(_group, "classes array<long>").withColumn("group", F.monotonically_increasing_id()), "jaccard-groups")
-    members = groups.select("group", F.element_at("classes", 1).alias("leader"), F.explode("classes").alias("class"))
-
-    led = members.where(F.col("class") != F.col("leader")).groupBy("class").agg(F.min("leader").alias("a")).select("a", F.col("class").alias("b"))
-    links = _links(led, sets)
+    groups = stored(signed.repartition("bucket").mapInArrow(_group, "classes array<long>, times long").withColumn("group", F.monotonically_increasing_id()), "jaccard-groups")
+
+    # A class that shares too few signatures with all others together is similar to none.
+    member = groups.select("group", "times", F.explode("classes").alias("class"))
+    shared = member.groupBy("class").agg(F.sum("times").alias("shared"))
+    near = stored(sets.where(F.col("shingles").isNotNull()).select("class", "least", "shingles").hint("merge")
+                  .join(shared, "class").where("shared >= least").dropDuplicates(["class"]), "jaccard-near")
+    member = stored(member.join(near.select("class", "least"), "class"), "jaccard-members")
+
+    leaders = member.groupBy("group").agg(F.min("class").alias("a"))
+    led = (member.join(leaders, "group").where("class != a").groupBy("a", F.col("class").alias("b"))
+           .agg(F.sum("times").alias("shared"), F.first("least").alias("least")).where("shared >= least")
+           .groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best")).select("best.a", "b"))
+    led = stored(led, "jaccard-led")
+    links = _links(led, near)
     together = _components(links)
-    placed = members.join(together, "class", "left").select("group", "class", F.coalesce("component", "class").alias("component"))
+    placed = member.join(together, "class", "left").withColumn("component", F.coalesce("component", "class"))
     apart = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("group")
     rest = stored(placed.join(apart, "group"), "jaccard-rest")
-    crossing = (rest.select("group", F.col("class").alias("a"), F.col("component").alias("_a"))
-                .join(rest.select("group", F.col("class").alias("b"), F.col("component").alias("_b")), "group")
-                .where((F.col("a") < F.col("b")) & (F.col("_a") != F.col("_b"))).select("a", "b").distinct())
-    together = _components(links.union(_links(crossing.join(led, ["a", "b"], "left_anti"), sets)))
+    one, other = (rest.select("group", "times", F.col("class").alias(c), F.col("component").alias(f"_{c}"), F.col("least").alias(f"least_{c}")) for c in "ab")
+    crossing = (one.join(other.drop("times"), "group").where("a < b and _a != _b").groupBy("a", "b")
+                .agg(F.sum("times").alias("shared"), F.max(F.greatest("least_a", "least_b")).alias("least")).where("shared >= least").select("a", "b"))
+    together = _components(links.union(_links(crossing, near)))
 
     placed = sets.select("doc_id", "size", "class").join(together, "class", "left").select(
         "doc_id", "size", F.coalesce("component", "class").alias("component"))
