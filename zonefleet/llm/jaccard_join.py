@@ -8,8 +8,8 @@ sets share at least a number of signatures that follows from their sizes, which
 leaves out sets that only share a passage.  Candidates are verified on the sets.
 
 Equal sets are one class from the start.  Large groups with one signature are not
-expanded into pairs: first every class is compared with one leader, and only classes
-that are still apart afterwards are compared with each other.
+expanded into pairs: in a few rounds every class is compared with one leader, and only
+classes that are still apart afterwards are compared with each other.
 
 Shingles of one set are told apart by 32 bits of their hash, so a set of 300 has
 two alike about once in 100,000 documents; sizes come from 44 bits.
@@ -31,6 +31,7 @@ from zonefleet.operators.graph import connected_components, undirected
 
 SHINGLE = 5
 BUCKETS_PER_MILLION = 256
+LEADER_ROUNDS = 3
 SMALL = 40  # sets up to this size tolerate no difference in a part
 
 _LOWER = np.arange(256, dtype="u1")
@@ -228,16 +229,17 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                   .join(shared, "class").where("shared >= least").dropDuplicates(["class"]), "jaccard-near")
     member = stored(member.join(near.select("class", "least"), "class"), "jaccard-members")
 
-    leaders = member.groupBy("group").agg(F.min("class").alias("a"))
-    led = (member.join(leaders, "group").where("class != a").groupBy("a", F.col("class").alias("b"))
-           .agg(F.sum("times").alias("shared"), F.first("least").alias("least")).where("shared >= least")
-           .groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best")).select("best.a", "b"))
-    led = stored(led, "jaccard-led")
-    links = _links(led, near)
-    together = _components(links)
-    placed = member.join(together, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    apart = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("group")
-    rest = stored(placed.join(apart, "group"), "jaccard-rest")
+    links = together = None
+    for turn in range(LEADER_ROUNDS):
+        rest = _still_apart(member, together)
+        leaders = rest.groupBy("group").agg(F.min_by(F.struct("class", "component"), F.xxhash64("class", F.lit(turn))).alias("a"))
+        led = (rest.join(leaders, "group").where("component != a.component").groupBy(F.col("a.class").alias("a"), F.col("class").alias("b"))
+               .agg(F.sum("times").alias("shared"), F.first("least").alias("least")).where("shared >= least")
+               .groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best")).select("best.a", "b"))
+        found = _links(led, near)
+        links = found if links is None else links.union(found)
+        together = _components(links)
+    rest = _still_apart(member, together)
     one, other = (rest.select("group", "times", F.col("class").alias(c), F.col("component").alias(f"_{c}"), F.col("least").alias(f"least_{c}")) for c in "ab")
     crossing = (one.join(other.drop("times"), "group").where("a < b and _a != _b").groupBy("a", "b")
                 .agg(F.sum("times").alias("shared"), F.max(F.greatest("least_a", "least_b")).alias("least")).where("shared >= least").select("a", "b"))
@@ -250,6 +252,24 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         "doc_id", "size", F.when(F.col("size") > 0, F.col("_least")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def _still_apart(member: DataFrame, together: DataFrame | None) -> DataFrame:
+    """Members of groups that hold several components, if they may be similar to one of another component.
+
+    All signatures that such a pair shares are in groups of this kind, so a class needs
+    its least number of shared signatures there.
+    """
+    if together is None:
+        placed = member.withColumn("component", F.col("class"))
+    else:
+        placed = member.join(together, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    for _ in range(2):  # classes that leave may leave a group with one component
+        mixed = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("group")
+        placed = placed.join(mixed, "group")
+        able = placed.groupBy("class").agg(F.sum("times").alias("shared"), F.first("least").alias("_least")).where("shared >= _least").select("class")
+        placed = stored(placed.join(able, "class"), "jaccard-apart")
+    return placed
+
+
 def _components(links: DataFrame) -> DataFrame:
     both = stored(undirected(links, "a", "b"), "jaccard-edges")
     found = connected_components(both.select("src").distinct(), "src", both)
