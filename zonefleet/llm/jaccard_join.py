@@ -31,7 +31,7 @@ from zonefleet.operators.graph import connected_components, undirected
 
 SHINGLE = 5
 BUCKETS_PER_MILLION = 256
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
 SMALL = 40  # sets up to this size tolerate no difference in a part
 
 _LOWER = np.arange(256, dtype="u1")
@@ -266,8 +266,8 @@ def _still_apart(member: DataFrame, together: DataFrame | None) -> DataFrame:
         mixed = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("group")
         placed = placed.join(mixed, "group")
         able = placed.groupBy("class").agg(F.sum("times").alias("shared"), F.first("least").alias("_least")).where("shared >= _least").select("class")
-        placed = stored(placed.join(able, "class"), "jaccard-apart")
-    return placed
+        placed = placed.join(able, "class")
+    return stored(placed, "jaccard-apart")
 
 
 def _components(links: DataFrame) -> DataFrame:
