@@ -17,6 +17,7 @@ one small action when the index is built, before any ping is read.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -171,7 +172,8 @@ def build_zone_index(zones: DataFrame, validate: bool = True,
         if total <= max_cells:
             break
         cell_size *= 2
-    n_cols = int((max_lng - min_lng) // cell_size) + 1
+    # Divide, then floor, as Spark does for a point's column; // can give one less.
+    n_cols = math.floor((max_lng - min_lng) / cell_size) + 1
 
     def cell_range(lo: str, hi: str, origin: float) -> Column:
         return F.sequence(

@@ -6,12 +6,14 @@ ping is kept (earliest received_at, then smallest batch_file) and only those
 day partitions are replaced.  The upsert is idempotent and order-independent,
 so replaying a file changes nothing and merging files one at a time or in
 groups gives the same table.  Files are merged in groups chosen by a hash of
-their name; a merge log records the groups merged, so a restart after a stop
-continues with the groups not yet merged.
+their name; a merge log records the files merged, so a later run, after a stop
+or when more files have landed, merges just the rest.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from zonefleet.sources.pings import dedupe_pings, drop_null_pings, read_table
 
 DAILY_COLUMNS = ["day"] + PING_COLUMNS
 
+WRITERS_PER_DAY = 8
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -48,16 +52,10 @@ def merge_batch_files(spark: SparkSession, table: str, incoming: DataFrame, stag
         combined = clean
     merged = dedupe_pings(combined.select(*PING_COLUMNS)).withColumn("day", utc_day("ts"))
     merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).repartition("day").write.mode("overwrite")
+    (spark.read.parquet(staging).repartition("day", F.pmod(F.xxhash64("driver", "ts"), F.lit(WRITERS_PER_DAY))).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
 
 
-def merged_groups(spark: SparkSession, log: str) -> set[int]:
-    if not _exists(spark, log):
-        return set()
-    return {r.group for r in spark.read.parquet(log).select("group").distinct().collect()}
-
-
 def file_group(groups: int) -> F.Column:
     """Stable group of a batch file: a hash of its name modulo ``groups``."""
     return F.pmod(F.xxhash64("batch_file"), F.lit(groups)).cast("int")
@@ -65,27 +63,33 @@ def file_group(groups: int) -> F.Column:
 
 def merge_pending(spark: SparkSession, pings: DataFrame, groups: int, table: str,
                   log: str, work: str) -> None:
-    """Merge every group of batch files the log does not list yet, logging each
-    group after its merge; safe to re-run after a stop at any point.
+    """Merge every batch file that the log does not name yet; safe to re-run after a
+    stop at any point, and with files that landed since.
 
-    Files are grouped by a hash of their name, so no list of files passes
-    through the Spark driver, and a file always falls in the same group.
+    Files are merged in groups by a hash of their name, and their names are logged
+    after the merge, so no list of files passes through the Spark driver.
     """
-    done = merged_groups(spark, log)
     for g in range(groups):
-        if g in done:
+        group = pings.where(file_group(groups) == g)
+        files = group.select("batch_file").distinct()
+        if _exists(spark, log):
+            files = files.join(spark.read.parquet(log), "batch_file", "left_anti")
+        pending = f"{work}/pending-{uuid.uuid4().hex[:12]}"
+        files.write.parquet(pending)
+        files = spark.read.parquet(pending)
+        if files.isEmpty():
             continue
-        merge_batch_files(spark, table, pings.where(file_group(groups) == g), f"{work}/group-{g}")
-        spark.createDataFrame([(g,)], "group int").write.mode("append").parquet(log)
+        merge_batch_files(spark, table, group.join(files, "batch_file", "left_semi"), f"{work}/group-{g}")
+        files.write.mode("append").parquet(log)
 
 
 def load_pings_daily_partitions_job(spark: SparkSession, tables_dir: str, groups: int = 6) -> DataFrame:
     """Merge the landed batch files group by group, replay one group, and return the table."""
     pings = read_table(spark, tables_dir, "pings")
     run = new_run_dir(spark, "daily-pings")
-    table, log = f"{run}/table", f"{run}/merged_groups"
+    table, log = f"{run}/table", f"{run}/merged_files"
     merge_pending(spark, pings, groups, table, log, f"{run}/work")
-    # A restart skips logged groups; replaying a group's files without the log
+    # A restart skips logged files; replaying a group's files without the log
     # shows the upsert itself is idempotent.
     merge_pending(spark, pings, groups, table, log, f"{run}/work")
     merge_batch_files(spark, table, pings.where(file_group(groups) == 0), f"{run}/work/replay")

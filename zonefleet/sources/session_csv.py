@@ -13,7 +13,11 @@ from pyspark.sql import types as T
 
 from zonefleet.schemas import SESSIONS, TIME_TEXT_FORMAT, reject_nested_columns
 
-_CSV_OPTIONS = {"header": "true", "timestampFormat": TIME_TEXT_FORMAT, "timeZone": "UTC"}
+_CSV_OPTIONS = {"header": "true", "timestampFormat": TIME_TEXT_FORMAT, "timeZone": "UTC",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Nulls are written as nothing and empty text as "".  A null mark that no text holds
+# keeps the two apart when reading.
+_NULL_MARK = "\x01"
 
 
 def append_csv(df: DataFrame, path: str) -> None:
@@ -27,7 +31,7 @@ def read_csv_folder(spark: SparkSession, path: str,
     """Read a CSV folder written by ``append_csv``; header lines are skipped."""
     return (
         spark.read.schema(schema).options(**_CSV_OPTIONS)
-        .option("mode", "FAILFAST")
+        .options(mode="FAILFAST", nullValue=_NULL_MARK, emptyValue="")
         .csv(path)
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from zonefleet.schemas import ZONE_DOCUMENT
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
 class ZoneDocumentError(ValueError):
@@ -33,13 +33,24 @@ def _ring_ok(poly: Column) -> Column:
     )
 
 
+def _one_json_value(content: Column) -> Column:
+    """Whether ``content`` is one JSON value with nothing after it.
+
+    The parser stops at the end of the first value, so the text is also read as the
+    only item of a list and as a member that another one follows.
+    """
+    listed = F.from_json(F.concat(F.lit("["), content, F.lit("]")), f"array<{ZONE_DOCUMENT.simpleString()}>", _PARSE_OPTIONS)
+    followed = F.from_json(F.concat(F.lit('{"d":'), content, F.lit(',"end":1}')), f"struct<d:{ZONE_DOCUMENT.simpleString()},end:int>", _PARSE_OPTIONS)
+    return F.coalesce((F.size(listed) == 1) & F.get(listed, 0).isNotNull() & (followed["end"] == 1), F.lit(False))
+
+
 def parse_zone_documents(docs: DataFrame, content: str = "content") -> DataFrame:
     """Add ``_doc`` (parsed document), ``valid`` and ``zone_count`` (null unless valid)."""
     doc = F.from_json(F.col(content), ZONE_DOCUMENT, _PARSE_OPTIONS)
     zones = F.col("_doc.zones")
     zone_ok = F.forall(zones, lambda z: z.isNotNull() & z["id_zone"].isNotNull() & _ring_ok(z["polygon"]))
     valid = F.coalesce(
-        F.col("_doc").isNotNull() & zones.isNotNull() & (F.size(zones) > 0) & zone_ok,
+        _one_json_value(F.col(content)) & F.col("_doc").isNotNull() & zones.isNotNull() & (F.size(zones) > 0) & zone_ok,
         F.lit(False),
     )
     return (
