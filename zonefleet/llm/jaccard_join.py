@@ -7,9 +7,10 @@ sub-parts, and every choice of all but ``slack`` of them gives a signature.  Sim
 sets share at least a number of signatures that follows from their sizes, which
 leaves out sets that only share a passage.  Candidates are verified on the sets.
 
-Equal sets are one class from the start.  Large groups with one signature are not
-expanded into pairs: in a few rounds every class is compared with one leader, and only
-classes that are still apart afterwards are compared with each other.
+Equal sets are one class from the start.  Every class is first compared with one
+leader of its groups, and only groups whose classes are still apart go on: small ones
+as pairs, crowded ones in blocks.  A block multiplies its sets as 0/1 matrices and
+returns at most one row per class, never the pairs.
 
 Shingles of one set are told apart by 32 bits of their hash, so a set of 300 has
 two alike about once in 100,000 documents; sizes come from 44 bits.
@@ -31,7 +32,8 @@ from zonefleet.operators.graph import connected_components, undirected
 
 SHINGLE = 5
 BUCKETS_PER_MILLION = 256
-LEADER_ROUNDS = 2
+CROWDED = 32  # classes with one signature, above which they are compared in blocks
+BLOCK_SHINGLES = 300_000
 SMALL = 40  # sets up to this size tolerate no difference in a part
 
 _LOWER = np.arange(256, dtype="u1")
@@ -203,6 +205,66 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(linked))
 
 
+def linked(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set the first one that links of similar sets reach from it."""
+    size = np.array([len(s) for s in sets])
+    _, value, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, common = np.repeat(np.arange(len(sets)), size), times > 1
+    column, owner = (np.cumsum(common) - 1)[value[common[value]]], owner[common[value]]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    shared = np.zeros((len(sets), len(sets)), "f4")
+    for low in range(0, common.sum(), 4096):
+        a, b = np.searchsorted(column, [low, low + 4096])
+        has = np.zeros((len(sets), 4096), "f4")
+        has[owner[a:b], column[a:b] - low] = 1
+        shared += has @ has.T
+    one, other = np.nonzero(100 * shared >= 80 * (size[:, None] + size - shared))
+    label = np.arange(len(sets))
+    while True:
+        least = label.copy()
+        np.minimum.at(least, one, label[other])
+        if (least == label).all():
+            return label
+        label = least
+
+
+def _compare_block(block: pa.Table) -> pa.Table:
+    classes = np.asarray(block.column("class").combine_chunks())
+    first = linked([np.frombuffer(s.as_buffer(), "u4") for s in block.column("shingles")])
+    moved = first != np.arange(len(first))
+    return pa.table({"a": classes[first[moved]], "b": classes[moved]})
+
+
+def _compare_crowds(crowded: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b): classes of ``crowded`` (group, class) that links of similar sets connect.
+
+    Groups with a class in common make a crowd.  A crowd is cut by size into bands, a
+    band into blocks, and every two blocks of the same or adjacent bands meet in one task.
+    """
+    edges = stored(undirected(crowded.join(crowded.groupBy("group").agg(F.min("class").alias("low")), "group"), "class", "low"), "jaccard-crowds")
+    crowd = connected_components(edges.select("src").distinct(), "src", edges).select(F.col("node").alias("class"), F.col("component").alias("crowd"))
+    placed = stored(crowd.join(sets.select("class", "shingles"), "class").withColumn("size", F.length("shingles") / 4)
+                    .withColumn("band", F.floor(F.log("size") / F.log(F.lit(1.2501))).cast("long")), "jaccard-crowded")
+    blocks = placed.groupBy("crowd", "band").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+    for step, name in ((-1, "below"), (1, "above")):
+        blocks = blocks.join(blocks.select("crowd", (F.col("band") - step).alias("band"), F.col("blocks").alias(name)), ["crowd", "band"], "left")
+    own = placed.join(blocks, ["crowd", "band"]).withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
+
+    def meets(name: str, step: int):
+        """The pairs of blocks, as (lower band, its block, upper band, its block), that a class is in."""
+        def pair(other):
+            mine, theirs = (F.col("band"), F.col("block")), (F.col("band") + step, other)
+            if step:
+                low, high = (mine, theirs) if step > 0 else (theirs, mine)
+                return F.array(*low, *high)
+            return F.array(F.col("band"), F.least("block", other), F.col("band"), F.greatest("block", other))
+        return F.when(F.col(name) > 0, F.transform(F.sequence(F.lit(0).cast("long"), F.col(name) - 1), pair)).otherwise(F.array().cast("array<array<bigint>>"))
+
+    met = own.select("crowd", "class", "shingles", F.explode(F.concat(meets("blocks", 0), meets("below", -1), meets("above", 1))).alias("pair"))
+    return stored(met.groupBy("crowd", "pair").applyInArrow(_compare_block, "a long, b long").distinct(), "jaccard-links")
+
+
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes that are similar enough."""
     both = (pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("sa")), "a")
@@ -227,23 +289,24 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     shared = member.groupBy("class").agg(F.sum("times").alias("shared"))
     near = stored(sets.where(F.col("shingles").isNotNull()).select("class", "least", "shingles").hint("merge")
                   .join(shared, "class").where("shared >= least").dropDuplicates(["class"]), "jaccard-near")
-    member = stored(member.join(near.select("class", "least"), "class"), "jaccard-members")
-
-    links = together = None
-    for turn in range(LEADER_ROUNDS):
-        rest = _still_apart(member, together)
-        leaders = rest.groupBy("group").agg(F.min_by(F.struct("class", "component"), F.xxhash64("class", F.lit(turn))).alias("a"))
-        led = (rest.join(leaders, "group").where("component != a.component").groupBy(F.col("a.class").alias("a"), F.col("class").alias("b"))
-               .agg(F.sum("times").alias("shared"), F.first("least").alias("least")).where("shared >= least")
-               .groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best")).select("best.a", "b"))
-        found = _links(led, near)
-        links = found if links is None else links.union(found)
-        together = _components(links)
-    rest = _still_apart(member, together)
-    one, other = (rest.select("group", "times", F.col("class").alias(c), F.col("component").alias(f"_{c}"), F.col("least").alias(f"least_{c}")) for c in "ab")
-    crossing = (one.join(other.drop("times"), "group").where("a < b and _a != _b").groupBy("a", "b")
-                .agg(F.sum("times").alias("shared"), F.max(F.greatest("least_a", "least_b")).alias("least")).where("shared >= least").select("a", "b"))
-    together = _components(links.union(_links(crossing, near)))
+    member = stored(member.join(near.select("class", "least", F.col("shared").alias("reach")), "class"), "jaccard-members")
+
+    # The class that shares most signatures leads, as it is the likeliest to be amid its near copies.
+    rest = _still_apart(member, None)
+    leaders = rest.groupBy("group").agg(F.max_by(F.struct("class", "component"), F.struct("reach", "class")).alias("a"))
+    led = (rest.join(leaders, "group").where("component != a.component").groupBy(F.col("a.class").alias("a"), F.col("class").alias("b"))
+           .agg(F.sum("times").alias("shared"), F.first("least").alias("least")).where("shared >= least")
+           .groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best")).select("best.a", "b"))
+    links = _links(led, near)
+    rest = _still_apart(member, _components(links))
+    crowds = rest.groupBy("group").count().where(F.col("count") > CROWDED).select("group")
+    found = _compare_crowds(rest.join(crowds, "group").select("group", "class"), near)
+    few = rest.join(crowds, "group", "left_anti").groupBy("group").agg(F.first("times").alias("times"), F.sort_array(F.collect_list(F.struct("class", "component", "least"))).alias("all"))
+    crossing = few.select("times", F.explode(F.flatten(F.transform("all", lambda a: F.transform(
+        F.filter("all", lambda b: (a["class"] < b["class"]) & (a["component"] != b["component"])), lambda b: F.struct(
+            a["class"].alias("a"), b["class"].alias("b"), F.greatest(a["least"], b["least"]).alias("least")))))).alias("pair")).select("times", "pair.*")
+    crossing = crossing.groupBy("a", "b").agg(F.sum("times").alias("shared"), F.first("least").alias("least")).where("shared >= least").select("a", "b")
+    together = _components(links.union(found).union(_links(crossing, near)))
 
     placed = sets.select("doc_id", "size", "class").join(together, "class", "left").select(
         "doc_id", "size", F.coalesce("component", "class").alias("component"))
