@@ -49,6 +49,17 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_work_dir(spark)}/zonefleet/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(df, label: str):
+    """``df`` as a table written to the shared work folder and read back.
+
+    For an input that a job uses more than once: Spark would run the scan, joins and
+    shuffles behind it again for every use.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df):
     """Materialise ``df`` as a reliable checkpoint in the shared folder.
 

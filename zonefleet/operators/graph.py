@@ -7,6 +7,8 @@ a lost executor cost one iteration, not the whole history.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,15 +22,14 @@ def undirected(edges: DataFrame, a: str, b: str) -> DataFrame:
     ).distinct()
 
 
-def connected_components(nodes: DataFrame, node: str, edges: DataFrame,
-                         max_iterations: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node id reachable from each node.
 
     Min-label propagation: each round every node takes the smallest label among
     itself and its neighbours, until no label changes.
     """
     labels = cut_lineage(nodes.select(F.col(node).alias("node"), F.col(node).alias("component")))
-    for _ in range(max_iterations):
+    while True:
         offers = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "component"
         )
@@ -39,12 +40,10 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame,
         ).limit(1).count()
         labels = updated
         if not changed:
-            break
-    return labels
+            return labels
 
 
-def hop_distances(nodes: DataFrame, node: str, edges: DataFrame,
-                  max_iterations: int = 100000) -> DataFrame:
+def hop_distances(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """(src, dst, hops) for every ordered pair of distinct connected nodes.
 
     Breadth-first search from all sources at once: the frontier of round k
@@ -53,7 +52,7 @@ def hop_distances(nodes: DataFrame, node: str, edges: DataFrame,
     visited = cut_lineage(nodes.select(F.col(node).alias("src"), F.col(node).alias("dst"),
                                        F.lit(0).alias("hops")))
     frontier = visited
-    for k in range(1, max_iterations + 1):
+    for k in count(1):
         reached = (
             frontier.select("src", F.col("dst").alias("mid"))
             .join(edges.select(F.col("src").alias("mid"), "dst"), "mid")
@@ -69,15 +68,13 @@ def hop_distances(nodes: DataFrame, node: str, edges: DataFrame,
 
 
 def pagerank(edges: DataFrame, src: str, dst: str, weight: str,
-             damping: float = 0.85, squarings: int = 7) -> DataFrame:
+             damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """(node, rank) for the weighted directed graph, as the fixed point of
 
         rank(v) = (1-d)/N + d * (sum_u rank(u) w(u,v)/out(u) + sum_{u dangling} rank(u)/N)
 
-    The Google matrix G (N x N, dense) is squared ``squarings`` times, so the
-    result is the uniform start multiplied by G^(2^squarings): with the
-    default 7 the remaining error is below d^128 (about 1e-9).  Nodes are the ids in any
-    edge.
+    The Google matrix G (N x N, dense) is squared until its rows agree within
+    ``tolerance``: then every start leads to the same ranks.  Nodes are the ids in any edge.
     """
     ids = edges.select(F.col(src).alias("id")).union(edges.select(F.col(dst).alias("id"))).distinct()
     numbered = cut_lineage(ids.withColumn("i", F.row_number().over(Window.orderBy("id")) - 1))
@@ -102,7 +99,7 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str,
         ).alias("g"))
     )
     g = cut_lineage(dense)
-    for _ in range(squarings):
+    while g.groupBy("v").agg((F.max("g") - F.min("g")).alias("spread")).where(F.col("spread") > tolerance).limit(1).count():
         left = g.select("u", F.col("v").alias("m"), F.col("g").alias("g1"))
         right = g.select(F.col("u").alias("m"), "v", F.col("g").alias("g2"))
         g = cut_lineage(left.join(right, "m").groupBy("u", "v").agg(F.sum(F.col("g1") * F.col("g2")).alias("g")))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonefleet.config import written_once
 from zonefleet.schemas import require_columns
 
 SESSION_TYPES = {
@@ -31,11 +32,9 @@ def top_sessions_per_zone(sessions: DataFrame) -> DataFrame:
     input: driver, session_created_at, id_zone, count.
     """
     require_columns(sessions, SESSION_TYPES)
-    # Explicit filters match the constraints the join infers, so both uses of
-    # ``s`` share one plan and the sessions are computed once.
-    s = sessions.select("driver", "session_created_at", "id_zone", "count").where(
+    s = written_once(sessions.select("driver", "session_created_at", "id_zone", "count").where(
         F.col("id_zone").isNotNull() & F.col("count").isNotNull() & F.col("driver").isNotNull()
-    )
+    ), "ranked-sessions")
     best = s.groupBy("id_zone").agg(F.max(F.struct("count", "driver")).alias("_best"))
     return (
         s.join(best, "id_zone")

@@ -9,7 +9,8 @@ together through a small per-bucket table:
 * ``event_positions``  -- 1 + number of the key's rows with a strictly smaller time.
 
 Each needs one shuffle of the rows on (key, bucket) plus a shuffle of one row
-per bucket; the bucket table is orders of magnitude smaller than the input.
+per bucket; the bucket table is orders of magnitude smaller than the input.  The
+rows are written to the shared work folder in between, so that their input is read once.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonefleet.config import written_once
 from zonefleet.functions.timefmt import MICROS_PER_HOUR, epoch_micros, floor_div
 
 DEFAULT_BUCKET_MICROS = 6 * MICROS_PER_HOUR
@@ -42,10 +44,9 @@ def previous_value(df: DataFrame, key: str, ts: str, value: Column | str, out: s
     d = df.withColumn("_zf_b", _bucket(ts, bucket_micros))
     w = Window.partitionBy(key, "_zf_b").orderBy(*order)
     whole = Window.partitionBy(key, "_zf_b")
-    # The per-bucket last value comes from the same (key, bucket) partitioning
-    # as the lag, so the input is shuffled and computed once.
     d = (d.withColumn("_zf_in", F.lag(value).over(w)).withColumn("_zf_rn", F.row_number().over(w))
          .withColumn("_zf_last", F.max_by(value, F.struct(*order)).over(whole)))
+    d = written_once(d, "previous-values")
     last = d.select(key, "_zf_b", "_zf_last").dropDuplicates([key, "_zf_b"])
     prev_bucket = last.select(
         key, "_zf_b",
@@ -69,6 +70,7 @@ def running_max_by_key(df: DataFrame, key: str, ts: str, value: str, out: str,
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     d = d.withColumn("_zf_in", F.max(value).over(w)).withColumn(
         "_zf_bmax", F.max(value).over(Window.partitionBy(key, "_zf_b")))
+    d = written_once(d, "running-maxima")
     per_bucket = d.select(key, "_zf_b", "_zf_bmax").dropDuplicates([key, "_zf_b"])
     wb = (Window.partitionBy(key).orderBy("_zf_b")
           .rowsBetween(Window.unboundedPreceding, -1))
@@ -89,6 +91,7 @@ def event_positions(df: DataFrame, key: str, ts: str, out: str = "pos",
     d = df.withColumn("_zf_b", _bucket(ts, bucket_micros))
     d = d.withColumn("_zf_rank", F.rank().over(Window.partitionBy(key, "_zf_b").orderBy(ts))).withColumn(
         "_zf_n", F.count(F.lit(1)).over(Window.partitionBy(key, "_zf_b")))
+    d = written_once(d, "event-positions")
     sizes = d.select(key, "_zf_b", "_zf_n").dropDuplicates([key, "_zf_b"])
     wb = Window.partitionBy(key).orderBy("_zf_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(key, "_zf_b", F.coalesce(F.sum("_zf_n").over(wb), F.lit(0)).alias("_zf_off"))

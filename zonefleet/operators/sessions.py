@@ -19,7 +19,7 @@ Plan (see ``_kernels`` for the per-chunk logic):
 * pass C is a JVM ``aggregate`` fold over each chunk seeded with the carried
   session; events are then exploded with their session start and counted.
 
-The chunk arrays are computed once and reused by passes A and C.  Only event
+The chunk arrays are written once to the shared work folder and read by passes A and C.  Only event
 times (never the other columns) are shipped to Python.
 """
 
@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonefleet.config import written_once
 from zonefleet.functions.timefmt import MICROS_PER_MILLI, epoch_micros, floor_div
 from zonefleet.operators import _kernels
 
@@ -73,8 +74,6 @@ def anchored_sessions(events: DataFrame, keys: Sequence[str], ts: str = "ts",
     keys, by = list(keys), list(by)
     fields = {f.name: f for f in events.schema.fields}
 
-    # Explicit not-null filters keep both uses of ``chunks`` identical after the
-    # optimizer infers join constraints, so its shuffle is computed once.
     not_null = F.col(ts).isNotNull()
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
@@ -87,7 +86,7 @@ def anchored_sessions(events: DataFrame, keys: Sequence[str], ts: str = "ts",
     # One row per (key, chunk): its events, sorted by time.  A chunk is bounded
     # by the key's event rate times the chunk length, not by the data size.
     element = F.struct(F.col("_us"), *[F.col(b) for b in by]) if by else F.col("_us")
-    chunks = base.groupBy(*keys, "_chunk").agg(F.array_sort(F.collect_list(element)).alias("_ev"))
+    chunks = written_once(base.groupBy(*keys, "_chunk").agg(F.array_sort(F.collect_list(element)).alias("_ev")), "session-chunks")
     times = F.transform("_ev", lambda e: e["_us"]) if by else F.col("_ev")
 
     key_fields = [fields[k] for k in keys]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonefleet.config import written_once
 from zonefleet.functions.geometry import haversine_m, is_finite
 from zonefleet.functions.timefmt import (
     MICROS_PER_HOUR,
@@ -29,7 +30,7 @@ from zonefleet.operators.sequence import event_positions, previous_value, runnin
 from zonefleet.operators.sessions import gap_sessions
 from zonefleet.plans.common import clean_pings, in_report_window
 from zonefleet.schemas import PING_COLUMNS
-from zonefleet.sources.pings import dedupe_pings, read_table
+from zonefleet.sources.pings import dedupe_pings, drop_null_pings, read_table
 
 cloudpickle.register_pickle_by_value(_kernels)
 
@@ -40,8 +41,8 @@ def drop_null_pings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_pings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean pings with repeated deliveries removed (first arrival kept)."""
-    return dedupe_pings(clean_pings(spark, tables_dir)).select(*PING_COLUMNS)
+    """Clean pings with repeated deliveries removed (first arrival kept), written as a table."""
+    return written_once(dedupe_pings(clean_pings(spark, tables_dir)).select(*PING_COLUMNS), "unique-pings")
 
 
 def coordinate_problem(lat: F.Column, lng: F.Column) -> F.Column:
@@ -54,11 +55,11 @@ def coordinate_problem(lat: F.Column, lng: F.Column) -> F.Column:
 
 
 def invalid_coordinate_pings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean pings whose coordinates cannot be a real position, with the reason."""
+    """Clean pings whose coordinates cannot be a real position, with the reason, as a quarantine table."""
     reason = coordinate_problem(F.col("latitude"), F.col("longitude"))
-    return clean_pings(spark, tables_dir).select(
+    return written_once(clean_pings(spark, tables_dir).select(
         "driver", "ts", "latitude", "longitude", reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+    ).where(F.col("reason").isNotNull()), "quarantined-pings")
 
 
 def late_arrivals_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,9 +229,12 @@ def sample_pings_per_driver_job(spark: SparkSession, tables_dir: str, fraction:
     """Each clean ping kept independently with probability ``fraction``.
 
     Sampling every row at the same rate is a stratified sample with equal
-    fractions per driver, without listing the drivers on the Spark driver.
+    fractions per driver, without listing the drivers on the Spark driver.  A row's
+    chance depends on the seed and its place in its file, not on how files are split.
     """
-    return clean_pings(spark, tables_dir).where(F.rand(seed) < fraction).select(*PING_COLUMNS)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    pings = read_table(spark, tables_dir, "pings").where(F.pmod(place, F.lit(1 << 30)) < int(fraction * (1 << 30)))
+    return drop_null_pings(pings).select(*PING_COLUMNS)
 
 
 def order_events_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonefleet.config import new_run_dir
+from zonefleet.config import new_run_dir, written_once
 from zonefleet.functions.timefmt import seconds_between, utc_day
 from zonefleet.operators.sessions import DEFAULT_DURATION, anchored_sessions
 from zonefleet.operators.spatial import map_to_zone
@@ -140,7 +140,7 @@ def daily_most_active_drivers(pings: DataFrame, index, first_day: dt.date, days:
     zoned = map_to_zone(clean.select("driver", "ts", "latitude", "longitude"), index)
     sessions = anchored_sessions(zoned.withColumn("day", utc_day("ts")), ["day", "driver", "id_zone"],
                                  "ts", duration, inclusive=True)
-    s = sessions.select("day", *SESSION_COLUMNS)
+    s = written_once(sessions.select("day", *SESSION_COLUMNS), "daily-sessions")
     best = s.groupBy("day", "id_zone").agg(F.max(F.struct("count", "driver")).alias("_best"))
     return (
         s.join(best, ["day", "id_zone"])
@@ -149,13 +149,22 @@ def daily_most_active_drivers(pings: DataFrame, index, first_day: dt.date, days:
     )
 
 
-def upsert_days(result: DataFrame, table: str) -> None:
-    """Replace the day partitions present in ``result`` of the day-partitioned table;
-    other days are left as they are."""
-    (result.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def upsert_days(result: DataFrame, table: str, first_day: dt.date, days: int) -> None:
+    """Replace ``days`` days from ``first_day`` on in the day-partitioned table; other days stay.
+
+    Spark replaces only partitions that get a row, so each day also gets an empty row,
+    which ``read_days`` leaves out: a day without winners loses its old ones.
+    """
+    ran = result.sparkSession.range(days).select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("day"))
+    (result.unionByName(ran, allowMissingColumns=True).repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table))
 
 
+def read_days(spark: SparkSession, table: str) -> DataFrame:
+    """The winners in a table that ``upsert_days`` wrote."""
+    return spark.read.parquet(table).where(F.col("driver").isNotNull()).select("day", *SESSION_COLUMNS)
+
+
 def daily_most_active_drivers_upsert_job(spark: SparkSession, tables_dir: str,
                                          first_day: dt.date = dt.date(2026, 3, 2),
                                          days: int = 14) -> DataFrame:
@@ -168,10 +177,10 @@ def daily_most_active_drivers_upsert_job(spark: SparkSession, tables_dir: str,
     index = zone_index(spark, tables_dir)
     pings = read_table(spark, tables_dir, "pings")
     table = f"{new_run_dir(spark, 'daily-winners')}/table"
-    upsert_days(daily_most_active_drivers(pings, index, first_day, days), table)
+    upsert_days(daily_most_active_drivers(pings, index, first_day, days), table, first_day, days)
     # Re-run the first day on its own to show a day is replaced, not appended.
-    upsert_days(daily_most_active_drivers(pings, index, first_day, 1), table)
-    return spark.read.parquet(table).select("day", *SESSION_COLUMNS)
+    upsert_days(daily_most_active_drivers(pings, index, first_day, 1), table, first_day, 1)
+    return read_days(spark, table)
 
 
 # -- the session log -------------------------------------------------------------
