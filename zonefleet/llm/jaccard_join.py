@@ -292,7 +292,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     member = stored(member.join(near.select("class", "least", F.col("shared").alias("reach")), "class"), "jaccard-members")
 
     # The class that shares most signatures leads, as it is the likeliest to be amid its near copies.
-    rest = _still_apart(member, None)
+    rest = member.withColumn("component", F.col("class"))
     leaders = rest.groupBy("group").agg(F.max_by(F.struct("class", "component"), F.struct("reach", "class")).alias("a"))
     led = (rest.join(leaders, "group").where("component != a.component").groupBy(F.col("a.class").alias("a"), F.col("class").alias("b"))
            .agg(F.sum("times").alias("shared"), F.first("least").alias("least")).where("shared >= least")
@@ -315,22 +315,17 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         "doc_id", "size", F.when(F.col("size") > 0, F.col("_least")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _still_apart(member: DataFrame, together: DataFrame | None) -> DataFrame:
+def _still_apart(member: DataFrame, together: DataFrame) -> DataFrame:
     """Members of groups that hold several components, if they may be similar to one of another component.
 
     All signatures that such a pair shares are in groups of this kind, so a class needs
     its least number of shared signatures there.
     """
-    if together is None:
-        placed = member.withColumn("component", F.col("class"))
-    else:
-        placed = member.join(together, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    for _ in range(2):  # classes that leave may leave a group with one component
-        mixed = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("group")
-        placed = placed.join(mixed, "group")
-        able = placed.groupBy("class").agg(F.sum("times").alias("shared"), F.first("least").alias("_least")).where("shared >= _least").select("class")
-        placed = placed.join(able, "class")
-    return stored(placed, "jaccard-apart")
+    placed = stored(member.join(together, "class", "left").withColumn("component", F.coalesce("component", "class")), "jaccard-placed")
+    mixed = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("group")
+    placed = stored(placed.join(mixed, "group"), "jaccard-mixed")
+    able = placed.groupBy("class").agg(F.sum("times").alias("shared"), F.first("least").alias("_least")).where("shared >= _least").select("class")
+    return stored(placed.join(able, "class"), "jaccard-apart")
 
 
 def _components(links: DataFrame) -> DataFrame:
