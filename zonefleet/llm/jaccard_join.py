@@ -242,7 +242,12 @@ def _compare_crowds(crowded: DataFrame, sets: DataFrame) -> DataFrame:
     Groups with a class in common make a crowd.  A crowd is cut by size into bands, a
     band into blocks, and every two blocks of the same or adjacent bands meet in one task.
     """
-    edges = stored(undirected(crowded.join(crowded.groupBy("group").agg(F.min("class").alias("low")), "group"), "class", "low"), "jaccard-crowds")
+    low = crowded.join(crowded.groupBy("group").agg(F.min("class").alias("low")), "group")
+    low = stored(low.select("class", "low").distinct(), "jaccard-lows")
+    # A class keeps one edge, to its smallest group; its other groups are tied to that one, once for all their classes.
+    hub = low.groupBy("class").agg(F.min("low").alias("hub"))
+    ties = low.join(hub, "class").select("low", "hub").distinct()
+    edges = stored(undirected(hub.union(ties), "class", "hub"), "jaccard-crowds")
     crowd = connected_components(edges.select("src").distinct(), "src", edges).select(F.col("node").alias("class"), F.col("component").alias("crowd"))
     placed = stored(crowd.join(sets.select("class", "shingles"), "class").withColumn("size", F.length("shingles") / 4)
                     .withColumn("band", F.floor(F.log("size") / F.log(F.lit(1.2501))).cast("long")), "jaccard-crowded")
