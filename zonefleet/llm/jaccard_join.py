@@ -34,6 +34,8 @@ SHINGLE = 5
 BUCKETS_PER_MILLION = 256
 CROWDED = 32  # classes with one signature, above which they are compared in blocks
 BLOCK_SHINGLES = 300_000
+BLOCK_SETS = 2_000
+TILE = 512  # rows of a block's matrix that are worked on at once
 SMALL = 40  # sets up to this size tolerate no difference in a part
 
 _LOWER = np.arange(256, dtype="u1")
@@ -157,7 +159,7 @@ def _sign(buckets: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             classes, (data, offsets) = np.asarray(batch.column(0)), byte_view(batch.column(1))
-            for a, b in chunks(offsets, 1 << 23):
+            for a, b in chunks(offsets, 1 << 21):
                 signature, owner = signatures(np.frombuffer(data[offsets[a]:offsets[b]].tobytes(), "u4"), np.diff(offsets[a:b + 1]) // 4)
                 bucket = np.mod(signature, np.uint64(buckets)).astype("i4")
                 order = np.lexsort((owner, bucket))
@@ -214,19 +216,24 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
     shared = np.zeros((len(sets), len(sets)), "f4")
-    for low in range(0, common.sum(), 4096):
-        a, b = np.searchsorted(column, [low, low + 4096])
-        has = np.zeros((len(sets), 4096), "f4")
+    tiles = [slice(top, top + TILE) for top in range(0, len(sets), TILE)]
+    for low in range(0, common.sum(), 2048):
+        a, b = np.searchsorted(column, [low, low + 2048])
+        has = np.zeros((len(sets), 2048), "f4")
         has[owner[a:b], column[a:b] - low] = 1
-        shared += has @ has.T
-    one, other = np.nonzero(100 * shared >= 80 * (size[:, None] + size - shared))
-    label = np.arange(len(sets))
-    while True:
-        least = label.copy()
-        np.minimum.at(least, one, label[other])
-        if (least == label).all():
-            return label
-        label = least
+        for rows in tiles:
+            shared[rows] += has[rows] @ has.T
+    similar = np.empty(shared.shape, bool)
+    for rows in tiles:
+        both = shared[rows].astype("f8")
+        similar[rows] = 100 * both >= 80 * (size[rows, None] + size - both)
+    label = np.full(len(sets), -1)
+    for first in range(len(sets)):
+        reached = np.array([first]) if label[first] < 0 else np.zeros(0, "i8")
+        while len(reached):
+            label[reached] = first
+            reached = np.flatnonzero(similar[reached].any(axis=0) & (label < 0))
+    return label
 
 
 def _compare_block(block: pa.Table) -> pa.Table:
@@ -251,7 +258,7 @@ def _compare_crowds(crowded: DataFrame, sets: DataFrame) -> DataFrame:
     crowd = connected_components(edges.select("src").distinct(), "src", edges).select(F.col("node").alias("class"), F.col("component").alias("crowd"))
     placed = stored(crowd.join(sets.select("class", "shingles"), "class").withColumn("size", F.length("shingles") / 4)
                     .withColumn("band", F.floor(F.log("size") / F.log(F.lit(1.2501))).cast("long")), "jaccard-crowded")
-    blocks = placed.groupBy("crowd", "band").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+    blocks = placed.groupBy("crowd", "band").agg(F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("class") / BLOCK_SETS)).alias("blocks"))
     for step, name in ((-1, "below"), (1, "above")):
         blocks = blocks.join(blocks.select("crowd", (F.col("band") - step).alias("band"), F.col("blocks").alias(name)), ["crowd", "band"], "left")
     own = placed.join(blocks, ["crowd", "band"]).withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
