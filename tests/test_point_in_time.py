@@ -9,6 +9,7 @@ from fractions import Fraction
 import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.conftest import tables
 from tests.test_zone_files_table import model_zones
@@ -78,3 +79,12 @@ def test_point_in_time_assignment_matches_model(spark):
     bad = [(k, g.get(k), w.get(k)) for k in set(g) | set(w) if g.get(k) != w.get(k)]
     assert not bad, (len(bad), bad[:5])
     assert any(fn for v in want.values() for fn, _ in v)
+
+
+def test_without_valid_documents_every_zone_is_null(spark, tmp_path):
+    source = tables("sf0.001")
+    spark.read.parquet(f"{source}/pings.parquet").limit(50).write.parquet(f"{tmp_path}/pings.parquet")
+    # The documents are cut short on purpose, so that none is valid.
+    spark.read.parquet(f"{source}/zone_files.parquet").withColumn("content", F.lit('{"zones": [')).write.parquet(f"{tmp_path}/zone_files.parquet")
+    rows = zone_graph_jobs.point_in_time_zone_assignment_job(spark, str(tmp_path)).collect()
+    assert rows and all(r.file_name is None and r.id_zone is None for r in rows)

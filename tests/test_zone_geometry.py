@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from zonefleet.operators import _polygons
@@ -66,3 +68,19 @@ def test_nearest_zone_batches_prefers_smallest_position_on_ties():
     p, q = out.iloc[0], out.iloc[1]
     assert math.isclose(p.distance_deg, math.hypot(1.5, 1.0)) and p.zone_pos == 7
     assert math.isclose(q.distance_deg, 0.5) and q.id_zone == 70
+
+
+def test_nearest_zone_is_the_same_over_several_blocks_of_edges():
+    rng = np.random.default_rng(5)
+    x1, y1, x2, y2 = rng.integers(0, 50, (4, 3 * _polygons.EDGE_BLOCK + 7)).astype(float)
+    owner = np.sort(rng.integers(0, 40, len(x1)))
+    points = pd.DataFrame({"longitude": rng.uniform(0, 50, 60), "latitude": rng.uniform(0, 50, 60)})
+    out = next(_polygons.nearest_zone_batches([points], list(range(40)), list(range(100, 140)), x1, y1, x2, y2, owner))
+    for row in out.itertuples():
+        far = []
+        for a, b, c, d in zip(x1, y1, x2, y2):
+            long2 = (c - a) ** 2 + (d - b) ** 2
+            t = min(1.0, max(0.0, ((row.longitude - a) * (c - a) + (row.latitude - b) * (d - b)) / long2)) if long2 else 0.0
+            far.append(math.hypot(row.longitude - a - t * (c - a), row.latitude - b - t * (d - b)))
+        assert math.isclose(row.distance_deg, min(far), abs_tol=1e-12)
+        assert row.zone_pos == owner[int(np.argmin(far))] and row.id_zone == row.zone_pos + 100

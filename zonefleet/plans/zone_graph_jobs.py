@@ -21,10 +21,6 @@ from zonefleet.sources.zone_docs import flatten_zone_documents, valid_city_docum
 
 cloudpickle.register_pickle_by_value(_polygons)
 
-# The nearest-zone search keeps all zone edges in each task; zones are a small,
-# fixed dimension, and the index build has counted them.
-MAX_NEAREST_EDGES = 200_000
-
 
 def zone_area_centroid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each zone's planar area, area centroid and ring orientation."""
@@ -78,15 +74,12 @@ def zone_flow_pagerank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_zone_for_unzoned_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For clean pings in no zone, the nearest zone ring and the planar distance to it.
 
-    All zone edges (a small, counted dimension) travel with the task; each
-    Arrow batch of pings is compared with every edge in numpy.
+    All zone edges travel with the task, as zones are a small dimension; each
+    Arrow batch of pings is compared with them block by block in numpy.
     """
     index = zone_index(spark, tables_dir)
     edges = (index.zones.select("zone_pos", "id_zone", F.posexplode("edges").alias("_i", "e"))
              .orderBy("zone_pos", "_i").select("zone_pos", "id_zone", "e.*"))
-    n_edges = edges.count()
-    if n_edges > MAX_NEAREST_EDGES:
-        raise ValueError(f"{n_edges} zone edges exceed the nearest-zone limit {MAX_NEAREST_EDGES}")
     rows = edges.collect()
     zone_pos = sorted({r.zone_pos for r in rows})
     pos_index = {p: i for i, p in enumerate(zone_pos)}
@@ -125,13 +118,18 @@ def zone_versions(zone_files: DataFrame) -> DataFrame:
 
 
 def point_in_time_zone_assignment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each clean ping's zone under the zone documents in force at its time."""
+    """Each clean ping's zone under the zone documents in force at its time.
+
+    File and zone are null where no document applies, also when no document is valid.
+    """
     versions = zone_versions(read_table(spark, tables_dir, "zone_files")).select(
         F.col("zone_pos_all").alias("zone_pos"), "id_zone", "polygon",
         F.col("zone_pos").alias("doc_pos"), "file_name", "valid_from_us", "valid_to_us",
     )
-    index = build_zone_index(versions, payload=("doc_pos", "file_name", "valid_from_us", "valid_to_us"))
     pings = clean_pings(spark, tables_dir).select("driver", "ts", "latitude", "longitude")
+    if versions.isEmpty():
+        return pings.withColumns({"file_name": F.lit(None).cast("string"), "id_zone": F.lit(None).cast("long")})
+    index = build_zone_index(versions, payload=("doc_pos", "file_name", "valid_from_us", "valid_to_us"))
     x, y = F.col("longitude"), F.col("latitude")
     us = epoch_micros("ts")
     joined = pings.withColumn("_zf_cell", index.cell_of(y, x)).join(index.cell_table(), "_zf_cell", "left")
