@@ -94,7 +94,7 @@ def anchored_segments(symbols: np.ndarray, offsets: np.ndarray, window: int, gra
     the anchor moves, as in a text that repeats one word, is cut at each move.
     """
     found = []
-    for low in range(0, max(0, len(symbols) - window + 1), PART - window):
+    for low in range(0, max(0, len(symbols) - window + 1), PART - window + 1):
         part = symbols[low:low + PART]
         windows = len(part) - window + 1
         grams = np.arange(len(part) - gram + 1)
