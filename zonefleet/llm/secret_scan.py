@@ -44,7 +44,15 @@ BASE_RULES = (
     # A run of 16 or more is the whole run: shorter runs can't hold a match.
     Rule("hex", 1, r"[0-9a-f]{16,}"),
 )
-KEY_BLOCK = Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", hints=("private key-----",))
+# From the first line of a key to its last.  Where that is missing, as in a text cut short, the
+# key ends with its base64: long runs, and shorter ones that end a line.  Line ends may be escaped.
+KEY_BLOCK = Rule("private_key", 2, r"""(?x)
+    -----BEGIN\ [A-Z ]{0,40}PRIVATE\ KEY-----
+    (?: (?:(?!-----BEGIN\ )[\s\S])*?-----END\ [A-Z ]{0,40}PRIVATE\ KEY-----
+      | (?: (?:[\s"',>#*|]|\\[nrt])*+
+            (?: (?:Proc-Type|DEK-Info):(?:(?!\\[nr])[^\r\n])*+
+              | [A-Za-z0-9+/]{40,}+={0,2}
+              | [A-Za-z0-9+/]++={0,2}(?=["',]*[\x20\t]*(?:[\r\n]|\\[nr]|\Z)) ) )*+ )""", hints=("private key-----",))
 RULES = (*BASE_RULES, KEY_BLOCK)
 
 SPANS = "array<struct<start:int,kind_rank:int,end:int,kind:string>>"
