@@ -136,13 +136,15 @@ def join_findings(versions: DataFrame, ledger: DataFrame, keep: Sequence[str], t
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """``text`` with every span replaced by ``mark``; overlapping spans become one mark each
-    for the part before the next span."""
-    start = F.struct(text.alias("t"), F.lit(2**31 - 1).alias("next"))
+    """``text`` with ``mark`` in place of every span; spans that overlap are replaced together by one.
+
+    ``spans`` come in order of their start.
+    """
+    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
 
     def cut(state, s):
-        end = F.least(s["end"], state["next"])
-        done = F.concat(F.substring(state["t"], F.lit(1), s["start"]), F.lit(mark), F.substring(state["t"], end + 1, F.lit(2**31 - 1)))
-        return F.struct(done.alias("t"), s["start"].alias("next"))
+        kept = F.substring(text, state["at"] + 1, s["start"] - state["at"])
+        done = F.when(s["start"] < state["at"], state["done"]).otherwise(F.concat(state["done"], kept, F.lit(mark)))
+        return F.struct(done.alias("done"), F.greatest(state["at"], s["end"]).alias("at"))
 
-    return F.aggregate(F.reverse(spans), start, cut, lambda s: s["t"])
+    return F.aggregate(spans, start, cut, lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.lit(2**31 - 1))))
