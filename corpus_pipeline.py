@@ -25,10 +25,10 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group linked by a shingle similarity of 0.8 or more.
 
-    Rows are named by their place in the files that ``docs`` is read from, so repeated
-    and missing ids do no harm.
+    Rows are numbered, so repeated and missing ids do no harm.  The numbers are written
+    with the rows: another scan of the same files may split them otherwise.
     """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-numbered")
     groups = jaccard_join.similar_documents(rows.select("_row", "text"), doc_id="_row")
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
     return rows.join(kept, "_row", "left_semi").select(*docs.columns)
