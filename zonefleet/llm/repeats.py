@@ -11,6 +11,10 @@ each a shuffle of packed arrays rather than of rows:
 4. ``search``: a string index over the texts of a shard finds the windows that
    different segments share.
 
+Where the segments of one anchor are too much text for a shard, as round a phrase that
+many documents hold, documents send a hash of each window instead.  Equal windows
+then meet by that hash, one of each from a chunk of documents, and the rest spread.
+
 The documents then drop their spans.  A segment held by very many documents is
 reported once per task, so no step gathers all its holders.
 """
@@ -29,7 +33,7 @@ from zonefleet.llm.windows import _byte_values, anchored_segments, byte_view, ch
 
 DOCS_PER_CHUNK = 8192
 SHARD_SYMBOLS = 1 << 19
-COVERED, SEND, FIRST = 1, 2, 4
+COVERED, SEND, FIRST, APART = 1, 2, 4, 8
 
 #: (symbols, where each text starts, text is settled, document ids, positions) to a mask of windows to drop
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -40,7 +44,8 @@ class Repeats:
     """What counts as a repeat: ``window`` symbols, words or bytes.
 
     With ``keep_first`` the earliest occurrence stays, else all go.  ``search`` finds
-    the windows to drop among texts that share anchors.
+    the windows to drop among texts that share anchors, in shards of about ``shard``
+    symbols and never twice as many.
     """
 
     window: int
@@ -48,6 +53,7 @@ class Repeats:
     by_word: bool
     keep_first: bool
     search: Search
+    shard: int = SHARD_SYMBOLS
 
     def symbols(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(64-bit symbols, where each text starts, the same symbols as sent to an index)."""
@@ -89,6 +95,17 @@ def _ddl(schema: pa.Schema) -> str:
     return ", ".join(f"{f.name} {kinds[f.type]}" for f in schema)
 
 
+def _match_windows(rule: Repeats, hashes: np.ndarray, place: np.ndarray, settled: np.ndarray
+                   ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(windows to drop, the first of each distinct window by ``place``, whether that one is settled now)."""
+    order = np.lexsort((place, hashes))
+    first, group = _groups(hashes[order])
+    if rule.keep_first:
+        return np.delete(order, first), order[first], settled[order[first]]
+    again = np.diff(np.append(first, len(order))) > 1
+    return order[again[group] & ~settled[order]], order[first], again | settled[order[first]]
+
+
 def _ask(rule: Repeats, buckets: int):
     def report(found: list) -> Iterator[pa.RecordBatch]:
         anchors, hashes, ids = (np.concatenate(x) for x in zip(*found))
@@ -156,6 +173,8 @@ def _judge(rule: Repeats, parts: int):
         repeated = np.bincount(group, weights=counted & ((many > 0) | ~leader))[group] > 0
         verdict = np.where(~own if rule.keep_first else repeated, COVERED, 0).astype("i1")
         verdict |= np.where(leader & (kinds > 1), SEND, 0).astype("i1")
+        # A segment's windows share a gram, so it has less than two windows' symbols.
+        verdict |= np.where(leader & (kinds > 1) & (kinds * (2 * rule.window - rule.gram) > rule.shard), APART, 0).astype("i1")
         if rule.keep_first:
             verdict |= np.where(leader & repeated, FIRST, 0).astype("i1")
         told = verdict > 0
@@ -203,7 +222,7 @@ def _answer(rule: Repeats, buckets: int):
         if not len(wanted):
             return TEXTS.empty_table()
         data, offsets = byte_view(docs["text"].take(pa.array(wanted)).combine_chunks())
-        seen, spans, sent = np.zeros(len(keys), bool), [], []
+        seen, spans, sent, loose = np.zeros(len(keys), bool), [], [], []
         for a, b in chunks(offsets):
             symbols, starts, plain = rule.symbols(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
             anchor, low, high, text = anchored_segments(symbols, starts, rule.window, rule.gram)
@@ -222,13 +241,29 @@ def _answer(rule: Repeats, buckets: int):
             gone = hit[(verdict & COVERED > 0) | ~leads]
             begin = starts[text]
             spans.append((owner[gone], (low - begin)[gone], (high - begin)[gone] + rule.window))
-            ask = hit[leads & (verdict & SEND > 0)]
-            settled = (verdict & COVERED > 0)[leads & (verdict & SEND > 0)]
+            apart = leads & (verdict & APART > 0)
+            if apart.any():
+                each = hit[apart]
+                count = high[each] + 1 - low[each]
+                first = np.repeat(low[each] - np.cumsum(count) + count, count) + np.arange(count.sum())
+                each = np.repeat(each, count)
+                loose.append((run_hashes(symbols, first, first + rule.window), owner[each], first - begin[each], np.repeat((verdict & COVERED > 0)[apart], count)))
+            together = leads & (verdict & SEND > 0) & ~apart
+            ask, settled = hit[together], (verdict & COVERED > 0)[together]
             size = high[ask] + rule.window - low[ask]
             if len(ask):
                 taken = np.repeat(low[ask] - np.cumsum(size) + size, size) + np.arange(size.sum())
                 sent.append((anchor[ask], owner[ask], (low - begin)[ask], size, settled, plain[taken]))
         rows = []
+        if loose:
+            window, owner, start, settled = (np.concatenate(x) for x in zip(*loose))
+            gone, kept, settled = _match_windows(rule, window, np.arange(len(window)), settled)
+            spans.append((owner[gone], start[gone], start[gone] + rule.window))
+            window, owner, start = window[kept], owner[kept], start[kept]
+            for bucket, at in _deal((window >> np.uint64(8)).astype("i8"), buckets):
+                rows.append({"bucket": bucket, "chunk": chunk, "symbols": b""} | _pack(
+                    anchors=window[at], ids=doc_ids[owner[at]], copies=copies[owner[at]].astype("i4"), starts=start[at].astype("i8"),
+                    ends=(start[at] + rule.window).astype("i8"), settled=settled[at].astype("i1")))
         if spans:
             owner, start, end = merge_spans(*(np.concatenate(x) for x in zip(*spans)))
             if len(owner):
@@ -250,14 +285,26 @@ def _answer(rule: Repeats, buckets: int):
 def _search(rule: Repeats):
     kind = "u4" if rule.by_word else "u1"
 
+    def spans(chunk, ids, copies, low, high) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"chunk": c} | _pack(ids=ids[k], copies=copies[k], starts=low[k], ends=high[k]) for c, k in _by_value(chunk)], schema=SPANS)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent = []
+        sent, loose = [], []
         for row in _columns(batches):
             if not row["anchors"]:
                 yield pa.RecordBatch.from_pylist([{c: row[c] for c in SPANS.names}], schema=SPANS)
                 continue
             arrays = [np.frombuffer(row[c], t) for c, t in (("anchors", "u8"), ("ids", "i8"), ("copies", "i4"), ("starts", "i8"), ("ends", "i8"), ("settled", "i1"))]
-            sent.append((*arrays, np.full(len(arrays[0]), row["chunk"]), np.frombuffer(row["symbols"], kind)))
+            arrays.append(np.full(len(arrays[0]), row["chunk"]))
+            if row["symbols"]:
+                sent.append((*arrays, np.frombuffer(row["symbols"], kind)))
+            else:
+                loose.append(arrays)
+        if loose:
+            window, ids, copies, start, end, settled, chunk = (np.concatenate(x) for x in zip(*loose))
+            gone, _, _ = _match_windows(rule, window, ids, settled > 0)
+            if len(gone):
+                yield spans(chunk[gone], ids[gone], copies[gone], start[gone], end[gone])
         if not sent:
             return
         anchor, ids, copies, start, end, settled, chunk, symbols = (np.concatenate(x) for x in zip(*sent))
@@ -267,7 +314,7 @@ def _search(rule: Repeats):
         first, _ = _groups(anchor[order])
         filled = np.cumsum(size[order])
         # Cut between anchors, so that each index stays small and equal windows stay together.
-        shard = (filled[first] - size[order][first]) // SHARD_SYMBOLS
+        shard = (filled[first] - size[order][first]) // rule.shard
         cuts = first[np.flatnonzero(np.diff(shard)) + 1]
         for at in np.split(order, cuts):
             offsets = np.append(0, np.cumsum(size[at]))
@@ -278,8 +325,7 @@ def _search(rule: Repeats):
                 low = drop - offsets[text] + start[at][text]
                 text, low, high = merge_spans(text, low, low + rule.window)
                 owner = at[text]
-                yield pa.RecordBatch.from_pylist([{"chunk": c} | _pack(ids=ids[owner[k]], copies=copies[owner[k]], starts=low[k], ends=high[k])
-                                                  for c, k in _by_value(chunk[owner])], schema=SPANS)
+                yield spans(chunk[owner], ids[owner], copies[owner], low, high)
 
     return search
 
