@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 SAMPLE_DOCS = 64
 SAMPLE_CHARS = 30_000
-SYMBOLS = 63
+FREQUENT = 63  # symbols with a column in the tables; moves on others are searched for
 BLOCK = 256
 CHUNK = 1 << 21
 NEW_PHRASE = np.int32(-(2**31))
@@ -73,34 +74,48 @@ def suffix_automaton(text: str) -> list[dict[str, int]]:
     return moves
 
 
+class Moves(NamedTuple):
+    """An automaton as arrays.  States are numbered in steps of a table row."""
+
+    table: np.ndarray  # next state by state and frequent symbol
+    restart: np.ndarray  # next state by symbol where a phrase ends
+    keys: np.ndarray  # state and symbol of each move on another symbol, ascending
+    targets: np.ndarray  # next state of those
+
+
 @functools.lru_cache(maxsize=2)
-def parse_tables(sample: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """(symbol by code point, per language next state by state and symbol, bits per phrase).
+def parse_tables(sample: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[Moves], np.ndarray]:
+    """(symbol by code point, moves per language, bits per phrase).
 
-    Where the automaton has no move, the table restarts the phrase at the start state
-    and marks that with the sign bit.  Symbol 0 stands for characters outside the
-    samples and never matches.
+    Where the automaton has no move, the phrase restarts at the start state, which the
+    sign bit marks.  Symbol 0 stands for characters outside the samples and never matches.
     """
-    symbols = [c for c, _ in Counter("".join(t for _, t in sample)).most_common() if c != "\0"][:SYMBOLS]
-    number = np.zeros(0x110000, "u1")
+    symbols = [c for c, _ in Counter("".join(t for _, t in sample)).most_common() if c != "\0"]
+    number = np.zeros(0x110000, "i4")
     number[[ord(c) for c in symbols]] = np.arange(1, len(symbols) + 1)
-    tables = []
+    row, languages = FREQUENT + 1, []
     for _, text in sample:
         moves = suffix_automaton(text)
-        first = np.zeros(SYMBOLS + 1, "i4")
+        restart = np.zeros(max(len(symbols) + 1, row), "i4")
         for c, to in moves[0].items():
-            first[number[ord(c)]] = to
-        first[0] = 0
-        table = np.tile(first * (SYMBOLS + 1) | NEW_PHRASE, (len(moves), 1))
+            restart[number[ord(c)]] = to * row
+        restart[0] = 0
+        restart |= NEW_PHRASE
+        table = np.tile(restart[:row], (len(moves), 1))
+        others = [(np.iinfo("i8").max, 0)]
         for state, out in enumerate(moves):
             for c, to in out.items():
-                if number[ord(c)]:
-                    table[state, number[ord(c)]] = to * (SYMBOLS + 1)
-        tables.append(table.ravel())
-    return number, tables, np.array([np.log2(len(t) + 2) for _, t in sample])
+                symbol = int(number[ord(c)])
+                if symbol > FREQUENT:
+                    others.append((state * row << 21 | symbol, to * row))
+                elif symbol:
+                    table[state, symbol] = to * row
+        keys, targets = np.array(sorted(others), "i8").T
+        languages.append(Moves(table.ravel(), restart, np.ascontiguousarray(keys), targets.astype("i4")))
+    return number, languages, np.array([np.log2(len(t) + 2) for _, t in sample])
 
 
-def count_phrases(symbols: np.ndarray, ends: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
+def count_phrases(symbols: np.ndarray, ends: np.ndarray, tables: list[Moves]) -> np.ndarray:
     """Phrases per text and language; text i ends at ends[i].  Texts are parsed in blocks side by side."""
     sizes = np.diff(ends, prepend=0)
     blocks = -(-sizes // BLOCK)
@@ -118,8 +133,14 @@ def count_phrases(symbols: np.ndarray, ends: np.ndarray, tables: list[np.ndarray
         if not n:
             break
         c = symbols[start[:n] + step]
-        for k, table in enumerate(tables):
-            to = table[state[k, :n] + c]
+        other = np.flatnonzero(c > FREQUENT)
+        symbol, c[other] = c[other], 0
+        for k, moves in enumerate(tables):
+            to = moves.table[state[k, :n] + c]
+            if len(other):
+                key = state[k, other].astype("i8") << 21 | symbol
+                at = np.searchsorted(moves.keys, key)
+                to[other] = np.where(moves.keys[at] == key, moves.targets[at], moves.restart[symbol])
             phrases[k, :n] -= to >> 31
             state[k, :n] = to & 0x7FFFFFFF
     return np.stack([np.bincount(owner, weights=p, minlength=len(ends)) for p in phrases], axis=1)
@@ -139,7 +160,7 @@ def _predict(sample: dict[str, str], text_at: int):
                 texts.append((column[i].as_py() or "").lower())
                 held += len(texts[-1])
                 if held >= CHUNK or i == len(column) - 1:
-                    symbols = number[np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")].astype("i4")
+                    symbols = number[np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")]
                     cost = count_phrases(symbols, np.cumsum([len(t) for t in texts]), tables) * bits
                     win = cost.argmin(axis=1)
                     best.extend(names[win])
