@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -25,10 +27,12 @@ PIECES_PER_GROUP = 8192
 
 @functools.lru_cache(maxsize=2)
 def load_ranks(path: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a .tiktoken rank file; special strings in texts are plain text."""
+    """The byte-level tokenizer of a .tiktoken rank file and the added tokens of the .json file beside it."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def cut_points(length: int, size: int) -> list[int]:
@@ -85,7 +89,7 @@ def _cut(ranks: str, size: int, end_id: int, groups: int):
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "group"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, dealt = load_ranks(ranks).encode_ordinary, None
+        encode, dealt = functools.partial(load_ranks(ranks).encode, allowed_special="all"), None
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -118,7 +122,8 @@ def pack_documents(docs: DataFrame, ranks: str, size: int = 1024, end_id: int =
     ids_crc32 (of its little-endian unsigned 32-bit ids), sequence_id and offset.
     Pieces are dealt evenly into groups of some thousands, whatever their document,
     and each group is packed by itself; that leaves at most one sequence per group
-    poorly filled.  ``ranks`` is a .tiktoken file that every executor can open.
+    poorly filled.  ``ranks`` is a .tiktoken file that every executor can open, with the
+    tokenizer's .json file beside it; the tokens added there are found in texts too.
     """
     groups = max(1, -(-docs.count() // PIECES_PER_GROUP))
     columns = "doc_id long, piece long, start long, length long, ids_crc32 long"
