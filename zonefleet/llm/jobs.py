@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonefleet.llm import column_bwt, fm_index, jaccard_join, language, mixing, packing, reply_trees, secret_scan, topk
+from zonefleet.llm import centroids, column_bwt, decontamination, fm_index, jaccard_join, language, mixing, packing, reply_trees, secret_scan, topk, turn_repair
 from zonefleet.sources.pings import read_table
 
 
@@ -111,3 +111,30 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's shingle count and the smallest document that similarity links reach."""
     found = jaccard_join.similar_documents(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster among 16, its squared distance to the centroid and how tight the clusters are."""
+    found = centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", *[F.col(c).try_cast("long").alias(c) for c in ("cluster_inertia", "inertia")],
+                        digest(F.array_join(F.col("centroid").cast("array<string>"), ",")).alias("centroid_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold passages of 10 words or whole short items of the benchmark, and how much of them."""
+    found = decontamination.benchmark_matches(read_table(spark, tables_dir, "documents"),
+                                              read_table(spark, tables_dir, "benchmark"), keep=["doc_id"])
+    items = F.array_distinct("matches.item_id")
+    return found.select("doc.doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+                        digest(F.array_join(F.array_sort(items), ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def repaired_conversations(conversations: DataFrame) -> DataFrame:
+    """What was wrong with each conversation, the cheapest edits that mend it, and a digest of the result."""
+    fixed, report = turn_repair.repair(conversations)
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    whole = fixed.where(F.size("turns") > 0).groupBy("conv_id").agg(
+        F.array_sort(F.collect_list(F.struct("piece", F.array_join(lines, "\n").alias("text")))).alias("pieces"))
+    return (report.join(turn_repair.turn_gaps(conversations), "conv_id", "left").join(whole, "conv_id", "left")
+            .select("conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+                    digest(F.coalesce(F.array_join("pieces.text", "\n"), F.lit(""))).alias("repaired_sha256")))
