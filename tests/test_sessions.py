@@ -11,6 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from zonefleet.operators import sessions
 from zonefleet.operators.sequence import event_positions, previous_value
 from zonefleet.operators.sessions import anchored_sessions, gap_sessions
 from zonefleet.plans.flagship import driver_sessions, dominant_zone_sessions, zone_sessions
@@ -138,6 +139,33 @@ def test_sessions_cross_chunk_edges_like_the_model(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("inclusive", [True, False])
+@pytest.mark.parametrize("chunk_ms, step", [(7, 1), (50, 3), (50, 40), (3000, 9)])
+def test_sessions_over_many_blocks_match_model(spark, monkeypatch, chunk_ms, step, inclusive):
+    # Tiny chunks and blocks: sessions run through several of either, and many start anew at their edges.
+    monkeypatch.setattr(sessions, "_chunk_millis", lambda _: chunk_ms)
+    monkeypatch.setattr(sessions, "BLOCK_BITS", 1)
+    rng = random.Random(chunk_ms + step)
+    start = 1_772_400_000_000_000
+    rows, t = [], 0
+    for _ in range(400):
+        t += rng.choice([0, 0, 100, 1000 * step, 2000 * step, 5000 * step])
+        rows.append((rng.choice("aab"), rng.randint(1, 2), start + t))
+    df = spark.createDataFrame(rows, "driver string, id_zone long, us long").withColumn("ts", F.timestamp_micros("us")).repartition(3)
+    found = anchored_sessions(df, ["driver"], "ts", dt.timedelta(milliseconds=20), inclusive, by=["id_zone"])
+    got = Counter({(r.driver, r.start, r.id_zone): r["count"] for r in found.withColumn("start", F.unix_micros("session_created_at")).collect()})
+    want = Counter()
+    for driver in "ab":
+        own = sorted((us, zone) for d, zone, us in rows if d == driver)
+        opened = None
+        for us, zone in own:
+            age = None if opened is None else us // 1000 - opened // 1000
+            if age is None or age > 20 or (age == 20 and not inclusive):
+                opened = us
+            want[driver, opened, zone] += 1
+    assert got == want
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(st.sampled_from(["a", "B", "4"]), st.integers(0, 20 * 3600 * 1000)),
                 min_size=1, max_size=120),

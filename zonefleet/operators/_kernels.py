@@ -12,19 +12,18 @@ Anchored sessions
 A key's first event opens a session; later events join it while their
 distance from the session's *first* event is within the duration; the first
 event beyond opens the next session.  Each start depends on the previous one,
-so a key cannot be cut anywhere without knowing the state at the cut.  The
-kernels below split each key's time line into chunks and work in three passes:
-
-A. per chunk, for every possible number ``j`` of leading events absorbed by a
-   session carried in from earlier chunks, the start of the chunk's last
-   session (its exit state);
-B. per key, a fold over the chunk summaries in time order that picks the
-   session carried into each chunk;
-C. per chunk, the walk itself, seeded with the carried session (done by the
-   caller with a JVM-side fold).
-
-A and C run in parallel over chunks, so a key with a large share of all events
-is spread over many tasks; B reads one small summary row per chunk.
+so a key cannot be cut anywhere without knowing the session open at the cut.
+What a chunk of the time line does to that session is a step function: from the
+start of the session carried in, to the start of the session carried out.
+
+* ``chunk_steps`` computes each chunk's step function, all chunks at once;
+* ``join_steps`` composes the functions of neighbouring chunks into one;
+* ``carried_starts`` evaluates a row of functions in order, which gives the
+  session carried into each;
+* ``chunk_sessions`` cuts each chunk into sessions, given the one carried in.
+
+A function has as many steps as the chunk has distinct milliseconds within one
+duration of its start, and fewer where sessions fall into step again.
 """
 
 from __future__ import annotations
@@ -35,7 +34,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-NO_EXIT = np.iinfo(np.int64).min
+NEVER = np.iinfo(np.int64).min  # no session carried in
+SAME = NEVER + 1  # the session carried in goes on
 
 
 def _group_starts(pdf: pd.DataFrame, cols: Sequence[str]) -> np.ndarray:
@@ -73,89 +73,145 @@ def _millis(us: np.ndarray) -> np.ndarray:
     return np.floor_divide(us, 1000)
 
 
-def _next_openers(m: np.ndarray, d_ms: int, inclusive: bool) -> np.ndarray:
-    """For each event, the index of the first later event that opens a new session
-    when a session starts at that event."""
-    return np.searchsorted(m, m + d_ms, side="right" if inclusive else "left")
+def _lists(values: list[np.ndarray], ends: np.ndarray) -> list[pa.Array]:
+    offsets = pa.array(np.concatenate([[0], ends]).astype(np.int32))
+    return [pa.ListArray.from_arrays(offsets, pa.array(v)) for v in values]
 
 
-def session_chunk_summaries(batches, key_cols, d_ms, chunk_ms, inclusive):
-    """Pass A.  Input rows: keys, _chunk and _uss (the chunk's event times in
-    micros, sorted), one row per (key, chunk).
+class _Chunks:
+    """The events of a batch of chunks on one axis, where no session reaches another chunk."""
 
-    Output per chunk: keys, _chunk, _prefix (event millis that a carried
-    session could absorb), _entry (possible absorbed counts j) and _exit
-    (start in micros of the chunk's last session for that j; NO_EXIT when all
-    events are absorbed and the carried session continues).
-    """
+    def __init__(self, batch: pa.RecordBatch, chunk_ms: int, reach: int):
+        events = batch.column("_ev")
+        self.offsets = np.asarray(events.offsets, np.int64) - events.offsets[0].as_py()
+        self.events = events.flatten()
+        self.us = np.asarray(self.events.field("_us"), np.int64)
+        self.row = np.repeat(np.arange(len(events)), np.diff(self.offsets))
+        self.width, self.reach = chunk_ms + reach + 1, reach
+        self.begin = np.asarray(batch.column("_chunk"), np.int64) * chunk_ms
+        self.axis = _millis(self.us) - self.begin[self.row] + self.row * self.width
+        self.end = self.offsets[self.row + 1]
+        self.next = np.searchsorted(self.axis, self.axis + reach, side="right")
+
+    def first_beyond(self, start_ms: np.ndarray) -> np.ndarray:
+        """Per chunk the first event that a session started at ``start_ms`` doesn't reach."""
+        before = np.clip(start_ms - self.begin, -self.reach - 1, -1)
+        return np.searchsorted(self.axis, before + np.arange(len(self.begin)) * self.width + self.reach, side="right")
+
+
+def chunk_steps(batches, key_cols, chunk_ms, reach):
+    """Input: keys, _chunk and _ev, the chunk's events sorted by _us (micros).  Output: keys,
+    _chunk, _from and _to: a session carried in that started at _from[i] (millis) or later,
+    but before _from[i + 1], is followed by one started at _to[i] (micros) when the chunk ends."""
     for batch in batches:
-        lists = batch.column("_uss")
-        offsets = lists.offsets.to_numpy()
-        values = lists.values.to_numpy(zero_copy_only=False).astype(np.int64)
-        chunks = batch.column("_chunk").to_numpy(zero_copy_only=False)
-        prefixes, entries, exits = [], [], []
-        for row in range(batch.num_rows):
-            us = values[offsets[row]:offsets[row + 1]]
-            m = _millis(us)
-            n = len(m)
-            k = int(np.searchsorted(m, int(chunks[row]) * chunk_ms + d_ms, side="right"))
-            nxt = _next_openers(m, d_ms, inclusive)
-            j = np.arange(k + 1)
-            inner = (j > 0) & (j < n)
-            keep = ~inner
-            keep[inner] = m[j[inner] - 1] != m[j[inner]]
-            j = j[keep]
-            cur = j.copy()
-            last = np.full(len(j), NO_EXIT, dtype=np.int64)
-            active = cur < n
-            while active.any():
-                idx = cur[active]
-                last[active] = us[idx]
-                cur[active] = nxt[idx]
-                active = cur < n
-            prefixes.append(m[:k])
-            entries.append(j.astype(np.int64))
-            exits.append(last)
-        arrays = [batch.column(c) for c in key_cols] + [
-            batch.column("_chunk"),
-            pa.array(prefixes, type=pa.list_(pa.int64())),
-            pa.array(entries, type=pa.list_(pa.int64())),
-            pa.array(exits, type=pa.list_(pa.int64())),
-        ]
-        yield pa.RecordBatch.from_arrays(arrays, names=list(key_cols) + ["_chunk", "_prefix", "_entry", "_exit"])
-
-
-def session_chunk_entries(batches, key_cols, d_ms, inclusive):
-    """Pass B.  Input: pass A rows sorted by (*key_cols, _chunk), one key per run.
-
-    Output per chunk: keys, _chunk and _carry (start in micros of the session
-    carried into the chunk from earlier chunks, or null).
-    """
-    side = "right" if inclusive else "left"
-    prev_key = None
-    carry = None
+        c = _Chunks(batch, chunk_ms, reach)
+        place = np.arange(len(c.us))
+        last = np.where(c.next < c.end, c.next, place)
+        while len(last) and (last[last] != last).any():
+            last = last[last]
+        # Step j of a chunk: its first j events belong to the session carried in.
+        reached = np.searchsorted(c.axis, np.arange(len(c.begin)) * c.width + reach, side="left")
+        count = reached - c.offsets[:-1] + 1
+        row = np.repeat(np.arange(len(count)), count)
+        j = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        at = c.offsets[row] + j
+        inside = at < c.offsets[row + 1]
+        to = np.full(len(row), SAME)
+        to[inside] = c.us[last[at[inside]]]
+        since = np.full(len(row), NEVER)
+        since[j > 0] = _millis(c.us[at[j > 0] - 1]) - reach
+        # Events of one millisecond are reached together: only the last of their steps holds.
+        whole = np.append((since[1:] != since[:-1]) | (row[1:] != row[:-1]), True)
+        since, to, row = since[whole], to[whole], row[whole]
+        new = np.append(True, (to[1:] != to[:-1]) | (row[1:] != row[:-1]))
+        ends = np.cumsum(np.bincount(row[new], minlength=len(count)))
+        yield pa.RecordBatch.from_arrays([*map(batch.column, key_cols), batch.column("_chunk"), *_lists([since[new], to[new]], ends)],
+                                         names=[*key_cols, "_chunk", "_from", "_to"])
+
+
+def _follow(since: np.ndarray, to: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The sessions (micros) that follow those started at ``start``."""
+    millis = np.where(start == NEVER, NEVER, _millis(start))
+    found = to[np.searchsorted(since, millis, side="right") - 1]
+    return np.where(found == SAME, start, found)
+
+
+def _functions(batch: pa.RecordBatch):
+    """Per row its list of (_at, _from, _to)."""
+    lists = batch.column("_steps")
+    ends, steps = np.asarray(lists.offsets), lists.values
+    at = np.asarray(steps.field("_at"))
+    since, to = steps.field("_from"), steps.field("_to")
+    edge = np.asarray(since.offsets)
+    since, to = np.asarray(since.values, np.int64), np.asarray(to.values, np.int64)
+    for low, high in zip(ends[:-1], ends[1:]):
+        yield at[low:high], [(since[a:b], to[a:b]) for a, b in zip(edge[low:high], edge[low + 1:high + 1])]
+
+
+def join_steps(batches, key_cols, at):
+    """Input: keys, ``at`` and _steps, functions sorted by _at.  Output: keys, ``at``, _from, _to of their composition."""
+    for batch in batches:
+        all_since, all_to, sizes = [], [], []
+        for _, functions in _functions(batch):
+            since, to = functions[0]
+            for later_since, later_to in functions[1:]:
+                if to[-1] == SAME:  # sessions old enough to end differently, in the steps of the later function
+                    tail = max(0, int(np.searchsorted(later_since, since[-1], side="right")) - 1)
+                    since = np.concatenate([since, later_since[tail + 1:]])
+                    to = np.concatenate([_follow(later_since, later_to, to[:-1]), later_to[tail:]])
+                else:
+                    to = _follow(later_since, later_to, to)
+                new = np.append(True, to[1:] != to[:-1])
+                since, to = since[new], to[new]
+            all_since.append(since)
+            all_to.append(to)
+            sizes.append(len(since))
+        flat = [np.concatenate(x) if x else np.zeros(0, np.int64) for x in (all_since, all_to)]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, key_cols), batch.column(at), *_lists(flat, np.cumsum(sizes))],
+                                         names=[*key_cols, at, "_from", "_to"])
+
+
+def carried_starts(batches, key_cols, at):
+    """Input: keys, _steps and _carry, the session (micros) carried into the first function or null.
+    Output: keys, ``at`` and _carry for each function."""
     for batch in batches:
-        cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
-        out_carry = []
-        for i in range(batch.num_rows):
-            key = tuple(cols[c][i] for c in key_cols)
-            if key != prev_key:
-                prev_key, carry = key, None
-            if carry is None:
-                j = 0
-            else:
-                prefix = np.asarray(cols["_prefix"][i], dtype=np.int64)
-                j = int(np.searchsorted(prefix, (carry // 1000) + d_ms, side=side))
-            entry = np.asarray(cols["_entry"][i], dtype=np.int64)
-            exit_ = cols["_exit"][i][int(np.searchsorted(entry, j))]
-            out_carry.append(carry)
-            if exit_ != NO_EXIT:
-                carry = exit_
-        arrays = [batch.column(c) for c in key_cols] + [
-            batch.column("_chunk"),
-            pa.array(out_carry, type=pa.int64()),
-        ]
-        yield pa.RecordBatch.from_arrays(arrays, names=list(key_cols) + ["_chunk", "_carry"])
+        rows, places, carried = [], [], []
+        first = np.asarray(batch.column("_carry").fill_null(NEVER), np.int64)
+        for i, (place, functions) in enumerate(_functions(batch)):
+            start = first[i]
+            for p, (since, to) in zip(place, functions):
+                rows.append(i)
+                places.append(p)
+                carried.append(start)
+                start = _follow(since, to, np.array([start]))[0]
+        carried = np.array(carried, np.int64)
+        yield pa.RecordBatch.from_arrays([*[batch.column(c).take(pa.array(rows, pa.int64())) for c in key_cols], pa.array(places, pa.int64()),
+                                          pa.array(carried, mask=carried == NEVER)], names=[*key_cols, at, "_carry"])
+
+
+def chunk_sessions(batches, key_cols, by, chunk_ms, reach):
+    """Input: keys, _chunk, _ev (events with _us, _last, _n and the ``by`` columns) and _carry.
+    Output: keys, _start (micros), ``by``, _n and _last, for each part of a session in a chunk."""
+    for batch in batches:
+        c = _Chunks(batch, chunk_ms, reach)
+        if not len(c.us):
+            continue
+        carry = np.asarray(batch.column("_carry").fill_null(NEVER), np.int64)
+        own = np.where(carry == NEVER, c.offsets[:-1], c.first_beyond(np.where(carry == NEVER, 0, _millis(carry))))
+        opener = np.zeros(len(c.us), bool)
+        at = own[own < c.offsets[1:]]
+        while len(at):
+            opener[at] = True
+            at = c.next[at][c.next[at] < c.end[at]]
+        place = np.arange(len(c.us))
+        start = np.where(place < own[c.row], carry[c.row], c.us[np.maximum.accumulate(np.where(opener, place, 0))])
+        n, last = (np.asarray(c.events.field(f), np.int64) for f in ("_n", "_last"))
+        if not by:
+            first = np.flatnonzero(np.append(True, (c.row[1:] != c.row[:-1]) | (start[1:] != start[:-1])))
+            place, n, last = first, np.add.reduceat(n, first), np.maximum.reduceat(last, first)
+        rows = pa.array(c.row[place])
+        yield pa.RecordBatch.from_arrays([*[batch.column(k).take(rows) for k in key_cols], pa.array(start[place]), *[c.events.field(b) for b in by],
+                                          pa.array(n), pa.array(last)], names=[*key_cols, "_start", *by, "_n", "_last"])
 
 
 def anchored_runs(batches, key_cols, radius):

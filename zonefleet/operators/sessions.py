@@ -8,19 +8,19 @@ Such sessions are neither gap sessions (``session_window``) nor clock-aligned
 windows (``window``), and no window frame can express them, because each start
 depends on the previous one.
 
-Plan (see ``_kernels`` for the per-chunk logic):
-
-* events are grouped by (key, time chunk) into one sorted array per chunk, so
-  a key holding a large share of all events is spread over many tasks;
-* pass A (``mapInArrow`` on Arrow list arrays) summarises each chunk's
-  possible exit states;
-* pass B (``mapInArrow``) folds the small summaries per key, in chunk order,
-  giving the session carried into each chunk;
-* pass C is a JVM ``aggregate`` fold over each chunk seeded with the carried
-  session; events are then exploded with their session start and counted.
-
-The chunk arrays are written once to the shared work folder and read by passes A and C.  Only event
-times (never the other columns) are shipped to Python.
+Plan (see ``_kernels`` for what runs on each chunk):
+
+* events are counted per key and millisecond, partly before the shuffle, so a key
+  holding a large share of all events shrinks to at most its distinct times;
+* the counts are gathered by (key, time chunk) into one sorted array per chunk;
+* each chunk is summarised as a step function from the session open when it begins
+  to the one open when it ends.  Functions of neighbouring chunks are composed into
+  blocks, blocks are evaluated in order per key, then chunks in order per block: a
+  tree, in which no task sees more of a key than a row of small functions;
+* with the session carried into it known, every chunk is cut into sessions on its
+  own, and the parts of sessions that cross chunks are added up.
+
+The chunks are written once to the shared work folder, as two passes read them.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ from collections.abc import Sequence
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from zonefleet.config import written_once
 from zonefleet.functions.timefmt import MICROS_PER_MILLI, epoch_micros, floor_div
@@ -40,6 +39,7 @@ from zonefleet.operators import _kernels
 cloudpickle.register_pickle_by_value(_kernels)
 
 DEFAULT_DURATION = dt.timedelta(minutes=10)
+BLOCK_BITS = 6  # 64 chunks a block
 
 
 def duration_millis(duration: dt.timedelta, inclusive: bool) -> int:
@@ -70,79 +70,41 @@ def anchored_sessions(events: DataFrame, keys: Sequence[str], ts: str = "ts",
     Events with a null key or time are ignored.
     """
     d_ms = duration_millis(duration, inclusive)
-    chunk_ms = _chunk_millis(d_ms)
+    reach, chunk_ms = d_ms if inclusive else d_ms - 1, _chunk_millis(d_ms)
     keys, by = list(keys), list(by)
-    fields = {f.name: f for f in events.schema.fields}
+    sql = {f.name: f"`{f.name}` {f.dataType.simpleString()}" for f in events.schema.fields}
+    key_sql = ", ".join(sql[k] for k in keys)
 
     not_null = F.col(ts).isNotNull()
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    base = (
-        events.where(not_null)
-        .select(*keys, *by, epoch_micros(ts).alias("_us"))
-        .withColumn("_chunk", floor_div(F.col("_us"), chunk_ms * MICROS_PER_MILLI))
-        .where(F.col("_us").isNotNull() & F.col("_chunk").isNotNull())
-    )
-    # One row per (key, chunk): its events, sorted by time.  A chunk is bounded
-    # by the key's event rate times the chunk length, not by the data size.
-    element = F.struct(F.col("_us"), *[F.col(b) for b in by]) if by else F.col("_us")
-    chunks = written_once(base.groupBy(*keys, "_chunk").agg(F.array_sort(F.collect_list(element)).alias("_ev")), "session-chunks")
-    times = F.transform("_ev", lambda e: e["_us"]) if by else F.col("_ev")
-
-    key_fields = [fields[k] for k in keys]
-    summary_schema = T.StructType(key_fields + [
-        T.StructField("_chunk", T.LongType()),
-        T.StructField("_prefix", T.ArrayType(T.LongType())),
-        T.StructField("_entry", T.ArrayType(T.LongType())),
-        T.StructField("_exit", T.ArrayType(T.LongType())),
-    ])
-    summaries = chunks.select(*keys, "_chunk", times.alias("_uss")).mapInArrow(
-        lambda it: _kernels.session_chunk_summaries(it, keys, d_ms, chunk_ms, inclusive),
-        summary_schema,
-    )
-    entry_schema = T.StructType(key_fields + [
-        T.StructField("_chunk", T.LongType()),
-        T.StructField("_carry", T.LongType()),
-    ])
-    entries = (
-        summaries.repartition(*keys)
-        .sortWithinPartitions(*keys, "_chunk")
-        .mapInArrow(lambda it: _kernels.session_chunk_entries(it, keys, d_ms, inclusive), entry_schema)
-    )
-
-    # Pass C on the JVM: walk each chunk's sorted events from the carried
-    # session, collecting the starts of the sessions opened in the chunk.
-    carry_ms = floor_div(F.col("_carry"), MICROS_PER_MILLI)
-
-    def walk(acc, us):
-        ms = floor_div(us, MICROS_PER_MILLI)
-        gap = ms - acc["cur"]
-        opens = acc["cur"].isNull() | ((gap > d_ms) if inclusive else (gap >= d_ms))
-        return F.struct(
-            F.when(opens, ms).otherwise(acc["cur"]).alias("cur"),
-            F.when(opens, F.concat(acc["starts"], F.array(us))).otherwise(acc["starts"]).alias("starts"),
-        )
-
-    start0 = F.struct(carry_ms.alias("cur"), F.array().cast("array<bigint>").alias("starts"))
-    walked = chunks.join(entries, keys + ["_chunk"]).select(
-        *keys, "_carry", "_ev", F.aggregate(times, start0, walk)["starts"].alias("_starts")
-    )
-    events_out = walked.select(*keys, "_carry", "_starts", F.explode("_ev").alias("_e"))
-    us_col = F.col("_e._us") if by else F.col("_e")
-    start_us = F.coalesce(F.array_max(F.filter("_starts", lambda s: s <= us_col)), F.col("_carry"))
-    tagged = events_out.select(*keys, start_us.alias("_start"), us_col.alias("_us"),
-                               *[F.col(f"_e.{b}").alias(b) for b in by])
-    return (
-        tagged.groupBy(*keys, "_start", *by)
-        .agg(F.count(F.lit(1)).alias("_n"), F.max("_us").alias("_last"))
-        .select(
-            *keys,
-            F.timestamp_micros("_start").alias("session_created_at"),
-            *by,
-            F.col("_n").cast("int").alias("count"),
-            F.timestamp_micros("_last").alias("last_event_at"),
-        )
-    )
+    us, ms = epoch_micros(ts), floor_div(F.col("_us"), MICROS_PER_MILLI)
+    counted = (events.where(not_null).select(*keys, *by, us.alias("_us")).withColumn("_ms", ms)
+               .groupBy(*keys, *by, "_ms").agg(F.min("_us").alias("_us"), F.max("_us").alias("_last"), F.count(F.lit(1)).alias("_n")))
+    event = F.struct("_us", "_last", "_n", *[F.col(b) for b in by])
+    chunks = written_once(
+        counted.groupBy(*keys, floor_div(F.col("_ms"), chunk_ms).alias("_chunk")).agg(F.array_sort(F.collect_list(event)).alias("_ev")), "session-chunks")
+
+    def functions(df: DataFrame, at: str, *group) -> DataFrame:
+        step = F.struct(F.col(at).alias("_at"), "_from", "_to")
+        return df.groupBy(*keys, *group).agg(F.array_sort(F.collect_list(step)).alias("_steps"))
+
+    steps_sql = "_from array<long>, _to array<long>"
+    steps = chunks.select(*keys, "_chunk", "_ev").mapInArrow(
+        lambda it: _kernels.chunk_steps(it, keys, chunk_ms, reach), f"{key_sql}, _chunk long, {steps_sql}")
+    blocks = written_once(functions(steps, "_chunk", F.shiftright("_chunk", BLOCK_BITS).alias("_block")), "session-blocks")
+    joined = blocks.mapInArrow(lambda it: _kernels.join_steps(it, keys, "_block"), f"{key_sql}, _block long, {steps_sql}")
+    into_block = functions(joined, "_block").withColumn("_carry", F.lit(None).cast("long")).mapInArrow(
+        lambda it: _kernels.carried_starts(it, keys, "_block"), f"{key_sql}, _block long, _carry long")
+    into_chunk = blocks.join(into_block, [*keys, "_block"]).mapInArrow(
+        lambda it: _kernels.carried_starts(it, keys, "_chunk"), f"{key_sql}, _chunk long, _carry long")
+
+    by_sql = "".join(f", {sql[b]}" for b in by)
+    parts = chunks.join(into_chunk, [*keys, "_chunk"]).mapInArrow(
+        lambda it: _kernels.chunk_sessions(it, keys, by, chunk_ms, reach), f"{key_sql}, _start long{by_sql}, _n long, _last long")
+    return parts.groupBy(*keys, "_start", *by).agg(F.sum("_n").alias("_n"), F.max("_last").alias("_last")).select(
+        *keys, F.timestamp_micros("_start").alias("session_created_at"), *by,
+        F.col("_n").cast("int").alias("count"), F.timestamp_micros("_last").alias("last_event_at"))
 
 
 def gap_sessions(events: DataFrame, key: str, ts: str = "ts",
