@@ -18,7 +18,7 @@ from zonefleet.sources.csv_export import (
 # Made-up export lines covering every rule; "é" marks a non-ASCII driver id.
 FILE_A = [
     "driver,timestamp,latitude,longitude",
-    "c473205b,2017-08-31T12:24:25.000Z,-12.106778,-76.998078",
+    "b0a1c2d3,2017-08-31T12:24:25.000Z,-12.25,-76.5",
     "4,2017-08-31T12:24:26.123Z,NaN,-76.9",
     "x1,2017-08-31T12:24:27.000Z,Infinity,-76.9",
     "x2,2017-08-31T12:24:28.000Z,999,-76.9\r",
@@ -35,7 +35,7 @@ FILE_A = [
     'x10,"",-12.1,-76.9',
     "driver,timestamp,latitude,longitude",
     "",
-    "c473205b,2017-08-31T12:24:25.000Z,-12.106778,-76.998078",
+    "b0a1c2d3,2017-08-31T12:24:25.000Z,-12.25,-76.5",
 ]
 FILE_B = ["y1,2017-08-31T13:00:00.000Z,1.0,2.0", "y2,2017-08-31T13:00:01.000Z,1.0,2.0"]  # no header
 
@@ -49,10 +49,10 @@ def lines_df(spark):
 def test_kept_records(spark):
     got = sorted((r.driver, r.ts, r.latitude) for r in ingest_export_lines(lines_df(spark)).collect())
     drivers = [d for d, _, _ in got]
-    assert drivers == sorted(["c473205b", "c473205b", "4", "x1", "x2", "q1", "dé", "y2"])
+    assert drivers == sorted(["b0a1c2d3", "b0a1c2d3", "4", "x1", "x2", "q1", "dé", "y2"])
     lat = {d: v for d, _, v in got}
     assert lat["x1"] == float("inf") and lat["x2"] == 999.0 and lat["4"] != lat["4"]
-    first = [t for d, t, _ in got if d == "c473205b"][0]
+    first = [t for d, t, _ in got if d == "b0a1c2d3"][0]
     assert first.replace(tzinfo=dt.timezone.utc) == dt.datetime(2017, 8, 31, 12, 24, 25, tzinfo=dt.timezone.utc)
 
 
@@ -78,6 +78,24 @@ def test_folder_reader_gives_the_same_lines(spark, scratch):
     assert got == want
 
 
+def test_large_files_are_read_in_splits(spark, scratch):
+    files = {"big.csv": [f"line {i} " + "x" * (i % 90) for i in range(4000)], "sub/odd name%.csv": ["a", "", "", "b\r"], "empty.csv": []}
+    os.makedirs(os.path.join(scratch, "sub"))
+    for name, lines in files.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("".join(line + "\n" for line in lines))
+    key = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(key, "20000")
+    try:
+        got = read_export_lines(spark, scratch)
+        assert spark.read.option("recursiveFileLookup", "true").text(scratch).rdd.getNumPartitions() > 8
+        one = read_export_lines(spark, os.path.join(scratch, "big.csv"))
+    finally:
+        spark.conf.unset(key)
+    assert sorted(map(tuple, got.collect())) == sorted((n, i, line) for n, lines in files.items() for i, line in enumerate(lines, 1))
+    assert sorted(map(tuple, one.collect())) == sorted(("big.csv", i, line) for i, line in enumerate(files["big.csv"], 1))
+
+
 def test_missing_folder_fails(spark, scratch):
     with pytest.raises(AnalysisException):
         read_export_lines(spark, os.path.join(scratch, "absent")).collect()

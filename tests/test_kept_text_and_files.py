@@ -25,7 +25,7 @@ def test_files_that_land_after_a_merge_are_merged_too(spark, scratch):
 
 
 def test_driver_text_survives_the_csv_folder(spark, scratch):
-    names = [" a ", "", 'q"uo,te', "x", None, "\\"]  # made up to be hard to quote
+    names = [" a ", "", 'q"uo,te', "x", None, "\\", "two\nlines", "a\r\nb", "c\rd", "\x01", '\\"x', "\n", ",", "é\\"]  # made up to be hard to quote
     rows = [(n, dt.datetime(2026, 3, 2), i, 1) for i, n in enumerate(names)]
     append_csv(spark.createDataFrame(rows, SESSIONS), f"{scratch}/csv")
     got = {r.id_zone: r.driver for r in read_csv_folder(spark, f"{scratch}/csv").collect()}

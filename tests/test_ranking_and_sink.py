@@ -77,10 +77,22 @@ def test_nested_columns_are_rejected(sessions, scratch):
         append_csv(sessions.withColumn("tags", F.array(F.lit("x"))), f"{scratch}/bad")
 
 
-def test_append_runs_skips_runs_already_logged(spark, sessions, scratch):
-    from zonefleet.sources.session_csv import append_runs
-
-    runs = {"r1": sessions.limit(3), "r2": sessions.limit(2)}
-    append_runs({"r1": runs["r1"]}, f"{scratch}/out", f"{scratch}/log")
-    append_runs(runs, f"{scratch}/out", f"{scratch}/log")  # restart: r1 is not appended again
-    assert read_csv_folder(spark, f"{scratch}/out").count() == 5
+def test_runs_are_appended_once_whenever_the_job_stops(spark, sessions, scratch, monkeypatch):
+    from zonefleet.sources import session_csv
+
+    runs, folder, log = {"r1": sessions.limit(3), "r2": sessions.limit(2)}, f"{scratch}/out", f"{scratch}/log"
+    assert session_csv.read_runs(spark, folder, log).count() == 0
+    session_csv.append_runs({"r1": runs["r1"]}, folder, log)
+
+    def stop_after_writing(rows, path):
+        append_csv(rows, path)
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(session_csv, "append_csv", stop_after_writing)
+        with pytest.raises(InterruptedError):
+            session_csv.append_runs(runs, folder, log)
+    assert session_csv.read_runs(spark, folder, log).count() == 3
+    session_csv.append_runs(runs, folder, log)
+    session_csv.append_runs(runs, folder, log)
+    assert session_csv.read_runs(spark, folder, log).count() == 5

@@ -7,12 +7,13 @@ import json
 
 import pytest
 
+from zonefleet.plans.storage_jobs import publish_zones
+from zonefleet.sources.versions import VersionedTable
 from zonefleet.sources.zone_docs import (
     ZoneDocumentError,
     flatten_zone_documents,
     parse_zone_documents,
-    publish_zone_set,
-    read_zone_document,
+    read_zone_documents,
     zone_set_changes,
 )
 
@@ -56,7 +57,7 @@ def test_flatten_keeps_repeated_ids_apart(spark):
         ("ok.json", 0, 1, 4), ("ok.json", 1, 1, 4)]
 
 
-def test_publish_and_diff(spark):
+def test_publish_and_diff(spark, scratch):
     moved = [dict(p, lat=p["lat"] + 1) for p in SQUARE]
     rows = [
         ("a.json", dt.datetime(2026, 1, 1), "X", doc((1, SQUARE), (2, SQUARE))),
@@ -65,8 +66,18 @@ def test_publish_and_diff(spark):
         ("d.json", dt.datetime(2026, 1, 5), "Y", doc((9, SQUARE))),
     ]
     df = spark.createDataFrame(rows, "file_name string, uploaded_at timestamp, city string, content string")
-    published = sorted((r.city, r.file_name, r.id_zone) for r in publish_zone_set(df).collect())
-    assert published == [("X", "b.json", 2), ("X", "b.json", 3), ("Y", "d.json", 9)]
+    table = VersionedTable(spark, f"{scratch}/zones")
+
+    def published(uploads):
+        publish_zones(uploads, table, f"{scratch}/rejected")
+        return sorted((r.city, r.file_name, r.id_zone) for r in table.read().collect())
+
+    assert published(df.where("file_name = 'c.json'")) == []
+    assert published(df.where("file_name <= 'b.json'")) == [("X", "b.json", 2), ("X", "b.json", 3)]
+    final = [("X", "b.json", 2), ("X", "b.json", 3), ("Y", "d.json", 9)]
+    # Older uploads and repeated ones change nothing.
+    assert published(df.where("file_name = 'd.json'")) == published(df.where("file_name = 'a.json'")) == published(df) == final
+    assert [r.file_name for r in spark.read.parquet(f"{scratch}/rejected").collect()] == ["c.json"] * 2
     changes = sorted((r.file_name, r.previous_file, r.id_zone, r.change) for r in zone_set_changes(df).collect())
     assert changes == [("b.json", "a.json", 1, "removed"), ("b.json", "a.json", 2, "changed"),
                        ("b.json", "a.json", 3, "added")]
@@ -78,6 +89,6 @@ def test_reading_a_bad_document_fails(spark, scratch):
         fh.write(DOCS["ok.json"])
     with open(bad, "w") as fh:
         fh.write(DOCS["truncated.json"])
-    assert read_zone_document(spark, good).count() == 2
+    assert read_zone_documents(spark, good).count() == 2
     with pytest.raises(ZoneDocumentError):
-        read_zone_document(spark, bad)
+        read_zone_documents(spark, bad)

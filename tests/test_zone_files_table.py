@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tests.conftest import tables
-from zonefleet.plans import export_jobs
+from zonefleet.plans import export_jobs, storage_jobs
 
 
 def _reject_constant(name):
@@ -74,7 +74,7 @@ def test_flatten_and_publish_match_model(spark, docs):
         key = (r.uploaded_at, r.file_name)
         if r.city not in latest or key > latest[r.city][0]:
             latest[r.city] = (key, r.file_name)
-    published = {(r.city, r.file_name, r.zone_pos) for r in export_jobs.publish_zone_set_job(spark, tables("sf0.01")).collect()}
+    published = {(r.city, r.file_name, r.zone_pos) for r in storage_jobs.publish_zone_set_job(spark, tables("sf0.01")).collect()}
     assert published == {(city, f, pos) for city, (_, f) in latest.items()
                          for pos in range(len(model_zones(docs.set_index("file_name").loc[f, "content"])))}
 

@@ -164,13 +164,10 @@ def haversine_m(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Colum
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
 
 
-def point_segment_distance(e: Column, x: Column, y: Column) -> Column:
-    """Euclidean distance from (x, y) to the closed segment ``e`` (struct x1,y1,x2,y2)."""
-    dx = e["x2"] - e["x1"]
-    dy = e["y2"] - e["y1"]
-    len2 = dx * dx + dy * dy
-    t = F.when(len2 > 0, ((x - e["x1"]) * dx + (y - e["y1"]) * dy) / len2).otherwise(F.lit(0.0))
-    t = F.least(F.lit(1.0), F.greatest(F.lit(0.0), t))
-    px = e["x1"] + t * dx
-    py = e["y1"] + t * dy
-    return F.sqrt((x - px) * (x - px) + (y - py) * (y - py))
+def point_segment_distance(x: Column, y: Column, x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
+    """Euclidean distance from (x, y) to the closed segment from (x1, y1) to (x2, y2)."""
+    dx, dy = x2 - x1, y2 - y1
+    length = dx * dx + dy * dy
+    along = F.when(length > 0, ((x - x1) * dx + (y - y1) * dy) / length).otherwise(F.lit(0.0))
+    along = F.least(F.lit(1.0), F.greatest(F.lit(0.0), along))
+    return F.hypot(x - x1 - along * dx, y - y1 - along * dy)

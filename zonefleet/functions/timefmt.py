@@ -35,11 +35,6 @@ def floor_div(value: Column, step: int) -> Column:
     return ((value - F.pmod(value, step_lit)) / step_lit).cast("bigint")
 
 
-def epoch_millis_floor(ts: Column | str) -> Column:
-    """Event time truncated to whole milliseconds, as epoch milliseconds."""
-    return floor_div(epoch_micros(ts), MICROS_PER_MILLI)
-
-
 def utc_floor(ts: Column | str, step_micros: int) -> Column:
     """Start of the clock-aligned slot of ``step_micros`` holding ``ts`` (UTC)."""
     return F.timestamp_micros(floor_div(epoch_micros(ts), step_micros) * F.lit(step_micros))

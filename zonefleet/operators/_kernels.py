@@ -254,3 +254,42 @@ def anchored_runs(batches, key_cols, radius):
         out["_end"] = out["_end"].astype(np.int64)
         out["_n"] = out["_n"].astype(np.int64)
         yield pa.RecordBatch.from_pandas(out, preserve_index=False)
+
+
+def farthest_kept(x: np.ndarray, y: np.ndarray, first: np.ndarray, last: np.ndarray, most: float) -> np.ndarray:
+    """Which points of the lines first[i]..last[i] stay so that none left out is more than
+    ``most`` from the segment between its kept neighbours.
+
+    All segments are handled together, level by level: the point farthest from each is
+    kept if it is too far, and cuts the segment in two.
+    """
+    keep = np.zeros(len(x), bool)
+    keep[first] = keep[last] = True
+    while True:
+        open_ = last - first > 1
+        first, last = first[open_], last[open_]
+        if not len(first):
+            return keep
+        n = last - first - 1
+        begin = np.cumsum(n) - n
+        s = np.repeat(np.arange(len(n)), n)
+        at = first[s] + 1 + np.arange(len(s)) - begin[s]
+        dx, dy = x[last] - x[first], y[last] - y[first]
+        px, py = x[at] - x[first][s], y[at] - y[first][s]
+        length = dx * dx + dy * dy
+        along = np.clip((px * dx[s] + py * dy[s]) / np.where(length > 0, length, 1)[s], 0, 1)
+        away = np.hypot(px - along * dx[s], py - along * dy[s])
+        farthest = np.maximum.reduceat(away, begin)
+        found = np.flatnonzero(away == farthest[s])
+        cut = at[found[np.unique(s[found], return_index=True)[1]]]
+        far = farthest > most
+        first, cut, last = first[far], cut[far], last[far]
+        keep[cut] = True
+        first, last = np.concatenate([first, cut]), np.concatenate([cut, last])
+
+
+def thinned(batches, key_cols, most):
+    """Rows of each group of ``key_cols`` (sorted by time) that keep its line _lng, _lat within ``most``."""
+    for pdf, starts in complete_groups(batches, list(key_cols)):
+        keep = farthest_kept(pdf["_lng"].to_numpy(), pdf["_lat"].to_numpy(), starts, np.append(starts[1:], len(pdf)) - 1, most)
+        yield pa.RecordBatch.from_pandas(pdf[keep], preserve_index=False)

@@ -24,22 +24,22 @@ SESSION_TYPES = {
 }
 
 
-def top_sessions_per_zone(sessions: DataFrame) -> DataFrame:
+def top_sessions_per_zone(sessions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Every session ranked first in its zone by count desc, then driver desc.
 
     Ties on both survive (same driver, several starts), and exact repeats give
-    repeated rows.  Rows with a null zone are ignored.  Columns follow the
-    input: driver, session_created_at, id_zone, count.
+    repeated rows.  Rows with a null zone are ignored.  ``by`` names columns that set
+    zones with equal ids apart.  Columns: *by, driver, session_created_at, id_zone, count.
     """
     require_columns(sessions, SESSION_TYPES)
-    s = written_once(sessions.select("driver", "session_created_at", "id_zone", "count").where(
+    s = written_once(sessions.select(*by, "driver", "session_created_at", "id_zone", "count").where(
         F.col("id_zone").isNotNull() & F.col("count").isNotNull() & F.col("driver").isNotNull()
     ), "ranked-sessions")
-    best = s.groupBy("id_zone").agg(F.max(F.struct("count", "driver")).alias("_best"))
+    best = s.groupBy(*by, "id_zone").agg(F.max(F.struct("count", "driver")).alias("_best"))
     return (
-        s.join(best, "id_zone")
+        s.join(best, [*by, "id_zone"])
         .where((F.col("count") == F.col("_best.count")) & (F.col("driver") == F.col("_best.driver")))
-        .select("driver", "session_created_at", "id_zone", "count")
+        .select(*by, "driver", "session_created_at", "id_zone", "count")
     )
 
 

@@ -2,8 +2,7 @@
 
 Every job takes ``(spark, tables_dir)`` where ``tables_dir`` holds the Parquet
 tables ``pings``, ``zones``, ``zone_files``, ``session_log`` and
-``ping_csv_lines``.  The zone index of a tables folder is built once per
-session and reused, so the zone validation and cell-table jobs run once.
+``ping_csv_lines``.
 """
 
 from __future__ import annotations
@@ -20,15 +19,24 @@ from zonefleet.sources.pings import drop_null_pings, read_table
 REPORT_START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 REPORT_DAYS = 14
 
-_INDEXES: dict[tuple[int, str], ZoneIndex] = {}
+_INDEXES: dict[tuple[int, str], tuple[frozenset, ZoneIndex]] = {}
 
 
 def zone_index(spark: SparkSession, tables_dir: str) -> ZoneIndex:
-    """The validated zone index of ``tables_dir``'s zones table (built once per session)."""
-    key = (id(spark), tables_dir)
-    if key not in _INDEXES:
-        _INDEXES[key] = build_zone_index(read_table(spark, tables_dir, "zones"))
-    return _INDEXES[key]
+    """The validated zone index of ``tables_dir``'s zones table.
+
+    Built once per session and again whenever the table's files have changed.
+    """
+    zones, key = read_table(spark, tables_dir, "zones"), (id(spark), tables_dir)
+    files = frozenset(tuple(r) for r in zones.select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct().collect())
+    known, index = _INDEXES.get(key, (None, None))
+    if known != files:
+        if index is not None:
+            index.cells.unpersist(blocking=True)
+        index = build_zone_index(zones)
+        _INDEXES[key] = files, index
+    return index
 
 
 def clean_pings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,7 +30,6 @@ from zonefleet.sources.session_csv import append_csv, read_csv_folder
 from zonefleet.sources.zone_docs import (
     flatten_zone_documents,
     parse_zone_documents,
-    publish_zone_set,
     validate_zone_files,
     zone_set_changes,
 )
@@ -100,14 +99,6 @@ def flatten_zone_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten_zone_documents(parsed, keep=["file_name"])
 
 
-def publish_zone_set_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current zone set: each city's latest valid document, written as a new
-    table version so readers switch over atomically."""
-    path = f"{new_run_dir(spark, 'published-zones')}/v1"
-    publish_zone_set(read_table(spark, tables_dir, "zone_files")).write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def zone_set_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zones added, removed or changed between consecutive documents of each city."""
     return zone_set_changes(read_table(spark, tables_dir, "zone_files"))

@@ -15,8 +15,8 @@ Run as a program::
 
     python -m zonefleet.plans.flagship PINGS OUTPUT ZONES [--minutes 10] [--documented]
 
-PINGS is a Parquet ping table, ZONES a Parquet zone table or a JSON zone
-document.  Zones are validated before any ping is read; any failure exits
+PINGS is a Parquet ping table, ZONES a Parquet zone table or JSON zone documents,
+one file or a folder of any name.  Zones are validated before any ping is read; any failure exits
 with a non-zero status.
 """
 
@@ -28,6 +28,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zonefleet.operators.ranking import best_session_per_group, top_sessions_per_zone
 from zonefleet.operators.sessions import DEFAULT_DURATION, anchored_sessions
@@ -35,8 +36,7 @@ from zonefleet.operators.spatial import ZoneIndex, build_zone_index, map_to_zone
 from zonefleet.schemas import SESSION_COLUMNS, require_columns
 from zonefleet.sources.pings import drop_null_pings
 from zonefleet.sources.session_csv import append_csv
-
-from pyspark.sql import types as T
+from zonefleet.sources.zone_docs import read_zones
 
 ZONED_TYPES = {"driver": T.StringType(), "ts": T.TimestampType(), "id_zone": T.LongType()}
 
@@ -96,14 +96,8 @@ def most_active_drivers_documented(pings: DataFrame, zones: ZoneIndex,
 
 
 def load_zones(spark: SparkSession, location: str) -> ZoneIndex:
-    """Build the zone index from a Parquet zone table or a JSON zone document."""
-    from zonefleet.sources.zone_docs import read_zone_document
-
-    if location.endswith(".json"):
-        zones = read_zone_document(spark, location)
-    else:
-        zones = spark.read.parquet(location)
-    return build_zone_index(zones)
+    """Build the zone index from a Parquet zone table or JSON zone documents, one file or a folder."""
+    return build_zone_index(read_zones(spark, location))
 
 
 def run(spark: SparkSession, pings_location: str, output: str, zones_location: str,

@@ -20,7 +20,7 @@ from zonefleet.config import cut_lineage
 from zonefleet.functions.timefmt import MICROS_PER_HOUR, epoch_micros, floor_div, seconds_between, utc_hour_of_day
 from zonefleet.operators.sequence import previous_value
 from zonefleet.plans.common import REPORT_START, clean_pings, zoned_only
-from zonefleet.plans.ping_quality import _movement_sequence
+from zonefleet.plans.ping_quality import movement_sequence, track_points
 from zonefleet.sources.pings import read_table
 
 
@@ -70,7 +70,7 @@ def gps_spoof_scores(pings: DataFrame, max_speed: float = 70.0) -> DataFrame:
     already reported at another time (replayed fixes), share of pings at
     (0, 0) and share received before they happened (clock tampering).
     """
-    seq = _movement_sequence(pings)
+    seq = movement_sequence(track_points(pings))
     moves = seq.groupBy("driver").agg(
         F.count(F.when(F.col("_prev").isNotNull() & (F.col("_dt_s") > 0), 1)).alias("pairs"),
         F.count(F.when((F.col("_dt_s") > 0) & (F.col("_dist_m") / F.col("_dt_s") > max_speed), 1)).alias("jumps"),

@@ -110,21 +110,25 @@ def convert_timestamps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _movement_sequence(pings: DataFrame) -> DataFrame:
-    """Distinct valid positions per driver with the previous one attached as ``_prev``."""
+def track_points(pings: DataFrame) -> DataFrame:
+    """Distinct possible positions per driver and time: driver, ts, latitude, longitude."""
     lat, lng = F.col("latitude"), F.col("longitude")
     valid = is_finite(lat) & is_finite(lng) & lat.between(-90, 90) & lng.between(-180, 180)
-    points = pings.where(valid).select("driver", "ts", "latitude", "longitude").distinct()
+    return pings.where(valid).select("driver", "ts", "latitude", "longitude").distinct()
+
+
+def movement_sequence(points: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Track points with the one before as ``_prev`` (with the columns ``also``), and the
+    seconds and metres from it as ``_dt_s`` and ``_dist_m``."""
     order = ["ts", "latitude", "longitude"]
-    seq = previous_value(points, "driver", "ts", F.struct(*order), "_prev", order=order)
-    dt_s = seconds_between("ts", "_prev.ts")
-    dist = haversine_m(F.col("_prev.latitude"), F.col("_prev.longitude"), lat, lng)
-    return seq.withColumn("_dt_s", dt_s).withColumn("_dist_m", dist)
+    seq = previous_value(points, "driver", "ts", F.struct(*order, *also), "_prev", order=order)
+    dist = haversine_m(F.col("_prev.latitude"), F.col("_prev.longitude"), F.col("latitude"), F.col("longitude"))
+    return seq.withColumn("_dt_s", seconds_between("ts", "_prev.ts")).withColumn("_dist_m", dist)
 
 
 def speed_outliers_job(spark: SparkSession, tables_dir: str, max_speed: float = 70.0) -> DataFrame:
     """Consecutive pings of a driver implying more than ``max_speed`` m/s."""
-    seq = _movement_sequence(clean_pings(spark, tables_dir))
+    seq = movement_sequence(track_points(clean_pings(spark, tables_dir)))
     return (
         seq.where(F.col("_prev").isNotNull() & (F.col("_dt_s") > 0))
         .select("driver", "ts", F.col("_prev.ts").alias("prev_ts"), F.col("_dist_m").alias("distance_m"),
@@ -136,7 +140,7 @@ def speed_outliers_job(spark: SparkSession, tables_dir: str, max_speed: float =
 def driver_daily_distance_job(spark: SparkSession, tables_dir: str, max_speed: float = 70.0,
                               max_gap_s: float = 300.0) -> DataFrame:
     """Distance per driver and UTC day from plausible consecutive pings."""
-    seq = _movement_sequence(clean_pings(spark, tables_dir).where(in_report_window()))
+    seq = movement_sequence(track_points(clean_pings(spark, tables_dir).where(in_report_window())))
     counted = (
         F.col("_prev").isNotNull() & (utc_day("ts") == utc_day("_prev.ts"))
         & (F.col("_dt_s") > 0) & (F.col("_dt_s") <= max_gap_s)

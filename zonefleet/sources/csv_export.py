@@ -20,42 +20,60 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zonefleet.config import written_once
 from zonefleet.functions.timefmt import parse_utc_millis
 
 HEADER = "driver,timestamp,latitude,longitude"
 _NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+|NaN|Infinity)$"
 
+# One small row per file split is broadcast up to this many.
+MAX_BROADCAST_SPLITS = 500_000
+
 KEPT = "kept"
 SKIPPED = "skipped"
 
 
+def _name_under(path: Column, base: str) -> Column:
+    """A file's path below ``base``, or its own name when ``base`` is the file."""
+    below = re.escape(re.sub(r"^file:", "", base).rstrip("/"))
+    inner = F.regexp_extract(path, below + r"/(.*)$", 1)
+    return F.url_decode(F.when(inner == "", F.substring_index(path, "/", -1)).otherwise(inner))
+
+
 def file_lines(files: DataFrame, base: str) -> DataFrame:
     """Split whole files (``value`` text, ``_path`` URI) into lines:
     file_name (relative to ``base``), line_no (1-based), line."""
-    base = re.sub(r"^file:", "", base).rstrip("/")
     body = F.regexp_replace("value", r"\n$", "")
     lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
-    rel = F.url_decode(F.regexp_extract("_path", re.escape(base) + r"/(.*)$", 1))
-    return files.select(rel.alias("file_name"), F.posexplode(lines).alias("_pos", "line")).select(
+    return files.select(_name_under(F.col("_path"), base).alias("file_name"), F.posexplode(lines).alias("_pos", "line")).select(
         "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
     )
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every file under ``path``: file_name (relative to ``path``),
-    line_no (1-based) and line (without its line feed).
+    """Every line of the file ``path``, or of every file under it: file_name (relative
+    to ``path``), line_no (1-based) and line (without its line feed).
 
-    Each file is read whole by one task, which suits export files of bounded
-    size.  A missing path fails.
+    Large files are read in splits by several tasks.  A line's number is its place in its
+    split after the lines of the file's splits before it.  As Spark may cut files
+    differently when it reads them again, the lines are written once with their places.
+    A missing path fails.
     """
-    raw = (
-        spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-        .select("value", F.col("_metadata.file_path").alias("_path"))
-    )
-    return file_lines(raw, path)
+    split = ["_path", "_from"]
+    raw = written_once(
+        spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path).select(
+            F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_from"), F.monotonically_increasing_id().alias("_at")), "export-lines")
+    before = F.sum("_n").over(Window.partitionBy("_path").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1))
+    splits = written_once(
+        raw.groupBy(*split).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .select(*split, (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift")), "export-splits")
+    if splits.count() <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    return raw.join(splits, split).select(_name_under(F.col("_path"), path).alias("file_name"), (F.col("_at") + F.col("_shift")).alias("line_no"), "line")
 
 
 def _unquote(field: Column) -> Column:
@@ -63,6 +81,11 @@ def _unquote(field: Column) -> Column:
     return F.when(wrapped, F.substring(field, 2, F.length(field) - 2)).otherwise(field)
 
 
+def first_field(line: Column) -> Column:
+    """The first field of a line, well-formed or not."""
+    return _unquote(F.regexp_replace(F.substring_index(line, ",", 1), r"\r\z", ""))
+
+
 def parse_export_lines(lines: DataFrame, first_line_no: int | None = None) -> DataFrame:
     """Add the parse of each line: ``status`` ('kept', 'skipped' or a rejection
     reason) and the typed fields driver, ts, latitude, longitude (null unless kept).

@@ -7,6 +7,8 @@ session time zone; a null zone is an empty field and reads back as null.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -14,10 +16,8 @@ from pyspark.sql import types as T
 from zonefleet.schemas import SESSIONS, TIME_TEXT_FORMAT, reject_nested_columns
 
 _CSV_OPTIONS = {"header": "true", "timestampFormat": TIME_TEXT_FORMAT, "timeZone": "UTC",
-                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-# Nulls are written as nothing and empty text as "".  A null mark that no text holds
-# keeps the two apart when reading.
-_NULL_MARK = "\x01"
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                "escape": '"'}
 
 
 def append_csv(df: DataFrame, path: str) -> None:
@@ -26,34 +26,47 @@ def append_csv(df: DataFrame, path: str) -> None:
     df.write.mode("append").options(**_CSV_OPTIONS).csv(path)
 
 
-def read_csv_folder(spark: SparkSession, path: str,
+def read_csv_folder(spark: SparkSession, path: str | list[str],
                     schema: T.StructType = SESSIONS) -> DataFrame:
-    """Read a CSV folder written by ``append_csv``; header lines are skipped."""
+    """Read CSV folders written by ``append_csv``; header lines are skipped.
+
+    Any text comes back as it was, line breaks included.  Nulls are written as nothing and
+    empty text as ``""``; the reader tells them apart by a mark for nulls, which is drawn
+    anew for each read so that no stored text can equal it.
+    """
     return (
         spark.read.schema(schema).options(**_CSV_OPTIONS)
-        .options(mode="FAILFAST", nullValue=_NULL_MARK, emptyValue="")
+        .options(mode="FAILFAST", multiLine="true", nullValue=uuid.uuid4().hex, emptyValue="")
         .csv(path)
     )
 
 
+def _appended(spark: SparkSession, log: str) -> dict[str, str]:
+    """Sub-folder of every run in the log."""
+    try:
+        return {r.run_id: r.part for r in spark.read.schema("run_id string, part string").parquet(log).collect()}
+    except AnalysisException:  # no log yet
+        return {}
+
+
 def append_runs(runs: dict[str, DataFrame], folder: str, log: str) -> None:
-    """Append each run's rows to the CSV ``folder`` once.
+    """Append each run's rows to the CSV ``folder`` exactly once.
 
-    ``log`` is a small table of run ids already appended: after each append the
-    run is recorded, and runs already recorded are skipped, so a job restarted
-    after a stop appends every run exactly once.  (A stop between an append and
-    its log entry can repeat that one run; the append itself is atomic.)
+    A run goes to a new sub-folder, and one entry in the table ``log`` then makes it part
+    of the results.  A job that stops before the entry leaves a sub-folder that
+    ``read_runs`` never looks at, and appends that run again when restarted; runs with an
+    entry are skipped.
     """
-    spark = next(iter(runs.values())).sparkSession if runs else None
-    if spark is None:
-        return
-    done: set[str] = set()
-    try:
-        done = {r.run_id for r in spark.read.parquet(log).collect()}
-    except AnalysisException:
-        done = set()
+    done = _appended(next(iter(runs.values())).sparkSession, log) if runs else {}
     for run_id, rows in runs.items():
         if run_id in done:
             continue
-        append_csv(rows, folder)
-        spark.createDataFrame([(run_id,)], "run_id string").write.mode("append").parquet(log)
+        part = f"run-{uuid.uuid4().hex}"
+        append_csv(rows, f"{folder}/{part}")
+        rows.sparkSession.createDataFrame([(run_id, part)], "run_id string, part string").coalesce(1).write.mode("append").parquet(log)
+
+
+def read_runs(spark: SparkSession, folder: str, log: str, schema: T.StructType = SESSIONS) -> DataFrame:
+    """The rows of every run that the log lists."""
+    parts = [f"{folder}/{part}" for part in _appended(spark, log).values()]
+    return read_csv_folder(spark, parts, schema) if parts else spark.createDataFrame([], schema)

@@ -76,18 +76,33 @@ def flatten_zone_documents(parsed: DataFrame, keep: list[str] | None = None) ->
     )
 
 
-def read_zone_document(spark: SparkSession, path: str) -> DataFrame:
-    """Read one JSON zone document file as a zone table (zone_pos, id_zone, polygon).
+def read_zone_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Read a JSON zone document, or all below a folder, as one zone table (zone_pos, id_zone, polygon).
 
-    Fails -- with one small job, before any ping is read -- when the file is
-    missing, empty, malformed or holds an invalid zone.
+    Zones are numbered in the order of their documents' paths, then within the document.
+    Fails -- with one small job, before any ping is read -- when the path is missing or
+    empty, or when a document is malformed or holds an invalid zone.
     """
-    docs = spark.read.text(path, wholetext=True).withColumnRenamed("value", "content")
+    docs = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("_path"), F.col("value").alias("content"))
     parsed = parse_zone_documents(docs)
-    checked = parsed.select("valid").collect()
-    if not checked or not all(r.valid for r in checked):
-        raise ZoneDocumentError(f"invalid zone document: {path}")
-    return flatten_zone_documents(parsed, keep=[]).select("zone_pos", "id_zone", "polygon")
+    checked = parsed.select("_path", "valid").collect()
+    bad = [r["_path"] for r in checked if not r.valid]
+    if bad or not checked:
+        raise ZoneDocumentError(f"invalid zone documents: {bad[:10] or path}")
+    before = Window.orderBy("_path").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = parsed.withColumn("_before", F.coalesce(F.sum("zone_count").over(before), F.lit(0)))
+    return flatten_zone_documents(numbered, keep=["_before"]).select(
+        (F.col("_before") + F.col("zone_pos")).alias("zone_pos"), "id_zone", "polygon")
+
+
+def read_zones(spark: SparkSession, path: str) -> DataFrame:
+    """A zone table from ``path``: Parquet files, told by their first bytes, or else JSON documents."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    head = files.select(F.substring("content", 1, 4)).first()
+    if head is not None and bytes(head[0]) == b"PAR1":
+        return spark.read.parquet(path)
+    return read_zone_documents(spark, path)
 
 
 def valid_city_documents(zone_files: DataFrame) -> DataFrame:
@@ -95,18 +110,11 @@ def valid_city_documents(zone_files: DataFrame) -> DataFrame:
     return parse_zone_documents(zone_files).where(F.col("valid") & F.col("city").isNotNull())
 
 
-def publish_zone_set(zone_files: DataFrame) -> DataFrame:
-    """Current zones per city: the zones of each city's latest valid document
-    (by uploaded_at, ties to the greatest file_name).
-
-    Columns: city, file_name, zone_pos, id_zone, polygon.
-    """
-    docs = valid_city_documents(zone_files)
-    latest = docs.groupBy("city").agg(
-        F.max(F.struct("uploaded_at", "file_name")).alias("_latest")
-    ).select("city", F.col("_latest.file_name").alias("file_name"))
-    current = docs.join(latest, ["city", "file_name"], "left_semi")
-    return flatten_zone_documents(current, keep=["city", "file_name"])
+def latest_city_documents(parsed: DataFrame) -> DataFrame:
+    """Each city's latest valid document (by uploaded_at, ties to the greatest file_name)."""
+    docs = parsed.where(F.col("valid") & F.col("city").isNotNull())
+    latest = docs.groupBy("city").agg(F.max(F.struct("uploaded_at", "file_name")).alias("_latest")).select("city", "_latest.file_name")
+    return docs.join(latest, ["city", "file_name"], "left_semi")
 
 
 def zone_set_changes(zone_files: DataFrame) -> DataFrame:
