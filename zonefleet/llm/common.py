@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zonefleet.config import new_run_dir
 
@@ -21,6 +24,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_fields(df: DataFrame, columns: Sequence[str], more: str) -> T.StructType:
+    """The schema of some columns of ``df`` and of further ones given as DDL."""
+    return T.StructType([*df.select(*columns).schema.fields, *T.StructType.fromDDL(more).fields])
+
+
+def named(column: str) -> Column:
+    """The column of that exact name, dots included."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
 def group_text(column: str) -> Column:
     """A non-null text that stands for ``column``, null included, in equi-joins and grouping."""
     return F.coalesce(F.concat(F.lit("="), F.col(column)), F.lit("null"))

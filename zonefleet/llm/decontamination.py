@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonefleet.llm.common import stored
+from zonefleet.llm.common import named, stored, with_fields
 from zonefleet.llm.windows import _byte_values, byte_view, chunks, run_hashes
 
 SHARD_BYTES = 1 << 22
@@ -208,17 +208,16 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10, keep:
     travels with the tasks, in blocks of bounded size that each take a pass over the documents.
     """
     keep = docs.columns if keep is None else keep
-    held = [] if text in keep else [F.col(f"`{text}`").alias("text")]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), F.array().cast(MATCHES).alias("before"), *held)
-    told = items.select(F.col(f"`{item_id}`").cast("string").alias("id"), F.col(f"`{item_text}`").alias("text")).where(F.col("text").isNotNull())
+    held = [] if text in keep else [named(text).alias("text")]
+    rows = docs.select(F.struct(*map(named, keep)).alias("doc"), F.array().cast(MATCHES).alias("before"), *held)
+    told = items.select(named(item_id).cast("string").alias("id"), named(item_text).alias("text")).where(F.col("text").isNotNull())
     blocks = max(1, -(-(told.select(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES))
-    schema = f"doc {rows.schema['doc'].dataType.simpleString()}, before {MATCHES}, n_words long, found {MATCHES}"
-    with_text = schema.replace(", n_words", ", text string, n_words", 1) if held else schema
+    found_here = f"n_words long, found {MATCHES}"
     for block in range(blocks):
         some = told.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
         passages = Passages.of([tuple(r) for r in some], window)
         onward = block < blocks - 1
-        found = rows.mapInArrow(_search(passages, text, onward), with_text if onward else schema).withColumn("before", F.concat("before", "found"))
+        found = rows.mapInArrow(_search(passages, text, onward), with_fields(rows, rows.columns if onward else ["doc", "before"], found_here)).withColumn("before", F.concat("before", "found"))
         if onward:
             rows = stored(found.drop("n_words", "found"), "benchmark-matches")
     return found.select("doc", "n_words", _covered(F.col("before")).alias("n_hit"), F.col("before").alias("matches"))

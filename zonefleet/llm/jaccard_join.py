@@ -19,7 +19,7 @@ two alike about once in 100,000 documents; sizes come from 44 bits.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -174,13 +174,14 @@ def _sign(buckets: int):
 
 
 def _group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Classes with one signature, each list of classes once per bucket."""
-    held: dict[int, list] = {}
-    for batch in batches:
-        for bucket, signature, classes in zip(*(c.to_pylist() for c in batch.columns)):
-            held.setdefault(bucket, []).append((np.frombuffer(signature, "u4"), np.frombuffer(classes, "i8")))
-    for bucket in list(held):
-        signature, classes = (np.concatenate(x) for x in zip(*held.pop(bucket)))
+    """Classes with one signature, each list of classes once per bucket.  Rows come sorted by bucket."""
+    def rows():
+        for batch in batches:
+            for bucket, signature, classes in zip(*batch.columns):
+                yield bucket.as_py(), np.frombuffer(signature.as_buffer(), "u4"), np.frombuffer(classes.as_buffer(), "i8")
+
+    for _, held in groupby(rows(), key=lambda r: r[0]):
+        _, signature, classes = (np.concatenate(x) if i else x for i, x in enumerate(zip(*held)))
         order = np.lexsort((classes, signature))
         signature, classes = signature[order], classes[order]
         new = np.ones(len(order), bool)
@@ -294,7 +295,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     sets = stored(docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(_sets, SETS), "jaccard-sets")
     buckets = max(16, docs.count() * BUCKETS_PER_MILLION // 1_000_000)
     signed = sets.where(F.col("shingles").isNotNull()).select("class", "shingles").mapInArrow(_sign(buckets), "bucket int, signatures binary, classes binary")
-    groups = stored(signed.repartition("bucket").mapInArrow(_group, "classes array<long>, times long").withColumn("group", F.monotonically_increasing_id()), "jaccard-groups")
+    groups = stored(signed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_group, "classes array<long>, times long").withColumn("group", F.monotonically_increasing_id()), "jaccard-groups")
 
     # A class that shares too few signatures with all others together is similar to none.
     member = groups.select("group", "times", F.explode("classes").alias("class"))

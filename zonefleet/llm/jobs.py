@@ -73,9 +73,9 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's language, learnt from the labelled documents outside the held-out fold."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    held = language.held_out("doc_id")
-    sample = language.labelled_sample(docs.where(~held))
-    return language.identify_language(docs, sample).select("doc_id", held.alias("held_out"), "lang_pred", "score")
+    sample = language.labelled_sample(docs.where(~language.held_out("doc_id")))
+    return language.identify_language(docs, sample).select(
+        "doc.doc_id", language.held_out("doc.doc_id").alias("held_out"), "lang_pred", "score")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

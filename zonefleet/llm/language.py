@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import functools
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonefleet.llm.common import named, with_fields
+
 SAMPLE_DOCS = 64
 SAMPLE_CHARS = 30_000
 FREQUENT = 63  # symbols with a column in the tables; moves on others are searched for
@@ -146,7 +148,8 @@ def count_phrases(symbols: np.ndarray, ends: np.ndarray, tables: list[Moves]) ->
     return np.stack([np.bincount(owner, weights=p, minlength=len(ends)) for p in phrases], axis=1)
 
 
-def _predict(sample: dict[str, str], text_at: int):
+def _predict(sample: dict[str, str], text: str):
+    """Add _lang and _score to ``doc``, from the column ``text`` or the field of ``doc`` with that name."""
     frozen = tuple(sorted(sample.items()))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,9 +158,9 @@ def _predict(sample: dict[str, str], text_at: int):
         for batch in batches:
             best, score = [], []
             texts, held = [], 0
-            column = batch.column(text_at)
-            for i in range(len(column)):
-                texts.append((column[i].as_py() or "").lower())
+            column = batch.column("text") if "text" in batch.schema.names else batch.column("doc").field(text)
+            for i, lettered in enumerate(batch.column("lettered").to_pylist()):
+                texts.append(column[i].as_py().lower() if lettered else "")
                 held += len(texts[-1])
                 if held >= CHUNK or i == len(column) - 1:
                     symbols = number[np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")]
@@ -166,29 +169,29 @@ def _predict(sample: dict[str, str], text_at: int):
                     best.extend(names[win])
                     score.extend(1 / np.exp2(-np.minimum(cost - cost.min(axis=1, keepdims=True), 1000)).sum(axis=1))
                     texts, held = [], 0
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(best, pa.string()), pa.array(score, pa.float64())],
-                                             names=[*batch.schema.names, "_lang", "_score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("lettered"), pa.array(best, pa.string()), pa.array(score, pa.float64())],
+                                             names=["doc", "lettered", "_lang", "_score"])
 
     return predict
 
 
-def identify_language(docs: DataFrame, sample: dict[str, str], text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """``keep`` columns of every row with ``lang_pred`` and ``score`` (0 to 1).
+def identify_language(docs: DataFrame, sample: dict[str, str], text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Every row's columns ``keep`` in a struct ``doc``, with ``lang_pred`` and ``score`` (0 to 1).
 
     ``sample`` maps each language to labelled text.  Texts that are null or have no
     letter, and all texts if the sample is empty, get ``und`` and score 0.  The score
     is the winner's share of probability if each parse's length in bits is taken as
-    minus the logarithm of one.  Equal parses go to the smaller language code.
+    minus the logarithm of one.  Equal parses go to the smaller language code.  Texts are
+    parsed whole, however long; repeated rows are told each by itself.
     """
-    lettered = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(*[F.col(f"`{c}`") for c in keep], F.when(lettered, F.col(text)).alias("_text"))
+    lettered = F.coalesce(named(text).rlike(r"\p{L}"), F.lit(False))
+    held = [] if text in keep else [named(text).alias("text")]
+    rows = docs.select(F.struct(*map(named, keep)).alias("doc"), lettered.alias("lettered"), *held)
     if not sample:
-        return rows.select(*keep, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
-    found = rows.mapInArrow(_predict(sample, len(keep)), f"{schema}, _lang string, _score double")
-    sure = F.col("_text").isNotNull()
-    return found.select(*keep, F.when(sure, F.col("_lang")).otherwise("und").alias("lang_pred"),
-                        F.when(sure, F.col("_score")).otherwise(0.0).alias("score"))
+        return rows.select("doc", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+    found = rows.mapInArrow(_predict(sample, text), with_fields(rows, ["doc", "lettered"], "_lang string, _score double"))
+    return found.select("doc", F.when(F.col("lettered"), F.col("_lang")).otherwise("und").alias("lang_pred"),
+                        F.when(F.col("lettered"), F.col("_score")).otherwise(0.0).alias("score"))
 
 
 def held_out(doc_id: str, folds: int = 4, fold: int = 2) -> Column:

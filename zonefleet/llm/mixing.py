@@ -106,7 +106,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, doc_id: str =
         .select("_src", F.col("c.key").alias("closing_key"))
     )
     decisions = stored(plan.join(closing, "_src", "left"), "mix-decisions")
-    extra = _taken() | F.coalesce(F.col("key") == F.col("closing_key"), F.lit(False))
+    extra = (F.col("size") > 0) & (_taken() | F.coalesce(F.col("key") == F.col("closing_key"), F.lit(False)))
     return sized.join(decisions, "_src").select(
         "doc", "size", "source_size", "target", (F.col("epochs") + extra.cast("int")).alias("copies"))
 

@@ -12,17 +12,20 @@ import base64
 import functools
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES_PER_GROUP = 8192
+LONG_SPACE = 50_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -35,6 +38,19 @@ def load_ranks(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+@functools.lru_cache(maxsize=2)
+def _whole_tokenizer(path: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
+def token_ids(ranks: str, text: str) -> list[int]:
+    """The ids of a text.  The faster tokenizer can't match very long runs of white space, so
+    texts with one go to the slower, which gives the same ids."""
+    if len(text) > LONG_SPACE and re.search(r"\s{%d}" % LONG_SPACE, text):
+        return _whole_tokenizer(ranks).encode(text, add_special_tokens=False).ids
+    return load_ranks(ranks).encode(text, allowed_special="all")
+
+
 def cut_points(length: int, size: int) -> list[int]:
     """Where the pieces of a document start: full pieces, after a shorter first one if need be."""
     return [0, *range(length % size or size, length, size)]
@@ -89,11 +105,11 @@ def _cut(ranks: str, size: int, end_id: int, groups: int):
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "group"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, dealt = functools.partial(load_ranks(ranks).encode, allowed_special="all"), None
+        dealt = None
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*token_ids(ranks, text.as_py() or ""), end_id], "<u4")
                 starts = cut_points(len(ids), size)
                 for i, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                     crc = zlib.crc32(ids[a:b].tobytes())
@@ -120,12 +136,15 @@ def pack_documents(docs: DataFrame, ranks: str, size: int = 1024, end_id: int =
     A document is its text's ids (null or empty text: none) and ``end_id``.  One row
     per piece: doc_id, piece, start (ids of the document before it), length,
     ids_crc32 (of its little-endian unsigned 32-bit ids), sequence_id and offset.
+    White space counts like any text, and repeated rows are packed each by itself.
     Pieces are dealt evenly into groups of some thousands, whatever their document,
     and each group is packed by itself; that leaves at most one sequence per group
     poorly filled.  ``ranks`` is a .tiktoken file that every executor can open, with the
     tokenizer's .json file beside it; the tokens added there are found in texts too.
     """
-    groups = max(1, -(-docs.count() // PIECES_PER_GROUP))
+    # A token has four bytes or so: about one piece a document, and one more for each full sequence.
+    held = docs.agg(F.count(F.lit(1)).alias("docs"), F.sum(F.octet_length(F.col(text))).alias("bytes")).first()
+    groups = max(1, -(-(held.docs + (held.bytes or 0) // (4 * size)) // PIECES_PER_GROUP))
     columns = "doc_id long, piece long, start long, length long, ids_crc32 long"
     pieces = docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(_cut(ranks, size, end_id, groups), columns + ", group long")
     return pieces.groupBy("group").applyInArrow(_fill(size), columns + ", sequence_id long, offset long")

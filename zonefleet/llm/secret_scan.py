@@ -55,7 +55,7 @@ KEY_BLOCK = Rule("private_key", 2, r"""(?x)
               | [A-Za-z0-9+/]++={0,2}(?=["',]*[\x20\t]*(?:[\r\n]|\\[nr]|\Z)) ) )*+ )""", hints=("private key-----",))
 RULES = (*BASE_RULES, KEY_BLOCK)
 
-SPANS = "array<struct<start:int,kind_rank:int,end:int,kind:string>>"
+SPANS = "array<struct<start:int,kind_rank:int,end:int,kind:string,rule:string>>"
 LEDGER = f"digest binary, rules array<string>, spans {SPANS}"
 
 
@@ -69,13 +69,13 @@ def find_spans(text: str, rules: Sequence[tuple[int, Rule, re.Pattern]]) -> list
                 continue
         for m in pattern.finditer(text):
             if m.end(rule.group) - m.start(rule.group) >= rule.min_length:
-                found.append({"start": m.start(), "kind_rank": rank, "end": m.end(), "kind": rule.kind})
+                found.append({"start": m.start(), "kind_rank": rank, "end": m.end(), "kind": rule.kind, "rule": rule.name})
     return sorted(found, key=lambda s: (s["start"], s["kind_rank"]))
 
 
 def _scanner(rules: Sequence[Rule]):
     """Scan (digest, text, known) rows with the rules not yet in ``known``."""
-    span = pa.struct([("start", pa.int32()), ("kind_rank", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
+    span = pa.struct([("start", pa.int32()), ("kind_rank", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("rule", pa.string())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compiled = [(i, r, re.compile(r.pattern)) for i, r in enumerate(rules)]
@@ -121,13 +121,13 @@ def join_findings(versions: DataFrame, ledger: DataFrame, keep: Sequence[str], t
     """Every row of ``versions``, its columns ``keep`` in a struct ``doc``, with ``spans``.
 
     ``spans`` lists what the current ``rules`` found in the row's text, by start and
-    then rule order; offsets are code points, ends exclusive.  Null and empty texts
-    have none.
+    then rule order; offsets are code points, ends exclusive.  Findings of other rules and
+    of earlier versions of a rule are left out.  Null and empty texts have none; repeated
+    rows each get theirs; a text is scanned as a whole, however long.
     """
     current = [r.name for r in rules]
     found = (
-        ledger.where(F.size("spans") > 0).select("digest", F.explode("spans").alias("s"), "rules")
-        .where(F.arrays_overlap("rules", F.array(*map(F.lit, current))))
+        ledger.where(F.size("spans") > 0).select("digest", F.explode("spans").alias("s")).where(F.col("s.rule").isin(current))
         .groupBy("digest").agg(F.array_sort(F.collect_set("s")).alias("spans"))
     )
     rows = versions.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), text_digest(text).alias("digest"))
