@@ -1,7 +1,9 @@
 """The corpus pipeline: from raw documents to packed training sequences.
 
 Every stage takes (spark, docs, tables_dir) and returns the documents it keeps, with
-their columns; the last returns the packing plan.  ``run`` writes each stage's result
+their columns, whatever these are named beside doc_id, text, lang and source; the last
+returns the packing plan.  Null and empty texts count as in each operator: the first stage
+drops them, as they have no language.  ``run`` writes each stage's result
 to the shared work folder and hands it to the next.
 """
 
@@ -11,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonefleet.llm import jaccard_join, language, mixing, packing, secret_scan
-from zonefleet.llm.common import stored
+from zonefleet.llm.common import named, stored
 from zonefleet.llm.jobs import tokenizer_ranks
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language can be told; those without a letter go."""
     sample = language.labelled_sample(docs.select("doc_id", "text", "lang"))
-    told = language.identify_language(docs, sample, keep=tuple(docs.columns))
-    return (told.where("lang_pred != 'und'") if sample else told).select(*docs.columns)
+    told = language.identify_language(docs, sample, keep=docs.columns)
+    return (told.where("lang_pred != 'und'") if sample else told).select("doc.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -28,19 +30,20 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     Rows are numbered, so repeated and missing ids do no harm.  The numbers are written
     with the rows: another scan of the same files may split them otherwise.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-numbered")
-    groups = jaccard_join.similar_documents(rows.select("_row", "text"), doc_id="_row")
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows = stored(docs.select(F.struct(*map(named, docs.columns)).alias("doc"), F.monotonically_increasing_id().alias("row")), "corpus-numbered")
+    groups = jaccard_join.similar_documents(rows.select("row", "doc.text"), doc_id="row")
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, each secret in their texts replaced by a mark."""
     found = secret_scan.join_findings(docs, secret_scan.scan_new_blobs(docs), keep=docs.columns)
     text = F.when(F.size("spans") > 0, secret_scan.redact(F.col("doc.text"), F.col("spans"))).otherwise(F.col("doc.text"))
-    clean = found.select("doc.*", text.alias("_clean"))
-    return clean.select(*[
-        F.col("_clean").alias("text") if c == "text" else F.length("_clean").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
+    # A generator keeps the text from being redacted again for its length.
+    clean = found.select("doc", F.explode(F.array(text)).alias("clean"))
+    new = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
+    return clean.select(*[new.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
