@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zonefleet.config import written_once
 from zonefleet.functions.geometry import strictly_inside
 from zonefleet.operators.ranking import top_sessions_per_zone
 from zonefleet.operators.sessions import anchored_sessions
@@ -25,8 +26,8 @@ def document_index(parsed: DataFrame) -> ZoneIndex | None:
     """An index over the zones of all valid documents, or None without any."""
     before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     docs = parsed.where("valid").withColumn("_before", F.coalesce(F.sum("zone_count").over(before), F.lit(0)))
-    zones = flatten_zone_documents(docs, keep=["file_name", "_before"]).select(
-        "file_name", (F.col("_before") + F.col("zone_pos")).alias("zone_pos"), "id_zone", "polygon")
+    zones = written_once(flatten_zone_documents(docs, keep=["file_name", "_before"]).select(
+        "file_name", (F.col("_before") + F.col("zone_pos")).alias("zone_pos"), "id_zone", "polygon"), "document-zones")
     return None if zones.isEmpty() else build_zone_index(zones, payload=("file_name",))
 
 
