@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def returning_memory(kernel):
+    """``kernel``, a function for mapInArrow, that hands freed memory back to the system when a task ends.
+
+    Python workers live on into later stages, where what they hold on to would add to
+    what the executor needs.
+    """
+    def run(batches):
+        yield from kernel(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+        if trim:
+            trim(0)
+
+    return run
+
+
 def with_fields(df: DataFrame, columns: Sequence[str], more: str) -> T.StructType:
     """The schema of some columns of ``df`` and of further ones given as DDL."""
     return T.StructType([*df.select(*columns).schema.fields, *T.StructType.fromDDL(more).fields])

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonefleet.llm.common import stored
+from zonefleet.llm.common import returning_memory, stored
 from zonefleet.llm.windows import _byte_values, byte_view, chunks, mix, run_hashes, words
 from zonefleet.operators.graph import connected_components, undirected
 
@@ -216,17 +216,17 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
     column, owner = (np.cumsum(common) - 1)[value[common[value]]], owner[common[value]]
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
-    shared = np.zeros((len(sets), len(sets)), "f4")
-    tiles = [slice(top, top + TILE) for top in range(0, len(sets), TILE)]
-    for low in range(0, common.sum(), 2048):
-        a, b = np.searchsorted(column, [low, low + 2048])
-        has = np.zeros((len(sets), 2048), "f4")
-        has[owner[a:b], column[a:b] - low] = 1
-        for rows in tiles:
-            shared[rows] += has[rows] @ has.T
-    similar = np.empty(shared.shape, bool)
-    for rows in tiles:
-        both = shared[rows].astype("f8")
+    similar = np.empty((len(sets), len(sets)), bool)
+    has = np.empty((len(sets), 1024), "f4")
+    for top in range(0, len(sets), TILE):
+        rows = slice(top, top + TILE)
+        both = np.zeros((len(size[rows]), len(sets)), "f4")
+        for low in range(0, common.sum(), has.shape[1]):
+            a, b = np.searchsorted(column, [low, low + has.shape[1]])
+            has[:] = 0
+            has[owner[a:b], column[a:b] - low] = 1
+            both += has[rows] @ has.T
+        both = both.astype("f8")
         similar[rows] = 100 * both >= 80 * (size[rows, None] + size - both)
     label = np.full(len(sets), -1)
     for first in range(len(sets)):
@@ -292,10 +292,10 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     shorter text is one shingle), ``component_id`` is the smallest document id that
     links reach.  Texts that are null or have no word have size 0 and stay alone.
     """
-    sets = stored(docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(_sets, SETS), "jaccard-sets")
+    sets = stored(docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(returning_memory(_sets), SETS), "jaccard-sets")
     buckets = max(16, docs.count() * BUCKETS_PER_MILLION // 1_000_000)
-    signed = sets.where(F.col("shingles").isNotNull()).select("class", "shingles").mapInArrow(_sign(buckets), "bucket int, signatures binary, classes binary")
-    groups = stored(signed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_group, "classes array<long>, times long").withColumn("group", F.monotonically_increasing_id()), "jaccard-groups")
+    signed = sets.where(F.col("shingles").isNotNull()).select("class", "shingles").mapInArrow(returning_memory(_sign(buckets)), "bucket int, signatures binary, classes binary")
+    groups = stored(signed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(returning_memory(_group), "classes array<long>, times long").withColumn("group", F.monotonically_increasing_id()), "jaccard-groups")
 
     # A class that shares too few signatures with all others together is similar to none.
     member = groups.select("group", "times", F.explode("classes").alias("class"))
