@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from zonefleet.operators import _polygons
-from zonefleet.operators.spatial import build_zone_index
+from zonefleet.operators.nearest import nearest_zones
+from zonefleet.operators.spatial import assign_zones, build_zone_index
 from zonefleet.operators.zone_geometry import adjacent_pairs, overlap_pairs
 
 ZONE_SCHEMA = "zone_pos bigint, id_zone bigint, city string, zone_name string, polygon array<struct<lat:double,lng:double>>"
@@ -56,31 +56,28 @@ def test_intersection_area_helper_is_exact_on_touching_rings():
     assert _polygons.intersection_area(a, a) == 1.0
 
 
-def test_nearest_zone_batches_prefers_smallest_position_on_ties():
-    import pandas as pd
-
-    edges = [((0, 0), (1, 0)), ((1, 0), (1, 1)), ((4, 0), (5, 0))]
-    frame = pd.DataFrame({"driver": ["p", "q"], "latitude": [-1.0, 0.5], "longitude": [2.5, 1.5]})
-    out = next(_polygons.nearest_zone_batches(
-        iter([frame]), [7, 9], [70, 90],
-        [e[0][0] for e in edges], [e[0][1] for e in edges], [e[1][0] for e in edges], [e[1][1] for e in edges],
-        [0, 0, 1]))
-    p, q = out.iloc[0], out.iloc[1]
-    assert math.isclose(p.distance_deg, math.hypot(1.5, 1.0)) and p.zone_pos == 7
-    assert math.isclose(q.distance_deg, 0.5) and q.id_zone == 70
-
-
-def test_nearest_zone_is_the_same_over_several_blocks_of_edges():
+def test_nearest_zone_of_points_near_and_far(spark):
     rng = np.random.default_rng(5)
-    x1, y1, x2, y2 = rng.integers(0, 50, (4, 3 * _polygons.EDGE_BLOCK + 7)).astype(float)
-    owner = np.sort(rng.integers(0, 40, len(x1)))
-    points = pd.DataFrame({"longitude": rng.uniform(0, 50, 60), "latitude": rng.uniform(0, 50, 60)})
-    out = next(_polygons.nearest_zone_batches([points], list(range(40)), list(range(100, 140)), x1, y1, x2, y2, owner))
-    for row in out.itertuples():
-        far = []
-        for a, b, c, d in zip(x1, y1, x2, y2):
-            long2 = (c - a) ** 2 + (d - b) ** 2
-            t = min(1.0, max(0.0, ((row.longitude - a) * (c - a) + (row.latitude - b) * (d - b)) / long2)) if long2 else 0.0
-            far.append(math.hypot(row.longitude - a - t * (c - a), row.latitude - b - t * (d - b)))
-        assert math.isclose(row.distance_deg, min(far), abs_tol=1e-12)
-        assert row.zone_pos == owner[int(np.argmin(far))] and row.id_zone == row.zone_pos + 100
+    rings = [ring((0, 0), (1, 0), (1, 1), (0, 1)), ring((1, 0), (2, 0), (2, 1), (1, 1)), ring((30, 0), (60, 30), (30, 1))]
+    for x, y, size in np.column_stack([rng.uniform(-40, 40, (30, 2)), rng.uniform(0.05, 2, 30)]):
+        rings.append(ring((x, y), (x + size, y + size / 3), (x + size / 2, y + size)))
+    zones = [(i, 100 + i, r) for i, r in enumerate(rings)]
+    index = build_zone_index(spark.createDataFrame(zones, "zone_pos long, id_zone long, polygon array<struct<lat:double,lng:double>>"))
+    places = [*map(tuple, rng.uniform(-60, 60, (150, 2))), (1.0, -0.01), (1.0, 1.0), (1.0, 0.5), (59.0, 1.0), (999.0, 12.0), (-1e300, 5.0), (0.0, 1e18)]
+    points = spark.createDataFrame([(i, float(y), float(x)) for i, (x, y) in enumerate(places)], "n int, latitude double, longitude double")
+    outside = assign_zones(points, index).where("id_zone is null").drop("id_zone")
+    rows = nearest_zones(outside, index).collect()
+    assert len(rows) == outside.count() > 100
+    for r in rows:
+        best = min((math.hypot(*_to_segment(r.longitude, r.latitude, a, b)), i) for i, polygon in enumerate(rings) for a, b in zip(polygon, polygon[1:]))
+        assert math.isclose(r.distance_deg, best[0], rel_tol=1e-9, abs_tol=1e-12)
+        if abs(r.longitude) < 1e3 and abs(r.latitude) < 1e3:
+            assert (r.zone_pos, r.id_zone) == (best[1], 100 + best[1])
+    shared = {places[r.n]: (r.zone_pos, r.distance_deg) for r in rows}
+    assert shared[1.0, 0.5] == (0, 0.0) and shared[1.0, 1.0] == (0, 0.0) and shared[1.0, -0.01] == (0, 0.01)
+
+
+def _to_segment(x, y, a, b):
+    dx, dy = b["lng"] - a["lng"], b["lat"] - a["lat"]
+    t = min(1.0, max(0.0, ((x - a["lng"]) * dx + (y - a["lat"]) * dy) / (dx * dx + dy * dy)))
+    return (x - b["lng"], y - b["lat"]) if t == 1 else (x - a["lng"] - t * dx, y - a["lat"] - t * dy)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 from collections import deque
 from fractions import Fraction
 
@@ -11,6 +12,8 @@ import pandas as pd
 import pytest
 
 from tests.conftest import tables
+from zonefleet.operators import graph
+from zonefleet.operators.graph import connected_components, undirected
 from zonefleet.plans import zone_graph_jobs, zone_reports
 
 FOLDER = "sf0.01"
@@ -111,3 +114,16 @@ def test_pagerank_matches_power_iteration(spark):
     assert set(got) == set(ids)
     for z in ids:
         assert got[z] == pytest.approx(rank[idx[z]], rel=1e-6, abs=1e-12)
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    rounds, cut = [], graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: rounds.append(1) or cut(df))
+    names = list(range(10_000))
+    random.Random(4).shuffle(names)
+    chain = [(a, b) for a, b in zip(names[:9000], names[1:9000])]  # the last thousand stay alone
+    edges = undirected(spark.createDataFrame(chain, "a long, b long"), "a", "b").cache()
+    labels = connected_components(spark.range(10_000).withColumnRenamed("id", "n"), "n", edges)
+    low = min(names[:9000])
+    assert {r.node: r.component for r in labels.collect()} == {n: low if i < 9000 else n for i, n in enumerate(names)}
+    assert len(rounds) <= 20

@@ -167,7 +167,6 @@ def haversine_m(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Colum
 def point_segment_distance(x: Column, y: Column, x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     """Euclidean distance from (x, y) to the closed segment from (x1, y1) to (x2, y2)."""
     dx, dy = x2 - x1, y2 - y1
-    length = dx * dx + dy * dy
-    along = F.when(length > 0, ((x - x1) * dx + (y - y1) * dy) / length).otherwise(F.lit(0.0))
-    along = F.least(F.lit(1.0), F.greatest(F.lit(0.0), along))
-    return F.hypot(x - x1 - along * dx, y - y1 - along * dy)
+    along, length = (x - x1) * dx + (y - y1) * dy, dx * dx + dy * dy
+    return (F.when(along <= 0, F.hypot(x - x1, y - y1)).when(along >= length, F.hypot(x - x2, y - y2))
+            .otherwise(F.abs(dx * (y - y1) - dy * (x - x1)) / F.sqrt(length)))

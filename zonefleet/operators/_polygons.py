@@ -15,7 +15,6 @@ from fractions import Fraction
 
 import pandas as pd
 
-EDGE_BLOCK = 256
 
 
 def _ring(points) -> list[tuple[Fraction, Fraction]]:
@@ -117,38 +116,3 @@ def overlap_areas(frames):
             "id_zone_b": pdf["id_zone_b"].astype("int64"),
             "overlap_area": pd.Series(areas, dtype="float64"),
         })
-
-
-def nearest_zone_batches(frames, zone_pos, id_zone, x1, y1, x2, y2, owner):
-    """mapInPandas body: for each point the nearest zone ring (planar distance to
-    its edges; ties to the smallest zone_pos).
-
-    ``x1..y2`` are flat arrays of all zone edges and ``owner`` the index of each
-    edge's zone in ``zone_pos``/``id_zone`` (sorted by zone_pos).
-    """
-    import numpy as np
-
-    x1, y1, x2, y2 = (np.asarray(a, dtype=np.float64) for a in (x1, y1, x2, y2))
-    owner = np.asarray(owner, dtype=np.int64)
-    dx, dy = x2 - x1, y2 - y1
-    len2 = dx * dx + dy * dy
-    scale = np.where(len2 > 0, len2, 1.0)
-    for pdf in frames:
-        px = pdf["longitude"].to_numpy(dtype=np.float64)
-        py = pdf["latitude"].to_numpy(dtype=np.float64)
-        least = np.full(len(pdf), np.inf)
-        best = np.zeros(len(pdf), dtype=np.int64)
-        # Memory stays at a few numbers a point and a fixed block of edges, however many edges there are.
-        for low in range(0, len(owner), EDGE_BLOCK):
-            e = slice(low, low + EDGE_BLOCK)
-            t = np.clip(((px[:, None] - x1[e]) * dx[e] + (py[:, None] - y1[e]) * dy[e]) / scale[e], 0.0, 1.0)
-            d = np.hypot(px[:, None] - (x1[e] + t * dx[e]), py[:, None] - (y1[e] + t * dy[e]))
-            at = d.argmin(axis=1)  # the first of equals, so the smallest zone_pos
-            found = d[np.arange(len(pdf)), at]
-            nearer = found < least
-            least[nearer], best[nearer] = found[nearer], owner[e][at[nearer]]
-        out = pdf.copy()
-        out["zone_pos"] = np.asarray(zone_pos, dtype=np.int64)[best]
-        out["id_zone"] = np.asarray(id_zone, dtype=np.int64)[best]
-        out["distance_deg"] = least
-        yield out

@@ -3,24 +3,20 @@ between zones, and on zone assignment variants (nearest zone, zone versions)."""
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from zonefleet.config import cut_lineage
 from zonefleet.functions.geometry import is_finite, strictly_inside
 from zonefleet.functions.timefmt import epoch_micros
-from zonefleet.operators import _polygons
 from zonefleet.operators.graph import connected_components, hop_distances, pagerank, undirected
+from zonefleet.operators.nearest import nearest_zones
 from zonefleet.operators.spatial import build_zone_index
 from zonefleet.operators.zone_geometry import adjacent_pairs, area_centroid, overlap_pairs
 from zonefleet.plans.common import clean_pings, zone_index, zoned_all
 from zonefleet.sources.pings import read_table
 from zonefleet.sources.zone_docs import flatten_zone_documents, valid_city_documents
 
-cloudpickle.register_pickle_by_value(_polygons)
-
 
 def zone_area_centroid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each zone's planar area, area centroid and ring orientation."""
@@ -72,32 +68,10 @@ def zone_flow_pagerank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_zone_for_unzoned_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For clean pings in no zone, the nearest zone ring and the planar distance to it.
-
-    All zone edges travel with the task, as zones are a small dimension; each
-    Arrow batch of pings is compared with them block by block in numpy.
-    """
-    index = zone_index(spark, tables_dir)
-    edges = (index.zones.select("zone_pos", "id_zone", F.posexplode("edges").alias("_i", "e"))
-             .orderBy("zone_pos", "_i").select("zone_pos", "id_zone", "e.*"))
-    rows = edges.collect()
-    zone_pos = sorted({r.zone_pos for r in rows})
-    pos_index = {p: i for i, p in enumerate(zone_pos)}
-    id_of = {r.zone_pos: r.id_zone for r in rows}
-    cols = ([r.x1 for r in rows], [r.y1 for r in rows], [r.x2 for r in rows], [r.y2 for r in rows])
-    owner = [pos_index[r.zone_pos] for r in rows]
-    ids = [id_of[p] for p in zone_pos]
+    """For clean pings in no zone, the nearest zone and the planar distance to it."""
     lat, lng = F.col("latitude"), F.col("longitude")
-    points = zoned_all(spark, tables_dir).where(
-        F.col("id_zone").isNull() & is_finite(lat) & is_finite(lng)
-    ).select("driver", "ts", "latitude", "longitude")
-    schema = T.StructType(points.schema.fields + [
-        T.StructField("zone_pos", T.LongType()), T.StructField("id_zone", T.LongType()),
-        T.StructField("distance_deg", T.DoubleType()),
-    ])
-    return points.mapInPandas(
-        lambda frames: _polygons.nearest_zone_batches(frames, zone_pos, ids, *cols, owner), schema
-    )
+    points = zoned_all(spark, tables_dir).where(F.col("id_zone").isNull() & is_finite(lat) & is_finite(lng))
+    return nearest_zones(points.select("driver", "ts", "latitude", "longitude"), zone_index(spark, tables_dir))
 
 
 def zone_versions(zone_files: DataFrame) -> DataFrame:
