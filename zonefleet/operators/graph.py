@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from zonefleet.config import cut_lineage
 
 
+SHALLOW = 2  # rounds that most graphs are done in
+
+
 def undirected(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Both directions of each edge as (src, dst)."""
     return edges.select(F.col(a).alias("src"), F.col(b).alias("dst")).unionByName(
@@ -25,20 +28,24 @@ def undirected(edges: DataFrame, a: str, b: str) -> DataFrame:
 def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node id reachable from each node.
 
-    Every node points to a smaller one or to itself.  In each round a node, and the one
+    Most graphs are shallow, so the first rounds only pass targets on to neighbours, with one
+    join each.  Every node points to a smaller one or to itself.  In later rounds a node, and the one
     it points to, take the smallest target among their neighbours' if that is smaller than
     their own, and every node skips to its target's target.  So paths shrink by about half
     a round, and a chain takes as many rounds as its length has binary digits.  ``edges``
     has both directions (src, dst).
     """
     labels = cut_lineage(nodes.select(F.col(node).alias("node"), F.col(node).alias("component")))
-    while True:
-        near = edges.join(labels.select(F.col("node").alias("src"), F.col("component").alias("_near")), "src").join(
-            labels.select(F.col("node").alias("dst"), F.col("component").alias("_own")), "dst").where("_near < _own")
-        offers = near.select(F.explode(F.array("dst", "_own")).alias("node"), F.col("_near").alias("component"))
-        skips = labels.select("node", F.col("component").alias("_next")).join(
-            labels.select(F.col("node").alias("_next"), "component"), "_next").select("node", "component")
-        updated = cut_lineage(labels.unionByName(offers).unionByName(skips).groupBy("node").agg(F.min("component").alias("component")))
+    for done in count():
+        near = edges.join(labels.select(F.col("node").alias("src"), F.col("component").alias("_near")), "src")
+        if done < SHALLOW:
+            offers = near.select(F.col("dst").alias("node"), F.col("_near").alias("component"))
+        else:
+            near = near.join(labels.select(F.col("node").alias("dst"), F.col("component").alias("_own")), "dst").where("_near < _own")
+            offers = near.select(F.explode(F.array("dst", "_own")).alias("node"), F.col("_near").alias("component"))
+            offers = offers.unionByName(labels.select("node", F.col("component").alias("_next")).join(
+                labels.select(F.col("node").alias("_next"), "component"), "_next").select("node", "component"))
+        updated = cut_lineage(labels.unionByName(offers).groupBy("node").agg(F.min("component").alias("component")))
         changed = updated.join(labels.withColumnRenamed("component", "_old"), "node").where(
             F.col("component") != F.col("_old")
         ).limit(1).count()
