@@ -354,6 +354,18 @@ SELECT u[1] AS driver, timezone('UTC', try_strptime(u[2], '%Y-%m-%dT%H:%M:%S.%gZ
        CAST(u[3] AS DOUBLE) AS latitude, CAST(u[4] AS DOUBLE) AS longitude
 FROM checked WHERE status = 'kept'"""
 
+UNIFIED_PING_HISTORY_SQL = "WITH " + EXPORT_LINES_CTE + """,
+records AS (
+  SELECT driver, date_trunc('milliseconds', ts) AS ts, latitude, longitude, 1 AS of_feed
+  FROM pings WHERE driver IS NOT NULL AND ts IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+  UNION ALL
+  SELECT u[1], timezone('UTC', try_strptime(u[2], '%Y-%m-%dT%H:%M:%S.%gZ')), CAST(u[3] AS DOUBLE), CAST(u[4] AS DOUBLE), 0
+  FROM checked WHERE status = 'kept'
+)
+SELECT driver, ts, latitude + 0.0 AS latitude, longitude + 0.0 AS longitude,
+       count(*) FILTER (WHERE of_feed = 1) AS feed_records, count(*) FILTER (WHERE of_feed = 0) AS export_records
+FROM records GROUP BY ALL"""
+
 CSV_FILE_AUDIT_SQL = "WITH " + EXPORT_LINES_CTE + """
 SELECT file_name, count(*) AS lines,
        coalesce(bool_or(is_first AND text = 'driver,timestamp,latitude,longitude'), false) AS header_ok,
@@ -484,7 +496,7 @@ GROUP BY a.driver, b.driver HAVING count(*) >= 5"""
 
 def reference_checks() -> dict[str, tuple[Callable[[SparkSession, str], DataFrame], str]]:
     """Query name -> (Spark job, DuckDB reference SQL)."""
-    from zonefleet.plans import export_jobs, ping_quality, session_jobs, zone_reports
+    from zonefleet.plans import export_jobs, history_jobs, ping_quality, session_jobs, zone_reports
 
     return {
         "co_located_driver_pairs": (zone_reports.co_located_driver_pairs_job, CO_LOCATED_DRIVER_PAIRS_SQL),
@@ -528,6 +540,7 @@ def reference_checks() -> dict[str, tuple[Callable[[SparkSession, str], DataFram
         "zone_leaderboard_top3": (session_jobs.zone_leaderboard_top3_job, ZONE_LEADERBOARD_TOP3_SQL),
         "winner_changes_day_over_day": (session_jobs.winner_changes_day_over_day_job, WINNER_CHANGES_SQL),
         "ingest_ping_csv": (export_jobs.ingest_ping_csv_job, INGEST_PING_CSV_SQL),
+        "unified_ping_history": (history_jobs.unified_ping_history_job, UNIFIED_PING_HISTORY_SQL),
         "csv_file_audit": (export_jobs.csv_file_audit_job, CSV_FILE_AUDIT_SQL),
         "assign_zones": (zone_reports.assign_zones_job, ASSIGN_ZONES_SQL),
         "map_to_zone": (zone_reports.map_to_zone_job, MAP_TO_ZONE_SQL),

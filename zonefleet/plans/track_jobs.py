@@ -1,4 +1,4 @@
-"""Jobs on the tracks of drivers: trips, thinned tracks and positions at full minutes."""
+"""Jobs on the tracks of drivers: trips, routes, thinned tracks and positions at full minutes."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from zonefleet.config import written_once
 from zonefleet.functions.timefmt import epoch_micros, seconds_between, utc_day
 from zonefleet.operators.intervals import mark_within
+from zonefleet.operators.routes import frequent_routes, zone_visits
 from zonefleet.operators.sequence import running_max_by_key
 from zonefleet.operators.spatial import ZoneIndex, assign_zones
 from zonefleet.operators.thinning import thin_tracks
-from zonefleet.plans.common import clean_pings, zone_index
+from zonefleet.plans.common import clean_pings, zone_index, zoned_only
 from zonefleet.plans.ping_quality import movement_sequence, stay_points, track_points
 
 MINUTE_US = 60_000_000
@@ -48,6 +49,11 @@ def driver_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written_once(driver_trips(clean_pings(spark, tables_dir), zone_index(spark, tables_dir)), "driver-trips")
 
 
+def frequent_zone_routes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes through three or more zones that at least three drivers take."""
+    return frequent_routes(zone_visits(zoned_only(spark, tables_dir)))
+
+
 def thin_driver_tracks_job(spark: SparkSession, tables_dir: str, max_error_deg: float = 0.0005) -> DataFrame:
     """Each driver's daily track, thinned to the pings that keep its shape, written as a table."""
     points = track_points(clean_pings(spark, tables_dir)).withColumn("_day", F.unix_date(utc_day("ts")))
