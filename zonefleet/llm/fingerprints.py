@@ -1,13 +1,18 @@
 """Compare versions of a document through invertible Bloom lookup sketches.
 
 A document's paragraphs, long ones cut at punctuation, are hashed to digests.  A
-sketch adds each digest to three cells that keep a count and two exclusive ors.
-Subtracting two sketches cell by cell leaves only the digests that differ; cells
-left with one digest reveal it, and taking it out of its other cells reveals more.
-A sketch that is too small for the difference is rebuilt larger.
-
-Digests are dealt by hash to small sketches of about four each, so the work grows
-little faster than the text.  All of it is column expressions.
+sketch adds each digest to three cells that keep a count and two exclusive ors; its
+cells are the document's fingerprint, and can be kept as text.  Subtracting two
+fingerprints cell by cell leaves only the digests that differ; cells left with one
+digest reveal it, and taking it out of its other cells reveals more.
+
+A fingerprint has room for about a dozen differing digests, however long the text.  Where
+two differ by more, both are sketched again, larger: digests are dealt by hash to as
+many small sketches as hold about four each, so the work grows little faster than the
+text.  All of it is column expressions.
+
+Null texts count as empty; equal texts, repeated rows among them, have equal
+fingerprints.  Texts may be of any length.
 """
 
 from __future__ import annotations
@@ -35,12 +40,23 @@ def paragraph_digests(text: Column) -> Column:
 
 
 def fingerprint(digests: Column) -> Column:
-    """The sketch folded to one cell: count and both exclusive ors, in hex.
+    """The cells of a document's sketch, as ``peel`` and ``likeness`` take them."""
+    return sketch(digests, WIDTH)
 
-    It depends on the text's paragraphs alone, so equal texts have equal fingerprints.
-    """
-    cell = _cell(digests)
-    return let(cell, lambda c: F.concat_ws("-", F.hex(c["n"]), F.hex(c["key"]), F.hex(c["check"])))
+
+def as_text(cells: Column) -> Column:
+    """A fingerprint as text: count, digests and checks of each cell, ``-`` for an empty one."""
+    return F.array_join(F.transform(cells, lambda c: F.when((c["n"] == 0) & (c["key"] == 0), "-").otherwise(
+        F.concat_ws(":", c["n"], c["key"], c["check"]))), ",")
+
+
+def from_text(text: Column) -> Column:
+    """The fingerprint that ``as_text`` wrote."""
+    def cell(part: Column) -> Column:
+        value = lambda i: F.coalesce(F.try_element_at(part, F.lit(i)).try_cast("long"), F.lit(0))
+        return F.struct(value(1).cast("int").alias("n"), value(2).alias("key"), value(3).alias("check"))
+
+    return F.transform(F.split(text, ","), lambda c: cell(F.split(c, ":")))
 
 
 def _cell(digests: Column) -> Column:
@@ -67,29 +83,33 @@ def sketch(digests: Column, width: int) -> Column:
         F.transform(F.filter(items, lambda p: F.getbit(p["cells"], i) == 1), lambda p: p["key"]))))
 
 
-def peel(a: Column, b: Column, width: int, rounds: int) -> Column:
-    """How many digests two sketches differ by; null if peeling stops before all are found."""
+def peel(a: Column, b: Column, width: int = WIDTH, rounds: int = ROUNDS) -> Column:
+    """The digests that two sketches differ by; null if peeling stops before all are found.
+
+    An array of (n, key): n is 1 for a digest that only ``a`` has, -1 for one of ``b``.
+    """
     cells = F.zip_with(a, b, lambda x, y: F.struct(
         (x["n"] - y["n"]).alias("n"), x["key"].bitwiseXOR(y["key"]).alias("key"), x["check"].bitwiseXOR(y["check"]).alias("check")))
 
     def alone(cells: Column) -> Column:
         sure = F.filter(cells, lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["key"]) == c["check"]))
-        return F.array_distinct(F.transform(sure, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"), _cells_of(c["key"], width).alias("cells"))))
+        return F.array_distinct(F.transform(sure, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"))))
 
     def take_out(state: Column, _: Column) -> Column:
         return let(alone(state["cells"]), lambda found: F.when(F.size(found) == 0, state).otherwise(F.struct(
-            F.transform(state["cells"], lambda c, i: F.aggregate(
-                F.filter(found, lambda p: F.getbit(p["cells"], i) == 1), c, lambda s, p: _add(s, -p["n"], p["key"]))).alias("cells"),
-            (state["found"] + F.size(found)).alias("found"))))
+            let(F.transform(found, lambda p: F.struct(p["n"].alias("n"), p["key"].alias("key"), _cells_of(p["key"], width).alias("cells"))),
+                lambda placed: F.transform(state["cells"], lambda c, i: F.aggregate(
+                    F.filter(placed, lambda p: F.getbit(p["cells"], i) == 1), c, lambda s, p: _add(s, -p["n"], p["key"])))).alias("cells"),
+            F.concat(state["found"], found).alias("found"))))
 
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
+    start = F.struct(cells.alias("cells"), F.array().cast("array<struct<n:int,key:bigint>>").alias("found"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, take_out,
                        lambda s: F.when(F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["key"] == 0)), s["found"]))
 
 
 def _difference(a: Column, b: Column) -> Column:
     """Number of digests in one of two small lists only."""
-    tries = [peel(sketch(a, w), sketch(b, w), w, r) for w, r in ((WIDTH, ROUNDS), (LARGER, 2 * ROUNDS))]
+    tries = [F.array_size(peel(sketch(a, w), sketch(b, w), w, r)) for w, r in ((WIDTH, ROUNDS), (LARGER, 2 * ROUNDS))]
     return F.when(a == b, F.lit(0)).otherwise(F.coalesce(*tries, F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))))
 
 
@@ -101,12 +121,21 @@ def deal(digests: Column, ways: Column) -> Column:
     return F.flatten(F.transform(split(digests, 42), lambda part: split(part, 50)))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Shared digests over all digests of two documents, 0 to 1, from what their sketches differ by.
+def _difference_larger(a: Column, b: Column) -> Column:
+    """Number of digests in one of two lists of any length only, by sketches that grow with them."""
+    ways = F.greatest(F.lit(1), F.ceil(F.sqrt((F.size(a) + F.size(b)) / F.lit(2.0 * PER_SKETCH))).cast("int"))
+    return let(ways, lambda w: F.aggregate(F.zip_with(deal(a, w), deal(b, w), _difference), F.lit(0), lambda s, d: s + d))
+
+
+def likeness(a: Column, b: Column, a_digests: Column | None = None, b_digests: Column | None = None) -> Column:
+    """Shared digests over all digests of two documents, 0 to 1, from their fingerprints.
 
-    ``a`` and ``b`` are paragraph digests; two empty documents are alike.
+    Two empty documents are alike.  Fingerprints too small for the difference give null,
+    or, if the documents' digests are at hand, the likeness that larger sketches find.
     """
-    total = F.size(a) + F.size(b)
-    ways = F.greatest(F.lit(1), F.ceil(F.sqrt(total / F.lit(2.0 * PER_SKETCH))).cast("int"))
-    differ = let(ways, lambda w: F.aggregate(F.zip_with(deal(a, w), deal(b, w), _difference), F.lit(0), lambda s, d: s + d))
-    return F.when(total == 0, F.lit(1.0)).otherwise(let(differ, lambda d: (total - d) / (total + d).cast("double")))
+    total = F.aggregate(F.concat(a, b), F.lit(0), lambda s, c: s + c["n"]) / 3
+    differ = F.array_size(peel(a, b))
+    if a_digests is not None:
+        differ = F.coalesce(differ, _difference_larger(a_digests, b_digests))
+    return let(F.struct(total.alias("total"), differ.alias("differ")), lambda x: F.when(x["total"] == 0, F.lit(1.0)).otherwise(
+        (x["total"] - x["differ"]) / (x["total"] + x["differ"])))
