@@ -5,6 +5,9 @@ round inserts one suffix per text into the collection's Burrows-Wheeler transfor
 and updates the lengths of common prefixes next to it (Bauer, Cox and Rosone's
 construction for many strings).  Shards are small, so the columns stay in memory;
 each round reads and writes them in sequence.
+
+As every round moves all suffixes so far, texts are first narrowed to the stretches in
+which a string can repeat, and of equal stretches one enters the order.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from zonefleet.llm.repeats import Repeats, drop_repeats
+from zonefleet.llm.windows import _byte_values, run_hashes
 
 LONGEST = 255  # common prefixes are counted up to here
 
@@ -86,20 +90,69 @@ def _insert(column: np.ndarray, old: np.ndarray, spot: np.ndarray, values: np.nd
     return out
 
 
+def _candidates(values: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first byte, end, text) of each stretch of windows whose two halves both occur more than once.
+
+    No other window can repeat.
+    """
+    half, count = window // 2, len(values) - window + 1
+    if count < 1:
+        return np.zeros(0, "i8"), np.zeros(0, "i8"), np.zeros(0, "i8")
+    place = np.arange(len(values) - half + 1)
+    hashes = run_hashes(values, place, place + half)
+    order = np.argsort(hashes)
+    same = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
+    again = np.zeros(len(hashes), bool)
+    again[order[same]] = again[order[same + 1]] = True
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:count]
+    whole = place[:count] + window <= offsets[text + 1]
+    start = np.flatnonzero(whole & again[:count] & again[window - half:window - half + count])
+    new = np.ones(len(start), bool)
+    new[1:] = (start[1:] != start[:-1] + 1) | (text[start[1:]] != text[start[:-1]])
+    first = np.flatnonzero(new)
+    return start[first], start[np.append(first[1:], len(start)) - 1] + window if len(start) else start, text[start[first]]
+
+
+def _joined(data: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(the parts of ``data`` from low[i] to high[i] behind each other, where each starts and the last ends)."""
+    offsets = np.append(0, np.cumsum(high - low))
+    return data[np.repeat(low - offsets[:-1], high - low) + np.arange(offsets[-1])], offsets
+
+
 def later_windows(window: int):
-    """Mark the strings of ``window`` bytes that start earlier in another place of the shard."""
+    """Mark the strings of ``window`` bytes that start earlier in another place of the shard.
+
+    Only stretches that can hold such strings enter the suffix order, and of equal
+    stretches the first: all strings of the others start earlier there.
+    """
     def search(data, offsets, settled, ids, starts):
-        suffix, common = suffix_columns(data, offsets)
+        drop = np.zeros(len(data), bool)
+        low, high, text = offsets[:-1], offsets[1:], np.arange(len(offsets) - 1)
+        for _ in range(2):  # without the equal stretches, fewer strings occur twice
+            part, edges = _joined(data, low, high)
+            values = _byte_values()[part]
+            begin, end, piece = _candidates(values, edges, window)
+            hashes, shift = run_hashes(values, begin, end), (low - edges[:-1])[piece]
+            low, high, text = begin + shift, end + shift, text[piece]
+            order = np.lexsort((low - offsets[text] + starts[text], ids[text], hashes))
+            equal = np.zeros(len(order), bool)
+            equal[1:] = hashes[order][1:] == hashes[order][:-1]
+            gone, kept = order[equal], np.sort(order[~equal])
+            _, size = _joined(data, low[gone], high[gone] - window + 1)
+            drop[np.repeat(low[gone] - size[:-1], np.diff(size)) + np.arange(size[-1])] = True
+            low, high, text = low[kept], high[kept], text[kept]
+        part, edges = _joined(data, low, high)
+        suffix, common = suffix_columns(part, edges)
         group = np.cumsum(common < window)
         size = np.bincount(group)
         at = np.flatnonzero(size[group] > 1)
         suffix, group = suffix[at].astype("i8"), group[at]
-        text = np.searchsorted(offsets, suffix, side="right") - 1
-        order = np.lexsort((suffix - offsets[text] + starts[text], ids[text], group))
+        piece = np.searchsorted(edges, suffix, side="right") - 1
+        place, owner = suffix - edges[piece] + low[piece], text[piece]
+        order = np.lexsort((place - offsets[owner] + starts[owner], ids[owner], group))
         later = np.zeros(len(order), bool)
         later[1:] = group[order][1:] == group[order][:-1]
-        drop = np.zeros(len(data), bool)
-        drop[suffix[order[later]]] = True
+        drop[place[order[later]]] = True
         return drop
 
     return search
