@@ -96,3 +96,11 @@ def test_prefix_filtered_pairs_equal_all_pairs(spark):
             if a < b and len(cells[a] & cells[b]) >= 5:
                 want[(a, b)] = len(cells[a] & cells[b])
     assert got == want and want
+
+
+def test_repeated_rows_share_a_minute_once(spark):
+    from zonefleet.plans.zone_reports import shared_cell_pairs
+
+    rows = [(d, 1, m) for d in ("a", "b") for m in range(57, 62)] + [("c", 1, m) for m in range(57, 61)]
+    occ = spark.createDataFrame(rows * 2, "driver string, id_zone bigint, minute bigint")
+    assert [tuple(r) for r in shared_cell_pairs(occ, 5).collect()] == [("a", "b", 5)]

@@ -18,6 +18,7 @@ from zonefleet.functions.timefmt import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     epoch_micros,
+    floor_div,
     seconds_between,
     utc_day,
     utc_floor,
@@ -131,35 +132,20 @@ def approx_distinct_drivers_per_zone_day_job(spark: SparkSession, tables_dir: st
 
 
 def shared_cell_pairs(occupancy: DataFrame, min_shared: int) -> DataFrame:
-    """Pairs of drivers (driver_a < driver_b) sharing at least ``min_shared`` cells.
-
-    ``occupancy`` holds distinct (driver, cell...) rows in columns driver,
-    id_zone, minute.  Exact prefix filtering: cells are ordered by how many
-    drivers occupy them, rarest first; two drivers sharing ``min_shared``
-    cells must share one among each driver's first (cells - min_shared + 1)
-    cells, so candidate pairs are generated only from those prefixes -- where
-    crowded cells, last in the order, rarely appear -- and then verified by
-    counting their shared cells exactly.
+    """Pairs of drivers that occupy at least ``min_shared`` common cells, with their number.
+
+    ``occupancy`` holds the cells of each driver in columns driver, id_zone and minute, a
+    count of minutes; repeated rows count once.  The minutes of an hour are bits of one
+    number, so two drivers meet once per zone and hour and not once per minute, and every
+    meeting is counted where it is found.
     """
-    cell = ["id_zone", "minute"]
-    crowd = occupancy.groupBy(*cell).agg(F.count(F.lit(1)).alias("_crowd"))
-    occ = occupancy.join(crowd, cell)
-    per_driver = Window.partitionBy("driver")
-    ranked = (
-        occ.withColumn("_size", F.count(F.lit(1)).over(per_driver))
-        .where(F.col("_size") >= min_shared)
-        .withColumn("_pos", F.row_number().over(per_driver.orderBy("_crowd", *cell)))
-    )
-    prefix = ranked.where(F.col("_pos") <= F.col("_size") - min_shared + 1).select("driver", *cell)
-    a = prefix.select(F.col("driver").alias("driver_a"), *cell)
-    b = prefix.select(F.col("driver").alias("driver_b"), *cell)
-    candidates = a.join(b, cell).where(F.col("driver_a") < F.col("driver_b")).select("driver_a", "driver_b").distinct()
-    kept = ranked.select("driver", *cell)
-    shared = (
-        candidates.join(kept.withColumnRenamed("driver", "driver_a"), "driver_a")
-        .join(kept.withColumnRenamed("driver", "driver_b"), ["driver_b", *cell])
-        .groupBy("driver_a", "driver_b").agg(F.count(F.lit(1)).alias("shared_minutes"))
-    )
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("minute", F.lit(60)).cast("int"))
+    hours = occupancy.groupBy("driver", "id_zone", floor_div(F.col("minute"), 60).alias("_hour")).agg(F.bit_or(bit).alias("_minutes"))
+    a = hours.withColumnsRenamed({"driver": "driver_a", "_minutes": "_a"})
+    b = hours.withColumnsRenamed({"driver": "driver_b", "_minutes": "_b"})
+    both = F.bit_count(F.col("_a").bitwiseAND(F.col("_b")))
+    met = a.join(b, ["id_zone", "_hour"]).where((F.col("driver_a") < F.col("driver_b")) & (both > 0))
+    shared = met.groupBy("driver_a", "driver_b").agg(F.sum(both).alias("shared_minutes"))
     return shared.where(F.col("shared_minutes") >= min_shared)
 
 
@@ -167,8 +153,8 @@ def co_located_driver_pairs_job(spark: SparkSession, tables_dir: str,
                                 min_shared: int = 5) -> DataFrame:
     """Pairs of drivers sharing at least ``min_shared`` (zone, minute) cells."""
     occ = zoned_only(spark, tables_dir).select(
-        "driver", "id_zone", utc_floor("ts", MICROS_PER_MINUTE).alias("minute")
-    ).distinct()
+        "driver", "id_zone", floor_div(epoch_micros("ts"), MICROS_PER_MINUTE).alias("minute")
+    )
     return shared_cell_pairs(occ, min_shared).select("driver_a", "driver_b", "shared_minutes")
 
 
