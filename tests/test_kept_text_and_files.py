@@ -50,3 +50,12 @@ def test_cells_of_different_rows_have_different_numbers(spark):
     points = spark.createDataFrame([("d", 0.05 + i / 10, 0.05 + j / 10) for i in range(8) for j in range(40)], "driver string, latitude double, longitude double")
     inside = points.where("longitude < 1 or longitude between 2 and 2.8 or longitude between 3 and 3.8").count()
     assert zone_memberships(points, index).count() == inside
+
+
+def test_files_are_merged_in_order_of_arrival(spark):
+    from zonefleet.plans.landing_jobs import file_groups
+
+    pings = read_table(spark, tables("sf0.001"), "pings")
+    arrived = pings.groupBy("batch_file").agg(F.min("received_at").alias("at")).join(file_groups(pings, 4), "batch_file")
+    spans = arrived.groupBy("_group").agg(F.min("at").alias("first"), F.max("at").alias("last")).orderBy("_group").collect()
+    assert len(spans) == 4 and all(a["last"] < b["first"] for a, b in zip(spans, spans[1:]))

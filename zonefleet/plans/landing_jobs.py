@@ -5,8 +5,8 @@ combined with the rows already stored for the days they touch, one row per
 ping is kept (earliest received_at, then smallest batch_file) and only those
 day partitions are replaced.  The upsert is idempotent and order-independent,
 so replaying a file changes nothing and merging files one at a time or in
-groups gives the same table.  Files are merged in groups chosen by a hash of
-their name; a merge log records the files merged, so a later run, after a stop
+groups gives the same table.  Files are merged in groups that arrived at about
+the same time; a merge log records the files merged, so a later run, after a stop
 or when more files have landed, merges just the rest.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonefleet.config import new_run_dir
-from zonefleet.functions.timefmt import utc_day
+from zonefleet.functions.timefmt import epoch_micros, utc_day
 from zonefleet.schemas import PING_COLUMNS
 from zonefleet.sources.pings import dedupe_pings, drop_null_pings, read_table
 
@@ -50,15 +50,23 @@ def merge_batch_files(spark: SparkSession, table: str, incoming: DataFrame, stag
         combined = stored.unionByName(clean)
     else:
         combined = clean
-    merged = dedupe_pings(combined.select(*PING_COLUMNS)).withColumn("day", utc_day("ts"))
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).repartition("day", F.pmod(F.xxhash64("driver", "ts"), F.lit(WRITERS_PER_DAY))).write.mode("overwrite")
+    # Dealt by day and part of the day, equal pings meet and each day is written by few tasks: one shuffle does for both.
+    dealt = combined.withColumn("_writer", F.pmod(F.xxhash64("driver", "ts"), F.lit(WRITERS_PER_DAY))).repartition("day", "_writer")
+    merged = dedupe_pings(dealt, also=["day", "_writer"]).drop("_writer")
+    merged.write.mode("overwrite").partitionBy("day").parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
 
 
-def file_group(groups: int) -> F.Column:
-    """Stable group of a batch file: a hash of its name modulo ``groups``."""
-    return F.pmod(F.xxhash64("batch_file"), F.lit(groups)).cast("int")
+def file_groups(pings: DataFrame, groups: int) -> DataFrame:
+    """Every batch file with its group, ``_group``: files that arrived together share one.
+
+    A merge rewrites the days that its files touch, and files of one time touch few days.
+    """
+    arrived = pings.groupBy("batch_file").agg(F.min(epoch_micros("received_at")).alias("_at"))
+    cuts = arrived.agg(F.percentile_approx("_at", [g / groups for g in range(1, groups)])).first()[0] if groups > 1 else []
+    later = [(F.col("_at") > F.lit(cut)).cast("int") for cut in cuts or []]
+    return arrived.select("batch_file", sum(later, F.lit(0)).alias("_group"))
 
 
 def merge_pending(spark: SparkSession, pings: DataFrame, groups: int, table: str,
@@ -66,20 +74,20 @@ def merge_pending(spark: SparkSession, pings: DataFrame, groups: int, table: str
     """Merge every batch file that the log does not name yet; safe to re-run after a
     stop at any point, and with files that landed since.
 
-    Files are merged in groups by a hash of their name, and their names are logged
+    Files are merged in groups by their time of arrival, and their names are logged
     after the merge, so no list of files passes through the Spark driver.
     """
+    pending = file_groups(pings, groups)
+    if _exists(spark, log):
+        pending = pending.join(spark.read.parquet(log), "batch_file", "left_anti")
+    path = f"{work}/pending-{uuid.uuid4().hex[:12]}"
+    pending.write.parquet(path)
+    pending = spark.read.parquet(path)
     for g in range(groups):
-        group = pings.where(file_group(groups) == g)
-        files = group.select("batch_file").distinct()
-        if _exists(spark, log):
-            files = files.join(spark.read.parquet(log), "batch_file", "left_anti")
-        pending = f"{work}/pending-{uuid.uuid4().hex[:12]}"
-        files.write.parquet(pending)
-        files = spark.read.parquet(pending)
+        files = pending.where(F.col("_group") == g).select("batch_file")
         if files.isEmpty():
             continue
-        merge_batch_files(spark, table, group.join(files, "batch_file", "left_semi"), f"{work}/group-{g}")
+        merge_batch_files(spark, table, pings.join(files, "batch_file", "left_semi"), f"{work}/group-{g}")
         files.write.mode("append").parquet(log)
 
 
@@ -92,5 +100,6 @@ def load_pings_daily_partitions_job(spark: SparkSession, tables_dir: str, groups
     # A restart skips logged files; replaying a group's files without the log
     # shows the upsert itself is idempotent.
     merge_pending(spark, pings, groups, table, log, f"{run}/work")
-    merge_batch_files(spark, table, pings.where(file_group(groups) == 0), f"{run}/work/replay")
+    first = file_groups(pings, groups).where(F.col("_group") == 0)
+    merge_batch_files(spark, table, pings.join(first, "batch_file", "left_semi"), f"{run}/work/replay")
     return spark.read.parquet(table).select(*DAILY_COLUMNS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def drop_null_pings(pings: DataFrame, fields=REQUIRED_PING_FIELDS) -> DataFrame:
     return pings.where(cond)
 
 
-def dedupe_pings(pings: DataFrame) -> DataFrame:
+def dedupe_pings(pings: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """One row per ping (driver, ts, latitude, longitude, accuracy_m equal, with
     null equal to null and NaN equal to NaN): the earliest received_at, ties to
     the smallest batch_file.
@@ -35,9 +37,9 @@ def dedupe_pings(pings: DataFrame) -> DataFrame:
     An aggregate with ``min(struct(received_at, batch_file))`` is partially
     aggregated before the shuffle, so repeated deliveries collapse map-side.
     Grouping keys are normalised by Spark, so NaN groups with NaN and null
-    with null.
+    with null.  Columns in ``also`` are kept; equal pings must agree in them.
     """
-    key = ["driver", "ts", "latitude", "longitude", "accuracy_m"]
+    key = [*also, "driver", "ts", "latitude", "longitude", "accuracy_m"]
     return (
         pings.groupBy(*key)
         .agg(F.min(F.struct("received_at", "batch_file")).alias("_first"))
