@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,3 +97,17 @@ def test_runs_are_appended_once_whenever_the_job_stops(spark, sessions, scratch,
     session_csv.append_runs(runs, folder, log)
     session_csv.append_runs(runs, folder, log)
     assert session_csv.read_runs(spark, folder, log).count() == 5
+
+
+def test_many_runs_are_appended_side_by_side(spark, sessions, scratch):
+    from zonefleet.sources import session_csv
+
+    folder, log = f"{scratch}/out", f"{scratch}/log"
+    runs = spark.range(40).select(F.concat(F.lit("run a/b="), "id").alias("run"), "id").crossJoin(sessions)
+    for known in (10, 40, 40):
+        session_csv.append_each_run(runs.where(F.col("id") < known).drop("id"), "run", folder, log)
+        assert session_csv.read_runs(spark, folder, log).count() == known * len(ROWS)
+    assert spark.read.parquet(log).count() == 40
+    written = glob.glob(f"{folder}/*/*/part-*")
+    assert len({os.path.dirname(p) for p in written}) == 40 and len(glob.glob(f"{folder}/*")) <= 3
+    assert all(open(p).readline().strip() == "driver,session_created_at,id_zone,count" for p in written)

@@ -23,7 +23,7 @@ from zonefleet.plans.flagship import (
 )
 from zonefleet.schemas import SESSION_COLUMNS
 from zonefleet.sources.pings import drop_null_pings, read_table
-from zonefleet.sources.session_csv import append_csv, append_runs, read_csv_folder, read_runs
+from zonefleet.sources.session_csv import append_csv, append_each_run, read_csv_folder, read_runs
 
 SESSION_LOG_COLUMNS = SESSION_COLUMNS + ["run_id", "written_at"]
 
@@ -274,9 +274,7 @@ def append_sessions_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the log's rows run by run to a fresh CSV folder and read the folder back."""
     log = _log(spark, tables_dir)
     run = new_run_dir(spark, "session-csv")
-    run_ids = [r.run_id for r in log.select("run_id").distinct().orderBy("run_id").collect()]
-    runs = {run_id: log.where(F.col("run_id") == run_id).select(*SESSION_COLUMNS) for run_id in run_ids}
-    append_runs(runs, f"{run}/sessions", f"{run}/appended_runs")
+    append_each_run(log.select(*SESSION_COLUMNS, "run_id"), "run_id", f"{run}/sessions", f"{run}/appended_runs")
     return read_runs(spark, f"{run}/sessions", f"{run}/appended_runs")
 
 

@@ -11,10 +11,14 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonefleet.config import written_once
 from zonefleet.schemas import SESSIONS, TIME_TEXT_FORMAT, reject_nested_columns
 
+FILES_PER_RUN = 4
+
 _CSV_OPTIONS = {"header": "true", "timestampFormat": TIME_TEXT_FORMAT, "timeZone": "UTC",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                 "escape": '"'}
@@ -66,6 +70,25 @@ def append_runs(runs: dict[str, DataFrame], folder: str, log: str) -> None:
         rows.sparkSession.createDataFrame([(run_id, part)], "run_id string, part string").coalesce(1).write.mode("append").parquet(log)
 
 
+def append_each_run(rows: DataFrame, run: str, folder: str, log: str) -> None:
+    """``append_runs`` for a table whose column ``run`` names the run of each row.
+
+    The table is read once, and Spark appends the runs side by side: each gets its own
+    sub-folder and its own entry in ``log``.
+    """
+    reject_nested_columns(rows)
+    spark = rows.sparkSession
+    done = _appended(spark, log)
+    here = f"append-{uuid.uuid4().hex}"
+    named = written_once(rows.select(F.col(run).alias("run_id")).distinct().withColumn("part", F.expr("uuid()")), "pending-runs")
+    if done:
+        named = named.join(spark.read.parquet(log), "run_id", "left_anti")
+    columns = [c for c in rows.columns if c != run]
+    (rows.join(named, rows[run] == named["run_id"]).select(*columns, "part").repartition("part", F.pmod(F.xxhash64(*columns), F.lit(FILES_PER_RUN)))
+     .write.partitionBy("part").options(**_CSV_OPTIONS).csv(f"{folder}/{here}"))
+    named.select("run_id", F.concat(F.lit(f"{here}/part="), "part").alias("part")).coalesce(1).write.mode("append").parquet(log)
+
+
 def read_runs(spark: SparkSession, folder: str, log: str, schema: T.StructType = SESSIONS) -> DataFrame:
     """The rows of every run that the log lists."""
     parts = [f"{folder}/{part}" for part in _appended(spark, log).values()]
