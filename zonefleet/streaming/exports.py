@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonefleet.sources.csv_export import file_lines, ingest_export_lines
-from zonefleet.streaming.feeds import append_exactly_once
+from zonefleet.streaming.feeds import append_exactly_once, file_stream
 
 
 def read_export_feed(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """Streaming lines (file_name, line_no, line) of the export files under ``landing``."""
-    reader = (spark.readStream.format("text").option("wholetext", "true")
+    reader = (file_stream(spark, files_per_trigger).format("text").option("wholetext", "true")
               .option("recursiveFileLookup", "true"))
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     raw = reader.load(landing).select("value", F.col("_metadata.file_path").alias("_path"))
     return file_lines(raw, landing)
 

@@ -22,7 +22,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from zonefleet.functions.timefmt import epoch_micros
 from zonefleet.schemas import PINGS
@@ -32,12 +32,22 @@ FEED_START = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 DEFAULT_WATERMARK = "3 days"
 
 
+BATCH_BYTES = 1 << 30
+
+
+def file_stream(spark: SparkSession, files_per_trigger: int | None = None, bytes_per_trigger: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader whose micro-batches take a number of files or, by default, a number of bytes.
+
+    Each micro-batch has a fixed cost, so many small files should share one.
+    """
+    if files_per_trigger:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+    return spark.readStream.option("maxBytesPerTrigger", bytes_per_trigger)
+
+
 def read_ping_feed(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of the pings landed under ``landing``."""
-    reader = spark.readStream.schema(PINGS)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing)
+    return file_stream(spark, files_per_trigger).schema(PINGS).parquet(landing)
 
 
 def append_exactly_once(stream: DataFrame, table: str, checkpoint: str,
