@@ -36,6 +36,7 @@ import pyarrow as pa
 
 NEVER = np.iinfo(np.int64).min  # no session carried in
 SAME = NEVER + 1  # the session carried in goes on
+EVENTS = 1 << 18  # handled at once
 
 
 def _group_starts(pdf: pd.DataFrame, cols: Sequence[str]) -> np.ndarray:
@@ -78,6 +79,19 @@ def _lists(values: list[np.ndarray], ends: np.ndarray) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(offsets, pa.array(v)) for v in values]
 
 
+def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most ``EVENTS`` events, or one chunk each.
+
+    Spark bounds a batch by its rows, but a busy key's chunk is one row of very many events.
+    """
+    for batch in batches:
+        offsets, low = np.asarray(batch.column("_ev").offsets), 0
+        while low < len(batch):
+            high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + EVENTS, side="right")) - 1)
+            yield batch.slice(low, high - low)
+            low = high
+
+
 class _Chunks:
     """The events of a batch of chunks on one axis, where no session reaches another chunk."""
 
@@ -103,7 +117,7 @@ def chunk_steps(batches, key_cols, chunk_ms, reach):
     """Input: keys, _chunk and _ev, the chunk's events sorted by _us (micros).  Output: keys,
     _chunk, _from and _to: a session carried in that started at _from[i] (millis) or later,
     but before _from[i + 1], is followed by one started at _to[i] (micros) when the chunk ends."""
-    for batch in batches:
+    for batch in _bounded(batches):
         c = _Chunks(batch, chunk_ms, reach)
         place = np.arange(len(c.us))
         last = np.where(c.next < c.end, c.next, place)
@@ -192,7 +206,7 @@ def carried_starts(batches, key_cols, at):
 def chunk_sessions(batches, key_cols, by, chunk_ms, reach):
     """Input: keys, _chunk, _ev (events with _us, _last, _n and the ``by`` columns) and _carry.
     Output: keys, _start (micros), ``by``, _n and _last, for each part of a session in a chunk."""
-    for batch in batches:
+    for batch in _bounded(batches):
         c = _Chunks(batch, chunk_ms, reach)
         if not len(c.us):
             continue
