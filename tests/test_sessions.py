@@ -214,3 +214,12 @@ def test_duration_sweep_agrees_with_single_runs(spark):
     for m in (5, 10, 30):
         want.add((m, zone_sessions(df, dt.timedelta(minutes=m)).count()))
     assert sweep == want
+
+
+def test_duration_sweep_gathers_pings_once(spark, monkeypatch):
+    from zonefleet.plans.session_jobs import session_duration_sweep
+
+    written, write = [], sessions.written_once
+    monkeypatch.setattr(sessions, "written_once", lambda df, label: written.append(label) or write(df, label))
+    session_duration_sweep(zoned(spark, [("A", 1, at(0)), ("A", 1, at(7))]), (5, 10, 30)).collect()
+    assert written.count("session-chunks") == 1

@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -57,24 +58,21 @@ def _chunk_millis(d_ms: int) -> int:
     return max(6 * d_ms, 3_600_000)
 
 
-def anchored_sessions(events: DataFrame, keys: Sequence[str], ts: str = "ts",
-                      duration: dt.timedelta = DEFAULT_DURATION, inclusive: bool = True,
-                      by: Sequence[str] = ()) -> DataFrame:
-    """Cut each key's events into anchored sessions.
+@dataclass(frozen=True)
+class TimeChunks:
+    """Events counted per key and millisecond, gathered by key and chunk of the time line."""
+
+    table: DataFrame
+    keys: list[str]
+    by: list[str]
+    types: dict[str, str]
+    millis: int
 
-    Returns one row per (keys, session, *by): the key columns,
-    ``session_created_at`` (the exact time of the session's first event),
-    the ``by`` columns, ``count`` (events, int) and ``last_event_at``.
-    With ``by`` empty that is one row per session.
-    Repeated events count each time; equal times always share a session.
-    Events with a null key or time are ignored.
-    """
-    d_ms = duration_millis(duration, inclusive)
-    reach, chunk_ms = d_ms if inclusive else d_ms - 1, _chunk_millis(d_ms)
-    keys, by = list(keys), list(by)
-    sql = {f.name: f"`{f.name}` {f.dataType.simpleString()}" for f in events.schema.fields}
-    key_sql = ", ".join(sql[k] for k in keys)
 
+def time_chunks(events: DataFrame, keys: Sequence[str], ts: str = "ts",
+                longest: dt.timedelta = DEFAULT_DURATION, by: Sequence[str] = ()) -> TimeChunks:
+    """Gather events for ``cut_sessions``, once for all sessions of up to ``longest``."""
+    keys, by, chunk_ms = list(keys), list(by), _chunk_millis(duration_millis(longest, True))
     not_null = F.col(ts).isNotNull()
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
@@ -84,6 +82,15 @@ def anchored_sessions(events: DataFrame, keys: Sequence[str], ts: str = "ts",
     event = F.struct("_us", "_last", "_n", *[F.col(b) for b in by])
     chunks = written_once(
         counted.groupBy(*keys, floor_div(F.col("_ms"), chunk_ms).alias("_chunk")).agg(F.array_sort(F.collect_list(event)).alias("_ev")), "session-chunks")
+    return TimeChunks(chunks, keys, by, {f.name: f"`{f.name}` {f.dataType.simpleString()}" for f in events.schema.fields}, chunk_ms)
+
+
+def cut_sessions(chunks: TimeChunks, duration: dt.timedelta = DEFAULT_DURATION, inclusive: bool = True) -> DataFrame:
+    """The anchored sessions of gathered events; columns as in ``anchored_sessions``."""
+    d_ms = duration_millis(duration, inclusive)
+    reach, keys, by, sql, chunk_ms = d_ms if inclusive else d_ms - 1, chunks.keys, chunks.by, chunks.types, chunks.millis
+    key_sql = ", ".join(sql[k] for k in keys)
+    chunks = chunks.table
 
     def functions(df: DataFrame, at: str, *group) -> DataFrame:
         step = F.struct(F.col(at).alias("_at"), "_from", "_to")
@@ -107,6 +114,22 @@ def anchored_sessions(events: DataFrame, keys: Sequence[str], ts: str = "ts",
         F.col("_n").cast("int").alias("count"), F.timestamp_micros("_last").alias("last_event_at"))
 
 
+def anchored_sessions(events: DataFrame, keys: Sequence[str], ts: str = "ts",
+                      duration: dt.timedelta = DEFAULT_DURATION, inclusive: bool = True,
+                      by: Sequence[str] = ()) -> DataFrame:
+    """Cut each key's events into anchored sessions.
+
+    Returns one row per (keys, session, *by): the key columns,
+    ``session_created_at`` (the exact time of the session's first event),
+    the ``by`` columns, ``count`` (events, int) and ``last_event_at``.
+    With ``by`` empty that is one row per session.
+    Repeated events count each time; equal times always share a session.
+    Events with a null key or time are ignored.
+    """
+    duration_millis(duration, inclusive)
+    return cut_sessions(time_chunks(events, keys, ts, duration, by), duration, inclusive)
+
+
 def gap_sessions(events: DataFrame, key: str, ts: str = "ts",
                  gap: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
     """Inactivity sessions: a new session starts when the previous event of the

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zonefleet.config import new_run_dir, written_once
 from zonefleet.functions.timefmt import seconds_between, utc_day
-from zonefleet.operators.sessions import DEFAULT_DURATION, anchored_sessions
+from zonefleet.operators.sessions import DEFAULT_DURATION, anchored_sessions, cut_sessions, time_chunks
 from zonefleet.operators.spatial import map_to_zone
 from zonefleet.operators.ranking import best_session_per_group, leaderboard, top_driver_per_zone, top_sessions_per_zone
 from zonefleet.plans.common import zone_index, zoned_only
@@ -91,11 +91,11 @@ SWEEP_MINUTES = (5, 10, 15, 20, 30)
 
 def session_duration_sweep(zoned: DataFrame, minutes=SWEEP_MINUTES) -> DataFrame:
     """Per zone and candidate session length: sessions, mean and max pings per
-    session.  Each length is one run of the chunked session operator over the
-    same zoned pings; the results are unioned and aggregated once."""
-    sweeps = None
+    session.  The zoned pings are gathered once and cut anew for each length;
+    the results are unioned and aggregated once."""
+    sweeps, chunks = None, time_chunks(zoned, ["driver", "id_zone"], longest=dt.timedelta(minutes=max(minutes)))
     for m in minutes:
-        part = zone_sessions(zoned, dt.timedelta(minutes=m)).withColumn("minutes", F.lit(m))
+        part = cut_sessions(chunks, dt.timedelta(minutes=m)).select("id_zone", "count", F.lit(m).alias("minutes"))
         sweeps = part if sweeps is None else sweeps.unionByName(part)
     return sweeps.groupBy("id_zone", "minutes").agg(
         F.count(F.lit(1)).alias("sessions"),
