@@ -223,3 +223,19 @@ def test_duration_sweep_gathers_pings_once(spark, monkeypatch):
     monkeypatch.setattr(sessions, "written_once", lambda df, label: written.append(label) or write(df, label))
     session_duration_sweep(zoned(spark, [("A", 1, at(0)), ("A", 1, at(7))]), (5, 10, 30)).collect()
     assert written.count("session-chunks") == 1
+
+
+def test_session_kernels_take_few_events_at_once(monkeypatch):
+    import pyarrow as pa
+
+    from zonefleet.operators import _kernels
+
+    monkeypatch.setattr(_kernels, "EVENTS", 5)
+    event = lambda ms: {"_us": 1000 * ms, "_last": 1000 * ms, "_n": 1}
+    sizes = [2, 3, 9, 0, 4, 1, 1]
+    batch = pa.RecordBatch.from_pylist([{"driver": "A", "_chunk": i, "_ev": [event(100 * i + j) for j in range(n)], "_carry": None} for i, n in enumerate(sizes)],
+                                       schema=pa.schema([("driver", pa.string()), ("_chunk", pa.int64()), ("_carry", pa.int64()),
+                                                         ("_ev", pa.list_(pa.struct([(c, pa.int64()) for c in ("_us", "_last", "_n")])))]))
+    parts = list(_kernels.chunk_sessions([batch], ["driver"], [], 100, 10))
+    assert len(parts) == 4
+    assert [n for p in parts for n in p.column("_n").to_pylist()] == [n for n in sizes if n]
