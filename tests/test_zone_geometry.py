@@ -6,8 +6,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from zonefleet.operators import _polygons
+from zonefleet.operators import _polygons, nearest
 from zonefleet.operators.nearest import nearest_zones
 from zonefleet.operators.spatial import assign_zones, build_zone_index
 from zonefleet.operators.zone_geometry import adjacent_pairs, overlap_pairs
@@ -77,6 +78,15 @@ def test_nearest_zone_of_points_near_and_far(spark):
     assert shared[1.0, 0.5] == (0, 0.0) and shared[1.0, 1.0] == (0, 0.0) and shared[1.0, -0.01] == (0, 0.01)
 
 
+def test_scattered_points_share_few_searches(spark, monkeypatch):
+    written, write = {}, nearest.written_once
+    monkeypatch.setattr(nearest, "written_once", lambda df, label: written.setdefault(label, write(df, label)))
+    index = build_zone_index(spark.createDataFrame([(0, 10, ring((0, 0), (1, 0), (1, 1), (0, 1)))], "zone_pos long, id_zone long, polygon array<struct<lat:double,lng:double>>"))
+    points = spark.range(20_000).select((F.col("id") % 141 - 170).cast("double").alias("latitude"), (F.col("id") / 141).alias("longitude"))
+    assert nearest_zones(points, index).count() == 20_000
+    assert all(table.count() < 10_000 for label, table in written.items() if label != "unzoned-points")
+
+
 def _to_segment(x, y, a, b):
     dx, dy = b["lng"] - a["lng"], b["lat"] - a["lat"]
     t = min(1.0, max(0.0, ((x - a["lng"]) * dx + (y - a["lat"]) * dy) / (dx * dx + dy * dy)))

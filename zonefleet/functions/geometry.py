@@ -170,3 +170,11 @@ def point_segment_distance(x: Column, y: Column, x1: Column, y1: Column, x2: Col
     along, length = (x - x1) * dx + (y - y1) * dy, dx * dx + dy * dy
     return (F.when(along <= 0, F.hypot(x - x1, y - y1)).when(along >= length, F.hypot(x - x2, y - y2))
             .otherwise(F.abs(dx * (y - y1) - dy * (x - x1)) / F.sqrt(length)))
+
+
+def nearest_on_segment(x: Column, y: Column, x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
+    """The place (x, y) on the closed segment from (x1, y1) to (x2, y2) that is nearest to (x, y)."""
+    dx, dy = x2 - x1, y2 - y1
+    along, length = (x - x1) * dx + (y - y1) * dy, dx * dx + dy * dy
+    part = F.when(along <= 0, 0.0).when(along >= length, 1.0).otherwise(along / length)
+    return F.struct((x1 + part * dx).alias("x"), (y1 + part * dy).alias("y"))
