@@ -8,6 +8,7 @@ from tests.conftest import tables
 from tests.rows import spark_rows
 from zonefleet.plans.common import zoned_only
 from zonefleet.plans.flagship import zone_sessions
+from zonefleet.streaming import sessions
 from zonefleet.streaming.sessions import SessionStore, session_updater
 
 
@@ -27,3 +28,17 @@ def test_updates_by_arrival_equal_batch_sessions(spark, scratch):
     got = spark_rows(store.current_sessions(spark))
     want = spark_rows(zone_sessions(zoned))
     assert got == want
+
+
+def test_new_keys_do_not_read_older_days_again(spark, scratch, monkeypatch, capsys):
+    recomputed = []
+    monkeypatch.setattr(sessions, "zone_sessions", lambda pings, duration: recomputed.append(pings) or zone_sessions(pings, duration))
+    store = SessionStore(f"{scratch}/state")
+    update = session_updater(store)
+    rows = [("a", 1, "2026-03-02 08:00:00"), ("b", 1, "2026-03-09 08:00:00"), ("a", 1, None)]
+    for epoch, some in enumerate([rows[:1], rows[1:]]):
+        update(spark.createDataFrame(some, "driver string, id_zone long, ts string").withColumn("ts", F.col("ts").cast("timestamp")), epoch)
+    assert sorted((r.driver, r["count"]) for r in store.current_sessions(spark).collect()) == [("a", 1), ("b", 1)]
+    capsys.readouterr()
+    recomputed[1].explain()
+    assert ">= 2026-03-09" in capsys.readouterr().out

@@ -53,8 +53,8 @@ def session_updater(store: SessionStore, duration: dt.timedelta = DEFAULT_DURATI
     Only a suffix of each touched key is recomputed.  A new ping at time t can
     change sessions from the key's last session start s <= t onwards, never
     before: the pings before s are unchanged and s stays a start.  So the walk
-    restarts at s (or at the key's beginning when no session starts at or
-    before t), and the stored pings are read only from that day on.
+    restarts at s, or at t when no session starts at or before it: then t is the
+    key's beginning.  The stored pings are read only from that day on.
     """
     def update(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -67,10 +67,10 @@ def session_updater(store: SessionStore, duration: dt.timedelta = DEFAULT_DURATI
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch", "day").parquet(store.pings))
         new = spark.read.parquet(store.pings).where(F.col("epoch") == epoch_id)
-        touched = new.groupBy("driver", "id_zone").agg(F.min("ts").alias("_t_min"))
+        touched = new.where(F.col("ts").isNotNull()).groupBy("driver", "id_zone").agg(F.min("ts").alias("_t_min"))
         if _has_rows(spark, store.sessions.path):
             current = store.current_sessions(spark, before_epoch=epoch_id)
-            cuts = touched.join(current, ["driver", "id_zone"], "left").groupBy("driver", "id_zone").agg(
+            cuts = touched.join(current, ["driver", "id_zone"], "left").groupBy("driver", "id_zone", "_t_min").agg(
                 F.max(F.when(F.col("session_created_at") <= F.col("_t_min"), F.col("session_created_at")))
                 .alias("_cut")
             )
@@ -78,15 +78,12 @@ def session_updater(store: SessionStore, duration: dt.timedelta = DEFAULT_DURATI
                 F.col("_cut").isNotNull() & (F.col("session_created_at") < F.col("_cut"))
             ).select(*SESSION_COLUMNS)
         else:
-            cuts = touched.select("driver", "id_zone", F.lit(None).cast("timestamp").alias("_cut"))
+            cuts = touched.withColumn("_cut", F.lit(None).cast("timestamp"))
             kept = None
         cuts = cuts.cache()
-        bounds = cuts.agg(F.min(utc_day("_cut")).alias("day"),
-                          F.max(F.col("_cut").isNull().cast("int")).alias("uncut")).first()
-        seen = spark.read.parquet(store.pings).where(F.col("epoch") <= epoch_id)
-        if not bounds["uncut"] and bounds["day"] is not None:
-            # Every touched key restarts at a stored session start: older days are not read.
-            seen = seen.where(F.col("day") >= F.lit(bounds["day"]))
+        # A key without a cut has no ping before its earliest new one, so older days are never read.
+        first_day = cuts.agg(F.min(utc_day(F.coalesce("_cut", "_t_min")))).first()[0]
+        seen = spark.read.parquet(store.pings).where((F.col("epoch") <= epoch_id) & (F.col("day") >= F.lit(first_day)))
         seen = seen.select("driver", "id_zone", "ts")
         suffix = seen.join(cuts, ["driver", "id_zone"]).where(
             F.col("_cut").isNull() | (F.col("ts") >= F.col("_cut"))
