@@ -282,7 +282,7 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes that are similar enough."""
     both = (pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("sa")), "a")
             .join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("sb")), "b"))
-    return stored(both.select("a", "b", "sa", "sb").mapInArrow(_verify, "a long, b long"), "jaccard-links")
+    return stored(both.select("a", "b", "sa", "sb").mapInArrow(returning_memory(_verify), "a long, b long"), "jaccard-links")
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -85,7 +85,7 @@ class Moves(NamedTuple):
     targets: np.ndarray  # next state of those
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def parse_tables(sample: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[Moves], np.ndarray]:
     """(symbol by code point, moves per language, bits per phrase).
 

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonefleet.llm.common import returning_memory
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -113,7 +115,7 @@ def scan_new_blobs(versions: DataFrame, text: str = "text", rules: Sequence[Rule
         wanted = F.array(*[F.lit(r.name) for r in rules])
         pending = blobs.join(known, "digest", "left").where(
             F.size(F.array_except(wanted, F.coalesce("known", F.array().cast("array<string>")))) > 0)
-    return pending.select("digest", "text", "known").mapInArrow(_scanner(rules), LEDGER)
+    return pending.select("digest", "text", "known").mapInArrow(returning_memory(_scanner(rules)), LEDGER)
 
 
 def join_findings(versions: DataFrame, ledger: DataFrame, keep: Sequence[str], text: str = "text",
