@@ -56,7 +56,7 @@ def written_once(df, label: str):
     shuffles behind it again for every use.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,16 +1,17 @@
 """Per-key ordered scans that stay balanced when one key is huge.
 
 A window partitioned by the key alone sends all of a key's rows to one task.
-These helpers partition by (key, time bucket) instead and stitch the buckets
-together through a small per-bucket table:
+These helpers partition by (key, time bucket) instead.  What a bucket needs to know of
+those before it comes from a small per-bucket table and joins the bucket as one more row:
 
 * ``previous_value``   -- the value of the previous row in (key, order) order;
 * ``running_max_by_key`` -- running maximum of a column along the key's order;
 * ``event_positions``  -- 1 + number of the key's rows with a strictly smaller time.
 
 Each needs one shuffle of the rows on (key, bucket) plus a shuffle of one row
-per bucket; the bucket table is orders of magnitude smaller than the input.  The
-rows are written to the shared work folder in between, so that their input is read once.
+per bucket and task; a join would shuffle all rows again once the bucket table is too
+large to broadcast.  The rows are written to the shared work folder first, so that
+their input is read once.
 """
 
 from __future__ import annotations
@@ -26,8 +27,14 @@ from zonefleet.functions.timefmt import MICROS_PER_HOUR, epoch_micros, floor_div
 DEFAULT_BUCKET_MICROS = 6 * MICROS_PER_HOUR
 
 
-def _bucket(ts: str, bucket_micros: int) -> Column:
-    return floor_div(epoch_micros(ts), bucket_micros)
+def _bucketed(df: DataFrame, ts: str, bucket_micros: int, label: str) -> DataFrame:
+    return written_once(df, label).withColumn("_zf_b", floor_div(epoch_micros(ts), bucket_micros))
+
+
+def _with_carried(rows: DataFrame, carried: DataFrame, key: str) -> DataFrame:
+    """``rows`` and the rows that open their buckets, told apart by ``_zf_own``."""
+    known = carried.where(F.col(key).isNotNull() & F.col("_zf_b").isNotNull()).withColumn("_zf_own", F.lit(False))
+    return rows.withColumn("_zf_own", F.lit(True)).unionByName(known, allowMissingColumns=True)
 
 
 def previous_value(df: DataFrame, key: str, ts: str, value: Column | str, out: str,
@@ -41,22 +48,12 @@ def previous_value(df: DataFrame, key: str, ts: str, value: Column | str, out: s
     """
     order = list(order or [ts])
     value = F.col(value) if isinstance(value, str) else value
-    d = df.withColumn("_zf_b", _bucket(ts, bucket_micros))
-    w = Window.partitionBy(key, "_zf_b").orderBy(*order)
-    whole = Window.partitionBy(key, "_zf_b")
-    d = (d.withColumn("_zf_in", F.lag(value).over(w)).withColumn("_zf_rn", F.row_number().over(w))
-         .withColumn("_zf_last", F.max_by(value, F.struct(*order)).over(whole)))
-    d = written_once(d, "previous-values")
-    last = d.select(key, "_zf_b", "_zf_last").dropDuplicates([key, "_zf_b"])
-    prev_bucket = last.select(
-        key, "_zf_b",
-        F.lag("_zf_last").over(Window.partitionBy(key).orderBy("_zf_b")).alias("_zf_prev_b"),
-    )
-    return (
-        d.join(prev_bucket, [key, "_zf_b"], "left")
-        .withColumn(out, F.when(F.col("_zf_rn") == 1, F.col("_zf_prev_b")).otherwise(F.col("_zf_in")))
-        .drop("_zf_b", "_zf_in", "_zf_rn", "_zf_prev_b", "_zf_last")
-    )
+    d = _bucketed(df, ts, bucket_micros, "previous-values")
+    last = d.groupBy(key, "_zf_b").agg(F.max_by(F.struct(*df.columns), F.struct(*order)).alias("_zf_last"))
+    before = last.select(key, "_zf_b", F.lag("_zf_last").over(Window.partitionBy(key).orderBy("_zf_b")).alias("_zf_last"))
+    carried = before.where(F.col("_zf_last").isNotNull()).select("_zf_last.*", "_zf_b")
+    w = Window.partitionBy(key, "_zf_b").orderBy("_zf_own", *order)
+    return _with_carried(d, carried, key).withColumn(out, F.lag(value).over(w)).where("_zf_own").drop("_zf_b", "_zf_own")
 
 
 def running_max_by_key(df: DataFrame, key: str, ts: str, value: str, out: str,
@@ -65,21 +62,14 @@ def running_max_by_key(df: DataFrame, key: str, ts: str, value: str, out: str,
     """Add ``out``: maximum of ``value`` over the key's rows up to and including
     this one in ``order`` (default ``ts``; ``ts`` must come first), nulls ignored."""
     order = list(order or [ts])
-    d = df.withColumn("_zf_b", _bucket(ts, bucket_micros))
-    w = (Window.partitionBy(key, "_zf_b").orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    d = d.withColumn("_zf_in", F.max(value).over(w)).withColumn(
-        "_zf_bmax", F.max(value).over(Window.partitionBy(key, "_zf_b")))
-    d = written_once(d, "running-maxima")
-    per_bucket = d.select(key, "_zf_b", "_zf_bmax").dropDuplicates([key, "_zf_b"])
+    d = _bucketed(df, ts, bucket_micros, "running-maxima")
+    per_bucket = d.groupBy(key, "_zf_b").agg(F.max(value).alias("_zf_max"))
     wb = (Window.partitionBy(key).orderBy("_zf_b")
           .rowsBetween(Window.unboundedPreceding, -1))
-    before = per_bucket.select(key, "_zf_b", F.max("_zf_bmax").over(wb).alias("_zf_before"))
-    return (
-        d.join(before, [key, "_zf_b"], "left")
-        .withColumn(out, F.greatest("_zf_in", "_zf_before"))
-        .drop("_zf_b", "_zf_in", "_zf_before", "_zf_bmax")
-    )
+    carried = per_bucket.select(key, "_zf_b", F.max("_zf_max").over(wb).alias(value)).where(F.col(value).isNotNull())
+    w = (Window.partitionBy(key, "_zf_b").orderBy("_zf_own", *order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return _with_carried(d, carried, key).withColumn(out, F.max(value).over(w)).where("_zf_own").drop("_zf_b", "_zf_own")
 
 
 def event_positions(df: DataFrame, key: str, ts: str, out: str = "pos",
@@ -88,15 +78,11 @@ def event_positions(df: DataFrame, key: str, ts: str, out: str = "pos",
 
     Rows with equal times share a position (SQL ``rank``).
     """
-    d = df.withColumn("_zf_b", _bucket(ts, bucket_micros))
-    d = d.withColumn("_zf_rank", F.rank().over(Window.partitionBy(key, "_zf_b").orderBy(ts))).withColumn(
-        "_zf_n", F.count(F.lit(1)).over(Window.partitionBy(key, "_zf_b")))
-    d = written_once(d, "event-positions")
-    sizes = d.select(key, "_zf_b", "_zf_n").dropDuplicates([key, "_zf_b"])
+    d = _bucketed(df, ts, bucket_micros, "event-positions")
+    sizes = d.groupBy(key, "_zf_b").agg(F.count(F.lit(1)).alias("_zf_n"))
     wb = Window.partitionBy(key).orderBy("_zf_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(key, "_zf_b", F.coalesce(F.sum("_zf_n").over(wb), F.lit(0)).alias("_zf_off"))
-    return (
-        d.join(offsets, [key, "_zf_b"], "left")
-        .withColumn(out, (F.col("_zf_rank") + F.col("_zf_off")).cast("bigint"))
-        .drop("_zf_b", "_zf_rank", "_zf_off", "_zf_n")
-    )
+    # The row that opens a bucket has a rank too, so it carries one position less.
+    carried = sizes.select(key, "_zf_b", (F.coalesce(F.sum("_zf_n").over(wb), F.lit(0)) - 1).alias("_zf_off"))
+    bucket = Window.partitionBy(key, "_zf_b").orderBy("_zf_own", ts)
+    position = F.rank().over(bucket) + F.coalesce(F.first("_zf_off").over(bucket), F.lit(0))
+    return _with_carried(d, carried, key).withColumn(out, position.cast("bigint")).where("_zf_own").drop("_zf_b", "_zf_own", "_zf_off")

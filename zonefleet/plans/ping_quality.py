@@ -283,7 +283,7 @@ def stay_points(pings: DataFrame, radius_deg: float = 0.002,
     jump = F.sqrt(F.pow(lat - F.col("_prev.latitude"), 2) + F.pow(lng - F.col("_prev.longitude"), 2))
     # The margin keeps the cut safe against rounding in the distance.
     opens = F.col("_prev").isNull() | (jump > F.lit(2 * radius_deg * (1 + 1e-9)))
-    marked = seq.withColumn("_open", F.when(opens, F.struct(*order)))
+    marked = seq.withColumn("_open", F.when(opens, F.struct(*order))).drop("_prev")
     segmented = running_max_by_key(marked, "driver", "ts", "_open", "_seg", order=order)
     seg_us = epoch_micros(F.col("_seg.ts"))
     pts = segmented.select(

@@ -31,12 +31,11 @@ def driver_trips(pings: DataFrame, zones: ZoneIndex, max_gap_s: float = 600.0, m
     still = mark_within(track_points(pings), stay_points(pings), "driver", "ts", "stay_start", "stay_end", "still")
     seq = movement_sequence(still, also=("still",)).where(~F.col("still"))
     starts = F.col("_prev").isNull() | F.col("_prev.still") | (F.col("_dt_s") > max_gap_s)
-    opened = seq.withColumn("_open", F.when(starts, F.struct(*ORDER)))
+    real = ~starts & (F.col("_dt_s") > 0) & (F.col("_dist_m") / F.col("_dt_s") <= max_speed)
+    opened = seq.select("driver", *ORDER, F.when(starts, F.struct(*ORDER)).alias("_open"), F.when(real, F.col("_dist_m")).otherwise(0.0).alias("_m"))
     trips = running_max_by_key(opened, "driver", "ts", "_open", "_trip", order=ORDER)
-    real = F.col("_open").isNull() & (F.col("_dt_s") > 0) & (F.col("_dist_m") / F.col("_dt_s") <= max_speed)
     found = trips.groupBy("driver", "_trip").agg(
-        F.max(F.struct(*ORDER)).alias("_end"), F.count(F.lit(1)).alias("pings"),
-        (F.sum(F.when(real, F.col("_dist_m")).otherwise(0.0)) / 1000).alias("distance_km")).where(F.col("pings") > 1)
+        F.max(F.struct(*ORDER)).alias("_end"), F.count(F.lit(1)).alias("pings"), (F.sum("_m") / 1000).alias("distance_km")).where(F.col("pings") > 1)
     for end, name in (("_trip", "from_zone"), ("_end", "to_zone")):
         placed = found.withColumns({"_lat": F.col(f"{end}.latitude"), "_lng": F.col(f"{end}.longitude")})
         found = assign_zones(placed, zones, "_lat", "_lng").withColumnRenamed("id_zone", name).drop("_lat", "_lng")
