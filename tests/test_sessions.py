@@ -6,12 +6,13 @@ import datetime as dt
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from zonefleet.operators import sessions
+from zonefleet.operators import _kernels, sessions
 from zonefleet.operators.sequence import event_positions, previous_value
 from zonefleet.operators.sessions import anchored_sessions, gap_sessions
 from zonefleet.plans.flagship import driver_sessions, dominant_zone_sessions, zone_sessions
@@ -226,10 +227,6 @@ def test_duration_sweep_gathers_pings_once(spark, monkeypatch):
 
 
 def test_session_kernels_take_few_events_at_once(monkeypatch):
-    import pyarrow as pa
-
-    from zonefleet.operators import _kernels
-
     monkeypatch.setattr(_kernels, "EVENTS", 5)
     event = lambda ms: {"_us": 1000 * ms, "_last": 1000 * ms, "_n": 1}
     sizes = [2, 3, 9, 0, 4, 1, 1]
@@ -239,3 +236,17 @@ def test_session_kernels_take_few_events_at_once(monkeypatch):
     parts = list(_kernels.chunk_sessions([batch], ["driver"], [], 100, 10))
     assert len(parts) == 4
     assert [n for p in parts for n in p.column("_n").to_pylist()] == [n for n in sizes if n]
+
+
+def test_functions_of_chunks_are_joined_in_small_parts():
+    """Keys with many steps are handled a few at a time, so a worker's memory doesn't grow with them."""
+    rows, steps = 40, 5_000
+    since = [_kernels.NEVER, *range(1, steps)]
+    step = {"_at": 0, "_from": since, "_to": list(range(0, steps * 1000, 1000))}
+    batch = pa.RecordBatch.from_pydict({"driver": [f"d{i}" for i in range(rows)], "_block": list(range(rows)), "_steps": [[step]] * rows, "_carry": pa.array([None] * rows, pa.int64())})
+    joined = list(_kernels.join_steps(iter([batch]), ["driver"], "_block"))
+    assert max(len(b.column("_from").flatten()) for b in joined) <= _kernels.EVENTS
+    assert [x for b in joined for x in b.column("driver").to_pylist()] == [f"d{i}" for i in range(rows)]
+    assert all(x == since for b in joined for x in b.column("_from").to_pylist())
+    carried = list(_kernels.carried_starts(iter([batch]), ["driver"], "_chunk"))
+    assert sum(map(len, carried)) == rows and len(carried) == len(joined) > 1

@@ -28,6 +28,7 @@ duration of its start, and fewer where sessions fall into step again.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -36,7 +37,7 @@ import pyarrow as pa
 
 NEVER = np.iinfo(np.int64).min  # no session carried in
 SAME = NEVER + 1  # the session carried in goes on
-EVENTS = 1 << 18  # handled at once
+EVENTS = 1 << 16  # handled at once
 
 
 def _group_starts(pdf: pd.DataFrame, cols: Sequence[str]) -> np.ndarray:
@@ -79,17 +80,24 @@ def _lists(values: list[np.ndarray], ends: np.ndarray) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(offsets, pa.array(v)) for v in values]
 
 
-def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches in slices of at most ``EVENTS`` events, or one chunk each.
+def _bounded(batches: Iterator[pa.RecordBatch], column: str = "_ev") -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most ``EVENTS`` events, or steps of functions, or one row each.
 
-    Spark bounds a batch by its rows, but a busy key's chunk is one row of very many events.
+    Spark bounds a batch by its rows, but a busy key has rows of very many events.  Freed
+    memory goes back to the system at the end, since workers live on into later stages.
     """
     for batch in batches:
-        offsets, low = np.asarray(batch.column("_ev").offsets), 0
+        offsets, low = np.asarray(batch.column(column).offsets), 0
+        if column == "_steps":
+            offsets = np.asarray(batch.column(column).values.field("_from").offsets)[offsets]
         while low < len(batch):
             high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + EVENTS, side="right")) - 1)
             yield batch.slice(low, high - low)
             low = high
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
 
 
 class _Chunks:
@@ -164,7 +172,7 @@ def _functions(batch: pa.RecordBatch):
 
 def join_steps(batches, key_cols, at):
     """Input: keys, ``at`` and _steps, functions sorted by _at.  Output: keys, ``at``, _from, _to of their composition."""
-    for batch in batches:
+    for batch in _bounded(batches, "_steps"):
         all_since, all_to, sizes = [], [], []
         for _, functions in _functions(batch):
             since, to = functions[0]
@@ -188,7 +196,7 @@ def join_steps(batches, key_cols, at):
 def carried_starts(batches, key_cols, at):
     """Input: keys, _steps and _carry, the session (micros) carried into the first function or null.
     Output: keys, ``at`` and _carry for each function."""
-    for batch in batches:
+    for batch in _bounded(batches, "_steps"):
         rows, places, carried = [], [], []
         first = np.asarray(batch.column("_carry").fill_null(NEVER), np.int64)
         for i, (place, functions) in enumerate(_functions(batch)):
