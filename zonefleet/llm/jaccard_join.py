@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonefleet.llm.common import returning_memory, stored
+from zonefleet.llm.common import drop_models, return_memory, returning_memory, stored, stored_for_now
 from zonefleet.llm.windows import _byte_values, byte_view, chunks, mix, run_hashes, words
 from zonefleet.operators.graph import connected_components, undirected
 
@@ -36,6 +36,7 @@ CROWDED = 32  # classes with one signature, above which they are compared in blo
 BLOCK_SHINGLES = 300_000
 BLOCK_SETS = 2_000
 TILE = 512  # rows of a block's matrix that are worked on at once
+CHUNK = 1 << 18  # bytes of text that are worked on at once
 SMALL = 40  # sets up to this size tolerate no difference in a part
 
 _LOWER = np.arange(256, dtype="u1")
@@ -64,7 +65,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()
     for batch in batches:
         data, offsets = byte_view(batch.column(1))
-        for a, b in chunks(offsets):
+        for a, b in chunks(offsets, CHUNK):
             keys, sizes = shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
             keys &= np.uint64((1 << 44) - 1)
             ends = np.cumsum(sizes)
@@ -159,7 +160,7 @@ def _sign(buckets: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             classes, (data, offsets) = np.asarray(batch.column(0)), byte_view(batch.column(1))
-            for a, b in chunks(offsets, 1 << 21):
+            for a, b in chunks(offsets, 1 << 20):
                 signature, owner = signatures(np.frombuffer(data[offsets[a]:offsets[b]].tobytes(), "u4"), np.diff(offsets[a:b + 1]) // 4)
                 bucket = np.mod(signature, np.uint64(buckets)).astype("i4")
                 order = np.lexsort((owner, bucket))
@@ -210,7 +211,7 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def linked(sets: list[np.ndarray]) -> np.ndarray:
     """For each set the first one that links of similar sets reach from it."""
-    size = np.array([len(s) for s in sets])
+    size = np.array([len(s) for s in sets], "i4")
     _, value, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     owner, common = np.repeat(np.arange(len(sets)), size), times > 1
     column, owner = (np.cumsum(common) - 1)[value[common[value]]], owner[common[value]]
@@ -226,8 +227,7 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
             has[:] = 0
             has[owner[a:b], column[a:b] - low] = 1
             both += has[rows] @ has.T
-        both = both.astype("f8")
-        similar[rows] = 100 * both >= 80 * (size[rows, None] + size - both)
+        similar[rows] = 9 * both.astype("i4") >= 4 * (size[rows, None] + size)  # 100 * shared >= 80 * union
     label = np.full(len(sets), -1)
     for first in range(len(sets)):
         reached = np.array([first]) if label[first] < 0 else np.zeros(0, "i8")
@@ -238,9 +238,11 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _compare_block(block: pa.Table) -> pa.Table:
+    drop_models()
     classes = np.asarray(block.column("class").combine_chunks())
     first = linked([np.frombuffer(s.as_buffer(), "u4") for s in block.column("shingles")])
     moved = first != np.arange(len(first))
+    return_memory()
     return pa.table({"a": classes[first[moved]], "b": classes[moved]})
 
 
@@ -292,7 +294,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     shorter text is one shingle), ``component_id`` is the smallest document id that
     links reach.  Texts that are null or have no word have size 0 and stay alone.
     """
-    sets = stored(docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(returning_memory(_sets), SETS), "jaccard-sets")
+    sets, delete_sets = stored_for_now(docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(returning_memory(_sets), SETS), "jaccard-sets")
     buckets = max(16, docs.count() * BUCKETS_PER_MILLION // 1_000_000)
     signed = sets.where(F.col("shingles").isNotNull()).select("class", "shingles").mapInArrow(returning_memory(_sign(buckets)), "bucket int, signatures binary, classes binary")
     groups = stored(signed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(returning_memory(_group), "classes array<long>, times long").withColumn("group", F.monotonically_increasing_id()), "jaccard-groups")
@@ -302,6 +304,9 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     shared = member.groupBy("class").agg(F.sum("times").alias("shared"))
     near = stored(sets.where(F.col("shingles").isNotNull()).select("class", "least", "shingles").hint("merge")
                   .join(shared, "class").where("shared >= least").dropDuplicates(["class"]), "jaccard-near")
+    # The sets take as much room as the texts, and from here on only those of near classes are compared.
+    sized = stored(sets.select("doc_id", "size", "class"), "jaccard-sizes")
+    delete_sets()
     member = stored(member.join(near.select("class", "least", F.col("shared").alias("reach")), "class"), "jaccard-members")
 
     # The class that shares most signatures leads, as it is the likeliest to be amid its near copies.
@@ -321,7 +326,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     crossing = crossing.groupBy("a", "b").agg(F.sum("times").alias("shared"), F.first("least").alias("least")).where("shared >= least").select("a", "b")
     together = _components(links.union(found).union(_links(crossing, near)))
 
-    placed = sets.select("doc_id", "size", "class").join(together, "class", "left").select(
+    placed = sized.join(together, "class", "left").select(
         "doc_id", "size", F.coalesce("component", "class").alias("component"))
     smallest = placed.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("_least"))
     return placed.join(smallest, "component", "left").select(

@@ -8,7 +8,6 @@ that point into its sample, wins (Ziv and Merhav's cross-parsing entropy).
 
 from __future__ import annotations
 
-import functools
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonefleet.llm.common import named, returning_memory, with_fields
+from zonefleet.llm.common import model_cache, named, returning_memory, with_fields
 
 SAMPLE_DOCS = 64
 SAMPLE_CHARS = 30_000
@@ -85,7 +84,7 @@ class Moves(NamedTuple):
     targets: np.ndarray  # next state of those
 
 
-@functools.lru_cache(maxsize=1)
+@model_cache
 def parse_tables(sample: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[Moves], np.ndarray]:
     """(symbol by code point, moves per language, bits per phrase).
 
@@ -189,7 +188,7 @@ def identify_language(docs: DataFrame, sample: dict[str, str], text: str = "text
     rows = docs.select(F.struct(*map(named, keep)).alias("doc"), lettered.alias("lettered"), *held)
     if not sample:
         return rows.select("doc", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
-    found = rows.mapInArrow(returning_memory(_predict(sample, text)), with_fields(rows, ["doc", "lettered"], "_lang string, _score double"))
+    found = rows.mapInArrow(returning_memory(_predict(sample, text), parse_tables), with_fields(rows, ["doc", "lettered"], "_lang string, _score double"))
     return found.select("doc", F.when(F.col("lettered"), F.col("_lang")).otherwise("und").alias("lang_pred"),
                         F.when(F.col("lettered"), F.col("_score")).otherwise(0.0).alias("score"))
 
