@@ -42,3 +42,15 @@ def test_new_keys_do_not_read_older_days_again(spark, scratch, monkeypatch, caps
     capsys.readouterr()
     recomputed[1].explain()
     assert ">= 2026-03-09" in capsys.readouterr().out
+
+
+def test_unchanged_sessions_are_not_written_again(spark, scratch):
+    store = SessionStore(f"{scratch}/state")
+    update = session_updater(store)
+    for epoch, times in enumerate([["08:00", "09:00", "10:00"], ["10:05"], ["08:55"]]):
+        rows = [("a", 1, f"2026-03-02 {t}:00") for t in times]
+        update(spark.createDataFrame(rows, "driver string, id_zone long, ts string").withColumn("ts", F.col("ts").cast("timestamp")), epoch)
+    written = spark.read.parquet(store.sessions).where("count is not null").groupBy("epoch").count()
+    assert {r.epoch: r["count"] for r in written.collect()} == {0: 3, 1: 1, 2: 3}
+    current = store.current_sessions(spark).select(F.date_format("session_created_at", "HH:mm"), "count")
+    assert sorted(map(tuple, current.collect())) == [("08:00", 1), ("08:55", 2), ("10:00", 2)]

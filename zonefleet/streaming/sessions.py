@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,20 +23,39 @@ from zonefleet.operators.ranking import top_sessions_per_zone
 from zonefleet.operators.sessions import DEFAULT_DURATION
 from zonefleet.plans.flagship import zone_sessions
 from zonefleet.schemas import SESSION_COLUMNS
-from zonefleet.streaming.feeds import ChangelogTable
+
+
+KEYS = ["driver", "id_zone"]
 
 
 class SessionStore:
-    """Folders of one streaming session job: seen pings, sessions, winners."""
+    """Folders of one streaming session job: seen pings, sessions, winners.
+
+    An epoch writes the sessions it recomputed and, per key, a row without a count: the
+    key's earlier sessions from that row's time on no longer hold.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.pings = f"{self.root}/zoned_pings"
-        self.sessions = ChangelogTable(f"{self.root}/sessions", ["driver", "id_zone"])
+        self.sessions = f"{self.root}/session_changes"
         self.winners = f"{self.root}/winners"
 
     def current_sessions(self, spark: SparkSession, before_epoch: int | None = None) -> DataFrame:
-        return self.sessions.current(spark, before_epoch).select(*SESSION_COLUMNS)
+        """The sessions that hold, optionally as of the epochs before ``before_epoch``
+        (what a retried batch must read, not its own output)."""
+        written = spark.read.parquet(self.sessions)
+        if before_epoch is not None:
+            written = written.where(F.col("epoch") < before_epoch)
+        later = Window.partitionBy(*KEYS).orderBy(F.desc("epoch")).rowsBetween(Window.unboundedPreceding, -1)
+        cuts = written.where(F.col("count").isNull()).select(*KEYS, "epoch", F.min("session_created_at").over(later).alias("_replaced"))
+        return written.where(F.col("count").isNotNull()).join(cuts, [*KEYS, "epoch"]).where(
+            F.col("_replaced").isNull() | (F.col("session_created_at") < F.col("_replaced"))).select(*SESSION_COLUMNS)
+
+    def write_sessions(self, sessions: DataFrame, cuts: DataFrame, epoch: int) -> None:
+        """Replace each key's sessions from its ``_cut`` on."""
+        marks = cuts.select("driver", F.col("_cut").alias("session_created_at"), "id_zone", F.lit(None).cast("int").alias("count"))
+        sessions.select(*SESSION_COLUMNS).unionByName(marks).write.mode("overwrite").parquet(f"{self.sessions}/epoch={epoch}")
 
     def latest_winners(self, spark: SparkSession) -> DataFrame:
         """The complete winners table of the newest micro-batch."""
@@ -48,7 +67,7 @@ class SessionStore:
 def session_updater(store: SessionStore, duration: dt.timedelta = DEFAULT_DURATION,
                     with_winners: bool = False):
     """``foreachBatch`` function: store the batch's zoned pings, recompute the
-    sessions of the keys it touched, and optionally refresh the winners table.
+    sessions that they can change, and optionally refresh the winners table.
 
     Only a suffix of each touched key is recomputed.  A new ping at time t can
     change sessions from the key's last session start s <= t onwards, never
@@ -67,29 +86,20 @@ def session_updater(store: SessionStore, duration: dt.timedelta = DEFAULT_DURATI
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch", "day").parquet(store.pings))
         new = spark.read.parquet(store.pings).where(F.col("epoch") == epoch_id)
-        touched = new.where(F.col("ts").isNotNull()).groupBy("driver", "id_zone").agg(F.min("ts").alias("_t_min"))
-        if _has_rows(spark, store.sessions.path):
-            current = store.current_sessions(spark, before_epoch=epoch_id)
-            cuts = touched.join(current, ["driver", "id_zone"], "left").groupBy("driver", "id_zone", "_t_min").agg(
-                F.max(F.when(F.col("session_created_at") <= F.col("_t_min"), F.col("session_created_at")))
-                .alias("_cut")
-            )
-            kept = current.join(cuts, ["driver", "id_zone"]).where(
-                F.col("_cut").isNotNull() & (F.col("session_created_at") < F.col("_cut"))
-            ).select(*SESSION_COLUMNS)
+        touched = new.where(F.col("ts").isNotNull()).groupBy(*KEYS).agg(F.min("ts").alias("_t_min"))
+        if _has_rows(spark, store.sessions):
+            before = store.current_sessions(spark, before_epoch=epoch_id).join(touched, KEYS).where("session_created_at <= _t_min")
+            last = before.groupBy(*KEYS).agg(F.max("session_created_at").alias("_last"))
+            cuts = touched.join(last, KEYS, "left").select(*KEYS, F.coalesce("_last", "_t_min").alias("_cut"))
         else:
-            cuts = touched.withColumn("_cut", F.lit(None).cast("timestamp"))
-            kept = None
+            cuts = touched.withColumnRenamed("_t_min", "_cut")
         cuts = cuts.cache()
-        # A key without a cut has no ping before its earliest new one, so older days are never read.
-        first_day = cuts.agg(F.min(utc_day(F.coalesce("_cut", "_t_min")))).first()[0]
+        # No key needs a ping from before its cut, so older days are never read.
+        first_day = cuts.agg(F.min(utc_day("_cut"))).first()[0]
         seen = spark.read.parquet(store.pings).where((F.col("epoch") <= epoch_id) & (F.col("day") >= F.lit(first_day)))
         seen = seen.select("driver", "id_zone", "ts")
-        suffix = seen.join(cuts, ["driver", "id_zone"]).where(
-            F.col("_cut").isNull() | (F.col("ts") >= F.col("_cut"))
-        ).select("driver", "id_zone", "ts")
-        sessions = zone_sessions(suffix, duration)
-        store.sessions.write_epoch(sessions if kept is None else sessions.unionByName(kept), epoch_id)
+        suffix = seen.join(cuts, KEYS).where(F.col("ts") >= F.col("_cut")).select("driver", "id_zone", "ts")
+        store.write_sessions(zone_sessions(suffix, duration), cuts, epoch_id)
         cuts.unpersist()
         if with_winners:
             winners = top_sessions_per_zone(store.current_sessions(spark))
