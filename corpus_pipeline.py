@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonefleet.config import written_once
 from zonefleet.llm import jaccard_join, language, mixing, packing, secret_scan
 from zonefleet.llm.common import named, stored
 from zonefleet.llm.jobs import tokenizer_ranks
@@ -30,7 +31,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     Rows are numbered, so repeated and missing ids do no harm.  The numbers are written
     with the rows: another scan of the same files may split them otherwise.
     """
-    rows = stored(docs.select(F.struct(*map(named, docs.columns)).alias("doc"), F.monotonically_increasing_id().alias("row")), "corpus-numbered")
+    rows = written_once(docs.select(F.struct(*map(named, docs.columns)).alias("doc"), F.monotonically_increasing_id().alias("row")), "corpus-numbered")
     groups = jaccard_join.similar_documents(rows.select("row", "doc.text"), doc_id="row")
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
     return rows.join(kept, "row", "left_semi").select("doc.*")
