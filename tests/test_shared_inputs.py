@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import tables
 from zonefleet.plans import ping_quality, session_jobs, zone_reports
+from zonefleet.streaming.feeds import ChangelogTable
 
 FOLDER = "sf0.001"
 
@@ -58,3 +59,21 @@ def test_sample_does_not_depend_on_file_splits(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert whole and sorted(map(str, whole)) == sorted(map(str, split))
+
+
+def test_newest_versions_are_read_in_one_scan(spark, scratch, capsys):
+    table = ChangelogTable(f"{scratch}/changes", ["driver", "latitude"])
+    nan = float("nan")
+    epochs = [[("a", 1.0, 1), ("a", 1.0, 2), (None, nan, 3), ("b", None, 4), ("c", 0.0, 5)],
+              [("a", 1.0, 6), ("a", 1.0, 6), (None, nan, 7), ("c", -0.0, 8)],
+              [("b", None, 9), ("d", 2.0, 10)]]
+    for epoch, rows in enumerate(epochs):
+        table.write_epoch(spark.createDataFrame(rows, "driver string, latitude double, pings int"), epoch)
+    current = table.current(spark)
+    capsys.readouterr()
+    current.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
+    assert current.columns == ["driver", "latitude", "pings"]
+    assert sorted(r.pings for r in current.collect()) == [6, 6, 7, 8, 9, 10]
+    assert sorted(r.pings for r in table.current(spark, before_epoch=2).collect()) == [4, 6, 6, 7, 8]

@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
@@ -81,9 +81,8 @@ class ChangelogTable:
         versions = spark.read.parquet(self.path)
         if before_epoch is not None:
             versions = versions.where(F.col("epoch") < before_epoch)
-        newest = versions.groupBy(*self.keys).agg(F.max("epoch").alias("epoch"))
-        keys = self.keys + ["epoch"]
-        return versions.join(newest, [versions[k].eqNullSafe(newest[k]) for k in keys], "left_semi").drop("epoch")
+        newest = F.max("epoch").over(Window.partitionBy(*self.keys))
+        return versions.withColumn("_newest", newest).where(F.col("epoch") == F.col("_newest")).drop("epoch", "_newest")
 
 
 def run_changelog(stream: DataFrame, table: ChangelogTable, checkpoint: str,
