@@ -16,6 +16,7 @@ from zonefleet.plans import export_jobs, flagship
 from zonefleet.plans.common import clean_pings, zone_index, zoned_only
 from zonefleet.plans.flagship import load_zones, most_active_drivers
 from zonefleet.plans.zone_document_jobs import backtest_zone_documents, zone_document_crosswalk
+from zonefleet.operators import sessions
 from zonefleet.operators.spatial import assign_zones, build_zone_index
 from zonefleet.schemas import PINGS, SESSION_COLUMNS
 from zonefleet.sources.pings import read_table
@@ -100,6 +101,18 @@ def test_backtest_equals_one_run_per_document(spark):
     assert backtest_zone_documents(pings, files.where("content is null")).count() == 0
 
 
+def test_backtest_gathers_a_ping_once_for_all_documents(spark, monkeypatch):
+    gathered, gather = [], sessions.time_chunks
+    monkeypatch.setattr(sessions, "time_chunks", lambda events, *a: gathered.append(events.count()) or gather(events, *a))
+    # Two zones of one document share an id, and another document has that id elsewhere.
+    docs = {"a": document((7, box(0, 0)), (7, box(0, 1)), (8, box(0, 0))), "b": document((7, box(0, 0, 3.0))), "c": document((9, box(0, 0)[:3]))}
+    files = spark.createDataFrame([(name, dt.datetime(2026, 3, 1), "x", text) for name, text in docs.items()], "file_name string, uploaded_at timestamp, city string, content string")
+    places = [("p", 1, 0.5, 0.5), ("p", 2, 0.5, 1.5), ("p", 2, 0.5, 1.5), ("q", 3, 2.5, 2.5), (None, 4, 0.5, 0.5), ("q", 5, 9.0, 9.0)]
+    rows = backtest_zone_documents(spark.createDataFrame([ping(*p) for p in places], PINGS), files).collect()
+    assert sorted((r.file_name, r.driver, r.id_zone, r["count"]) for r in rows) == [("a", "p", 7, 3), ("b", "p", 7, 3)]
+    assert gathered == [4]
+
+
 def test_crosswalk_counts_pings_in_both_documents(spark):
     pings, files = clean_pings(spark, tables("sf0.001")), read_table(spark, tables("sf0.001"), "zone_files")
     rows = zone_document_crosswalk(pings, files).collect()

@@ -250,3 +250,17 @@ def test_functions_of_chunks_are_joined_in_small_parts():
     assert all(x == since for b in joined for x in b.column("_from").to_pylist())
     carried = list(_kernels.carried_starts(iter([batch]), ["driver"], "_chunk"))
     assert sum(map(len, carried)) == rows and len(carried) == len(joined) > 1
+
+
+def test_events_that_list_several_keys_equal_one_event_for_each(spark, monkeypatch):
+    monkeypatch.setattr(_kernels, "EVENTS", 50)  # many slices of a batch
+    pick = random.Random(5)
+    rows = [(pick.choice(["a", "b", None]), at(pick.randrange(300), pick.randrange(3) / 1e3), pick.sample([1, 2, 3, -4], pick.randrange(5))) for _ in range(600)]
+    rows += [*rows[:50], ("a", None, [1]), ("c", at(1), [])]
+    events = spark.createDataFrame(rows, "driver string, ts timestamp, id_zone array<long>")
+    for by in ((), ("city",)):
+        some = events.withColumn("city", F.minute("ts") % 2)
+        got = anchored_sessions(some, ["driver"], by=by, each="id_zone")
+        want = anchored_sessions(some.withColumn("id_zone", F.explode("id_zone")), ["driver", "id_zone"], by=by)
+        assert got.columns == want.columns
+        assert Counter(got.collect()) == Counter(want.collect()) != Counter()

backtest_zone_documents: keep one row per ping for all documents

Symptom: Every ping became one row per zone document before its sessions were cut, and tasks held and shuffled all those rows, so they spill on larger inputs.
Evidence: On 0.10 GB the counting stage made 7,446,931 rows from 3,308,180 pings, with up to 133 MB in a task; the query shuffled 584 MB.
Fix: A ping stays one row that lists its places, numbered over all documents, until its driver's events of an hour are gathered. Only then are they dealt out to the places (anchored_sessions with each=...).
Effect: at 1 GB of input CPU 1399 -> 1128 s, shuffle 7.18 -> 3.97 GB, spill 1.80 -> 0.00 GB, read 2.45 -> 1.40 GB, longest task 59 -> 46 s, peak JVM execution memory of a task 722 -> 387 MB; at 6 GB of input CPU 8417 -> 5100 s, shuffle 53.82 -> 28.65 GB, spill 12.80 -> 0.00 GB, read 16.45 -> 8.59 GB, longest task 66 -> 40 s, peak JVM execution memory of a task 929 -> 392 MB; with hot keys, at 1 GB of input CPU 1265 -> 1057 s, shuffle 7.13 -> 4.00 GB, spill 1.83 -> 0.00 GB, read 2.47 -> 1.40 GB, longest task 50 -> 42 s, peak JVM execution memory of a task 722 -> 387 MB.

@@ -16,6 +16,7 @@ so a key cannot be cut anywhere without knowing the session open at the cut.
 What a chunk of the time line does to that session is a step function: from the
 start of the session carried in, to the start of the session carried out.
 
+* ``chunks_of_each`` deals a chunk's events out to the values that they list;
 * ``chunk_steps`` computes each chunk's step function, all chunks at once;
 * ``join_steps`` composes the functions of neighbouring chunks into one;
 * ``carried_starts`` evaluates a row of functions in order, which gives the
@@ -80,16 +81,16 @@ def _lists(values: list[np.ndarray], ends: np.ndarray) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(offsets, pa.array(v)) for v in values]
 
 
-def _bounded(batches: Iterator[pa.RecordBatch], column: str = "_ev") -> Iterator[pa.RecordBatch]:
-    """The batches in slices of at most ``EVENTS`` events, or steps of functions, or one row each.
+def _bounded(batches: Iterator[pa.RecordBatch], column: str = "_ev", inner: str = "") -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most ``EVENTS`` events, or values of their ``inner`` lists, or one row each.
 
     Spark bounds a batch by its rows, but a busy key has rows of very many events.  Freed
     memory goes back to the system at the end, since workers live on into later stages.
     """
     for batch in batches:
         offsets, low = np.asarray(batch.column(column).offsets), 0
-        if column == "_steps":
-            offsets = np.asarray(batch.column(column).values.field("_from").offsets)[offsets]
+        if inner:
+            offsets = np.asarray(batch.column(column).values.field(inner).offsets)[offsets]
         while low < len(batch):
             high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + EVENTS, side="right")) - 1)
             yield batch.slice(low, high - low)
@@ -121,6 +122,26 @@ class _Chunks:
         return np.searchsorted(self.axis, before + np.arange(len(self.begin)) * self.width + self.reach, side="right")
 
 
+def chunks_of_each(batches, key_cols, each):
+    """Input: keys, _chunk and _ev, whose events have a list ``each``.  Output: keys, ``each``, _chunk
+    and _ev: for every value in a chunk's lists the events that list it, in the same order."""
+    for batch in _bounded(batches, inner=each):
+        chunks = batch.column("_ev")
+        events = chunks.flatten()
+        lists = events.field(each)
+        event = np.repeat(np.arange(len(events)), np.diff(lists.offsets))
+        row = np.repeat(np.arange(len(chunks)), np.diff(chunks.offsets))[event]
+        value = np.asarray(lists.flatten(), np.int64)
+        order = np.lexsort((value, row))
+        event, row, value = event[order], row[order], value[order]
+        first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (value[1:] != value[:-1]))[:len(row)])
+        fields = [f.name for f in events.type if f.name != each]
+        listed = pa.StructArray.from_arrays([events.field(f).take(pa.array(event)) for f in fields], names=fields)
+        rows, offsets = pa.array(row[first]), pa.array(np.append(first, len(row)).astype(np.int32))
+        yield pa.RecordBatch.from_arrays([*[batch.column(k).take(rows) for k in key_cols], pa.array(value[first]), batch.column("_chunk").take(rows),
+                                          pa.ListArray.from_arrays(offsets, listed)], names=[*key_cols, each, "_chunk", "_ev"])
+
+
 def chunk_steps(batches, key_cols, chunk_ms, reach):
     """Input: keys, _chunk and _ev, the chunk's events sorted by _us (micros).  Output: keys,
     _chunk, _from and _to: a session carried in that started at _from[i] (millis) or later,
@@ -172,7 +193,7 @@ def _functions(batch: pa.RecordBatch):
 
 def join_steps(batches, key_cols, at):
     """Input: keys, ``at`` and _steps, functions sorted by _at.  Output: keys, ``at``, _from, _to of their composition."""
-    for batch in _bounded(batches, "_steps"):
+    for batch in _bounded(batches, "_steps", "_from"):
         all_since, all_to, sizes = [], [], []
         for _, functions in _functions(batch):
             since, to = functions[0]
@@ -196,7 +217,7 @@ def join_steps(batches, key_cols, at):
 def carried_starts(batches, key_cols, at):
     """Input: keys, _steps and _carry, the session (micros) carried into the first function or null.
     Output: keys, ``at`` and _carry for each function."""
-    for batch in _bounded(batches, "_steps"):
+    for batch in _bounded(batches, "_steps", "_from"):
         rows, places, carried = [], [], []
         first = np.asarray(batch.column("_carry").fill_null(NEVER), np.int64)
         for i, (place, functions) in enumerate(_functions(batch)):

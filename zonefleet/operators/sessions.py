@@ -32,6 +32,7 @@ from dataclasses import dataclass
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zonefleet.config import written_once
 from zonefleet.functions.timefmt import MICROS_PER_MILLI, epoch_micros, floor_div
@@ -85,6 +86,19 @@ def time_chunks(events: DataFrame, keys: Sequence[str], ts: str = "ts",
     return TimeChunks(chunks, keys, by, {f.name: f"`{f.name}` {f.dataType.simpleString()}" for f in events.schema.fields}, chunk_ms)
 
 
+def chunks_of_each(chunks: TimeChunks, each: str) -> TimeChunks:
+    """The chunks with the values in the events' lists ``each`` as one more key.
+
+    Events are dealt out within their chunk, so rows are counted, shuffled and stored once,
+    however many values they list.
+    """
+    keys, schema = chunks.keys, chunks.table.schema
+    events = T.ArrayType(T.StructType([f for f in schema["_ev"].dataType.elementType if f.name != each]))
+    out = T.StructType([*[schema[k] for k in keys], T.StructField(each, T.LongType()), schema["_chunk"], T.StructField("_ev", events)])
+    table = chunks.table.mapInArrow(lambda it: _kernels.chunks_of_each(it, keys, each), out)
+    return TimeChunks(table, [*keys, each], [b for b in chunks.by if b != each], chunks.types | {each: f"`{each}` bigint"}, chunks.millis)
+
+
 def cut_sessions(chunks: TimeChunks, duration: dt.timedelta = DEFAULT_DURATION, inclusive: bool = True) -> DataFrame:
     """The anchored sessions of gathered events; columns as in ``anchored_sessions``."""
     d_ms = duration_millis(duration, inclusive)
@@ -116,7 +130,7 @@ def cut_sessions(chunks: TimeChunks, duration: dt.timedelta = DEFAULT_DURATION,
 
 def anchored_sessions(events: DataFrame, keys: Sequence[str], ts: str = "ts",
                       duration: dt.timedelta = DEFAULT_DURATION, inclusive: bool = True,
-                      by: Sequence[str] = ()) -> DataFrame:
+                      by: Sequence[str] = (), each: str | None = None) -> DataFrame:
     """Cut each key's events into anchored sessions.
 
     Returns one row per (keys, session, *by): the key columns,
@@ -125,8 +139,12 @@ def anchored_sessions(events: DataFrame, keys: Sequence[str], ts: str = "ts",
     With ``by`` empty that is one row per session.
     Repeated events count each time; equal times always share a session.
     Events with a null key or time are ignored.
+    ``each`` names a column with a list of longs: an event counts for every value in it,
+    and the value is one more key.
     """
     duration_millis(duration, inclusive)
+    if each:
+        return cut_sessions(chunks_of_each(time_chunks(events, keys, ts, duration, [*by, each]), each), duration, inclusive)
     return cut_sessions(time_chunks(events, keys, ts, duration, by), duration, inclusive)
 
 

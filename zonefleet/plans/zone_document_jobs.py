@@ -19,16 +19,20 @@ from zonefleet.schemas import SESSION_COLUMNS
 from zonefleet.sources.pings import drop_null_pings, read_table
 from zonefleet.sources.zone_docs import flatten_zone_documents, parse_zone_documents, valid_city_documents
 
-PLACES = "array<struct<file_name:string,id_zone:bigint>>"
+PLACES = "array<struct<file_name:string,id_zone:bigint,place:bigint>>"
 
 
 def document_index(parsed: DataFrame) -> ZoneIndex | None:
-    """An index over the zones of all valid documents, or None without any."""
+    """An index over the zones of all valid documents, or None without any.
+
+    ``place`` numbers the zones of all documents; those of one document that share an id share it.
+    """
     before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     docs = parsed.where("valid").withColumn("_before", F.coalesce(F.sum("zone_count").over(before), F.lit(0)))
     zones = written_once(flatten_zone_documents(docs, keep=["file_name", "_before"]).select(
-        "file_name", (F.col("_before") + F.col("zone_pos")).alias("zone_pos"), "id_zone", "polygon"), "document-zones")
-    return None if zones.isEmpty() else build_zone_index(zones, payload=("file_name",))
+        "file_name", (F.col("_before") + F.col("zone_pos")).alias("zone_pos"), "id_zone", "polygon")
+        .withColumn("place", F.min("zone_pos").over(Window.partitionBy("file_name", "id_zone"))), "document-zones")
+    return None if zones.isEmpty() else build_zone_index(zones, payload=("file_name", "place"))
 
 
 def places_by_document(points: DataFrame, index: ZoneIndex) -> DataFrame:
@@ -39,7 +43,7 @@ def places_by_document(points: DataFrame, index: ZoneIndex) -> DataFrame:
     def add(places, zone):
         # Candidates come document by document, so a document that has its zone needs no further test.
         done = F.coalesce(F.get(places, F.size(places) - 1)["file_name"] == zone["file_name"], F.lit(False))
-        place = F.struct(zone["file_name"].alias("file_name"), zone["id_zone"].alias("id_zone"))
+        place = F.struct(zone["file_name"].alias("file_name"), zone["id_zone"].alias("id_zone"), zone["place"].alias("place"))
         return F.when(done, places).when(zone["is_full"] | strictly_inside(zone["edges"], x, y), F.concat(places, F.array(place))).otherwise(places)
 
     joined = points.withColumn("_zf_cell", index.cell_of(y, x)).join(index.cell_table(), "_zf_cell")
@@ -58,9 +62,11 @@ def backtest_zone_documents(pings: DataFrame, zone_files: DataFrame) -> DataFram
     if index is None:
         return pings.sparkSession.createDataFrame([], "file_name string, driver string, session_created_at timestamp, id_zone long, count int")
     points = drop_null_pings(pings).select("driver", "ts", "latitude", "longitude")
-    zoned = places_by_document(points, index).select("driver", "ts", F.inline("places"))
-    sessions = anchored_sessions(zoned, ["file_name", "driver", "id_zone"])
-    return top_sessions_per_zone(sessions, by=("file_name",)).select("file_name", *SESSION_COLUMNS)
+    named = index.zones.select("place", "file_name", "id_zone").dropna(subset=["file_name", "id_zone"]).distinct()
+    # A ping stays one row with the places it counts for, not a row per document.
+    zoned = places_by_document(points, index).select("driver", "ts", F.col("places.place").alias("id_zone"))
+    best = top_sessions_per_zone(anchored_sessions(zoned, ["driver"], each="id_zone")).withColumnRenamed("id_zone", "place")
+    return best.join(named, "place").select("file_name", *SESSION_COLUMNS)
 
 
 def backtest_zone_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
