@@ -44,7 +44,7 @@ def test_new_keys_do_not_read_older_days_again(spark, scratch, monkeypatch, caps
     assert ">= 2026-03-09" in capsys.readouterr().out
 
 
-def test_unchanged_sessions_are_not_written_again(spark, scratch):
+def test_unchanged_sessions_are_not_written_again(spark, scratch, capsys):
     store = SessionStore(f"{scratch}/state")
     update = session_updater(store)
     for epoch, times in enumerate([["08:00", "09:00", "10:00"], ["10:05"], ["08:55"]]):
@@ -54,3 +54,8 @@ def test_unchanged_sessions_are_not_written_again(spark, scratch):
     assert {r.epoch: r["count"] for r in written.collect()} == {0: 3, 1: 1, 2: 3}
     current = store.current_sessions(spark).select(F.date_format("session_created_at", "HH:mm"), "count")
     assert sorted(map(tuple, current.collect())) == [("08:00", 1), ("08:55", 2), ("10:00", 2)]
+    # Sessions and the marks that replace them are read together.
+    capsys.readouterr()
+    store.current_sessions(spark).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1

@@ -47,10 +47,10 @@ class SessionStore:
         written = spark.read.parquet(self.sessions)
         if before_epoch is not None:
             written = written.where(F.col("epoch") < before_epoch)
-        later = Window.partitionBy(*KEYS).orderBy(F.desc("epoch")).rowsBetween(Window.unboundedPreceding, -1)
-        cuts = written.where(F.col("count").isNull()).select(*KEYS, "epoch", F.min("session_created_at").over(later).alias("_replaced"))
-        return written.where(F.col("count").isNotNull()).join(cuts, [*KEYS, "epoch"]).where(
-            F.col("_replaced").isNull() | (F.col("session_created_at") < F.col("_replaced"))).select(*SESSION_COLUMNS)
+        later = Window.partitionBy(*KEYS).orderBy(F.desc("epoch")).rangeBetween(Window.unboundedPreceding, -1)
+        cut = F.min(F.when(F.col("count").isNull(), F.col("session_created_at"))).over(later)
+        return written.withColumn("_replaced", cut).where(F.col("count").isNotNull() & (
+            F.col("_replaced").isNull() | (F.col("session_created_at") < F.col("_replaced")))).select(*SESSION_COLUMNS)
 
     def write_sessions(self, sessions: DataFrame, cuts: DataFrame, epoch: int) -> None:
         """Replace each key's sessions from its ``_cut`` on."""
